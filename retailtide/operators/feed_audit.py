@@ -1,0 +1,87 @@
+"""How the feed and its tickers change from one snapshot to the next.
+
+Downloads are stamped to the second, so a date has at most 86,400 snapshots, and a ticker at most
+as many quotes on it. Windows here therefore span one date, or one row per date.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from retailtide.functions.indicators import per_capita
+from retailtide.operators.skew import lookup
+from retailtide.sources.scratch import materialize
+
+_RETAIL_TOTALS = {"buy": ("vol_buy_r", "no_buy_r"), "sell": ("vol_sell_r", "no_sell_r")}
+
+
+def feed_quality_audit(typed: DataFrame) -> DataFrame:
+    """Per snapshot: its size, its repeated and inconsistent rows, and the wait since the last."""
+
+    def rows_with(fault: Column) -> Column:
+        return F.sum(F.when(fault, F.col("count")).otherwise(0))
+
+    volume, close = F.col("volume"), F.col("close")
+    missing = reduce(or_, (F.isnull(name) for side in _RETAIL_TOTALS.values() for name in side))
+    bought = F.col("vol_buy_r") + F.col("vol_buy_i")
+    sold = F.col("vol_sell_r") + F.col("vol_sell_i")
+    distinct_rows = typed.dropna(subset="ts").groupBy(*typed.columns).count()
+    snapshots = distinct_rows.groupBy("ts").agg(
+        F.sum("count").alias("row_count"),
+        F.count_distinct("ticker").alias("tickers"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        rows_with(missing).alias("missing_traders"),
+        rows_with((bought != volume) | (sold != volume)).alias("unbalanced"),
+        rows_with((close > F.col("day_ul")) | (close < F.col("day_ll"))).alias("beyond_limits"),
+    )
+    wait = F.col("ts") - F.lag("ts").over(Window.partitionBy(F.to_date("ts")).orderBy("ts"))
+    return snapshots.withColumn("seconds_since_previous", wait.cast("bigint"))
+
+
+def ticker_universe(quotes: DataFrame) -> DataFrame:
+    """The tickers of each snapshot, marking those that the preceding snapshot did not have."""
+    present = materialize(quotes.select("ticker", "date", "ts"))
+    snapshots = _with_previous_ts(present.select("date", "ts").distinct(), [])
+    snapshots = snapshots.select("ts", F.col("previous_ts").alias("previous_snapshot"))
+    rows = lookup(_with_previous_ts(present, ["ticker"]), snapshots, ["ts"], "inner", "ticker")
+    stayed = F.coalesce(F.col("previous_ts") == F.col("previous_snapshot"), F.lit(False))
+    return rows.select("ts", "ticker", (~stayed).alias("entered"), "first_seen")
+
+
+def large_retail_orders(quotes: DataFrame, threshold: float = 100) -> DataFrame:
+    """Where the retail traders new since a ticker's last quote traded ``threshold`` or more each."""
+    session = Window.partitionBy("ticker", "date").orderBy("ts")
+
+    def rise(total: str) -> Column:
+        return F.col(total) - F.lag(total).over(session)
+
+    sides = [
+        F.struct(F.lit(side).alias("side"), rise(shares).alias("shares"), rise(traders).alias("traders"))
+        for side, (shares, traders) in _RETAIL_TOTALS.items()
+    ]
+    shares, traders = F.col("shares"), F.col("traders")
+    return (
+        quotes.withColumns({"previous_ts": F.lag("ts").over(session), "sides": F.array(*sides)})
+        .select("ticker", "ts", "previous_ts", "final", F.inline("sides"))
+        .withColumn("per_capita", per_capita(shares, traders))
+        .where((shares > 0) & (traders > 0) & (F.col("per_capita") >= threshold))
+        .select("ticker", "ts", "side", "previous_ts", "shares", "traders", "per_capita")
+    )
+
+
+def _with_previous_ts(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the group's ``previous_ts`` on whatever date, and its earliest ts as ``first_seen``."""
+    by_date = Window.partitionBy(*groups).orderBy("date")
+    dates = rows.groupBy(*groups, "date").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    dates = dates.select(
+        *groups,
+        "date",
+        F.lag("last").over(by_date).alias("carried"),
+        F.min("first").over(by_date).alias("first_seen"),
+    )
+    within_date = F.lag("ts").over(Window.partitionBy(*groups, "date").orderBy("ts"))
+    joined = rows.join(dates, [*groups, "date"])
+    return joined.withColumn("previous_ts", F.coalesce(within_date, "carried")).drop("carried")
