@@ -12,18 +12,19 @@ _READABLE_TIME = r"\A(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def digits(text: Column, position: int, length: int) -> Column:
-    """The integer written at a fixed place of the text; a negative place counts from the end."""
-    return F.substring(text, position, length).try_cast("int")
+    """The integer at a fixed place of ASCII text; a negative place counts from the end."""
+    # Bytes are cut by offset, while cutting text walks it character by character.
+    return F.substring(text.cast("binary"), position, length).cast("string").try_cast("int")
 
 
 def trailing_time(text: Column) -> Column:
-    """Seconds since midnight of the ``HH:mm:ss`` that the text is known to end in."""
+    """Seconds since midnight of text that is known to be ``H:mm:ss`` or to end in ``HH:mm:ss``."""
     return digits(text, -8, 2) * HOUR + digits(text, -5, 2) * MINUTE + digits(text, -2, 2)
 
 
 def parse_time(text: Column) -> Column:
     """Seconds since midnight of ``HH:mm:ss`` or ``H:mm:ss``; null for any other text."""
-    return F.when(text.rlike(_READABLE_TIME), trailing_time(F.lpad(text, 8, "0")))
+    return F.when(text.rlike(_READABLE_TIME), trailing_time(text))
 
 
 def second_of_day(ts: Column) -> Column:
@@ -31,6 +32,11 @@ def second_of_day(ts: Column) -> Column:
     return (ts - ts.cast("date").cast("timestamp_ntz")).cast("int")
 
 
+def since_epoch(ts: Column) -> Column:
+    """The interval from the start of 1970 to the timestamp. Cast to an integer, it is seconds."""
+    return ts - F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def at_second(date: Column, seconds: Column) -> Column:
     """The timestamp that lies so many seconds after the date's midnight."""
     return date.cast("timestamp_ntz") + seconds.cast("interval second")

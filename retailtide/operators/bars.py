@@ -1,10 +1,14 @@
 """Trailing measures along each ticker's daily bars. Bars are counted, not calendar days."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retailtide.functions.arrays import computed_once, running_fold
 from retailtide.functions.numbers import price_ratio, safe_ratio
+from retailtide.operators.lists import select_tickers
+from retailtide.operators.skew import is_small
 from retailtide.schemas import BAR_KEY
 
 WEEK_SESSIONS = 5
@@ -34,6 +38,24 @@ def last_sessions(rows: DataFrame, sessions: int) -> DataFrame:
     return ranked.where(F.col("_recency") <= sessions).drop("_recency")
 
 
+def lookback(daily: DataFrame, wanted: DataFrame, sessions: int) -> DataFrame:
+    """The bars, cut down to little more than the ``sessions`` up to each wanted ticker and date.
+
+    For most tickers those lie in the few weeks before the wanted dates. The years before that
+    are searched only for the halted and the newly listed, and so stay out of the shuffle.
+    """
+    if is_small(daily):
+        return daily
+    first, last = wanted.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return daily.limit(0)
+    date, horizon = F.col("date"), first - datetime.timedelta(days=2 * sessions + 7)
+    recent = daily.where(date.between(horizon, last))
+    covered = recent.where(date < first).groupBy("ticker").count().where(F.col("count") >= sessions)
+    short = wanted.select("ticker").distinct().join(covered, "ticker", "left_anti")
+    return recent.unionByName(select_tickers(daily.where(date < horizon), short))
+
+
 def forward_return(horizon: int) -> Column:
     """The return from a bar's close to the close so many bars later; null unless both are positive."""
     return price_ratio(F.lead("close", horizon).over(by_date()), F.col("close")) - 1
@@ -58,8 +80,9 @@ def average_volume(daily: DataFrame, sessions: int = TWO_MONTH_SESSIONS) -> Data
 def with_average_volume(added: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``average_volume`` to new bars, drawing on them and on stored bars with other keys."""
     values = [name for name in added.columns if name not in (*BAR_KEY, "volume")]
+    earlier = lookback(stored.select(*BAR_KEY, "volume"), added, TWO_MONTH_SESSIONS)
     bars = added.select(*BAR_KEY, "volume", F.struct(*values).alias("added")).unionByName(
-        stored.select(*BAR_KEY, "volume"), allowMissingColumns=True
+        earlier, allowMissingColumns=True
     )
     averaged = average_volume(bars).where(F.isnotnull("added"))
     return averaged.select(*BAR_KEY, "volume", "added.*", "average_volume")

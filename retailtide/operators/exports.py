@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.arrays import computed_once
+from retailtide.functions.clock import since_epoch
 from retailtide.functions.jalali import from_jalali_date
 from retailtide.functions.text import stripped
 from retailtide.operators.keys import reconcile
@@ -24,7 +25,7 @@ def validate_exports(exports: DataFrame, newest_wins: bool) -> tuple[DataFrame,
         _ticker=stripped(F.col("ticker")), _date=from_jalali_date(F.col("jalali_date"))
     )
     keyed = exports.select("*", key)
-    lateness = F.col("exported_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    lateness = since_epoch(F.col("exported_at"))
     valid = keyed.dropna(subset=_KEY).select(*_KEY, "exported_at", *BAR_VALUES)
     chosen = materialize(reconcile(valid, _KEY, lateness if newest_wins else -lateness))
 

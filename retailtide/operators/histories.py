@@ -2,7 +2,6 @@
 
 import datetime
 from collections import Counter
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +26,14 @@ def dates_of(rows: DataFrame, table: Table) -> set[datetime.date] | None:
 
 
 def stored_beside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows whose keys the given rows could repeat: those of the same dates."""
-    return version.read(table, dates_of(rows, table) if version.holds(table) else None)
+    """The stored rows whose keys the given rows could repeat: on their dates and within their span."""
+    time = table.dated_by
+    if time is None or not version.holds(table):
+        return version.read(table)
+    spans = rows.groupBy(F.to_date(time)).agg(F.min(time).cast("string"), F.max(time).cast("string"))
+    dates, starts, ends = spans.toArrow().to_pydict().values()
+    first, last = min(starts, default=None), max(ends, default=None)
+    return version.read(table, dates).where(F.col(time).between(first, last))
 
 
 def append_new(load: Load, table: Table, rows: DataFrame, on_duplicate: str = "error") -> DataFrame:
@@ -47,10 +52,9 @@ def append_basket_flow(load: Load, rows: DataFrame, on_duplicate: str = "error")
 
 def append_daily(load: Load, bars: DataFrame, on_duplicate: str = "error") -> DataFrame:
     """Append bars with their average volume. A late bar does not rewrite the later averages."""
-    dates = dates_of(bars, DAILY_HISTORY)
-    added = new_rows(bars, load.read(DAILY_HISTORY, dates), DAILY_HISTORY.key, on_duplicate)
-    earlier = load.read(DAILY_HISTORY).where(F.col("date") < max(dates, default=None))
-    return load.append(DAILY_HISTORY, with_average_volume(added, earlier)).rows
+    same_dates = stored_beside(load, DAILY_HISTORY, bars)
+    added = new_rows(bars, same_dates, DAILY_HISTORY.key, on_duplicate)
+    return load.append(DAILY_HISTORY, with_average_volume(added, load.read(DAILY_HISTORY))).rows
 
 
 def upsert(load: Load, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -64,12 +68,11 @@ def upsert(load: Load, table: Table, rows: DataFrame, replacing: DataFrame | Non
     load.replace(table, kept.unionByName(rows), dates)
 
 
-def withdraw(load: Load, table: Table, keys: DataFrame, among: Sequence[datetime.date]) -> None:
-    """Take the rows with these keys out of some dates, rewriting only the dates that have one."""
-    keys = keys.select(*table.key)
-    dates = dates_of(load.read(table, among).join(keys, list(table.key), "left_semi"), table)
-    if dates:
-        load.replace(table, load.read(table, dates).join(keys, list(table.key), "left_anti"), dates)
+def withdraw(load: Load, table: Table, rows: DataFrame) -> None:
+    """Take stored rows out of a dated table, rewriting only the dates that they are on."""
+    keys = rows.select(*table.key)
+    if dates := dates_of(keys, table):
+        load.replace(table, load.read(table, dates).join(keys, keys.columns, "left_anti"), dates)
 
 
 def set_aside(load: Load, table: Table, rejected: DataFrame) -> DataFrame:
@@ -84,18 +87,24 @@ def replace_snapshot(load: Load, raw: DataFrame, as_of: datetime.datetime | None
     return load.replace(CURRENT_MARKET, type_snapshots(newest_snapshot(raw, as_of))).rows
 
 
-def compact(store: Store, table: Table) -> None:
-    """Rewrite the dates that several writes have fragmented into few files sorted by key.
+def compact(store: Store, table: Table, rows_per_file: int = 2_000_000) -> None:
+    """Rewrite the dates that several writes have fragmented, into as few files as their rows need.
 
     A table that still leans on adopted files is rewritten whole, so that each date can be read
     alone. Readers keep the old files until the new ones are complete.
     """
     with store.load() as load:
-        dates = None
-        if table.dated_by is not None and not load.is_adopted(table):
-            dates = {date for date, writes in Counter(load.folder_dates(table)).items() if writes > 1}
-        if dates is None or dates:
-            load.replace(table, load.read(table, dates), dates)
+        if table.dated_by is None or load.is_adopted(table):
+            load.replace(table, load.read(table))
+            return
+        dates = {date for date, writes in Counter(load.folder_dates(table)).items() if writes > 1}
+        rows = load.read(table, dates).withColumn("_date", F.to_date(table.dated_by))
+        files = rows.select("_date", F.input_file_name().alias("file")).groupBy("_date", "file").count()
+        needed = F.least(F.count("*"), F.ceil(F.sum("count") / rows_per_file)).alias("_files")
+        # One row per date, so the calendar bounds the broadcast.
+        rows = rows.join(F.broadcast(files.groupBy("_date").agg(needed)), "_date")
+        file = F.pmod(F.xxhash64(*(table.key or table.columns)), F.col("_files"))
+        load.replace(table, rows.repartition("_date", file), dates, rebalance=False)
 
 
 def describe_tick_dates(ticks: DataFrame) -> DataFrame:

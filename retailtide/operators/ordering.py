@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailtide.operators.skew import hot_keys, is_small, measured
+from retailtide.operators.skew import hot_keys, measured
 from retailtide.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``running``, the group's weight up to and including each row, and its ``total``."""
     rows = measured(rows)
-    if is_small(rows) or hot_keys(rows, groups) is None:
+    if hot_keys(rows, groups) is None:
         return _window_totals(rows, groups, order, weight)
 
     # Range bounds are sampled anew at each evaluation, so the ranges are written out once.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailtide.operators.bars import by_date, last_sessions
+from retailtide.operators.bars import by_date, last_sessions, lookback
 from retailtide.operators.lists import list_members
 from retailtide.operators.ordering import numbered
 from retailtide.operators.rows import with_indicators
@@ -92,7 +92,7 @@ def screen_candidates(quotes: DataFrame, screens: Sequence[Screen] = SCREENS) ->
 
 def persistence_count(daily: DataFrame, rule: Persistence = PERSISTENCE) -> DataFrame:
     """Each ticker's hits among its own newest bars. An older hit never replaces a newer miss."""
-    return _recent_hits(daily, rule)
+    return _recent_hits(daily.withColumn("hit", rule.is_hit()), rule)
 
 
 def confirm_candidates(
@@ -101,7 +101,8 @@ def confirm_candidates(
     """One snapshot's candidates that have enough ``hits`` in the bars up to its date."""
     wanted = candidates.select(F.col("ticker").alias("candidate"), F.col("date").alias("as_of"))
     known = (F.col("ticker") == F.col("candidate")) & (F.col("date") <= F.col("as_of"))
-    history = persistence_count(daily.join(wanted, known, "left_semi"), rule)
+    bars = lookback(daily.select(*BAR_KEY, rule.is_hit().alias("hit")), candidates, rule.sessions)
+    history = _recent_hits(bars.join(wanted, known, "left_semi"), rule)
     return candidates.join(history.where("confirmed").select("ticker", "hits"), "ticker")
 
 
@@ -111,9 +112,10 @@ def confirm_before_session(
     """Candidates of any dates that have enough ``hits`` in the bars strictly before their own.
 
     This is an as-of join. Each ticker and date is asked about once, sorted in among the ticker's
-    bars, however many snapshots it passed in. The candidates are read twice.
+    bars, however many snapshots it passed in. The candidates are read several times.
     """
-    bars = daily.select(*BAR_KEY, rule.trailing_hits().alias("hits"))
+    bars = lookback(daily, candidates, rule.sessions)
+    bars = bars.select(*BAR_KEY, rule.trailing_hits().alias("hits"))
     timeline = bars.unionByName(candidates.select(*BAR_KEY).distinct(), allowMissingColumns=True)
     question_first = by_date().orderBy("date", F.asc_nulls_first("hits"))
     answers = (
@@ -168,7 +170,7 @@ def watchlist_summary(
 ) -> DataFrame:
     """Per list: its known and persistently bought members, their money, and the strongest one."""
     tickers = _recent_hits(
-        daily,
+        daily.withColumn("hit", rule.is_hit()),
         rule,
         F.max_by("i_entered_money", "date").alias("money"),
         F.max_by("i_buy_pow", "date").alias("power"),
@@ -186,7 +188,7 @@ def watchlist_summary(
 
 
 def _recent_hits(daily: DataFrame, rule: Persistence, *also: Column) -> DataFrame:
-    hits = F.count_if(rule.is_hit())
+    hits = F.count_if("hit")
     return last_sessions(daily, rule.sessions).groupBy("ticker").agg(
         F.max("date").alias("last_date"),
         F.count("*").cast("int").alias("bars"),

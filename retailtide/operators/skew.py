@@ -40,6 +40,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
     is spread, never what it gives. The list is fixed once, so that all its uses agree, and it is
     ``None`` if no key is hot.
     """
+    if is_small(rows):
+        return None
     spark = rows.sparkSession
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     per_task = max(1, per_task // fan_out)

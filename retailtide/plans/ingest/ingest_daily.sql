@@ -1,9 +1,9 @@
--- uses: feed_bars
+-- uses: feed_bars, stored_bars
 WITH added AS (
-    SELECT * FROM feed_bars ANTI JOIN daily_history USING (ticker, date)
+    SELECT * FROM feed_bars ANTI JOIN stored_bars USING (ticker, date)
 ), averaged AS (
     SELECT *, round(avg(volume) OVER earlier)::BIGINT AS average_volume
-    FROM (SELECT * FROM added UNION ALL SELECT * FROM daily_history)
+    FROM (SELECT * FROM added UNION ALL SELECT * FROM stored_bars)
     WINDOW earlier AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 42 PRECEDING AND 1 PRECEDING)
 )
 SELECT * FROM averaged SEMI JOIN added USING (ticker, date)

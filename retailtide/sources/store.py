@@ -178,8 +178,12 @@ class Load(Version):
         absolute = Files(self.spark, path).absolute(path)
         self.tables[table.name] = _Contents(dict(table.columns), adopted=absolute)
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows to a table as they are. Their keys are not checked."""
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
+        """Add rows to a table as they are. Their keys are not checked.
+
+        Rebalancing gives a quiet date one file and splits a busy date over many tasks. Each file
+        is sorted by key, so that a search for a ticker skips most of it.
+        """
         self.widen(table)
         write = uuid4().hex
         path = f"{self.store.root}/{table.name}/{write}"
@@ -190,15 +194,18 @@ class Load(Version):
             rows.write.parquet(path)
             folders, dates = [write], []
         else:
-            # Rebalancing gives a quiet date one file, and splits a busy date over many tasks.
-            by_day = rows.withColumn(_DAY, F.to_date(table.dated_by)).hint("rebalance", _DAY)
+            by_day = rows.withColumn(_DAY, F.to_date(table.dated_by))
+            if rebalance:
+                by_day = by_day.hint("rebalance", _DAY)
             by_day.sortWithinPartitions(_DAY, *table.key).write.partitionBy(_DAY).parquet(path)
             folders = self.store.day_folders(table.name, write)
             dates = list(map(_date_of, folders))
         self.tables[table.name].folders += folders
         return Written(self._read_folders(table, folders), dates)
 
-    def replace(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> Written:
+    def replace(
+        self, table: Table, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True
+    ) -> Written:
         """Put rows in the place of a whole table, or of its rows of some dates."""
         contents = self.tables.setdefault(table.name, _Contents())
         if dates is None:
@@ -207,7 +214,7 @@ class Load(Version):
             contents.folders = [name for name in contents.folders if _date_of(name) not in dates]
             if contents.adopted is not None:
                 contents.replaced_dates = sorted({*contents.replaced_dates, *map(str, dates)})
-        return self.append(table, rows)
+        return self.append(table, rows, rebalance)
 
     def deliver(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a job's output under a name, in place of its last run's, and read it back."""

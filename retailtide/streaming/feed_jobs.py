@@ -41,7 +41,8 @@ from retailtide.schemas import (
 from retailtide.session import concurrently
 from retailtide.sources.feed_files import parse_feed_files
 from retailtide.sources.scratch import materialize
-from retailtide.sources.store import Load, Written
+from retailtide.sources.store import Load
+from retailtide.streaming.memory import memory_table, remember
 from retailtide.streaming.runner import StreamJob
 
 LIVE_BARS = Table("live_bars", {"ticker": "string", "date": "date"} | BAR_VALUES, BAR_KEY, "date")
@@ -69,8 +70,8 @@ FILE_LEDGER = Table(
     key=("file_id",),
 )
 
-_TICK_QUOTES = Table("quotes_seen_for_ticks", TYPED_FEED_COLUMNS, dated_by="date")
-_GROUP_QUOTES = Table("quotes_seen_for_groups", TYPED_FEED_COLUMNS, dated_by="date")
+_TICK_QUOTES = memory_table("quotes_seen_for_ticks", TYPED_FEED_COLUMNS, "ts")
+_GROUP_QUOTES = memory_table("quotes_seen_for_groups", TYPED_FEED_COLUMNS, "ts")
 _LAST_SNAPSHOTS = Table("last_snapshots", TYPED_FEED_COLUMNS, dated_by="date")
 
 
@@ -78,14 +79,15 @@ def tick_job() -> StreamJob:
     """Append each new quote's tick, and withdraw a tick whose quote is later contradicted."""
 
     def apply(load: Load, raw: DataFrame) -> None:
-        arrived = load.append(_TICK_QUOTES, _ordinary_rows(raw))
-        reconciled = materialize(_snapshots_so_far(load, _TICK_QUOTES, arrived))
+        touched = remember(load, _TICK_QUOTES, _ordinary_rows(raw))
+        reconciled = materialize(reconcile_quotes(touched.rows))
 
         def revise_ticks() -> None:
-            if load.holds(TICK_HISTORY):
-                withdraw(load, TICK_HISTORY, reconciled.where(~F.col("agreed")), arrived.dates)
+            stored = load.read(TICK_HISTORY, touched.dates)
+            stored = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
+            conflicts = reconciled.where(~F.col("agreed"))
+            withdraw(load, TICK_HISTORY, stored.join(conflicts, list(TICK_KEY), "left_semi"))
             ticks = tick_rows(session_hours(agreed_quotes(reconciled)))
-            stored = load.read(TICK_HISTORY, arrived.dates)
             load.append(TICK_HISTORY, new_rows(ticks, stored, TICK_KEY, "skip"))
 
         concurrently(
@@ -101,9 +103,9 @@ def group_flow_job(lists: DataFrame) -> StreamJob:
     """Keep the market's and the large caps' rows in step with all that has landed of a snapshot."""
 
     def apply(load: Load, ordinary: DataFrame) -> None:
-        arrived = load.append(_GROUP_QUOTES, ordinary)
-        quotes = session_hours(agreed_quotes(_snapshots_so_far(load, _GROUP_QUOTES, arrived)))
-        upsert(load, BASKET_HISTORY, group_rows(quotes, lists), arrived.rows.select("ts").distinct())
+        touched = remember(load, _GROUP_QUOTES, ordinary)
+        quotes = session_hours(agreed_quotes(reconcile_quotes(touched.rows)))
+        upsert(load, BASKET_HISTORY, group_rows(quotes, lists), replacing=touched.times)
 
     return StreamJob("group_flow", MARKET_SNAPSHOTS, apply, _ordinary_rows)
 
@@ -152,7 +154,8 @@ def feed_file_job() -> StreamJob:
     """Parse each landed file into the feed table, and enter it in the ledger with its counts."""
 
     def apply(load: Load, files: DataFrame) -> None:
-        files = new_rows(files, load.read(FILE_LEDGER), FILE_LEDGER.key, "skip")
+        entered = load.read(FILE_LEDGER).select("file_id").join(files, "file_id", "left_semi")
+        files = lookup(files, entered, ["file_id"], "left_anti", "file_id")
         reason = F.when(F.col("malformed"), "malformed").otherwise(F.col("reason"))
         lines = materialize(with_key_check(parse_feed_files(files)).withColumn("reason", reason))
         is_loaded = F.isnotnull("line_no") & F.isnull("reason")
@@ -176,9 +179,3 @@ def feed_file_job() -> StreamJob:
 
 def _ordinary_rows(raw: DataFrame) -> DataFrame:
     return exclude_instruments(type_snapshots(raw))
-
-
-def _snapshots_so_far(load: Load, seen: Table, arrived: Written) -> DataFrame:
-    """The reconciled quotes, from all batches, of the snapshots that have just been added to."""
-    touched = arrived.rows.select("ts").distinct()
-    return reconcile_quotes(lookup(load.read(seen, arrived.dates), touched, ["ts"], "left_semi", "ticker"))

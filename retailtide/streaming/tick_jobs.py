@@ -12,6 +12,7 @@ from retailtide.operators.sessions import with_date
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_HISTORY, Table
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Load
+from retailtide.streaming.memory import memory_table, remember
 from retailtide.streaming.runner import StreamJob
 
 LATEST_TICKS = Table("latest_ticks", {**TICK_HISTORY.columns, "ticks_seen": "bigint"}, ("ticker",))
@@ -39,10 +40,10 @@ FLOW_WINDOWS = Table(
     key=("window_start",),
 )
 
-_WINDOW_TICKS = Table(
+_WINDOW_TICKS = memory_table(
     "ticks_seen_for_windows",
     {"window_start": "timestamp_ntz", "ticker": "string", "ts": "timestamp_ntz"} | FLOW_VALUES,
-    dated_by="window_start",
+    "window_start",
 )
 
 
@@ -104,12 +105,10 @@ def flow_window_job(lists: DataFrame) -> StreamJob:
         return ticks.groupBy("window_start", "ticker").agg(*values)
 
     def apply(load: Load, ticks: DataFrame) -> None:
-        arrived = load.append(_WINDOW_TICKS, exclude_tickers(latest(ticks), members_of(lists, EXCLUDED)))
-        # A date has 48 windows, so the calendar bounds the broadcast.
-        touched = F.broadcast(arrived.rows.select("window_start").distinct())
-        seen = load.read(_WINDOW_TICKS, arrived.dates).join(touched, "window_start", "left_semi")
+        counted = exclude_tickers(ticks, members_of(lists, EXCLUDED))
+        touched = remember(load, _WINDOW_TICKS, latest(counted))
         strong = F.count_if(F.col("i_buy_pow") >= STRONG_POWER).alias("strong_tickers")
-        pulse = latest(seen).groupBy("window_start").agg(*group_flow_measures(), strong)
-        upsert(load, FLOW_WINDOWS, pulse, touched)
+        pulse = latest(touched.rows).groupBy("window_start").agg(*group_flow_measures(), strong)
+        upsert(load, FLOW_WINDOWS, pulse, replacing=touched.times)
 
     return StreamJob("flow_windows", TICK_HISTORY, apply, prepare)
