@@ -1,3 +1,10 @@
 """Retail order-flow analytics for equity markets, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few steps that run Python in tasks carry their code along, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from retailtide.plans.daily import queries as daily
 from retailtide.plans.feed import queries as feed
 from retailtide.plans.flow import queries as flow
 from retailtide.plans.ingest import queries as ingest
+from retailtide.plans.ingest import upkeep
 from retailtide.plans.intraday import queries as intraday
 from retailtide.plans.research import queries as research
 from retailtide.plans.screens import queries as screens
@@ -25,17 +27,10 @@ from retailtide.streaming import queries as streams
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (feed, ingest, flow, screens, charts, intraday, daily, research, streams)
-
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
-    return {
-        name: job
-        for module in _JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
+    return _functions_of(feed, ingest, flow, screens, charts, intraday, daily, research, streams)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,9 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("retailtide").setLevel(logging.INFO)
 
-    job = jobs()[chosen.job]
-    options = {option.name: getattr(chosen, option.name) for option in _options(job)}
-    result = job(start_session(chosen.master), chosen.data, **options)
+    options = {option.name: getattr(chosen, option.name) for option in _options(chosen.job)}
+    result = chosen.job(start_session(chosen.master), chosen.data, **options)
     if chosen.output is not None:
         result.write.format(chosen.format).option("header", True).save(chosen.output)
         return
@@ -64,11 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     parser = argparse.ArgumentParser("retailtide", description="Retail order-flow analytics.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (jobs() | _functions_of(upkeep)).items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0]
         command = commands.add_parser(name, parents=[shared], help=summary, description=about)
+        command.set_defaults(job=job)
         for option in _options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -79,6 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _functions_of(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -49,3 +49,8 @@ def truncate_time(ts: Column, seconds: int) -> Column:
     ``date_trunc`` would pass through the session's zone and shift times in a daylight-saving gap.
     """
     return F.window(ts, f"{seconds} seconds")["start"]
+
+
+def time_label(whole_minute: Column) -> Column:
+    """The time of day of a timestamp without seconds, as ``HH:mm``."""
+    return F.substring(whole_minute.cast("string"), -len("HH:mm:ss"), len("HH:mm"))

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailtide.functions.numbers import safe_ratio
+from retailtide.functions.numbers import clipped, safe_ratio
 
 # Prices are in rials and money indicators in millions of tomans.
 MONEY_UNIT = 1e7
@@ -65,3 +65,18 @@ def indicators(unit: float = MONEY_UNIT) -> dict[str, Column]:
 def log_power() -> Column:
     """Stored buyer power on a scale symmetric about 0; null unless the power is positive."""
     return F.when(F.col("i_buy_pow") > 0, F.log("i_buy_pow"))
+
+
+def tempered_power() -> Column:
+    """``log_power`` for models. Beyond about 20 to 1 it comes from a few traders and says no more."""
+    return clipped(log_power(), 3.0)
+
+
+def net_buying() -> Column:
+    """The share of the volume that retail traders bought and did not sell, from -1 to 1."""
+    return clipped(F.col("i_buy_ratio") - F.col("i_sell_ratio"), 1.0)
+
+
+def queue_side(price: Column) -> Column:
+    """``buy`` for a price at the day's upper limit, else ``sell`` at its lower, else null."""
+    return F.when(price == F.col("up_level"), "buy").when(price == F.col("down_level"), "sell")

@@ -1,6 +1,7 @@
 """Kinds of tickers, by how retail traders usually trade them."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -8,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailtide.session import concurrently
+
 FEATURES = {
     "mean_buy": "i_buy_per_capita",
     "mean_sell": "i_sell_per_capita",
@@ -62,8 +65,11 @@ class TickerKinds:
         return spark.createDataFrame(pa.Table.from_pylist(rows, _CENTRES_SCHEMA))
 
 
-def learn_kinds(habits: DataFrame, kinds: int = 4) -> TickerKinds:
-    """Cluster the tickers by k-means. Clusters are numbered by ascending value per buyer."""
+def learn_kinds(habits: DataFrame, kinds: int = 4, starts: int = 4) -> TickerKinds:
+    """Cluster the tickers by k-means, numbering the clusters by ascending value per buyer.
+
+    One start can spend its centres on a few outliers, so the tightest of several is kept.
+    """
     count, means, scales = habits.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
@@ -74,5 +80,7 @@ def learn_kinds(habits: DataFrame, kinds: int = 4) -> TickerKinds:
     partitions = max(_FEWEST_PARTITIONS, count // _TICKERS_PER_PARTITION)
     laid_out = habits.repartition(partitions, "ticker").sortWithinPartitions("ticker")
     points = laid_out.select(array_to_vector(F.array(*scaling.scaled())).alias("features"))
-    model = KMeans(k=kinds, seed=0, maxIter=100, tol=1e-3).fit(points)
-    return TickerKinds(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
+    fits = (KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3).fit for seed in range(starts))
+    models = concurrently(habits.sparkSession, *(partial(fit, points) for fit in fits))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return TickerKinds(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))

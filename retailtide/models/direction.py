@@ -6,8 +6,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailtide.functions.indicators import log_power
-from retailtide.functions.numbers import clipped
+from retailtide.functions.indicators import net_buying, tempered_power
 from retailtide.models.profiles import newest_dates
 from retailtide.operators.bars import WEEK_SESSIONS, by_date
 from retailtide.schemas import BAR_KEY
@@ -15,9 +14,6 @@ from retailtide.sources.scratch import materialize
 
 HELD_OUT_SESSIONS = 20
 
-# Buyer power beyond about 20 to 1 comes from a handful of traders and says no more.
-LOG_POWER_LIMIT = 3.0
-
 
 def split_by_time(daily: DataFrame, held_out: int = HELD_OUT_SESSIONS) -> tuple[DataFrame, DataFrame]:
     """Examples to train on, and those of the market's newest dates to score.
@@ -75,10 +71,6 @@ def direction_quality(scored: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     """What is known of a bar at its close. Each is 0 when neutral or missing."""
-    power = clipped(log_power(), LOG_POWER_LIMIT)
-    features = [
-        power,
-        F.avg(power).over(by_date().rowsBetween(1 - WEEK_SESSIONS, -1)),
-        clipped(F.col("i_buy_ratio") - F.col("i_sell_ratio"), 1.0),
-    ]
-    return [F.coalesce(feature, F.lit(0.0)) for feature in features]
+    power = tempered_power()
+    week_before = F.avg(power).over(by_date().rowsBetween(1 - WEEK_SESSIONS, -1))
+    return [F.coalesce(feature, F.lit(0.0)) for feature in (power, week_before, net_buying())]

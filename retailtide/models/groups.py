@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from retailtide.models.profiles import BLOCK_ROWS, Tile, compare_within
 from retailtide.operators.skew import lookup
-from retailtide.session import ship_package
 from retailtide.sources.scratch import materialize
 
 _LINKS = "ticker string, parent string"
@@ -44,7 +43,6 @@ def co_buying_groups(
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Relink until every ticker but a component's smallest has that one as its only parent."""
-    ship_package(links.sparkSession)
     # Partitions of bounded size are first joined up in memory, which saves most of the steps.
     links = materialize(links.hint("rebalance", "ticker").mapInArrow(_partition_links, _LINKS))
     while not _are_stars(links):

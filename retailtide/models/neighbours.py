@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from retailtide.models.profiles import BLOCK_ROWS, Tile, as_matrix, compare_within
 from retailtide.operators.skew import lookup
-from retailtide.session import ship_package
 from retailtide.sources.scratch import materialize
 
 _PAIRS = "ticker string, neighbour string, similarity double"
@@ -35,7 +34,6 @@ def nearest_neighbours(
 
     A pair at ``min_similarity`` is found with chance ``recall`` or better, a closer one more surely.
     """
-    ship_package(profiles.sparkSession)
     profiles = materialize(profiles)
     planes, tables = hashing_plan(profiles.count(), min_similarity, recall, block_rows // 2)
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from retailtide.functions.indicators import log_power
 from retailtide.operators.skew import lookup
-from retailtide.session import ship_package
 
 PROFILE_SESSIONS = 60
 BLOCK_ROWS = 2048
@@ -60,7 +59,6 @@ def compare_within(
     def compare(rows: pa.Table) -> pa.Table:
         return conclude(Tile.of(rows))
 
-    ship_package(members.sparkSession)
     blocks, block, other = F.col("blocks"), F.col("block"), F.col("other")
     sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     return (

@@ -16,10 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.functions.indicators import log_power
-from retailtide.functions.numbers import clipped
-from retailtide.models.direction import LOG_POWER_LIMIT
-from retailtide.session import ship_package
+from retailtide.functions.indicators import net_buying, tempered_power
 
 # In the order of their buyer power.
 REGIMES = ("distribution", "calm", "accumulation")
@@ -62,17 +59,12 @@ _FIRST_GUESS = RegimeModel(
 
 def flow_series(daily: DataFrame) -> DataFrame:
     """Each ticker's signs in date order, as an array that the calendar bounds."""
-    bar = F.struct(
-        "date",
-        clipped(log_power(), LOG_POWER_LIMIT).alias("log_power"),
-        clipped(F.col("i_buy_ratio") - F.col("i_sell_ratio"), 1.0).alias("net_buying"),
-    )
+    bar = F.struct("date", tempered_power().alias("log_power"), net_buying().alias("net_buying"))
     return daily.groupBy("ticker").agg(F.sort_array(F.collect_list(bar)).alias("bars"))
 
 
 def learn_regimes(series: DataFrame, max_passes: int = 30, tolerance: float = 1e-3) -> RegimeModel:
     """Fit the model, until a pass gains less than ``tolerance`` in log-likelihood per bar."""
-    ship_package(series.sparkSession)
     model, fit = _FIRST_GUESS, -np.inf
     for _ in range(max_passes):
         totals = _expected_totals(series, model)
@@ -90,7 +82,6 @@ def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
 
     ``regime_at_close`` is the likeliest given no later bar, and so is safe to backtest on.
     """
-    ship_package(series.sparkSession)
     schema = "ticker string, date date, regime string, probability double, regime_at_close string"
     return series.mapInArrow(partial(_labels, model), schema)
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailtide.functions.indicators import log_power
-from retailtide.functions.numbers import safe_ratio
-from retailtide.operators.bars import WEEK_SESSIONS, forward_return
+from retailtide.functions.indicators import log_power, queue_side
+from retailtide.functions.numbers import price_ratio, safe_ratio
+from retailtide.operators.bars import WEEK_SESSIONS, by_date, forward_return
 from retailtide.operators.ordering import exact_median, numbered
-from retailtide.operators.screens import PERSISTENCE, flow_filter, with_signals
+from retailtide.operators.screens import PERSISTENCE, STRONG_POWER, flow_filter, with_signals
 from retailtide.sources.scratch import materialize
 
 _DECILES = 10
@@ -94,6 +94,28 @@ def threshold_sweep(
     )
 
 
+def queue_follow_through(daily: DataFrame) -> DataFrame:
+    """What the next bar did after a close in a queue, by the queue's side and the buyers' strength.
+
+    A ``locked`` queue stood all day, which the screens take as leaving no chance to trade.
+    """
+    side = queue_side(F.col("last"))
+    bars = daily.select(
+        side.alias("side"),
+        F.coalesce(F.col("low") == F.col("high"), F.lit(False)).alias("locked"),
+        F.coalesce(F.col("i_buy_pow") >= STRONG_POWER, F.lit(False)).alias("strong_buyers"),
+        (F.lead(side).over(by_date()) == side).alias("again"),
+        (price_ratio(F.lead("open").over(by_date()), F.col("close")) - 1).alias("gap"),
+        forward_return(1).alias("return"),
+    )
+    return bars.dropna(subset=["side", "return"]).groupBy("side", "locked", "strong_buyers").agg(
+        F.count("*").alias("queues"),
+        F.count_if("again").alias("queued_again"),
+        F.avg("gap").alias("mean_opening_gap"),
+        F.avg("return").alias("mean_return"),
+    )
+
+
 def power_decile_returns(daily: DataFrame) -> DataFrame:
     """Each date's tickers in ten groups by buyer power, with each group's mean next return."""
     bars = daily.select("date", "ticker", "i_buy_pow", forward_return(1).alias("return"))

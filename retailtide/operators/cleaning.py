@@ -4,7 +4,7 @@ import datetime
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.functions.arrays import computed_once
@@ -122,14 +122,16 @@ def newest_snapshot(raw: DataFrame, as_of: datetime.datetime | None = None) -> D
     return raw.where(F.col("download") == newest.scalar())
 
 
-def closing_times(raw: DataFrame) -> DataFrame:
-    """The ``ts`` of each date's last valid download, whatever became of that download's rows."""
-    return last_of_each_date(_valid_downloads(raw))
+def closing_snapshots(raw: DataFrame) -> DataFrame:
+    """The raw rows that no later download of the same date supersedes.
 
-
-def last_of_each_date(rows: DataFrame) -> DataFrame:
-    """Each date's greatest ``ts``, marked for broadcast since the calendar bounds their number."""
-    return F.broadcast(rows.groupBy(F.to_date("ts")).agg(F.max("ts").alias("ts")).select("ts"))
+    Those are each date's last snapshot, and the rows without a valid download, which are left for
+    validation to reject.
+    """
+    last_of_date = F.max("ts").over(Window.partitionBy(F.to_date("ts")))
+    downloads = _valid_downloads(raw).withColumn("superseded", F.col("ts") < last_of_date)
+    superseded = downloads.where("superseded").select("download")
+    return lookup(raw, superseded, ["download"], "left_anti", F.spark_partition_id())
 
 
 def _valid_downloads(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Writing to the stored histories. Only the dates that a change touches are read or rewritten."""
 
 import datetime
-from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,17 +93,12 @@ def compact(store: Store, table: Table, rows_per_file: int = 2_000_000) -> None:
     alone. Readers keep the old files until the new ones are complete.
     """
     with store.load() as load:
-        if table.dated_by is None or load.is_adopted(table):
+        dates = {date for date, writes in load.writes_per_date(table).items() if writes > 1}
+        if load.is_adopted(table) or None in dates:
             load.replace(table, load.read(table))
-            return
-        dates = {date for date, writes in Counter(load.folder_dates(table)).items() if writes > 1}
-        rows = load.read(table, dates).withColumn("_date", F.to_date(table.dated_by))
-        files = rows.select("_date", F.input_file_name().alias("file")).groupBy("_date", "file").count()
-        needed = F.least(F.count("*"), F.ceil(F.sum("count") / rows_per_file)).alias("_files")
-        # One row per date, so the calendar bounds the broadcast.
-        rows = rows.join(F.broadcast(files.groupBy("_date").agg(needed)), "_date")
-        file = F.pmod(F.xxhash64(*(table.key or table.columns)), F.col("_files"))
-        load.replace(table, rows.repartition("_date", file), dates, rebalance=False)
+        elif dates:
+            rows = _in_few_files(load.read(table, dates), table, rows_per_file)
+            load.replace(table, rows, dates, rebalance=False)
 
 
 def describe_tick_dates(ticks: DataFrame) -> DataFrame:
@@ -132,3 +126,13 @@ def describe_snapshots(version: Version) -> DataFrame:
     groups = version.read(BASKET_HISTORY).groupBy("ts")
     groups = groups.agg(F.count("*").alias("group_rows"), power_of(MARKET), power_of(LARGE))
     return ticks.join(groups, "ts", "left").fillna({"group_rows": 0})
+
+
+def _in_few_files(stored: DataFrame, table: Table, rows_per_file: int) -> DataFrame:
+    """Partition stored rows so that each date gets the files it needs, and no more than it has."""
+    rows = stored.withColumn("_date", F.to_date(table.dated_by))
+    files = rows.withColumn("_file", F.input_file_name()).groupBy("_date", "_file").count()
+    needed = F.least(F.count("*"), F.ceil(F.sum("count") / rows_per_file)).alias("_files")
+    # One row per date, so the calendar bounds the broadcast.
+    rows = rows.join(F.broadcast(files.groupBy("_date").agg(needed)), "_date")
+    return rows.repartition("_date", F.pmod(F.xxhash64(*(table.key or table.columns)), "_files"))

@@ -12,7 +12,7 @@ from retailtide.operators.cleaning import (
     DEFAULT_RULES,
     MarketRules,
     agreed_quotes,
-    closing_times,
+    closing_snapshots,
     reconcile_quotes,
     rejected_snapshots,
     session_hours,
@@ -68,13 +68,13 @@ def load_daily(
     load: Load, raw: DataFrame, on_duplicate: str = "skip", rules: MarketRules = DEFAULT_RULES
 ) -> DataFrame:
     """Append the bars of each date's last snapshot in a raw feed, and return the added bars."""
-    reconciled = _take_in(load, raw, rules)
-    quotes = session_hours(agreed_quotes(reconciled, rules))
-    closing = quotes.join(closing_times(raw), "ts", "left_semi")
+    closing = materialize(closing_snapshots(raw))
+    reconciled = _take_in(load, closing, rules)
+    bars = daily_rows(session_hours(agreed_quotes(reconciled, rules)))
     added, _ = concurrently(
         load.spark,
-        lambda: append_daily(load, materialize(daily_rows(closing)), on_duplicate),
-        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(raw, reconciled, rules)),
+        lambda: append_daily(load, bars, on_duplicate),
+        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(closing, reconciled, rules)),
     )
     return added
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailtide.functions.aggregates import latest
 from retailtide.functions.clock import DAY, MINUTE, at_second, second_of_day, truncate_time
+from retailtide.functions.indicators import queue_side
 from retailtide.functions.numbers import safe_ratio
 from retailtide.operators.group_flow import MARKET
 from retailtide.operators.sessions import with_date
@@ -70,13 +71,11 @@ def queue_episodes(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     """The runs of consecutive ticks at a day's upper or lower limit, and the tick that broke each."""
     priced = with_date(ticks.where(F.isnotnull("last_price")))
     limits = daily.select(*BAR_KEY, "up_level", "down_level")
-    price = F.col("last_price")
-    side = F.when(price == F.col("up_level"), "buy").when(price == F.col("down_level"), "sell")
     runs = lookup(priced, limits, BAR_KEY, "inner", "ts").select(
         *BAR_KEY,
         "ts",
         F.col("ts").alias("end_ts"),
-        side.alias("side"),
+        queue_side(F.col("last_price")).alias("side"),
         F.lit(1).alias("ticks"),
         F.lit(None).cast("timestamp_ntz").alias("broken_ts"),
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailtide.functions.aggregates import latest, ohlc
-from retailtide.functions.clock import HALF_HOUR, MINUTE, truncate_time
+from retailtide.functions.aggregates import earliest, latest, ohlc
+from retailtide.functions.clock import HALF_HOUR, MINUTE, time_label, truncate_time
 from retailtide.functions.jalali import to_jalali
-from retailtide.functions.numbers import safe_ratio
-from retailtide.operators.bars import newest_first
+from retailtide.functions.numbers import safe_ratio, stored_form
+from retailtide.operators.bars import newest_first, with_average_volume
 from retailtide.operators.skew import lookup
-from retailtide.schemas import BAR_KEY, FLOW_VALUES
+from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_KEY
+from retailtide.sources.scratch import materialize
 
 
 def with_date(ticks: DataFrame) -> DataFrame:
@@ -68,11 +69,10 @@ def time_of_day_profile(ticks: DataFrame, daily: DataFrame) -> DataFrame:
         F.max_by("i_buy_pow", "ts").alias("power"), F.max_by("volume", "ts").alias("so_far")
     )
     volumes = daily.where(F.col("volume") > 0).select(*BAR_KEY, "volume")
-    slot = F.substring(F.col("start").cast("string"), -len("HH:mm:ss"), len("HH:mm"))
     return (
         readings.withColumn("date", F.to_date("start"))
         .join(volumes, list(BAR_KEY), "left")
-        .groupBy("ticker", slot.alias("slot"))
+        .groupBy("ticker", time_label(F.col("start")).alias("slot"))
         .agg(
             F.count("*").alias("sessions"),
             F.median(F.col("power").cast("double")).alias("median_power"),
@@ -81,6 +81,38 @@ def time_of_day_profile(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def volume_pace(quotes: DataFrame, ticks: DataFrame, daily: DataFrame) -> DataFrame:
+    """One snapshot's volumes as multiples of what each ticker has usually traded by that half hour.
+
+    Both the average volume and its usual share by then come from earlier dates only.
+    """
+    now = quotes.select(*BAR_KEY, "ts", stored_form(F.col("volume"), "bigint").alias("volume"))
+    slot = time_label(truncate_time(F.col("ts"), HALF_HOUR))
+    now = materialize(now.withColumn("slot", slot))
+    today, this_slot = now.agg(F.max("date"), F.max("slot")).first()
+
+    earlier_bars = daily.where(F.col("date") < today)
+    same_slot = ticks.withColumn("slot", slot).where(F.col("slot") == this_slot)
+    usual = time_of_day_profile(same_slot, earlier_bars).select("ticker", "volume_share")
+    pace = safe_ratio(F.col("volume"), F.col("average_volume") * F.col("volume_share"))
+    compared = with_average_volume(now, earlier_bars).join(usual, "ticker", "left")
+    return compared.select(*TICK_KEY, "volume", "average_volume", "volume_share", pace.alias("pace"))
+
+
+def provisional_bars(ticks: DataFrame, daily: DataFrame) -> DataFrame:
+    """What the ticks tell of each session without a bar. Its range covers only the polled prices."""
+    closing_values = ("last_percent", "volume", *FLOW_VALUES, "i_buy_ratio", "i_sell_ratio")
+    sessions = with_date(ticks).groupBy(*BAR_KEY).agg(
+        F.max("ts").alias("last_ts"),
+        earliest("last_price").alias("open"),
+        F.max("last_price").alias("high"),
+        F.min("last_price").alias("low"),
+        latest("last_price").alias("last"),
+        *(latest(name).alias(name) for name in closing_values),
+    )
+    return sessions.join(daily, list(BAR_KEY), "left_anti")
+
+
 def tick_daily_reconciliation(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     """The sessions, within the span of the ticks, on which ticks and daily bars disagree."""
     sessions = with_date(ticks).groupBy(*BAR_KEY).agg(

@@ -72,6 +72,20 @@ def watchlist_gaps(spark: SparkSession, data_dir: str, *, list_name: str = SELEC
     return calendar_gaps(series, _SERIES_KEY)
 
 
+def watchlist_sessions(spark: SparkSession, data_dir: str, *, list_name: str = SELECTED) -> DataFrame:
+    """Price and retail flow through the latest session of each member of a watchlist."""
+    ticks, _ = _watched_histories(spark, data_dir, list_name)
+    return intraday_series(ticks)
+
+
+def candle_geometry(
+    spark: SparkSession, data_dir: str, *, sessions: int = candles.PRICE_SESSIONS
+) -> DataFrame:
+    """Every ticker's price candles with direction, body and wicks, for tools that only draw bars."""
+    daily = read_table(spark, data_dir, DAILY_HISTORY)
+    return candles.candle_geometry(candles.price_candles(daily, sessions))
+
+
 def price_candles(
     spark: SparkSession, data_dir: str, *, sessions: int = candles.PRICE_SESSIONS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
--- uses: feed_bars, stored_bars
+-- uses: daily_rows, stored_bars
 WITH added AS (
-    SELECT * FROM feed_bars ANTI JOIN stored_bars USING (ticker, date)
+    SELECT * FROM daily_rows ANTI JOIN stored_bars USING (ticker, date)
 ), averaged AS (
     SELECT *, round(avg(volume) OVER earlier)::BIGINT AS average_volume
     FROM (SELECT * FROM added UNION ALL SELECT * FROM stored_bars)

@@ -1,2 +1,2 @@
--- uses: feed_ticks
-SELECT * FROM feed_ticks ANTI JOIN tick_history USING (ticker, ts)
+-- uses: tick_rows
+SELECT * FROM tick_rows ANTI JOIN tick_history USING (ticker, ts)

@@ -6,11 +6,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.operators import histories, loads, sessions
-from retailtide.operators.cleaning import session_quotes
+from retailtide.operators import histories, loads, rows, sessions
+from retailtide.operators.cleaning import closing_snapshots, session_quotes
 from retailtide.operators.group_flow import group_rows
 from retailtide.operators.lists import SELECTED, members_of, select_tickers
-from retailtide.operators.rows import tick_rows
 from retailtide.schemas import (
     BAR_EXPORTS,
     BAR_KEY,
@@ -23,6 +22,10 @@ from retailtide.schemas import (
 from retailtide.sources.feed_files import read_feed_lines, read_snapshots
 from retailtide.sources.tables import open_store, read_between, read_table, read_tables
 
+# The month before and the month after the Jalali new year of 1403.
+_DEFAULT_START = datetime.date(2024, 2, 20)
+_DEFAULT_END = datetime.date(2024, 4, 19)
+
 
 def ingest_intraday(
     spark: SparkSession,
@@ -51,9 +54,9 @@ def ingest_group_flow(
 ) -> DataFrame:
     """Append only the market's and the large caps' flow, and return the whole group history."""
     quotes = session_quotes(read_snapshots(spark, data_dir, landing))
-    rows = group_rows(quotes, read_table(spark, data_dir, TICKER_LISTS))
+    groups = group_rows(quotes, read_table(spark, data_dir, TICKER_LISTS))
     with open_store(spark, data_dir, store, BASKET_HISTORY).load() as load:
-        histories.append_basket_flow(load, rows, on_duplicate)
+        histories.append_basket_flow(load, groups, on_duplicate)
     return load.store.read(BASKET_HISTORY)
 
 
@@ -89,11 +92,22 @@ def ingest_feed_files(
         return loads.load_feed_lines(load, read_feed_lines(spark, data_dir, landing), on_duplicate)
 
 
+def tick_rows(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+    """The ticks that the feed gives, without storing them, for a preview or another sink."""
+    return rows.tick_rows(session_quotes(read_snapshots(spark, data_dir, landing)))
+
+
+def daily_rows(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+    """The daily bars that the feed gives, without storing them, for a preview or another sink."""
+    closing = closing_snapshots(read_snapshots(spark, data_dir, landing))
+    return rows.daily_rows(session_quotes(closing))
+
+
 def strict_tick_append(
     spark: SparkSession, data_dir: str, *, store: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Append ticks, refusing whole any snapshot that clashes with a stored tick; report on each."""
-    ticks = tick_rows(session_quotes(read_snapshots(spark, data_dir, landing)))
+    ticks = tick_rows(spark, data_dir, landing=landing)
     with open_store(spark, data_dir, store, TICK_HISTORY).load() as load:
         offers = loads.load_whole_snapshots(load, ticks)
     stored = histories.stored_beside(load.store.version(), TICK_HISTORY, offers)
@@ -118,18 +132,13 @@ def evolve_tick_schema(spark: SparkSession, data_dir: str, *, store: str | None
     """Start a tick history from ticks in the old layout, widen it, and continue it in the new one."""
     old_layout = dataclasses.replace(LEGACY_TICKS, name=TICK_HISTORY.name)
     legacy, ticks = read_tables(spark, data_dir, LEGACY_TICKS, TICK_HISTORY)
-    with open_store(spark, data_dir, store).load() as load:
+    tables = open_store(spark, data_dir, store)
+    with tables.load() as load:
         histories.append_new(load, old_layout, legacy, "skip")
+    with tables.load() as load:
         load.widen(TICK_HISTORY)
         histories.append_ticks(load, ticks, "skip")
-    return load.store.read(TICK_HISTORY)
-
-
-def compact_ticks(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Rewrite a fragmented tick history into few files per date, and give check figures per date."""
-    tables = open_store(spark, data_dir, store, TICK_HISTORY)
-    histories.compact(tables, TICK_HISTORY)
-    return histories.describe_tick_dates(tables.read(TICK_HISTORY))
+    return tables.read(TICK_HISTORY)
 
 
 def read_history(
@@ -137,8 +146,8 @@ def read_history(
     data_dir: str,
     *,
     list_name: str | None = SELECTED,
-    start: datetime.date | None = datetime.date(2024, 2, 20),
-    end: datetime.date | None = datetime.date(2024, 4, 19),
+    start: datetime.date | None = _DEFAULT_START,
+    end: datetime.date | None = _DEFAULT_END,
 ) -> DataFrame:
     """The ticks of a list's members between two dates. ``None`` lifts any of the three limits."""
     ticks = read_between(spark, data_dir, TICK_HISTORY, start, end)
@@ -150,3 +159,8 @@ def read_history(
 def tick_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions on which the tick and daily histories disagree, which candles would hide."""
     return sessions.tick_daily_reconciliation(*read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))
+
+
+def provisional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in daily bars, made from the ticks, for the sessions whose evening load was missed."""
+    return sessions.provisional_bars(*read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))

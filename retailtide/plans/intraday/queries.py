@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailtide.functions.clock import HALF_HOUR
 from retailtide.operators import distributions, sequences, sessions
+from retailtide.operators.cleaning import newest_snapshot, session_quotes
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
+from retailtide.sources.feed_files import read_snapshots
 from retailtide.sources.tables import read_table, read_tables
 
 
@@ -28,6 +30,12 @@ def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.time_of_day_profile(*read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))
 
 
+def volume_pace(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+    """How far each ticker's volume in the newest snapshot is ahead of its usual by that time."""
+    quotes = session_quotes(newest_snapshot(read_snapshots(spark, data_dir, landing)))
+    return sessions.volume_pace(quotes, *read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))
+
+
 def tick_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and retail money that arrived between one poll and the next."""
     return sequences.tick_increments(read_table(spark, data_dir, TICK_HISTORY))

@@ -25,6 +25,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.threshold_sweep(read_table(spark, data_dir, DAILY_HISTORY))
 
 
+def queue_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a queue at the close carries into the next session, and if strong buyers help."""
+    return backtests.queue_follow_through(read_table(spark, data_dir, DAILY_HISTORY))
+
+
 def power_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether buyer power ranks the next session's returns, by deciles of each session."""
     return backtests.power_decile_returns(read_table(spark, data_dir, DAILY_HISTORY))

@@ -1,19 +1,13 @@
-"""Starting a Spark session, preparing its executors, and running steps side by side."""
+"""Starting a Spark session, and running independent steps of a job side by side."""
 
-import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from pathlib import Path
-from tempfile import mkdtemp
 from typing import Any
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_PACKAGE = Path(__file__).parent
-_ARCHIVE = "retailtide-sources.zip"
-
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,22 +19,6 @@ def start_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, for the few steps that run Python in tasks.
-
-    Spark serves the archive from its own file folder. A package that came zipped, through
-    ``--py-files``, is on the executors already.
-    """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    archive = Path(mkdtemp(dir=SparkFiles.getRootDirectory())) / _ARCHIVE
-    with zipfile.ZipFile(archive, "w") as sources:
-        for module in _PACKAGE.rglob("*.py"):
-            sources.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results.
 

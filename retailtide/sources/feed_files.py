@@ -16,7 +16,6 @@ from retailtide.functions.arrays import computed_once
 from retailtide.functions.numbers import parse_number
 from retailtide.functions.text import column_name, column_names, csv_fields, json_fields, stripped
 from retailtide.schemas import FEED_COLUMNS, FEED_FILES, FEED_TEXT, MARKET_SNAPSHOTS, MEASURES
-from retailtide.session import ship_package
 from retailtide.sources.scratch import materialize
 from retailtide.sources.tables import read_table
 
@@ -49,7 +48,6 @@ def landed_files(binary_files: DataFrame) -> DataFrame:
 
 def parse_landed_files(files: DataFrame) -> DataFrame:
     """``parse_feed_files`` for ``landed_files``, among which a Parquet file's lines are its rows."""
-    ship_package(files.sparkSession)
     tabular = files.where(F.col("format") == "parquet").select("file_id", "content")
     lines = _text_lines(files).unionByName(tabular.mapInArrow(_parquet_lines, _TEXT_LINES))
     return _feed_columns(lines)

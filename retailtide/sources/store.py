@@ -14,6 +14,7 @@ overwritten or removed; ``Store.unused_folders`` tells a retention policy what i
 import datetime
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -37,9 +38,11 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass
 class _Contents:
-    """Where a table's rows lie: in its folders, and in the adopted files but for some dates."""
+    """A table's layout, and where its rows lie: in folders, and in adopted files but for some dates."""
 
     columns: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    dated_by: str | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
@@ -107,13 +110,22 @@ class Version:
     def holds(self, table: Table) -> bool:
         return table.name in self.tables
 
+    def layouts(self) -> dict[str, Table]:
+        """Every table's layout as it is stored, by name."""
+        return {
+            name: Table(name, contents.columns, tuple(contents.key), contents.dated_by)
+            for name, contents in self.tables.items()
+        }
+
     def read(self, table: Table | str, dates: Dates | None = None) -> DataFrame:
         """A table's rows, or those of some dates, for which no other date's folder is opened.
 
         A table that was never written is empty, and a column that older files lack is null.
         """
         if isinstance(table, str):
-            table = Table(table, self.tables[table].columns)
+            if table not in self.tables:
+                raise KeyError(f"The store has no table {table}, only {sorted(self.tables)}.")
+            table = self.layouts()[table]
         contents = self.tables.get(table.name, _Contents())
         wanted = [name for name in contents.folders if dates is None or _date_of(name) in dates]
         rows = self._read_folders(table, wanted)
@@ -127,9 +139,10 @@ class Version:
             adopted = adopted.where(~F.to_date(table.dated_by).isin(replaced))
         return adopted.unionByName(rows)
 
-    def folder_dates(self, table: Table) -> list[datetime.date]:
-        """The date of each of a dated table's folders; a date written twice appears twice."""
-        return [_date_of(name) for name in self.tables.get(table.name, _Contents()).folders]
+    def writes_per_date(self, table: Table) -> Counter[datetime.date | None]:
+        """How many writes each date's rows lie in. An undated table has the one date ``None``."""
+        folders = self.tables.get(table.name, _Contents()).folders
+        return Counter(_date_of(name) if table.dated_by else None for name in folders)
 
     def is_adopted(self, table: Table) -> bool:
         return self.holds(table) and self.tables[table.name].adopted is not None
@@ -166,7 +179,8 @@ class Load(Version):
 
     def widen(self, table: Table) -> None:
         """Create the table if it is absent, and add the columns it lacks. No file is rewritten."""
-        columns = self.tables.setdefault(table.name, _Contents()).columns
+        empty = _Contents(key=list(table.key), dated_by=table.dated_by)
+        columns = self.tables.setdefault(table.name, empty).columns
         for name, data_type in table.columns.items():
             if columns.setdefault(name, data_type) != data_type:
                 raise ValueError(f"{table.name}.{name} is {columns[name]}, not {data_type}.")
@@ -175,11 +189,11 @@ class Load(Version):
         """Start a table as existing Parquet files, which stay where they are and must not change."""
         if self.holds(table):
             raise ValueError(f"The store already holds {table.name}.")
-        absolute = Files(self.spark, path).absolute(path)
-        self.tables[table.name] = _Contents(dict(table.columns), adopted=absolute)
+        self.widen(table)
+        self.tables[table.name].adopted = Files(self.spark, path).absolute(path)
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
-        """Add rows to a table as they are. Their keys are not checked.
+        """Add rows to a table, without looking whether their keys are stored already.
 
         Rebalancing gives a quiet date one file and splits a busy date over many tasks. Each file
         is sorted by key, so that a search for a ticker skips most of it.
@@ -187,9 +201,7 @@ class Load(Version):
         self.widen(table)
         write = uuid4().hex
         path = f"{self.store.root}/{table.name}/{write}"
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        )
+        rows = rows.selectExpr(*(_stored_column(table, name) for name in table.columns))
         if table.dated_by is None:
             rows.write.parquet(path)
             folders, dates = [write], []
@@ -207,10 +219,9 @@ class Load(Version):
         self, table: Table, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True
     ) -> Written:
         """Put rows in the place of a whole table, or of its rows of some dates."""
-        contents = self.tables.setdefault(table.name, _Contents())
         if dates is None:
-            self.tables[table.name] = _Contents()
-        else:
+            self.tables.pop(table.name, None)
+        elif contents := self.tables.get(table.name):
             contents.folders = [name for name in contents.folders if _date_of(name) not in dates]
             if contents.adopted is not None:
                 contents.replaced_dates = sorted({*contents.replaced_dates, *map(str, dates)})
@@ -241,5 +252,13 @@ class Load(Version):
         self.store.files.create_text(self._file(newest.number + 1), json.dumps(saved))
 
 
+def _stored_column(table: Table, name: str) -> str:
+    """SQL for a column in the table's type. A null key fails the write."""
+    value = f"`{name}`"
+    if name in (*table.key, table.dated_by):
+        value = f"coalesce({value}, raise_error('{table.name}.{name} must not be null.'))"
+    return f"CAST({value} AS {table.columns[name]}) AS `{name}`"
+
+
 def _date_of(folder: str) -> datetime.date:
     return datetime.date.fromisoformat(folder.rpartition("=")[2])

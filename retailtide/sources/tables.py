@@ -43,8 +43,8 @@ def read_between(
     """A dated table's rows from ``start`` to ``end``, both included and both optional."""
     version = Store(spark, data_dir).version()
     if version.holds(table) and not version.is_adopted(table):
-        dates = {day for day in version.folder_dates(table) if (start or day) <= day <= (end or day)}
-        return version.read(table, dates)
+        dates = version.writes_per_date(table)
+        return version.read(table, {day for day in dates if (start or day) <= day <= (end or day)})
     rows = read_table(spark, data_dir, table)
     if start is not None:
         rows = rows.where(F.to_date(table.dated_by) >= start)

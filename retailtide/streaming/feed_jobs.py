@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from retailtide.operators.cleaning import (
     agreed_quotes,
+    closing_snapshots,
     exclude_instruments,
-    last_of_each_date,
     reconcile_quotes,
     rejected_snapshots,
     session_hours,
@@ -113,18 +113,18 @@ def group_flow_job(lists: DataFrame) -> StreamJob:
 def daily_bar_job() -> StreamJob:
     """Keep each date's bars as those of its newest snapshot so far."""
 
-    def prepare(raw: DataFrame) -> DataFrame:
-        return type_snapshots(raw).where(F.isnotnull("ts"))
-
-    def apply(load: Load, typed: DataFrame) -> None:
-        typed = materialize(typed)
-        dates = dates_of(typed, _LAST_SNAPSHOTS)
-        known = load.read(_LAST_SNAPSHOTS, dates).unionByName(typed)
-        newest = known.join(last_of_each_date(known), "ts", "left_semi")
-        closing = load.replace(_LAST_SNAPSHOTS, newest, dates).rows
-        load.replace(LIVE_BARS, daily_rows(session_hours(agreed_quotes(reconcile_quotes(closing)))), dates)
-
-    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply, prepare)
+    def apply(load: Load, raw: DataFrame) -> None:
+        typed = type_snapshots(closing_snapshots(raw))
+        arrived = materialize(typed.where(F.isnotnull("ts")).distinct())
+        dates = dates_of(arrived, _LAST_SNAPSHOTS)
+        known = load.read(_LAST_SNAPSHOTS, dates).unionByName(arrived)
+        # One row per date, so the calendar bounds the broadcast.
+        newest = F.broadcast(known.groupBy("date").agg(F.max("ts").alias("ts")))
+        closing = load.replace(_LAST_SNAPSHOTS, known.join(newest, "ts", "left_semi"), dates)
+        quotes = session_hours(agreed_quotes(reconcile_quotes(closing.rows)))
+        load.replace(LIVE_BARS, daily_rows(quotes), dates)
+
+    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply)
 
 
 def screen_alert_job(daily: DataFrame) -> StreamJob:

@@ -27,9 +27,9 @@ def memory_table(name: str, columns: Mapping[str, str], time: str) -> Table:
 
 
 def remember(load: Load, table: Table, rows: DataFrame) -> Touched:
-    """Add a batch's rows to a ``memory_table``, and recall all rows that share a time with them."""
+    """Add a batch's distinct rows to a ``memory_table``, and recall all rows of their times."""
     time = table.dated_by
-    arrived = load.append(table, rows.withColumn("second", since_epoch(F.col(time))))
+    arrived = load.append(table, rows.distinct().withColumn("second", since_epoch(F.col(time))))
     seen = load.read(table, arrived.dates)
     if not is_small(seen):
         first, last = arrived.rows.agg(F.min("second"), F.max("second")).first()

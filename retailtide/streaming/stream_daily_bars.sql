@@ -1,2 +1,2 @@
--- uses: feed_bars
-SELECT * FROM feed_bars
+-- uses: daily_rows
+SELECT * FROM daily_rows

@@ -1,2 +1,2 @@
--- uses: feed_ticks
-SELECT * FROM feed_ticks
+-- uses: tick_rows
+SELECT * FROM tick_rows
