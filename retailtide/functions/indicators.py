@@ -68,7 +68,7 @@ def log_power() -> Column:
 
 
 def tempered_power() -> Column:
-    """``log_power`` for models. Beyond about 20 to 1 it comes from a few traders and says no more."""
+    """``log_power`` for models, held to about 20 to 1; more than that is a few traders' doing."""
     return clipped(log_power(), 3.0)
 
 

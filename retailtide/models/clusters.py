@@ -21,7 +21,7 @@ FEATURES = {
 _TICKERS_PER_PARTITION = 100_000
 _FEWEST_PARTITIONS = 4
 _CENTRES_SCHEMA = pa.schema(
-    {"cluster": "int32", "feature": "string", "centre": "double", "mean": "double", "scale": "double"}
+    {"cluster": "int32", "feature": "string"} | dict.fromkeys(("centre", "mean", "scale"), "double")
 )
 
 

@@ -15,7 +15,9 @@ from retailtide.sources.scratch import materialize
 HELD_OUT_SESSIONS = 20
 
 
-def split_by_time(daily: DataFrame, held_out: int = HELD_OUT_SESSIONS) -> tuple[DataFrame, DataFrame]:
+def split_by_time(
+    daily: DataFrame, held_out: int = HELD_OUT_SESSIONS
+) -> tuple[DataFrame, DataFrame]:
     """Examples to train on, and those of the market's newest dates to score.
 
     A bar trains only if its next bar, which gives its label, is also older than the held-out dates.
@@ -39,7 +41,7 @@ def learn_direction(training: DataFrame) -> LogisticRegressionModel:
     The penalty is about one standard error of a feature's effect, so it fades as data grows. One
     neutral example of each outcome is added, so that a history without labels gives even odds.
     """
-    neutral = training.sparkSession.range(1).select(
+    neutral = training.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit([True, False])).alias("went_up"),
         F.lit([0.0] * len(_features())).alias("inputs"),
     )
@@ -59,7 +61,7 @@ def score_direction(model: LogisticRegressionModel, examples: DataFrame) -> Data
 
 
 def direction_quality(scored: DataFrame) -> DataFrame:
-    """One row: how many scored bars have an outcome, their area under the ROC curve and Brier score."""
+    """One row: the scored bars with an outcome, their area under the ROC curve and Brier score."""
     known = scored.dropna().select(F.col("went_up").cast("double").alias("label"), "probability")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
     return known.agg(

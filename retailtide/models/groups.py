@@ -23,7 +23,10 @@ _LINKS = "ticker string, parent string"
 
 
 def co_buying_groups(
-    profiles: DataFrame, members: DataFrame, min_similarity: float = 0.6, block_rows: int = BLOCK_ROWS
+    profiles: DataFrame,
+    members: DataFrame,
+    min_similarity: float = 0.6,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The group of each listed ticker with a profile, named after the group's smallest ticker.
 
@@ -31,7 +34,8 @@ def co_buying_groups(
     """
     watched = materialize(profiles.join(members.select("ticker").distinct(), "ticker", "left_semi"))
     listed = lookup(members, watched, ["ticker"], "inner", "list_name")
-    links = compare_within(listed, "list_name", partial(_tile_links, min_similarity), _LINKS, block_rows)
+    tile_links = partial(_tile_links, min_similarity)
+    links = compare_within(listed, "list_name", tile_links, _LINKS, block_rows)
     stars = connected_components(links).withColumnRenamed("parent", "group_id")
     sizes = stars.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = watched.join(stars, "ticker", "left").select(
@@ -84,12 +88,14 @@ def _tile_links(min_similarity: float, tile: Tile) -> pa.Table:
 def _partition_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
-        tickers = pc.unique(pa.chunked_array(links["ticker"].chunks + links["parent"].chunks)).sort()
+        tickers = pa.chunked_array(links["ticker"].chunks + links["parent"].chunks).unique().sort()
         ends = (pc.index_in(column, tickers).to_numpy() for column in links.columns)
         yield from _star_links(tickers, *ends).to_batches()
 
 
-def _star_links(tickers: pa.Array | pa.ChunkedArray, one: np.ndarray, other: np.ndarray) -> pa.Table:
+def _star_links(
+    tickers: pa.Array | pa.ChunkedArray, one: np.ndarray, other: np.ndarray
+) -> pa.Table:
     """Link each of the ascending ``tickers`` to the first one that the index pairs join it to."""
     own = np.arange(len(tickers))
     root = own.copy()

@@ -32,7 +32,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Up to ``top`` neighbours of each ticker by cosine, with their true similarity and position.
 
-    A pair at ``min_similarity`` is found with chance ``recall`` or better, a closer one more surely.
+    A pair at ``min_similarity`` is found with a chance of at least ``recall``.
     """
     profiles = materialize(profiles)
     planes, tables = hashing_plan(profiles.count(), min_similarity, recall, block_rows // 2)
@@ -44,7 +44,8 @@ def nearest_neighbours(
     searched = materialize(searched.withColumn("buckets", _buckets(planes, tables)))
 
     members = searched.select(F.explode("buckets").alias("bucket"), "ticker", "profile")
-    pairs = compare_within(members, "bucket", partial(_best_pairs, top, min_similarity), _PAIRS, block_rows)
+    best_pairs = partial(_best_pairs, top, min_similarity)
+    pairs = compare_within(members, "bucket", best_pairs, _PAIRS, block_rows)
     closest_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "neighbour")
     found = (
         pairs.groupBy("ticker", "neighbour")
@@ -52,11 +53,14 @@ def nearest_neighbours(
         .withColumn("position", F.row_number().over(closest_first))
         .where(F.col("position") <= top)
     )
-    stand_ins = searched.where(F.col("copy") > top).select("profile", F.col("ticker").alias("stand_in"))
+    last_searched = searched.where(F.col("copy") > top)
+    stand_ins = last_searched.select("profile", F.col("ticker").alias("stand_in"))
     return found if stand_ins.isEmpty() else _with_copies(materialize(found), profiles, stand_ins)
 
 
-def hashing_plan(count: int, min_similarity: float, recall: float, bucket_rows: int) -> tuple[int, int]:
+def hashing_plan(
+    count: int, min_similarity: float, recall: float, bucket_rows: int
+) -> tuple[int, int]:
     """How many hyperplanes per table and how many tables ``count`` profiles need."""
     planes = max(_FEWEST_PLANES, (count // bucket_rows).bit_length())
     same_bucket = (1 - math.acos(min_similarity) / math.pi) ** planes
@@ -72,9 +76,9 @@ def _buckets(planes: int, tables: int) -> Column:
         vectors = as_matrix(profiles)
         normals = np.random.default_rng(0).standard_normal((tables, vectors.shape[1], planes))
         bits = 1 << np.arange(planes)
-        codes = [(table << planes) + (vectors @ normals[table] > 0) @ bits for table in range(tables)]
-        offsets = np.arange(len(vectors) + 1) * tables
-        return pa.ListArray.from_arrays(offsets, np.column_stack(codes).ravel())
+        sides = np.column_stack([(vectors @ normal > 0) @ bits for normal in normals])
+        codes = (np.arange(tables) << planes) + sides
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * tables, codes.ravel())
 
     return buckets("profile")
 
@@ -115,4 +119,5 @@ def _with_copies(found: DataFrame, profiles: DataFrame, stand_ins: DataFrame) ->
     copies = lookup(profiles, stand_ins, ["profile"], "inner", "ticker")
     copies = copies.where(F.col("ticker") > F.col("stand_in")).select("ticker", "stand_in")
     theirs = found.withColumnRenamed("ticker", "stand_in").join(stand_ins, "stand_in", "left_semi")
-    return found.unionByName(lookup(copies, theirs, ["stand_in"], "inner", "ticker").drop("stand_in"))
+    inherited = lookup(copies, theirs, ["stand_in"], "inner", "ticker")
+    return found.unionByName(inherited.drop("stand_in"))

@@ -107,8 +107,8 @@ def _infer(model: RegimeModel, bars: pa.ListArray) -> _Inference:
     later_bars = [first_bars[lengths > step] + step for step in range(1, lengths.max())]
 
     # A missing sign is NaN and drops out of the sum, so it favours no regime.
-    surprise = (signs[:, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)
-    log_density = -np.nansum(surprise, axis=2) / 2
+    squared_misses = (signs[:, None] - model.means) ** 2 / model.variances
+    log_density = -np.nansum(squared_misses + np.log(2 * np.pi * model.variances), axis=2) / 2
     peak = log_density.max(axis=1, keepdims=True)
     evidence = np.exp(log_density - peak)
 
@@ -131,7 +131,9 @@ def _infer(model: RegimeModel, bars: pa.ListArray) -> _Inference:
 
 def _expected_totals(series: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
     """The sums that a refit needs, by name. Their number is fixed by the model's shape."""
-    partial_sums = series.mapInArrow(partial(_batch_totals, model), "name string, sums array<double>")
+    partial_sums = series.mapInArrow(
+        partial(_batch_totals, model), "name string, sums array<double>"
+    )
     cells = partial_sums.select("name", F.posexplode("sums")).groupBy("name", "pos").sum("col")
     totals: dict[str, list[float]] = {}
     for name, _, total in sorted(cells.collect()):
@@ -139,7 +141,9 @@ def _expected_totals(series: DataFrame, model: RegimeModel) -> dict[str, np.ndar
     return {name: np.array(values) for name, values in totals.items()}
 
 
-def _batch_totals(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batch_totals(
+    model: RegimeModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = _infer(model, batch["bars"])
         values, weights = np.nan_to_num(seen.signs), seen.in_hindsight.T

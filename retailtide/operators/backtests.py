@@ -65,9 +65,9 @@ def threshold_sweep(
         levels = sorted(grid[name], reverse=True)
         return F.coalesce(*(F.when(meets[name](level), level) for level in levels)).alias(name)
 
-    bars = daily.withColumns({"hits": PERSISTENCE.trailing_hits(), "return": forward_return(horizon)})
     cells = (
-        bars.where(flow_filter(min(powers), min(buys)) & (F.col("low") < F.col("up_level")))
+        daily.withColumns({"hits": PERSISTENCE.trailing_hits(), "return": forward_return(horizon)})
+        .where(flow_filter(min(powers), min(buys)) & (F.col("low") < F.col("up_level")))
         .groupBy(*map(highest_met, grid), (F.col("last") == F.col("up_level")).alias("at_limit"))
         .agg(
             F.count("*").alias("signals"),
@@ -77,7 +77,7 @@ def threshold_sweep(
         .dropna(subset=[*grid, "at_limit"])
     )
     # Two empty cells at the top of the grid give a row to the combinations without a signal.
-    corners = daily.sparkSession.range(1).select(
+    corners = daily.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(max(levels)).alias(name) for name, levels in grid.items()),
         F.explode(F.lit([True, False])).alias("at_limit"),
         F.lit(0).alias("signals"),

@@ -57,7 +57,7 @@ def lookback(daily: DataFrame, wanted: DataFrame, sessions: int) -> DataFrame:
 
 
 def forward_return(horizon: int) -> Column:
-    """The return from a bar's close to the close so many bars later; null unless both are positive."""
+    """The return from a bar's close to that so many bars later; null unless both are positive."""
     return price_ratio(F.lead("close", horizon).over(by_date()), F.col("close")) - 1
 
 
@@ -74,7 +74,8 @@ def average_volume(daily: DataFrame, sessions: int = TWO_MONTH_SESSIONS) -> Data
     total = F.sum(volume).over(before) - F.coalesce(F.sum("_leaving").over(before), F.lit(0))
     count = F.count("volume").over(before) - F.count("_leaving").over(before)
     average = F.round(F.try_divide(total, count)).cast("bigint")
-    return daily.withColumn("_leaving", leaving).withColumn("average_volume", average).drop("_leaving")
+    averaged = daily.withColumn("_leaving", leaving).withColumn("average_volume", average)
+    return averaged.drop("_leaving")
 
 
 def with_average_volume(added: DataFrame, stored: DataFrame) -> DataFrame:
@@ -154,23 +155,27 @@ def smoothed_power(
             )
         )
 
+    def is_above(averages: Column) -> Column:
+        return averages["fast"] - averages["slow"] > _CROSSING_MARGIN
+
+    def dated(averages: Column, place: Column) -> Column:
+        now, before = is_above(averages), is_above(F.get("averages", place - 1))
+        return F.struct(
+            F.get("bars", place)["date"].alias("date"),
+            *(averages[name].alias(name) for name in weights),
+            F.when(now & ~before, "up").when(before & ~now, "down").alias("crossing"),
+        )
+
     bar = F.struct("date", F.col("i_buy_pow").cast("double").alias("power"))
-    series = daily.dropna(subset="i_buy_pow").groupBy("ticker")
-    series = series.agg(F.sort_array(F.collect_list(bar)).alias("bars"))
-    first = F.col("bars")[0]["power"]
-    averages = running_fold(
-        F.col("bars.power"), F.struct(first, first), step, "struct<fast: double, slow: double>"
+    first = F.col("powers")[0]
+    folded = running_fold(
+        F.col("powers"), F.struct(first, first), step, "struct<fast: double, slow: double>"
     )
-    above = F.transform("averages", lambda state: state["fast"] - state["slow"] > _CROSSING_MARGIN)
-    now, before = F.get("above", F.col("place")), F.get("above", F.col("place") - 1)
     return (
-        series.select("ticker", F.col("bars.date").alias("dates"), computed_once(averages=averages))
-        .withColumn("above", above)
-        .select("ticker", "dates", "above", F.posexplode("averages").alias("place", "state"))
-        .select(
-            "ticker",
-            F.get("dates", F.col("place")).alias("date"),
-            "state.*",
-            F.when(now & ~before, "up").when(before & ~now, "down").alias("crossing"),
-        )
+        daily.where(F.isnotnull("i_buy_pow"))
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+        .withColumn("powers", F.col("bars.power"))
+        .select("ticker", "bars", computed_once(averages=folded))
+        .select("ticker", F.inline(F.transform("averages", dated)))
     )

@@ -44,7 +44,7 @@ def candle_geometry(candles: DataFrame) -> DataFrame:
 
 
 def price_candles(daily: DataFrame, sessions: int = PRICE_SESSIONS) -> DataFrame:
-    """Each ticker's newest bars as candles. They close at the last trade, not the official price."""
+    """Each ticker's newest bars as candles, closing at the last trade, not the official price."""
     return last_sessions(_price_bars(daily), sessions)
 
 
@@ -182,7 +182,8 @@ def _recent_candles(
 def _chart_days(ticks: DataFrame, daily: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """Each bar beside its indicator candles, counted from the ticker's newest bar and tick date."""
     sessions = _session_ohlc(ticks, metrics).withColumn("has_ticks", F.lit(True))
-    days = sessions.join(_price_bars(daily).withColumn("has_bar", F.lit(True)), list(BAR_KEY), "full")
+    bars = _price_bars(daily).withColumn("has_bar", F.lit(True))
+    days = sessions.join(bars, list(BAR_KEY), "full")
     since = newest_first().rowsBetween(Window.unboundedPreceding, 0)
     recency = {
         "bar_recency": F.count("has_bar").over(since),

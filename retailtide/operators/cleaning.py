@@ -77,6 +77,11 @@ def agreed_quotes(reconciled: DataFrame, rules: MarketRules = DEFAULT_RULES) ->
     return reconciled.where("agreed").drop("agreed").withColumn("in_session", rules.in_session())
 
 
+def conflicting_keys(reconciled: DataFrame) -> DataFrame:
+    """The tickers and snapshots whose ordinary rows differ."""
+    return reconciled.where(~F.col("agreed")).select(*TICK_KEY)
+
+
 def clean_snapshots(raw: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
     """The quotes of a raw feed: typed, ordinary, repeats once and conflicts dropped."""
     return agreed_quotes(reconcile_quotes(type_snapshots(raw), rules), rules)
@@ -99,13 +104,13 @@ def with_key_check(raw: DataFrame) -> DataFrame:
 
 
 def rejected_snapshots(
-    raw: DataFrame, reconciled: DataFrame, rules: MarketRules = DEFAULT_RULES
+    raw: DataFrame, conflicts: DataFrame, rules: MarketRules = DEFAULT_RULES
 ) -> DataFrame:
     """The raw rows that cannot be stored under a unique key, whole, with their ``reason``."""
-    conflicts = reconciled.where(~F.col("agreed")).select(*TICK_KEY, F.lit("conflict"))
-    conflicts = conflicts.toDF("_ticker", "_ts", "_conflict")
+    key = ["_ticker", "_ts"]
+    conflicts = conflicts.toDF(*key).withColumn("_conflict", F.lit("conflict"))
     # Copies of a row differ in nothing but the place they were read from.
-    marked = lookup(with_key_check(raw), conflicts, ["_ticker", "_ts"], "left", F.spark_partition_id())
+    marked = lookup(with_key_check(raw), conflicts, key, "left", F.spark_partition_id())
     reason = F.coalesce("reason", F.when(rules.is_ordinary(), F.col("_conflict")))
     return marked.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 

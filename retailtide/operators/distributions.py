@@ -18,19 +18,22 @@ _SKETCH_BITS = 14
 
 
 def approx_flow_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the screened indicators per date and overall, off by ``1 / accuracy`` in rank."""
+    """Quantiles of the screened indicators per date and overall.
+
+    An estimate's rank is off by at most ``1 / accuracy`` of the values.
+    """
     fractions = list(_QUANTILES.values())
     summaries = (
         F.struct(
             F.lit(metric).alias("metric"),
             F.count(metric).alias("observations"),
-            F.percentile_approx(F.col(metric).cast("double"), fractions, accuracy).alias("estimates"),
+            F.percentile_approx(metric, fractions, accuracy).cast("array<double>").alias("at"),
         )
         for metric in SCREENED_VALUES
     )
     periods = with_date(ticks).rollup("date").agg(F.array(*summaries).alias("metrics"))
     period = F.coalesce(F.col("date").cast("string"), F.lit("all")).alias("period")
-    estimates = (F.get("estimates", place).alias(name) for place, name in enumerate(_QUANTILES))
+    estimates = (F.get("at", place).alias(name) for place, name in enumerate(_QUANTILES))
     metrics = periods.select(period, F.inline("metrics")).where(F.col("observations") > 0)
     return metrics.select("period", "metric", "observations", *estimates)
 
@@ -81,7 +84,7 @@ def flow_anomalies(ticks: DataFrame, threshold: float = 10, min_values: int = 20
     distances = lookup(counts, typical, series, "inner", "per_capita")
     distances = distances.select(*series, "typical", F.abs(deviation).alias("distance"), "count")
     norms = exact_median(distances, [*series, "typical"], "distance", count)
-    norms = norms.where(F.col("median") > 0).select(*series, "typical", F.col("median").alias("spread"))
+    norms = norms.withColumnRenamed("median", "spread").where(F.col("spread") > 0).drop("total")
 
     scored = lookup(values, norms, series, "inner", "ts")
     scored = scored.withColumn("score", F.try_divide(deviation, "spread"))

@@ -52,14 +52,16 @@ def ticker_universe(quotes: DataFrame) -> DataFrame:
 
 
 def large_retail_orders(quotes: DataFrame, threshold: float = 100) -> DataFrame:
-    """Where the retail traders new since a ticker's last quote traded ``threshold`` or more each."""
+    """Where retail traders new since a ticker's last quote traded ``threshold`` or more each."""
     session = Window.partitionBy("ticker", "date").orderBy("ts")
 
     def rise(total: str) -> Column:
         return F.col(total) - F.lag(total).over(session)
 
     sides = [
-        F.struct(F.lit(side).alias("side"), rise(shares).alias("shares"), rise(traders).alias("traders"))
+        F.struct(
+            F.lit(side).alias("side"), rise(shares).alias("shares"), rise(traders).alias("traders")
+        )
         for side, (shares, traders) in _RETAIL_TOTALS.items()
     ]
     shares, traders = F.col("shares"), F.col("traders")

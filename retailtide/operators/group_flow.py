@@ -38,7 +38,7 @@ def basket_flow(quotes: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def group_rows(quotes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The market's and the large caps' rows for the group history, from one pass over the quotes."""
+    """The market's and the large caps' rows for the group history, from one pass."""
     large = members_of(lists, LARGE).withColumn("large", F.lit(LARGE))
     flow = lookup(_ticker_flow(quotes, lists), large, ["ticker"], "left", "ts")
     members = flow.withColumn("basket", F.explode(F.array(F.lit(MARKET), "large")))

@@ -25,12 +25,13 @@ def dates_of(rows: DataFrame, table: Table) -> set[datetime.date] | None:
 
 
 def stored_beside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows whose keys the given rows could repeat: on their dates and within their span."""
+    """The stored rows whose keys these rows could repeat: on their dates and within their span."""
     time = table.dated_by
     if time is None or not version.holds(table):
         return version.read(table)
-    spans = rows.groupBy(F.to_date(time)).agg(F.min(time).cast("string"), F.max(time).cast("string"))
-    dates, starts, ends = spans.toArrow().to_pydict().values()
+    # As text, the bounds pass through Python without meeting a time zone.
+    bounds = F.min(time).cast("string"), F.max(time).cast("string")
+    dates, starts, ends = rows.groupBy(F.to_date(time)).agg(*bounds).toArrow().to_pydict().values()
     first, last = min(starts, default=None), max(ends, default=None)
     return version.read(table, dates).where(F.col(time).between(first, last))
 
@@ -81,7 +82,9 @@ def set_aside(load: Load, table: Table, rejected: DataFrame) -> DataFrame:
     return load.append(table, rejected.join(known, row == F.col("known"), "left_anti")).rows
 
 
-def replace_snapshot(load: Load, raw: DataFrame, as_of: datetime.datetime | None = None) -> DataFrame:
+def replace_snapshot(
+    load: Load, raw: DataFrame, as_of: datetime.datetime | None = None
+) -> DataFrame:
     """Make the feed's newest snapshot, typed but unfiltered, the current-market table."""
     return load.replace(CURRENT_MARKET, type_snapshots(newest_snapshot(raw, as_of))).rows
 
@@ -116,7 +119,7 @@ def describe_tick_dates(ticks: DataFrame) -> DataFrame:
 
 
 def describe_snapshots(version: Version) -> DataFrame:
-    """What is stored of each snapshot that has ticks: their count and volume, and its group rows."""
+    """What is stored of each snapshot with ticks: their count and volume, and its group rows."""
 
     def power_of(basket: str) -> Column:
         return F.max(F.when(F.col("basket") == basket, F.col("i_buy_pow"))).alias(f"{basket}_power")

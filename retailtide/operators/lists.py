@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.text import stripped
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import is_small, lookup, measured
 
 # The lists with a fixed role: left out of group flow, the large caps, and the one reported on.
 EXCLUDED = "excluded"
 LARGE = "large"
 SELECTED = "selected"
 
+_SHORT_LIST = 1000
+
 
 def list_members(lists: DataFrame) -> DataFrame:
     """Every list's distinct stripped tickers, as ``(list_name, ticker)``."""
@@ -28,8 +30,16 @@ def user_list_members(lists: DataFrame) -> DataFrame:
 
 
 def select_tickers(series: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The quotes, ticks or bars of the given tickers."""
-    return lookup(series, tickers.select("ticker"), ["ticker"], "left_semi", _time_column(series))
+    """The quotes, ticks or bars of the given tickers.
+
+    Against a large table, a short list becomes a filter, by which the scan can skip data.
+    """
+    tickers = measured(tickers.select("ticker"))
+    if not is_small(series):
+        first_few = tickers.head(_SHORT_LIST + 1)
+        if len(first_few) <= _SHORT_LIST:
+            return series.where(F.col("ticker").isin([row.ticker for row in first_few]))
+    return lookup(series, tickers, ["ticker"], "left_semi", _time_column(series))
 
 
 def exclude_tickers(series: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from retailtide.operators.cleaning import (
     MarketRules,
     agreed_quotes,
     closing_snapshots,
+    conflicting_keys,
     reconcile_quotes,
     rejected_snapshots,
     session_hours,
@@ -53,13 +54,12 @@ def load_intraday(
     rules: MarketRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append a raw feed's ticks and group rows, and return the added ticks."""
-    reconciled = _take_in(load, raw, rules)
-    quotes = session_hours(agreed_quotes(reconciled, rules))
+    quotes, rejected = _take_in(load, raw, rules)
     added, _, _ = concurrently(
         load.spark,
         lambda: append_ticks(load, tick_rows(quotes), on_duplicate),
         lambda: append_basket_flow(load, group_rows(quotes, lists), on_duplicate),
-        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(raw, reconciled, rules)),
+        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected),
     )
     return added
 
@@ -68,13 +68,11 @@ def load_daily(
     load: Load, raw: DataFrame, on_duplicate: str = "skip", rules: MarketRules = DEFAULT_RULES
 ) -> DataFrame:
     """Append the bars of each date's last snapshot in a raw feed, and return the added bars."""
-    closing = materialize(closing_snapshots(raw))
-    reconciled = _take_in(load, closing, rules)
-    bars = daily_rows(session_hours(agreed_quotes(reconciled, rules)))
+    quotes, rejected = _take_in(load, materialize(closing_snapshots(raw)), rules)
     added, _ = concurrently(
         load.spark,
-        lambda: append_daily(load, bars, on_duplicate),
-        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(closing, reconciled, rules)),
+        lambda: append_daily(load, daily_rows(quotes), on_duplicate),
+        lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected),
     )
     return added
 
@@ -84,15 +82,12 @@ def load_feed_lines(
 ) -> DataFrame:
     """Append the ticks in the lines of landed files, and return the added ticks."""
     lines = materialize(lines)
-    readable = lines.where(~F.col("malformed"))
+    quotes, rejected = _validate(lines.where(~F.col("malformed")), rules)
     malformed = lines.where("malformed").withColumn("reason", F.lit("malformed"))
-    reconciled = materialize(reconcile_quotes(type_snapshots(readable), rules))
-    rejected = rejected_snapshots(readable, reconciled, rules).unionByName(malformed)
-    ticks = tick_rows(session_hours(agreed_quotes(reconciled, rules)))
     added, _ = concurrently(
         load.spark,
-        lambda: append_ticks(load, ticks, on_duplicate),
-        lambda: set_aside(load, REJECTED_LINES, rejected),
+        lambda: append_ticks(load, tick_rows(quotes), on_duplicate),
+        lambda: set_aside(load, REJECTED_LINES, rejected.unionByName(malformed)),
     )
     return added
 
@@ -140,15 +135,22 @@ def load_corrected_bars(load: Load, exports: DataFrame) -> DataFrame:
         upsert(load, DAILY_HISTORY, revised, replacing=changed.select(*BAR_KEY))
         return changed.select(*BAR_KEY, "action")
 
-    actions, _ = concurrently(load.spark, merge, lambda: set_aside(load, REJECTED_EXPORTS, rejected))
+    actions, _ = concurrently(
+        load.spark, merge, lambda: set_aside(load, REJECTED_EXPORTS, rejected)
+    )
     return actions
 
 
-def _take_in(load: Load, raw: DataFrame, rules: MarketRules) -> DataFrame:
-    """Refresh the current market, and reconcile the feed once for all that is made from it."""
-    reconciled, _ = concurrently(
-        load.spark,
-        lambda: materialize(reconcile_quotes(type_snapshots(raw), rules)),
-        lambda: replace_snapshot(load, raw),
+def _validate(raw: DataFrame, rules: MarketRules) -> tuple[DataFrame, DataFrame]:
+    """A raw feed's quotes within the session, and its rejected rows. It is reconciled only once."""
+    reconciled = materialize(reconcile_quotes(type_snapshots(raw), rules))
+    quotes = session_hours(agreed_quotes(reconciled, rules))
+    return quotes, rejected_snapshots(raw, conflicting_keys(reconciled), rules)
+
+
+def _take_in(load: Load, raw: DataFrame, rules: MarketRules) -> tuple[DataFrame, DataFrame]:
+    """Validate a raw feed, while its newest snapshot becomes the current market."""
+    validated, _ = concurrently(
+        load.spark, lambda: _validate(raw, rules), lambda: replace_snapshot(load, raw)
     )
-    return reconciled
+    return validated

@@ -33,8 +33,9 @@ def top_money_flow(daily: DataFrame, top: int = 20) -> DataFrame:
     side = F.when(money > 0, "in").otherwise("out").alias("side")
     flows = daily.where(money != 0).select("date", side, "ticker", money)
     totals = flows.groupBy("date", "side").agg(F.sum(money).alias("total"))
-    largest = Window.partitionBy("date", "side").orderBy(F.abs(money.cast("bigint")).desc(), "ticker")
-    leaders = flows.withColumn("position", F.row_number().over(largest)).where(F.col("position") <= top)
+    size = F.abs(money.cast("bigint"))
+    position = F.row_number().over(Window.partitionBy("date", "side").orderBy(-size, "ticker"))
+    leaders = flows.withColumn("position", position).where(F.col("position") <= top)
     # Two totals per date, so the calendar bounds the broadcast.
     return leaders.join(F.broadcast(totals), ["date", "side"]).select(
         "date", "side", "position", "ticker", money, (money / F.col("total")).alias("share")

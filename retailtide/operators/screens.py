@@ -147,9 +147,11 @@ def screen_replay(
 def with_signals(
     daily: DataFrame, screens: Sequence[Screen] = SCREENS, rule: Persistence = PERSISTENCE
 ) -> DataFrame:
-    """Add each bar's ``hits``, and ``signals``: per screen its name if the bar passes, else null."""
+    """Add each bar's ``hits``, and ``signals``: each screen's name if it passes, else null."""
     confirmed = F.col("hits") >= rule.min_hits
-    passed = (F.when(confirmed & screen.passes("last", "up_level"), screen.name) for screen in screens)
+    passed = (
+        F.when(confirmed & screen.passes("last", "up_level"), screen.name) for screen in screens
+    )
     return daily.withColumn("hits", rule.trailing_hits()).withColumn("signals", F.array(*passed))
 
 

@@ -29,8 +29,9 @@ def with_previous(ticks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>``: the nearest earlier non-null value in the tick's session."""
 
     def previous(name: str, partition: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order)
-        return F.last(name, ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(name, ignorenulls=True).over(earlier)
 
     ticks = with_date(ticks)
     hot = hot_keys(ticks, BAR_KEY)
@@ -56,7 +57,8 @@ def tick_increments(ticks: DataFrame) -> DataFrame:
     """The volume and retail money that arrived between polls, from the running session totals."""
 
     def added(total: str) -> Column:
-        return F.try_subtract(F.col(total).cast("bigint"), F.coalesce(f"previous_{total}", F.lit(0)))
+        before = F.coalesce(f"previous_{total}", F.lit(0))
+        return F.try_subtract(F.col(total).cast("bigint"), before)
 
     return with_previous(ticks, ["ts", "volume", "i_entered_money"]).select(
         "ticker",
@@ -68,7 +70,7 @@ def tick_increments(ticks: DataFrame) -> DataFrame:
 
 
 def queue_episodes(ticks: DataFrame, daily: DataFrame) -> DataFrame:
-    """The runs of consecutive ticks at a day's upper or lower limit, and the tick that broke each."""
+    """Runs of consecutive ticks at a day's upper or lower limit, and the tick that broke each."""
     priced = with_date(ticks.where(F.isnotnull("last_price")))
     limits = daily.select(*BAR_KEY, "up_level", "down_level")
     runs = lookup(priced, limits, BAR_KEY, "inner", "ts").select(
@@ -87,7 +89,8 @@ def queue_episodes(ticks: DataFrame, daily: DataFrame) -> DataFrame:
         runs = _merge_runs(_sliced(runs, hot).repartition(*_SLICE_KEY), _SLICE_KEY)
         at_edge = (F.col("_run") == 1) | F.isnull("broken_ts")
         at_cut = (F.col("_slice") != _WHOLE_SESSION) & at_edge
-        runs = runs.where(~at_cut).drop("_slice").unionByName(_merge_runs(runs.where(at_cut), BAR_KEY))
+        across_cuts = _merge_runs(runs.where(at_cut), BAR_KEY)
+        runs = runs.where(~at_cut).drop("_slice").unionByName(across_cuts)
     return runs.where(F.isnotnull("side")).select(
         "ticker", F.col("ts").alias("start_ts"), "end_ts", "side", "ticks", "broken_ts"
     )
@@ -102,12 +105,15 @@ def relative_power(ticks: DataFrame, group_history: DataFrame) -> DataFrame:
     market = group_history.where((F.col("basket") == MARKET) & F.isnotnull("i_buy_pow"))
     until = F.lead("ts").over(Window.partitionBy(F.to_date("ts")).orderBy("ts"))
     readings = market.select(
-        F.col("ts").alias("market_ts"), F.col("i_buy_pow").alias("market_power"), until.alias("until")
+        F.col("ts").alias("market_ts"),
+        F.col("i_buy_pow").alias("market_power"),
+        until.alias("until"),
     )
     first = F.floor(second_of_day(F.col("market_ts")) / _READING_BUCKET) * _READING_BUCKET
     last = F.coalesce(second_of_day(F.col("until")), F.lit(DAY - 1))
-    buckets = readings.withColumn("second", F.explode(F.sequence(first, last, F.lit(_READING_BUCKET))))
-    buckets = buckets.withColumn("current_in", at_second(F.to_date("market_ts"), F.col("second")))
+    buckets = readings.withColumn(
+        "second", F.explode(F.sequence(first, last, F.lit(_READING_BUCKET)))
+    ).withColumn("current_in", at_second(F.to_date("market_ts"), F.col("second")))
 
     ts = F.col("ts")
     is_current = (

@@ -94,13 +94,14 @@ def volume_pace(quotes: DataFrame, ticks: DataFrame, daily: DataFrame) -> DataFr
     earlier_bars = daily.where(F.col("date") < today)
     same_slot = ticks.withColumn("slot", slot).where(F.col("slot") == this_slot)
     usual = time_of_day_profile(same_slot, earlier_bars).select("ticker", "volume_share")
-    pace = safe_ratio(F.col("volume"), F.col("average_volume") * F.col("volume_share"))
+    expected = F.col("average_volume") * F.col("volume_share")
+    pace = safe_ratio(F.col("volume"), expected).alias("pace")
     compared = with_average_volume(now, earlier_bars).join(usual, "ticker", "left")
-    return compared.select(*TICK_KEY, "volume", "average_volume", "volume_share", pace.alias("pace"))
+    return compared.select(*TICK_KEY, "volume", "average_volume", "volume_share", pace)
 
 
 def provisional_bars(ticks: DataFrame, daily: DataFrame) -> DataFrame:
-    """What the ticks tell of each session without a bar. Its range covers only the polled prices."""
+    """What the ticks tell of each session without a bar. Its range is that of the polls."""
     closing_values = ("last_percent", "volume", *FLOW_VALUES, "i_buy_ratio", "i_sell_ratio")
     sessions = with_date(ticks).groupBy(*BAR_KEY).agg(
         F.max("ts").alias("last_ts"),

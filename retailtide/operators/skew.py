@@ -23,7 +23,10 @@ _SAMPLED_ROWS_PER_TASK = 100
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which errs upwards, is within the broadcast threshold."""
+    """Whether the rows are within the broadcast threshold by the size of the files they come from.
+
+    This is Spark's own estimate. It gives no credit for filters or aggregates.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

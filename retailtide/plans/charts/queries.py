@@ -72,7 +72,9 @@ def watchlist_gaps(spark: SparkSession, data_dir: str, *, list_name: str = SELEC
     return calendar_gaps(series, _SERIES_KEY)
 
 
-def watchlist_sessions(spark: SparkSession, data_dir: str, *, list_name: str = SELECTED) -> DataFrame:
+def watchlist_sessions(
+    spark: SparkSession, data_dir: str, *, list_name: str = SELECTED
+) -> DataFrame:
     """Price and retail flow through the latest session of each member of a watchlist."""
     ticks, _ = _watched_histories(spark, data_dir, list_name)
     return intraday_series(ticks)
@@ -81,7 +83,7 @@ def watchlist_sessions(spark: SparkSession, data_dir: str, *, list_name: str = S
 def candle_geometry(
     spark: SparkSession, data_dir: str, *, sessions: int = candles.PRICE_SESSIONS
 ) -> DataFrame:
-    """Every ticker's price candles with direction, body and wicks, for tools that only draw bars."""
+    """Every ticker's price candles with direction, body and wicks, to be drawn as plain bars."""
     daily = read_table(spark, data_dir, DAILY_HISTORY)
     return candles.candle_geometry(candles.price_candles(daily, sessions))
 
@@ -141,7 +143,7 @@ def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_flow_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily buyer-power candles of the market and the large caps, and how far each is from the market."""
+    """Daily buyer-power candles of the market and the large caps, each against the market."""
     return candles.group_flow_candles(read_table(spark, data_dir, BASKET_HISTORY))
 
 

@@ -28,9 +28,9 @@ def quarantine_snapshots(
 ) -> DataFrame:
     """Quarantine the feed rows that have no unique key, and list the quarantine with reasons."""
     raw = read_snapshots(spark, data_dir, landing)
-    rejected = cleaning.rejected_snapshots(raw, cleaning.reconcile_quotes(cleaning.type_snapshots(raw)))
+    conflicts = cleaning.conflicting_keys(cleaning.reconcile_quotes(cleaning.type_snapshots(raw)))
     with open_store(spark, data_dir, store).load() as load:
-        histories.set_aside(load, REJECTED_SNAPSHOTS, rejected)
+        histories.set_aside(load, REJECTED_SNAPSHOTS, cleaning.rejected_snapshots(raw, conflicts))
     return load.store.read(REJECTED_SNAPSHOTS).select(*FEED_TEXT, "reason")
 
 
@@ -42,11 +42,14 @@ def replace_current_snapshot(
         return histories.replace_snapshot(load, read_snapshots(spark, data_dir, landing))
 
 
-def feed_quality_audit(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+def feed_quality_audit(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None
+) -> DataFrame:
     """How complete and consistent each snapshot was, to spot missed and cut-off downloads."""
     return feed_audit.feed_quality_audit(type_snapshots(spark, data_dir, landing=landing))
 
 
 def ticker_universe(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """The tickers that survive cleaning in each snapshot, marking those that have just entered."""
-    return feed_audit.ticker_universe(cleaning.session_quotes(read_snapshots(spark, data_dir, landing)))
+    quotes = cleaning.session_quotes(read_snapshots(spark, data_dir, landing))
+    return feed_audit.ticker_universe(quotes)

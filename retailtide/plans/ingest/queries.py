@@ -114,22 +114,26 @@ def strict_tick_append(
     return offers.join(stored.groupBy("ts").agg(F.count("*").alias("stored")), "ts")
 
 
-def backfill_daily_bars(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def backfill_daily_bars(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Fill holes in the daily history with exported bars, and return those that were added."""
     with open_store(spark, data_dir, store, DAILY_HISTORY).load() as load:
         return loads.load_late_bars(load, read_table(spark, data_dir, BAR_EXPORTS))
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Merge exported corrections into the daily history, and return it with what each bar underwent."""
+    """Merge exported corrections into the daily history, and return it with each bar's action."""
     with open_store(spark, data_dir, store, DAILY_HISTORY).load() as load:
         actions = loads.load_corrected_bars(load, read_table(spark, data_dir, BAR_EXPORTS))
     bars = load.store.read(DAILY_HISTORY).drop("average_volume")
     return bars.join(actions, list(BAR_KEY), "left").fillna({"action": "unchanged"})
 
 
-def evolve_tick_schema(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Start a tick history from ticks in the old layout, widen it, and continue it in the new one."""
+def evolve_tick_schema(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Start a tick history in the old layout, widen it, and continue it in the new one."""
     old_layout = dataclasses.replace(LEGACY_TICKS, name=TICK_HISTORY.name)
     legacy, ticks = read_tables(spark, data_dir, LEGACY_TICKS, TICK_HISTORY)
     tables = open_store(spark, data_dir, store)
@@ -158,7 +162,8 @@ def read_history(
 
 def tick_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions on which the tick and daily histories disagree, which candles would hide."""
-    return sessions.tick_daily_reconciliation(*read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))
+    ticks, daily = read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY)
+    return sessions.tick_daily_reconciliation(ticks, daily)
 
 
 def provisional_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def similar_flow_tickers(
     return neighbours.nearest_neighbours(profiles, top, min_similarity)
 
 
-def co_buying_groups(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.6) -> DataFrame:
+def co_buying_groups(
+    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.6
+) -> DataFrame:
     """Groups of watched tickers that are bought together, whose signals are really one."""
     daily, lists = read_tables(spark, data_dir, DAILY_HISTORY, TICKER_LISTS)
     return groups.co_buying_groups(power_profiles(daily), user_list_members(lists), min_similarity)
@@ -68,7 +70,9 @@ def ticker_flow_clusters(
     return model.assign(habits)
 
 
-def ticker_flow_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def ticker_flow_regimes(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Label every bar as retail distribution, calm or accumulation, by a model learned from all.
 
     The store gets the model as ``flow_regime_model``.

@@ -1,6 +1,7 @@
 """The screens: on the newest snapshot, on every past one, and on every stored bar.
 
-``as_of`` screens the newest snapshot at or before that time, with the bars up to its date.
+With ``as_of``, the newest snapshot at or before that time counts as the current market, and only
+the bars up to its date confirm it.
 """
 
 import datetime
@@ -97,7 +98,7 @@ def daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every list: its persistently bought members, the money entering them, and the strongest."""
+    """Every list's persistently bought members, the money entering them, and the strongest."""
     return screens.watchlist_summary(*read_tables(spark, data_dir, TICKER_LISTS, DAILY_HISTORY))
 
 

@@ -8,15 +8,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One batch of a stream job generates more than the 100 classes that Spark keeps by default,
+    # so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session or a new one. Results do not depend on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName("retailtide").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("retailtide")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -47,7 +47,7 @@ def landed_files(binary_files: DataFrame) -> DataFrame:
 
 
 def parse_landed_files(files: DataFrame) -> DataFrame:
-    """``parse_feed_files`` for ``landed_files``, among which a Parquet file's lines are its rows."""
+    """``parse_feed_files`` for ``landed_files``. A Parquet file's lines are its rows."""
     tabular = files.where(F.col("format") == "parquet").select("file_id", "content")
     lines = _text_lines(files).unionByName(tabular.mapInArrow(_parquet_lines, _TEXT_LINES))
     return _feed_columns(lines)
@@ -55,8 +55,8 @@ def parse_landed_files(files: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of the CSV, JSON and Parquet files anywhere under a landing folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return parse_landed_files(landed_files(reader.load(folder)))
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return parse_landed_files(landed_files(reader.format("binaryFile").load(folder)))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
@@ -87,9 +87,8 @@ def _text_lines(files: DataFrame) -> DataFrame:
         _data_lines(files.where(is_long)).repartition("file_id", "line_no")
     )
     is_csv, line = F.col("is_csv"), F.col("line")
-    fields = lines.select(
-        "*", computed_once(csv=F.when(is_csv, csv_fields(line)), json=F.when(~is_csv, json_fields(line)))
-    )
+    csv, json = F.when(is_csv, csv_fields(line)), F.when(~is_csv, json_fields(line))
+    fields = lines.select("*", computed_once(csv=csv, json=json))
     named = fields.withColumns(
         {"names": column_names(F.map_keys("json")), "values": F.map_values("json")}
     )
@@ -109,7 +108,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .withColumns({"width": F.array_size("header"), "places": _places(F.col("header"))})
         .select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
         .where(stripped(F.col("line")).isNotNull() & ~(is_csv & (F.col("index") == 0)))
-        .select("file_id", (F.col("index") + 1).alias("line_no"), "line", "is_csv", "width", "places")
+        .withColumn("line_no", F.col("index") + 1)
+        .select("file_id", "line_no", "line", "is_csv", "width", "places")
     )
 
 

@@ -48,7 +48,9 @@ class Files:
             raise FileExistsError(target)
 
     def remove_at_exit(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made, when the application ends."""
         self._system.deleteOnExit(self._path(folder))
 
     def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made."""
         self._system.delete(self._path(folder), True)

@@ -41,7 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    # Without dictionaries the write is quicker, and the size on disk is nearer the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     scope = _scoped_tables.get()
     if scope is None:
         Files(spark, folder).remove_at_exit(folder)

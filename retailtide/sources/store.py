@@ -38,7 +38,7 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass
 class _Contents:
-    """A table's layout, and where its rows lie: in folders, and in adopted files but for some dates."""
+    """A table's layout, its folders, and any adopted files with the dates since replaced."""
 
     columns: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
@@ -61,8 +61,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.files = Files(spark, root)
-        self.root = self.files.absolute(root)
+        self.files = Files(spark, str(root))
+        self.root = self.files.absolute(str(root))
 
     def read(self, table: Table | str) -> DataFrame:
         """All published rows of a table."""
@@ -186,7 +186,7 @@ class Load(Version):
                 raise ValueError(f"{table.name}.{name} is {columns[name]}, not {data_type}.")
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table as existing Parquet files, which stay where they are and must not change."""
+        """Start a table as existing Parquet files, which stay in place and must not change."""
         if self.holds(table):
             raise ValueError(f"The store already holds {table.name}.")
         self.widen(table)

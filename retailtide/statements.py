@@ -14,10 +14,8 @@ class Statements:
     """The package's statements, and those in any further folders, by name."""
 
     def __init__(self, *folders: Path):
-        roots = (Path(__file__).parent, *folders)
-        self._texts = {
-            file.stem: file.read_text(encoding="utf-8") for root in roots for file in root.rglob("*.sql")
-        }
+        files = (file for root in (Path(__file__).parent, *folders) for file in root.rglob("*.sql"))
+        self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts
@@ -30,5 +28,6 @@ class Statements:
     def _steps(self, name: str) -> list[str]:
         """The statement after all that it builds on, each once."""
         uses = _USES.match(self._texts[name])
-        earlier = [step for used in uses[1].split(", ") for step in self._steps(used)] if uses else []
+        used = uses[1].split(", ") if uses else []
+        earlier = [step for other in used for step in self._steps(other)]
         return list(dict.fromkeys([*earlier, name]))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.operators.cleaning import (
+    DEFAULT_RULES,
     agreed_quotes,
     closing_snapshots,
+    conflicting_keys,
     exclude_instruments,
     reconcile_quotes,
     rejected_snapshots,
@@ -80,23 +82,23 @@ def tick_job() -> StreamJob:
 
     def apply(load: Load, raw: DataFrame) -> None:
         touched = remember(load, _TICK_QUOTES, _ordinary_rows(raw))
-        reconciled = materialize(reconcile_quotes(touched.rows))
+        conflicts = materialize(conflicting_keys(reconcile_quotes(touched.so_far)))
 
         def revise_ticks() -> None:
             stored = load.read(TICK_HISTORY, touched.dates)
-            stored = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
-            conflicts = reconciled.where(~F.col("agreed"))
             withdraw(load, TICK_HISTORY, stored.join(conflicts, list(TICK_KEY), "left_semi"))
-            ticks = tick_rows(session_hours(agreed_quotes(reconciled)))
-            load.append(TICK_HISTORY, new_rows(ticks, stored, TICK_KEY, "skip"))
+            quotes = touched.arrived.join(conflicts, list(TICK_KEY), "left_anti")
+            ticks = tick_rows(quotes.where(DEFAULT_RULES.in_session()))
+            same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
+            load.append(TICK_HISTORY, new_rows(ticks, same_times, TICK_KEY, "skip"))
 
         concurrently(
             load.spark,
             revise_ticks,
-            lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(raw, reconciled)),
+            lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(raw, conflicts)),
         )
 
-    return StreamJob("ticks", MARKET_SNAPSHOTS, apply)
+    return StreamJob("ticks", MARKET_SNAPSHOTS, apply, rereads=True)
 
 
 def group_flow_job(lists: DataFrame) -> StreamJob:
@@ -104,7 +106,7 @@ def group_flow_job(lists: DataFrame) -> StreamJob:
 
     def apply(load: Load, ordinary: DataFrame) -> None:
         touched = remember(load, _GROUP_QUOTES, ordinary)
-        quotes = session_hours(agreed_quotes(reconcile_quotes(touched.rows)))
+        quotes = session_hours(agreed_quotes(reconcile_quotes(touched.so_far)))
         upsert(load, BASKET_HISTORY, group_rows(quotes, lists), replacing=touched.times)
 
     return StreamJob("group_flow", MARKET_SNAPSHOTS, apply, _ordinary_rows)
@@ -124,15 +126,19 @@ def daily_bar_job() -> StreamJob:
         quotes = session_hours(agreed_quotes(reconcile_quotes(closing.rows)))
         load.replace(LIVE_BARS, daily_rows(quotes), dates)
 
-    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply)
+    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply, rereads=True)
 
 
 def screen_alert_job(daily: DataFrame) -> StreamJob:
-    """Keep one alert per date, screen and ticker. Each row is judged alone, and no alert is withdrawn."""
+    """Keep one alert per date, screen and ticker. Each row is judged alone, and alerts stay."""
 
     def prepare(raw: DataFrame) -> DataFrame:
-        candidates = screen_candidates(_ordinary_rows(raw))
-        return candidates.select(*SCREEN_ALERTS.key, "ts", "ts", "i_buy_pow").toDF(*SCREEN_ALERTS.columns)
+        return screen_candidates(_ordinary_rows(raw)).select(
+            *SCREEN_ALERTS.key,
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+            F.col("i_buy_pow").alias("peak_power"),
+        )
 
     def merged(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy(*SCREEN_ALERTS.key).agg(
@@ -145,7 +151,8 @@ def screen_alert_job(daily: DataFrame) -> StreamJob:
         candidates = materialize(merged(candidates))
         dates = dates_of(candidates, SCREEN_ALERTS)
         alerts = confirm_before_session(candidates, daily).drop("hits")
-        load.replace(SCREEN_ALERTS, merged(alerts.unionByName(load.read(SCREEN_ALERTS, dates))), dates)
+        stored = load.read(SCREEN_ALERTS, dates)
+        load.replace(SCREEN_ALERTS, merged(stored.unionByName(alerts)), dates)
 
     return StreamJob("screen_alerts", MARKET_SNAPSHOTS, apply, prepare)
 
@@ -153,6 +160,9 @@ def screen_alert_job(daily: DataFrame) -> StreamJob:
 def feed_file_job() -> StreamJob:
     """Parse each landed file into the feed table, and enter it in the ledger with its counts."""
 
+    def prepare(files: DataFrame) -> DataFrame:
+        return files.select("file_id", "format", "body")
+
     def apply(load: Load, files: DataFrame) -> None:
         entered = load.read(FILE_LEDGER).select("file_id").join(files, "file_id", "left_semi")
         files = lookup(files, entered, ["file_id"], "left_anti", "file_id")
@@ -174,7 +184,7 @@ def feed_file_job() -> StreamJob:
             lambda: load.append(FILE_LEDGER, ledger),
         )
 
-    return StreamJob("feed_files", FEED_FILES, apply, lambda files: files.select("file_id", "format", "body"))
+    return StreamJob("feed_files", FEED_FILES, apply, prepare)
 
 
 def _ordinary_rows(raw: DataFrame) -> DataFrame:

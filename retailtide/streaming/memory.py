@@ -14,15 +14,19 @@ from retailtide.sources.store import Dates, Load
 
 @dataclass(frozen=True)
 class Touched:
-    """The dates and times that a batch added to, and the rows of all batches at those times."""
+    """What a batch added, on which dates and at which times, and all rows so far at those times."""
 
+    arrived: DataFrame
     dates: Dates
     times: DataFrame
-    rows: DataFrame
+    so_far: DataFrame
 
 
 def memory_table(name: str, columns: Mapping[str, str], time: str) -> Table:
-    """A table for ``remember``. Its time is repeated as a number, by which Parquet can skip files."""
+    """A table for ``remember``.
+
+    Its time is repeated as a number, since Spark cannot skip files by a ``timestamp_ntz``.
+    """
     return Table(name, {**columns, "second": "bigint"}, dated_by=time)
 
 
@@ -35,4 +39,5 @@ def remember(load: Load, table: Table, rows: DataFrame) -> Touched:
         first, last = arrived.rows.agg(F.min("second"), F.max("second")).first()
         seen = seen.where(F.col("second").between(first, last))
     times = arrived.rows.select(time).distinct()
-    return Touched(arrived.dates, times, lookup(seen.drop("second"), times, [time], "left_semi", "ticker"))
+    so_far = lookup(seen.drop("second"), times, [time], "left_semi", "ticker")
+    return Touched(arrived.rows.drop("second"), arrived.dates, times, so_far)

@@ -11,7 +11,7 @@ from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY, TICK
 from retailtide.sources.store import Store
 from retailtide.sources.tables import open_store, read_table
 from retailtide.streaming import feed_jobs, tick_jobs
-from retailtide.streaming.runner import StreamJob, follow, replay, stream_landing
+from retailtide.streaming.runner import StreamJob, follow_landing, replay
 
 
 def stream_ticks(
@@ -138,6 +138,5 @@ def _run(
     if landing is None:
         replay(store, job, data_dir)
     else:
-        stream = stream_landing(spark, landing, job.source)
-        follow(store, job, stream, every_seconds).awaitTermination()
+        follow_landing(store, job, landing, every_seconds).awaitTermination()
     return store

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from retailtide.schemas import FEED_FILES, MARKET_SNAPSHOTS, Table
 from retailtide.sources.feed_files import as_snapshots, landed_files, parse_landed_files
-from retailtide.sources.scratch import scratch_scope
+from retailtide.sources.scratch import materialize, scratch_scope
 from retailtide.sources.store import Load, Store
 from retailtide.sources.tables import read_table
 
@@ -26,12 +26,16 @@ _NO_FILE_TOO_OLD = "36500d"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``source`` rows is transformed by ``prepare``; ``apply`` writes each batch."""
+    """A stream of ``source`` rows is transformed by ``prepare``; ``apply`` writes each batch.
+
+    ``rereads`` tells that ``apply`` goes through a batch more than once.
+    """
 
     name: str
     source: Table
     apply: Callable[[Load, DataFrame], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rereads: bool = False
 
 
 def stream_table(
@@ -41,17 +45,6 @@ def stream_table(
     return _reader(spark, files_per_batch).schema(table.schema).parquet(path)
 
 
-def stream_landing(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """A landing folder as a stream of the table's rows. Feed files may be CSV, JSON or Parquet."""
-    if table not in (FEED_FILES, MARKET_SNAPSHOTS):
-        return stream_table(spark, folder, table, files_per_batch)
-    reader = _reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    files = landed_files(reader.format("binaryFile").schema(_BINARY_FILES).load(folder))
-    return files if table is FEED_FILES else as_snapshots(parse_landed_files(files))
-
-
 def follow(
     store: Store, job: StreamJob, stream: DataFrame, every_seconds: int | None = None
 ) -> StreamingQuery:
@@ -68,11 +61,28 @@ def follow(
     return writer.foreachBatch(partial(apply_once, store, job)).start()
 
 
+def follow_landing(
+    store: Store, job: StreamJob, folder: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """``follow`` a landing folder: of CSV, JSON or Parquet feed files, or of Parquet ticks."""
+    if job.source not in (FEED_FILES, MARKET_SNAPSHOTS):
+        return follow(store, job, stream_table(store.spark, folder, job.source), every_seconds)
+    reader = _reader(store.spark).option("recursiveFileLookup", True)
+    stream = landed_files(reader.format("binaryFile").schema(_BINARY_FILES).load(folder))
+    if job.source is MARKET_SNAPSHOTS:
+        stream = as_snapshots(parse_landed_files(stream))
+    if job.rereads:
+        # Parsing costs far more than reading parsed rows back.
+        apply = job.apply
+        job = replace(job, apply=lambda load, batch: apply(load, materialize(batch)))
+    return follow(store, job, stream, every_seconds)
+
+
 def apply_once(store: Store, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's writes together with its id, unless an earlier run already has."""
     applied = store.version().batches.get(job.name, -1)
     if batch_id < applied:
-        raise RuntimeError(f"The store has batch {applied} of {job.name}; its checkpoint is behind.")
+        raise RuntimeError(f"The checkpoint of {job.name} is behind the store's batch {applied}.")
     if batch_id == applied:
         # Spark's own state is committed only once the batch has been read to the end.
         batch.write.format("noop").mode("append").save()
@@ -109,7 +119,7 @@ def _replay_files(store: Store, job: StreamJob, rows: DataFrame, batches: int) -
     return [f"{copy}/{name}" for name in store.files.names(copy)]
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _NO_FILE_TOO_OLD)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

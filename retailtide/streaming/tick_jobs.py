@@ -48,10 +48,10 @@ _WINDOW_TICKS = memory_table(
 
 
 def latest_tick_job() -> StreamJob:
-    """Keep a board of each ticker's newest tick, from a stateful aggregate with a row per ticker."""
+    """Keep a board of each ticker's newest tick, by a stateful aggregate per ticker."""
 
     def prepare(ticks: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "ts").alias(name) for name in TICK_HISTORY.columns if name != "ticker")
+        newest = (F.max_by(name, "ts").alias(name) for name in ticks.drop("ticker").columns)
         return ticks.groupBy("ticker").agg(*newest, F.count("*").alias("ticks_seen"))
 
     def apply(load: Load, changed: DataFrame) -> None:
@@ -61,8 +61,10 @@ def latest_tick_job() -> StreamJob:
 
 
 def power_candle_job() -> StreamJob:
-    """Keep each session's buyer-power candle. It remembers when it opened and closed, so that a
-    late tick can take either place."""
+    """Keep each session's buyer-power candle.
+
+    A candle remembers when it opened and closed, so that a late tick can take either place.
+    """
 
     def prepare(ticks: DataFrame) -> DataFrame:
         return with_date(ticks.where(F.isnotnull("i_buy_pow"))).select(
@@ -108,7 +110,7 @@ def flow_window_job(lists: DataFrame) -> StreamJob:
         counted = exclude_tickers(ticks, members_of(lists, EXCLUDED))
         touched = remember(load, _WINDOW_TICKS, latest(counted))
         strong = F.count_if(F.col("i_buy_pow") >= STRONG_POWER).alias("strong_tickers")
-        pulse = latest(touched.rows).groupBy("window_start").agg(*group_flow_measures(), strong)
+        pulse = latest(touched.so_far).groupBy("window_start").agg(*group_flow_measures(), strong)
         upsert(load, FLOW_WINDOWS, pulse, replacing=touched.times)
 
     return StreamJob("flow_windows", TICK_HISTORY, apply, prepare)

@@ -15,7 +15,9 @@ FUND = "صندوق قابل معامله"
 
 FIRST_DAY = datetime.date(2024, 5, 1)
 
-_ARROW_TYPES = {"int": "int32", "bigint": "int64", "date": "date32", "timestamp_ntz": "timestamp[us]"}
+_ARROW_TYPES = {
+    "int": "int32", "bigint": "int64", "date": "date32", "timestamp_ntz": "timestamp[us]"
+}
 
 
 def day(number: int) -> datetime.date:
@@ -32,7 +34,7 @@ def download(time: str, day_number: int = 0) -> str:
 
 
 def quote(ticker: str | None = "A", when: str = "10:00:00", day_number: int = 0, **changes) -> dict:
-    """A raw feed row with power 2, buy 30, sell 15 and money 300, last traded at its upper limit."""
+    """A raw feed row with power 2, buy 30, sell 15 and money 300, at its upper limit."""
     return {
         "ticker": ticker,
         "download": download(when, day_number),

@@ -42,7 +42,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), tolerance, 1e-12, equal_nan=True)
         else:
             same = pc.equal(ours, theirs).fill_null(True).to_numpy()
-        differing = np.flatnonzero(~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy()))
+        differing = np.flatnonzero(
+            ~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy())
+        )
         shown = differing[:3]
         assert not differing.size, (
             f"{field.name} differs in {differing.size} rows: "

@@ -23,7 +23,9 @@ TABLES = (
 )
 
 # The last two sort differently by code point and by UTF-16 unit.
-_TICKERS = ("A", "a", "A B", "وب", "و\N{ZWNJ}ب", "B", "C", "D", "E", "F", "\N{FULLWIDTH DIGIT ONE}", "𝐀")
+_TICKERS = (
+    "A", "a", "A B", "وب", "و\N{ZWNJ}ب", "B", "C", "D", "E", "F", "\N{FULLWIDTH DIGIT ONE}", "𝐀"
+)
 _PADDING = ("", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}")
 _DOWNLOADS = [
     f"{date} {time}"
@@ -32,8 +34,12 @@ _DOWNLOADS = [
 ]
 _BAD_DOWNLOADS = (None, "", "1402-12-30 10:00:00", "2024-03-20 10:00:00", "1403-01-25 12:00:00\n")
 _DATES = [datetime.date(2024, 2, 1) + datetime.timedelta(days) for days in range(80) if days % 9]
-_TIMES = ("00:00:00", "02:30:00", "09:15:00", "09:29:59.999999", "09:30:00", "12:00:00", "23:59:59.5")
-_FIELD_NAMES = {"trade_type": "Trade Type", "close_percent": "Close(%)", "final_percent": "FINAL(%)"}
+_TIMES = (
+    "00:00:00", "02:30:00", "09:15:00", "09:29:59.999999", "09:30:00", "12:00:00", "23:59:59.5"
+)
+_FIELD_NAMES = {
+    "trade_type": "Trade Type", "close_percent": "Close(%)", "final_percent": "FINAL(%)"
+}
 
 
 def write_odd_market(folder: Path, seed: int = 1) -> str:
@@ -74,7 +80,9 @@ class _Market(random.Random):
                 row = quote(
                     self.mostly(self.padded(ticker), " "),
                     download=self.mostly(download, *_BAD_DOWNLOADS),
-                    time=self.choice(["9:00:00", "14:00:00", "11:00:00"] * 4 + ["8:59:59", "24:00:00", None]),
+                    time=self.choice(
+                        ["9:00:00", "14:00:00", "11:00:00"] * 4 + ["8:59:59", "24:00:00", None]
+                    ),
                     trade_type=self.mostly("عادی", BLOCK_TRADE),
                     market=self.mostly("بورس", FUND),
                     close=self.choice([10_500.0, 10_000.5, 10_001.5]),
@@ -112,12 +120,16 @@ class _Market(random.Random):
             else:
                 text.writelines(json.dumps(record) + ending for record in records)
             body = text.getvalue()[: self.choice([None, None, -1, -9, -60])]
-            files.append({"format": self.mostly(form, "xml"), "body": self.mostly(body, "", "busy")})
+            files.append(
+                {"format": self.mostly(form, "xml"), "body": self.mostly(body, "", "busy")}
+            )
         return [file | {"file_id": number} for number, file in enumerate(files + files[:2])]
 
     def flow(self):
         return {
-            "i_buy_pow": self.mostly(self.choice([1.0, 1.5, 1.5, 2.0, self.lognormvariate(0.3, 1)]), 0.0, -1.0),
+            "i_buy_pow": self.mostly(
+                self.choice([1.0, 1.5, 1.5, 2.0, self.lognormvariate(0.3, 1)]), 0.0, -1.0
+            ),
             "i_buy_per_capita": self.mostly(self.randint(15, 34), 0, -5, 900, 2**31 - 1),
             "i_sell_per_capita": self.mostly(self.randint(9, 15), 0, 400, -(2**31)),
             "i_entered_money": self.mostly(self.randint(-3, 3), 2**31 - 1, -(2**31)),
@@ -127,7 +139,9 @@ class _Market(random.Random):
         }
 
     def ticks(self, dates):
-        busy_times = [f"10:00:{second:02d}.{tenth}" for second in (0, 1, 2, 7) for tenth in range(4)]
+        busy_times = [
+            f"10:00:{second:02d}.{tenth}" for second in (0, 1, 2, 7) for tenth in range(4)
+        ]
         return [
             self.flow()
             | {
@@ -165,7 +179,9 @@ class _Market(random.Random):
             self.bar_values()
             | {
                 "ticker": self.mostly(self.padded(self.choice(_TICKERS)), ""),
-                "jalali_date": self.mostly(f"1402-12-{self.choice([9, 10, 18, 30]):02d}", "2024-03-01"),
+                "jalali_date": self.mostly(
+                    f"1402-12-{self.choice([9, 10, 18, 30]):02d}", "2024-03-01"
+                ),
                 "exported_at": datetime.datetime(2024, 6, self.randint(1, 3)),
             }
             for _ in range(90)
@@ -174,7 +190,9 @@ class _Market(random.Random):
 
     def group_rows(self):
         return [
-            self.flow() | {"basket": basket, "ts": datetime.datetime.fromisoformat(f"{date} {time}")}
+            self.flow() | {
+                "basket": basket, "ts": datetime.datetime.fromisoformat(f"{date} {time}")
+            }
             for basket in ("market", "large")
             for date in _DATES
             for time in self.sample([*_TIMES, "10:00:01.15", "10:00:01.2"], self.randint(0, 4))

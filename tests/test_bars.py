@@ -7,7 +7,9 @@ from tests.building import bar, day, frame, values
 
 
 def series(spark, column, readings):
-    return frame(spark, DAILY_HISTORY, [bar("A", n, **{column: value}) for n, value in enumerate(readings)])
+    return frame(
+        spark, DAILY_HISTORY, [bar("A", n, **{column: value}) for n, value in enumerate(readings)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -21,14 +23,20 @@ def series(spark, column, readings):
     ],
 )
 def test_average_volume_is_exact_and_leaves_out_the_bar_itself(spark, volumes, last_averages):
-    averaged = values(bars.average_volume(series(spark, "volume", volumes)), "date", "average_volume")
+    averaged = values(
+        bars.average_volume(series(spark, "volume", volumes)), "date", "average_volume"
+    )
     assert [average for _, average in averaged[-len(last_averages) :]] == last_averages
 
 
 def test_lookback_reaches_far_back_only_for_tickers_that_need_it(strained):
-    history = [bar("busy", n) for n in range(-300, 5)] + [bar("halted", n) for n in (-300, -299, -1)]
+    history = [bar("busy", n) for n in range(-300, 5)] + [
+        bar("halted", n) for n in (-300, -299, -1)
+    ]
     wanted = frame(strained, DAILY_HISTORY, [bar("busy"), bar("halted")])
-    kept = values(bars.lookback(frame(strained, DAILY_HISTORY, history), wanted, 2), "ticker", "date")
+    kept = values(
+        bars.lookback(frame(strained, DAILY_HISTORY, history), wanted, 2), "ticker", "date"
+    )
     assert [date for ticker, date in kept if ticker == "halted"] == [day(-300), day(-299), day(-1)]
     assert [date for ticker, date in kept if ticker == "busy"] == [day(n) for n in range(-11, 1)]
 

@@ -6,18 +6,24 @@ from tests.building import bar, day, frame, tick, values
 
 def test_open_and_close_are_the_first_and_last_values_in_time(spark):
     powers = {"12:00": 3.0, "10:00": 5.0, "12:30": None, "09:00": None, "11:00": 1.0, "09:30": 2.0}
-    ticks = frame(spark, TICK_HISTORY, [tick("A", time, i_buy_pow=power) for time, power in powers.items()])
+    ticks = frame(
+        spark, TICK_HISTORY, [tick("A", time, i_buy_pow=power) for time, power in powers.items()]
+    )
     found = candles.indicator_candles(ticks, frame(spark, DAILY_HISTORY, [bar()]), "i_buy_pow")
     assert values(found, *OHLC, "volume") == [(2, 5, 1, 3, 1000)]
 
 
 def test_older_sessions_do_not_fill_in_for_dropped_ones(spark):
-    ticks = [tick(day_number=number, i_buy_pow=None if number == 30 else 1.0) for number in range(61)]
+    ticks = [
+        tick(day_number=number, i_buy_pow=None if number == 30 else 1.0) for number in range(61)
+    ]
     bars = [bar("A", number) for number in range(61) if number != 40]
     found = candles.indicator_candles(
         frame(spark, TICK_HISTORY, ticks), frame(spark, DAILY_HISTORY, bars), "i_buy_pow"
     )
-    assert values(found, "date") == [day(number) for number in range(1, 61) if number not in (30, 40)]
+    assert values(found, "date") == [
+        day(number) for number in range(1, 61) if number not in (30, 40)
+    ]
 
 
 def test_panels_align_by_date(spark):
@@ -32,7 +38,9 @@ def test_panels_align_by_date(spark):
 
 def test_candle_geometry(spark):
     shapes = [(10, 15, 8, 12), (12, 15, 8, 10), (10, 10, 10, 10), (None, 15, 8, 12)]
-    bars = [bar("A", n, **dict(zip(("open", "high", "low", "last"), s))) for n, s in enumerate(shapes)]
+    bars = [
+        bar("A", n, **dict(zip(("open", "high", "low", "last"), s))) for n, s in enumerate(shapes)
+    ]
     drawn = candles.candle_geometry(candles.price_candles(frame(spark, DAILY_HISTORY, bars)))
     assert values(drawn, "date", "direction", "body", "upper_wick", "lower_wick") == [
         (day(0), "up", 2, 3, -2),

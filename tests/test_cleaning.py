@@ -68,7 +68,8 @@ def test_repeats_count_once_and_conflicts_are_rejected_with_all_their_copies(eit
     )
     reconciled = cleaning.reconcile_quotes(cleaning.type_snapshots(raw))
     assert values(cleaning.agreed_quotes(reconciled), "ticker") == ["same"]
-    assert values(cleaning.rejected_snapshots(raw, reconciled), "ticker", "reason") == [
+    rejected = cleaning.rejected_snapshots(raw, cleaning.conflicting_keys(reconciled))
+    assert values(rejected, "ticker", "reason") == [
         *[(" ", "bad_ticker")] * 20,
         *[("differs", "conflict")] * 30,
         ("differs ", "conflict"),

@@ -5,7 +5,7 @@ import pytest
 
 from retailtide.cli import jobs, main
 from retailtide.schemas import TICK_HISTORY, TICKER_LISTS
-from tests.building import quote, tick, write_table
+from tests.building import frame, quote, tick, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,7 +17,9 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_market_folder_grows_from_landed_files_to_screens_and_reports(tmp_path, capsys):
-    market = write_table(tmp_path / "market", TICKER_LISTS, [{"list_name": "selected", "ticker": "A"}])
+    market = write_table(
+        tmp_path / "market", TICKER_LISTS, [{"list_name": "selected", "ticker": "A"}]
+    )
     landing = tmp_path / "landing"
     landing.mkdir()
     for number in range(4):
@@ -34,10 +36,25 @@ def test_a_market_folder_grows_from_landed_files_to_screens_and_reports(tmp_path
     assert series.value_counts().to_dict() == dict.fromkeys(("price", "power", "buy", "sell"), 4)
 
 
+def test_upkeep_commands(spark, store, tmp_path, capsys):
+    for ticker in "AB":
+        with store.load() as load:
+            load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick(ticker)]))
+            load.append(TICKER_LISTS, frame(spark, TICKER_LISTS, [{"ticker": ticker}]))
+    main(["compact_store", "--data", store.root])
+    main(["unused_folders", "--data", store.root])
+    assert capsys.readouterr().out.count(store.root) == 4
+
+    output = str(tmp_path / "out")
+    main(["stored_table", "--data", store.root, "--table", "ticker_lists", "--output", output])
+    assert sorted(pd.read_parquet(output)["ticker"]) == ["A", "B"]
+
+
 def test_options_are_typed_and_none_lifts_a_limit(tmp_path):
     data_dir = write_table(tmp_path, TICK_HISTORY, [tick("A", day_number=n) for n in range(3)])
     limits = ["--list-name", "none", "--start", "2024-05-02", "--end", "none"]
-    main(["read_history", "--data", data_dir, *limits, "--output", str(tmp_path / "out"), "--format", "csv"])
+    output = ["--output", str(tmp_path / "out"), "--format", "csv"]
+    main(["read_history", "--data", data_dir, *limits, *output])
     assert sum(len(pd.read_csv(file)) for file in (tmp_path / "out").glob("*.csv")) == 2
 
 

@@ -9,7 +9,7 @@ from tests.building import frame, values
 
 
 def parsed(spark, *files):
-    rows = [{"file_id": number, "format": form, "body": body} for number, (form, body) in enumerate(files)]
+    rows = [{"file_id": n, "format": form, "body": body} for n, (form, body) in enumerate(files)]
     return parse_feed_files(frame(spark, FEED_FILES, rows))
 
 
@@ -44,7 +44,9 @@ def test_files_without_data_lines_give_nothing(spark):
 def test_a_long_file_is_read_whole(spark):
     count = LONG_FILE_BYTES // 100
     body = "ticker,eps,name\n" + "".join(f"A,{number},{'x' * 100}\n" for number in range(count))
-    assert values(parsed(spark, ("csv", body)), "line_no", "eps") == [(n + 2, n) for n in range(count)]
+    assert values(parsed(spark, ("csv", body)), "line_no", "eps") == [
+        (n + 2, n) for n in range(count)
+    ]
 
 
 def test_a_landing_folder_mixes_formats_and_survives_broken_files(spark, tmp_path):
@@ -52,7 +54,9 @@ def test_a_landing_folder_mixes_formats_and_survives_broken_files(spark, tmp_pat
     (tmp_path / "a.CSV").write_text("Ticker,Close(%)\nA,1\n")
     (tmp_path / "late" / "b.jsonl").write_bytes(b'{"ticker": "B", "close(%)": 2}\n\xff\xfe\n')
     pq.write_table(pa.table({"Close(%)": [3], "TICKER": ["C"]}), tmp_path / "c.parquet")
-    pq.write_table(pa.table({"ticker": ["D"], "close_percent": [0.1 + 0.2]}), tmp_path / "d.parquet")
+    pq.write_table(
+        pa.table({"ticker": ["D"], "close_percent": [0.1 + 0.2]}), tmp_path / "d.parquet"
+    )
     (tmp_path / "e.parquet").write_text("cut off")
     (tmp_path / "notes.txt").write_text("ticker\nX\n")
 

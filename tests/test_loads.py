@@ -21,7 +21,18 @@ from retailtide.schemas import (
     TICKER_LISTS,
 )
 from retailtide.sources.store import Store
-from tests.building import BLOCK_TRADE, at, bar, day, download, frame, quote, tick, values, write_table
+from tests.building import (
+    BLOCK_TRADE,
+    at,
+    bar,
+    day,
+    download,
+    frame,
+    quote,
+    tick,
+    values,
+    write_table,
+)
 
 LISTS = [{"list_name": "large", "ticker": "A"}, {"list_name": "excluded", "ticker": "B"}]
 FEED = [quote("A"), quote("B"), quote("B", "11:00:00"), quote(None), quote(None)]
@@ -60,7 +71,9 @@ def test_the_intraday_load_fills_every_table_and_a_rerun_adds_nothing(store):
         load_intraday(store, FEED, on_duplicate="error")
 
 
-def test_a_load_that_fails_at_its_group_rows_shows_no_ticks_and_can_be_restarted(store, monkeypatch):
+def test_a_load_that_fails_at_its_group_rows_shows_no_ticks_and_can_be_restarted(
+    store, monkeypatch
+):
     def lose_power(*_):
         raise OSError
 
@@ -69,7 +82,8 @@ def test_a_load_that_fails_at_its_group_rows_shows_no_ticks_and_can_be_restarted
         load_intraday(store, FEED)
     assert describe_snapshots(store.version()).isEmpty()
     load_intraday(store, FEED)
-    assert values(describe_snapshots(store.version()), "ts", "ticks", "group_rows", "large_power") == [
+    stored = describe_snapshots(store.version())
+    assert values(stored, "ts", "ticks", "group_rows", "large_power") == [
         (at("10:00"), 2, 2, 2.0),
         (at("11:00"), 1, 0, None),
     ]
@@ -87,7 +101,9 @@ def test_a_ticker_missing_from_the_last_snapshot_gets_no_bar(store):
 
 
 def test_loading_date_by_date_equals_loading_at_once(spark, store, tmp_path):
-    feed = [quote(day_number=number, volume=volume) for number, volume in enumerate([10.0, 11.0, 30.0])]
+    feed = [
+        quote(day_number=number, volume=volume) for number, volume in enumerate([10.0, 11.0, 30.0])
+    ]
     for row in feed:
         load_daily(store, [row])
     at_once = load_daily(Store(spark, str(tmp_path / "at_once")), feed)
@@ -100,8 +116,12 @@ def test_a_clashing_snapshot_is_refused_whole_and_holds_up_no_other(spark, store
         load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick("A")]))
         offered = frame(spark, TICK_HISTORY, [tick("A"), tick("B"), tick("B", "11:00")])
         offers = loads.load_whole_snapshots(load, offered)
-    assert values(offers, "incoming", "clashes", "status") == [(1, 0, "appended"), (2, 1, "refused")]
-    assert values(store.read(TICK_HISTORY), "ticker", "ts") == [("A", at("10:00")), ("B", at("11:00"))]
+    assert values(offers, "incoming", "clashes", "status") == [
+        (1, 0, "appended"), (2, 1, "refused")
+    ]
+    assert values(store.read(TICK_HISTORY), "ticker", "ts") == [
+        ("A", at("10:00")), ("B", at("11:00"))
+    ]
     assert values(store.read("tick_clashes"), "ticker", "ts") == [("A", at("10:00"))]
 
 
@@ -133,7 +153,9 @@ def exported(tmp_path):
 
 
 def test_a_backfill_takes_first_exports_and_leaves_stored_bars_alone(spark, store, exported):
-    added = [ingest.backfill_daily_bars(spark, exported, store=store.root).count() for _ in range(2)]
+    added = [
+        ingest.backfill_daily_bars(spark, exported, store=store.root).count() for _ in range(2)
+    ]
     assert added == [2, 0]
     assert values(store.read(DAILY_HISTORY), "volume", "average_volume") == [
         (10, None),

@@ -89,7 +89,10 @@ def test_hashing_work_grows_far_slower_than_the_number_of_pairs():
 def test_a_long_chain_and_a_hub_become_stars(strained):
     names = [f"T{number:03d}" for number in np.random.default_rng(2).permutation(40)]
     chain, spokes = names[:25], names[25:]
-    pairs = [*itertools.pairwise(chain), *((max(spokes), spoke) for spoke in spokes if spoke != max(spokes))]
+    pairs = [
+        *itertools.pairwise(chain),
+        *((max(spokes), spoke) for spoke in spokes if spoke != max(spokes)),
+    ]
     links = pa.table({"ticker": list(map(max, pairs)), "parent": list(map(min, pairs))})
     stars = groups.connected_components(strained.createDataFrame(links))
     expected = [(name, min(part)) for part in (chain, spokes) for name in part if name != min(part)]
@@ -107,7 +110,7 @@ def test_groups_match_brute_force_when_a_list_spans_many_tiles(spark):
         linked = linked @ linked
     expected = [(f"T{n:04d}", f"T{linked[n].argmax():04d}", linked[n].sum()) for n in range(145)]
 
-    entries = [{"list_name": name, "ticker": f"T{n:04d}"} for name, members in lists.items() for n in members]
+    entries = [{"list_name": name, "ticker": f"T{n:04d}"} for name in lists for n in lists[name]]
     found = groups.co_buying_groups(
         profile_frame(spark, vectors), frame(spark, TICKER_LISTS, entries), block_rows=25
     )
@@ -131,13 +134,17 @@ def test_kinds_are_recovered_whatever_the_order_of_the_bars(spark, store, tmp_pa
     bars.append(bar("no ratios"))
     for folder, rows in {"forward": bars, "backward": bars[::-1]}.items():
         data_dir = write_table(tmp_path / folder, DAILY_HISTORY, rows)
-        found = values(research.ticker_flow_clusters(spark, data_dir, store=store.root), "ticker", "cluster")
+        found = values(
+            research.ticker_flow_clusters(spark, data_dir, store=store.root), "ticker", "cluster"
+        )
         assert [cluster for _, cluster in found] == [kind for kind in range(4) for _ in range(20)]
     assert store.read("ticker_kinds").count() == len(kinds) * len(clusters.FEATURES)
 
 
 def test_kinds_in_the_sample_tables_are_tighter_than_quartiles_of_one_feature(spark, data_dir):
-    found = research.ticker_flow_clusters(spark, data_dir).toPandas().sort_values(["mean_buy", "ticker"])
+    found = research.ticker_flow_clusters(spark, data_dir).toPandas().sort_values(
+        ["mean_buy", "ticker"]
+    )
     features = found[list(clusters.FEATURES)]
     points = (features - features.mean()) / features.std(ddof=0)
 
@@ -183,7 +190,9 @@ def test_direction_in_the_sample_tables_ranks_about_as_well_as_buyer_power(spark
     scored = research.next_session_direction(spark, data_dir).toPandas().dropna()
     known = scored.merge(pd.read_parquet(f"{data_dir}/daily_history.parquet"))
     went_up = known["went_up"].astype(bool)
-    assert roc_area(went_up, known["probability"]) >= roc_area(went_up, known["i_buy_pow"].fillna(1)) - 0.01
+    assert roc_area(went_up, known["probability"]) >= roc_area(
+        went_up, known["i_buy_pow"].fillna(1)
+    ) - 0.01
     assert ((known["probability"] - went_up) ** 2).mean() <= 0.25
 
 
@@ -193,7 +202,9 @@ def test_planted_regimes_are_recovered(spark, store, tmp_path):
         regime = draw.integers(3)
         for number in range(length):
             regime = draw.integers(3) if draw.random() < 0.08 else regime
-            power = float(np.exp(draw.normal(0.9 * (regime - 1), 0.4))) if draw.random() < 0.9 else None
+            power = float(
+                np.exp(draw.normal(0.9 * (regime - 1), 0.4))
+            ) if draw.random() < 0.9 else None
             bars.append(bar(str(ticker), number, i_buy_pow=power))
             planted[str(ticker), day(number)] = regimes.REGIMES[regime]
     data_dir = write_table(tmp_path, DAILY_HISTORY, bars)
@@ -217,12 +228,20 @@ def test_regime_chances_equal_a_sum_over_all_paths(spark):
     powers = [0.25, None, 4.0, 1.0, 2.0]
     chances = np.zeros((len(powers), 3))
     for path in itertools.product(range(3), repeat=len(powers)):
-        chance = model.starts[path[0]] * np.prod([model.moves[move] for move in itertools.pairwise(path)])
-        misses = [np.log(power) - model.means[state, 0] for power, state in zip(powers, path) if power]
+        chance = model.starts[path[0]] * np.prod(
+            [model.moves[move] for move in itertools.pairwise(path)]
+        )
+        misses = [
+            np.log(power) - model.means[state, 0] for power, state in zip(powers, path) if power
+        ]
         chances[range(len(powers)), path] += chance * np.exp(-np.sum(np.square(misses)))
 
-    daily = frame(spark, DAILY_HISTORY, [bar("A", n, i_buy_pow=power) for n, power in enumerate(powers)])
-    found = values(regimes.label_regimes(regimes.flow_series(daily), model), "date", "regime", "probability")
+    daily = frame(
+        spark, DAILY_HISTORY, [bar("A", n, i_buy_pow=power) for n, power in enumerate(powers)]
+    )
+    found = values(
+        regimes.label_regimes(regimes.flow_series(daily), model), "date", "regime", "probability"
+    )
     assert found == [
         (day(number), regimes.REGIMES[row.argmax()], pytest.approx(row.max() / row.sum()))
         for number, row in enumerate(chances)

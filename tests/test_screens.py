@@ -58,12 +58,16 @@ def test_history_confirms_four_hits_among_the_five_newest_bars(either_session):
 
 
 def test_the_strongest_comes_last_and_ties_go_by_ticker(spark):
-    ranked = screens.order_by_power(candidates(spark, quote("A", no_buy_r=20.0), quote("C"), quote("B")))
+    ranked = screens.order_by_power(
+        candidates(spark, quote("A", no_buy_r=20.0), quote("C"), quote("B"))
+    )
     assert values(ranked, "position", "ticker") == [(1, "B"), (2, "C"), (3, "A")]
 
 
 def test_a_replay_never_uses_the_bar_of_its_own_date(spark):
-    quotes = clean_snapshots(frame(spark, MARKET_SNAPSHOTS, [quote(day_number=n) for n in (0, 1, 9)]))
+    quotes = clean_snapshots(
+        frame(spark, MARKET_SNAPSHOTS, [quote(day_number=n) for n in (0, 1, 9)])
+    )
     replayed = screens.screen_replay(quotes, frame(spark, DAILY_HISTORY, history("A", "1111")))
     assert values(replayed, "ts", "hits") == [(at("10:00", 1), 4), (at("10:00", 9), 4)]
 
@@ -81,7 +85,9 @@ def test_a_screen_delivers_the_market_and_its_candidates_too(spark, store, tmp_p
 def test_the_evening_run_counts_the_new_bar_by_its_stored_values(spark, store, tmp_path):
     just_above_15 = {"no_buy_r": 900 / 15.4, "close": 10_400.0}
     write_table(tmp_path, MARKET_SNAPSHOTS, [quote("A"), quote("B", **just_above_15)])
-    data_dir = write_table(tmp_path, DAILY_HISTORY, history("A", "111", -1) + history("B", "111", -1))
+    data_dir = write_table(
+        tmp_path, DAILY_HISTORY, history("A", "111", -1) + history("B", "111", -1)
+    )
     for _ in range(2):
         passed = end_of_day_run(spark, data_dir, store=store.root)
         assert values(passed, "screen", "ticker", "hits") == [("queue", "A", 4)]

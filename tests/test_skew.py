@@ -24,11 +24,15 @@ def cluster(spark):
 @pytest.fixture(scope="module")
 def facts(cluster):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    return cluster.range(ROWS).select("id", key.alias("key"), (F.col("id") * 7919 % 101).alias("value"))
+    return cluster.range(ROWS).select(
+        "id", key.alias("key"), (F.col("id") * 7919 % 101).alias("value")
+    )
 
 
 def largest_task_share(rows):
-    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field(1)
+    sizes = rows.withColumn(
+        "task", F.spark_partition_id()
+    ).toArrow()["task"].value_counts().field(1)
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
@@ -39,7 +43,9 @@ def test_only_the_hot_key_is_hot(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(cluster, facts, how):
-    details = cluster.range(0, 1000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("detail"))
+    details = cluster.range(0, 1000, 2).select(
+        F.col("id").alias("key"), (-F.col("id")).alias("detail")
+    )
     joined = skew.lookup(facts, details, ["key"], how, "id")
     assert_same_rows(joined.toArrow(), facts.join(details, "key", how).toArrow())
     assert largest_task_share(joined) < 0.15
@@ -62,14 +68,18 @@ def test_positions_in_a_hot_group_are_exact_even_among_ties(facts):
 
 @pytest.mark.parametrize("counted", [False, True])
 def test_medians_are_exact_from_rows_and_from_counts(facts, counted):
-    rows, weight = (facts.groupBy("key", "value").count(), F.col("count")) if counted else (facts, F.lit(1))
+    rows, weight = (facts.groupBy("key", "value").count(), F.col("count")) if counted else (
+        facts, F.lit(1)
+    )
     medians = ordering.exact_median(rows, ["key"], "value", weight)
     expected = facts.toPandas().groupby("key")["value"].agg(statistics.median).to_dict()
     assert {row.key: row.median for row in medians.collect()} == expected
 
 
 def test_one_busy_session_is_not_left_to_one_task(facts):
-    ts = F.lit("2024-05-01 09:00:00").cast("timestamp_ntz") + F.expr("INTERVAL 0.1 SECOND") * F.col("id")
+    ts = F.lit("2024-05-01 09:00:00").cast("timestamp_ntz") + F.expr(
+        "INTERVAL 0.1 SECOND"
+    ) * F.col("id")
     ticks = facts.select(F.col("key").cast("string").alias("ticker"), ts.alias("ts"), "id")
     previous = sequences.with_previous(ticks, ["id"])
     assert largest_task_share(previous) < 0.15

@@ -34,7 +34,9 @@ def results(request, spark, strained, markets):
     def run(name, market):
         return jobs()[name](strained if market == "odd" else spark, markets[market]).toArrow()
 
-    selected = (test.callspec.params for test in request.session.items if "results" in test.fixturenames)
+    selected = (
+        test.callspec.params for test in request.session.items if "results" in test.fixturenames
+    )
     cases = dict.fromkeys((case["name"], case["market"]) for case in selected)
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in cases}

@@ -60,6 +60,12 @@ def test_a_duplicate_key_fails_the_whole_append_or_is_skipped(store):
     assert values(store.read(TICK_HISTORY), "ticker", "volume") == [("A", 1), ("C", 3)]
 
 
+def test_a_null_key_fails_the_write(store):
+    with pytest.raises(Exception, match="ticker must not be null"):
+        append(store, tick("A"), tick(None))
+    assert store.read(TICK_HISTORY).isEmpty()
+
+
 def test_old_rows_read_null_in_added_columns_and_types_cannot_change(spark, store):
     old_layout = dataclasses.replace(LEGACY_TICKS, name=TICK_HISTORY.name)
     with store.load() as load:

@@ -40,19 +40,25 @@ def deliver(spark, store, tmp_path):
 def test_a_tick_is_withdrawn_for_good_once_its_quote_is_contradicted(deliver, store):
     job = queries.stream_ticks
     assert values(deliver(job, quote("A"), quote("B")), "ticker") == ["A", "B"]
-    assert values(deliver(job, quote("A", time="08:00:00"), quote(" B"), quote("")), "ticker") == ["B"]
+    assert values(
+        deliver(job, quote("A", time="08:00:00"), quote(" B"), quote("")), "ticker"
+    ) == ["B"]
     assert values(deliver(job, quote("A"), quote("A", "09:30:00")), "ticker", "ts") == [
         ("A", at("09:30")),
         ("B", at("10:00")),
     ]
-    assert values(store.read(REJECTED_SNAPSHOTS), "reason") == ["bad_ticker", "conflict", "conflict"]
+    assert values(store.read(REJECTED_SNAPSHOTS), "reason") == [
+        "bad_ticker", "conflict", "conflict"
+    ]
 
 
 def test_group_rows_are_revised_and_removed_as_pieces_land(deliver):
     job = queries.stream_group_flow
     columns = ("basket", "i_buy_per_capita", "i_entered_money")
     deliver(job, quote("A"))
-    assert values(deliver(job, quote("B", no_buy_r=90.0)), *columns) == [("large", 30, 300), ("market", 20, 600)]
+    assert values(deliver(job, quote("B", no_buy_r=90.0)), *columns) == [
+        ("large", 30, 300), ("market", 20, 600)
+    ]
     assert values(deliver(job, quote("A", eps=1.0)), *columns) == [("market", 10, 300)]
 
 
@@ -68,7 +74,9 @@ def test_an_alert_widens_and_is_never_withdrawn(deliver):
     job = queries.stream_screen_alerts
     deliver(job, quote("A", "11:00:00"), quote("no history"))
     alerts = deliver(job, quote("A", no_buy_r=20.0), quote("A", "11:00:00", no_buy_r=0.0))
-    assert values(alerts, *alerts.columns) == [(day(0), "queue", "A", at("10:00"), at("11:00"), 3.0)]
+    assert values(alerts, *alerts.columns) == [
+        (day(0), "queue", "A", at("10:00"), at("11:00"), 3.0)
+    ]
 
 
 def test_a_late_tick_is_counted_but_does_not_take_the_board(deliver):
@@ -82,8 +90,15 @@ def test_a_late_tick_is_counted_but_does_not_take_the_board(deliver):
 
 def test_a_window_counts_each_ticker_once_by_its_latest_tick(deliver):
     job = queries.stream_flow_windows
-    deliver(job, tick("A", "10:10", i_entered_money=1), tick("B", "10:20", i_entered_money=2), tick("A", "10:30"))
-    pulse = deliver(job, tick("A", "10:29", i_entered_money=10), tick("B", "10:00", i_entered_money=99))
+    deliver(
+        job,
+        tick("A", "10:10", i_entered_money=1),
+        tick("B", "10:20", i_entered_money=2),
+        tick("A", "10:30"),
+    )
+    pulse = deliver(
+        job, tick("A", "10:29", i_entered_money=10), tick("B", "10:00", i_entered_money=99)
+    )
     assert values(pulse, "window_start", "tickers", "i_entered_money") == [
         (at("10:00"), 2, 12),
         (at("10:30"), 1, None),
@@ -95,7 +110,9 @@ def test_a_window_counts_each_ticker_once_by_its_latest_tick(deliver):
     [(queries.stream_power_candles, "observations"), (queries.stream_latest_ticks, "ticks_seen")],
 )
 @pytest.mark.parametrize("published", [False, True])
-def test_a_crash_on_either_side_of_publishing_counts_each_tick_once(deliver, monkeypatch, job, count, published):
+def test_a_crash_on_either_side_of_publishing_counts_each_tick_once(
+    deliver, monkeypatch, job, count, published
+):
     publish = Load.publish
 
     def crash(load):
@@ -133,9 +150,16 @@ def test_every_file_enters_the_ledger_once_however_old(spark, store, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_replay_takes_several_batches_and_a_second_adds_nothing(spark, store, tmp_path, files):
-    ticks = [tick("A", f"10:{minute:02d}", i_buy_pow=float(minute)) for minute in reversed(range(12))]
+    ticks = [
+        tick("A", f"10:{minute:02d}", i_buy_pow=float(minute)) for minute in reversed(range(12))
+    ]
     for number in range(files):
-        write_table(tmp_path / "my data" / "tick_history.parquet", TICK_HISTORY, ticks[number::files], f"{number}")
+        write_table(
+            tmp_path / "my data" / "tick_history.parquet",
+            TICK_HISTORY,
+            ticks[number::files],
+            f"{number}",
+        )
     for _ in range(2):
         candles = queries.stream_power_candles(spark, str(tmp_path / "my data"), store=store.root)
         assert values(candles, "open", "close", "observations") == [(0, 11, 12)]

@@ -11,12 +11,15 @@ BUSY_TIMES = [f"10:00:0{second}.{tenth}" for second in (0, 1, 2, 5) for tenth in
 
 
 def busy_session(spark, column, readings):
-    return frame(spark, TICK_HISTORY, [tick("A", t, **{column: v}) for t, v in zip(BUSY_TIMES, readings)])
+    return frame(
+        spark, TICK_HISTORY, [tick("A", t, **{column: v}) for t, v in zip(BUSY_TIMES, readings)]
+    )
 
 
 def test_each_ticker_has_its_own_latest_session(spark):
     ticks = [tick("A"), tick("B"), tick("B", "09:00:01", 1), tick("B", "09:00:59", 1)]
-    assert values(sessions.intraday_series(frame(spark, TICK_HISTORY, ticks)), "ticker", "minute") == [
+    series = sessions.intraday_series(frame(spark, TICK_HISTORY, ticks))
+    assert values(series, "ticker", "minute") == [
         ("A", at("10:00")),
         ("B", at("09:00", 1)),
         ("B", at("09:00", 1)),
@@ -28,13 +31,17 @@ def test_increments_carry_over_whole_seconds_of_nulls(either_session):
     added = sequences.tick_increments(busy_session(either_session, "volume", totals))
     expected = [None, 5, 2, None, None, None, None, -1, None, 4, 0, None]
     stamps = [at(time) for time in BUSY_TIMES]
-    assert values(added, "ts", "previous_ts", "volume_added") == list(zip(stamps, [None, *stamps], expected))
+    assert values(added, "ts", "previous_ts", "volume_added") == list(
+        zip(stamps, [None, *stamps], expected)
+    )
 
 
 def test_episodes_continue_and_break_across_seconds(either_session):
     prices = [105, 95, 105, 105, 105, 105, 105, 100, 95, 100, None, 95]
     episodes = sequences.queue_episodes(
-        busy_session(either_session, "last_price", prices), frame(either_session, DAILY_HISTORY, [bar()])
+        busy_session(either_session, "last_price", prices), frame(
+            either_session, DAILY_HISTORY, [bar()]
+        )
     )
     stamp = [at(time) for time in BUSY_TIMES]
     assert values(episodes, "start_ts", "end_ts", "side", "ticks", "broken_ts") == [
@@ -51,17 +58,28 @@ def test_a_market_reading_holds_until_the_next_and_not_overnight(spark):
         {"basket": "market", "ts": at(time), "i_buy_pow": power}
         for time, power in [("10:00", 2.0), ("10:01", None), ("10:02", 4.0)]
     ]
-    ticks = [tick("A", time, i_buy_pow=1.0) for time in ("09:59", "10:01:59", "10:02", "23:59:59.9")]
+    ticks = [
+        tick("A", time, i_buy_pow=1.0) for time in ("09:59", "10:01:59", "10:02", "23:59:59.9")
+    ]
     compared = sequences.relative_power(
-        frame(spark, TICK_HISTORY, [*ticks, tick("A", "00:00", 1)]), frame(spark, BASKET_HISTORY, readings)
+        frame(spark, TICK_HISTORY, [*ticks, tick("A", "00:00", 1)]), frame(
+            spark, BASKET_HISTORY, readings
+        )
     )
-    assert [ratio for _, ratio in values(compared, "ts", "relative_power")] == [None, 0.5, 0.25, 0.25, None]
+    assert [ratio for _, ratio in values(compared, "ts", "relative_power")] == [
+        None, 0.5, 0.25, 0.25, None
+    ]
 
 
 def test_estimated_quantiles_are_close_in_rank_to_the_exact_ones(spark):
     draw = random.Random(0)
     ticks = [
-        tick(str(n), day_number=n % 7 // 5, i_buy_pow=draw.lognormvariate(0, 2), i_buy_per_capita=n % 4 or None)
+        tick(
+            str(n),
+            day_number=n % 7 // 5,
+            i_buy_pow=draw.lognormvariate(0, 2),
+            i_buy_per_capita=n % 4 or None,
+        )
         for n in range(30_000)
     ]
     ticks += [tick("lonely", day_number=2, i_buy_pow=-1.0), tick("silent", day_number=3)]
@@ -70,7 +88,9 @@ def test_estimated_quantiles_are_close_in_rank_to_the_exact_ones(spark):
     assert len(estimates) == 7
     for row in estimates:
         of_period = (one for one in ticks if row.period in ("all", str(one["ts"].date())))
-        exact = np.float32([one[row.metric] for one in of_period if one.get(row.metric) is not None])
+        exact = np.float32(
+            [one[row.metric] for one in of_period if one.get(row.metric) is not None]
+        )
         assert row.observations == len(exact)
         for share, estimate in {0.1: row.p10, 0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert (exact < estimate).sum() <= (share + 0.002) * len(exact) + 1
@@ -79,14 +99,25 @@ def test_estimated_quantiles_are_close_in_rank_to_the_exact_ones(spark):
 
 def test_estimated_ticker_counts_are_close_to_the_exact_ones(spark):
     strong = {"i_buy_pow": 1.5, "i_buy_per_capita": 16, "i_sell_per_capita": 11}
-    tickers = {0: {""}, 6: set(map(str, range(9000))), 7: set(map(str, range(6000, 20_000))), 36: set(), 70: set()}
-    ticks = [tick(ticker, day_number=n, **strong) for n, names in tickers.items() for ticker in names]
+    tickers = {
+        0: {""},
+        6: set(map(str, range(9000))),
+        7: set(map(str, range(6000, 20_000))),
+        36: set(),
+        70: set(),
+    }
+    ticks = [
+        tick(ticker, day_number=n, **strong) for n, names in tickers.items() for ticker in names
+    ]
     ticks += [tick("weak", day_number=n, **strong | {"i_buy_pow": None}) for n in tickers]
-    found = {row.date: row for row in distributions.approx_strong_tickers(frame(spark, TICK_HISTORY, ticks)).collect()}
+    estimates = distributions.approx_strong_tickers(frame(spark, TICK_HISTORY, ticks))
+    found = {row.date: row for row in estimates.collect()}
 
     assert set(found) == set(map(day, tickers))
     for number in tickers:
         assert found[day(number)].strong_ticks == len(tickers[number])
         for days in (1, 7, 30):
-            exact = len(set().union(*(names for n, names in tickers.items() if 0 <= number - n < days)))
+            exact = len(
+                set().union(*(names for n, names in tickers.items() if 0 <= number - n < days))
+            )
             assert abs(found[day(number)][f"tickers_{days}d"] - exact) <= 0.03 * exact
