@@ -27,6 +27,14 @@ from retailtide.streaming import queries as streams
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "store": "folder to write to; a new one in the shared folder if not given",
+    "landing": "folder of landed files to read instead of the data folder's table",
+    "as_of": "use the newest snapshot at or before this Gregorian date and time",
+    "on_duplicate": "skip keys that are already stored, or fail with an error",
+    "every_seconds": "keep polling the landing folder this often instead of ending",
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
@@ -41,12 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = {option.name: getattr(chosen, option.name) for option in _options(chosen.job)}
     result = chosen.job(start_session(chosen.master), chosen.data, **options)
-    if chosen.output is not None:
+    if chosen.output is None:
+        result.show(chosen.rows, truncate=False)
+    else:
         result.write.format(chosen.format).option("header", True).save(chosen.output)
-        return
-    if "position" in result.columns:
-        result = result.orderBy("position")
-    result.show(chosen.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 type=_reader(option.annotation),
                 default=option.default,
-                help="default: %(default)s",
+                help=f"{_OPTION_HELP.get(option.name, '')} (default: %(default)s)",
             )
     return parser
 

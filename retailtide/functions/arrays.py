@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 _BLOCK = 32
 
 
-def computed_once(**columns: Column) -> Column:
-    """Select costly expressions so that each is evaluated once per row.
-
-    Spark copies a projected expression into every filter on it, including the null checks that
-    it infers from joins. It does not look through a generator, and this one yields a single row.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def running_fold(
     values: Column, start: Column, step: Callable[[Column, Column], Column], state_type: str
 ) -> Column:

@@ -27,9 +27,14 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_READABLE_TIME), trailing_time(text))
 
 
+def since_midnight(ts: Column) -> Column:
+    """The interval from the timestamp's midnight to it."""
+    return ts - ts.cast("date").cast("timestamp_ntz")
+
+
 def second_of_day(ts: Column) -> Column:
     """Whole seconds since the timestamp's midnight."""
-    return (ts - ts.cast("date").cast("timestamp_ntz")).cast("int")
+    return since_midnight(ts).cast("int")
 
 
 def since_epoch(ts: Column) -> Column:

@@ -4,8 +4,6 @@ In the feed, the suffix ``_r`` is retail and ``_i`` institutional. In the indica
 ``i_`` is "individual", that is retail. A null input or a zero divisor gives null.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +46,6 @@ def retail_ratios() -> tuple[Column, Column]:
     return safe_ratio(F.col("vol_buy_r"), volume), safe_ratio(F.col("vol_sell_r"), volume)
 
 
-@cache
 def indicators(unit: float = MONEY_UNIT) -> dict[str, Column]:
     """All six indicators by column name, unrounded."""
     buy_ratio, sell_ratio = retail_ratios()

@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from retailtide.functions.arrays import computed_once, running_fold
+from retailtide.functions.arrays import running_fold
 from retailtide.functions.numbers import price_ratio, safe_ratio
+from retailtide.functions.reuse import computed_once
 from retailtide.operators.lists import select_tickers
 from retailtide.operators.skew import is_small
 from retailtide.schemas import BAR_KEY

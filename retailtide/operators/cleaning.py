@@ -2,15 +2,14 @@
 
 import datetime
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailtide.functions.arrays import computed_once
 from retailtide.functions.clock import HOUR, parse_time
 from retailtide.functions.jalali import from_jalali_timestamp
 from retailtide.functions.numbers import finite
+from retailtide.functions.reuse import built_once, computed_once
 from retailtide.functions.text import column_name, stripped
 from retailtide.operators.keys import reconcile
 from retailtide.operators.skew import lookup
@@ -144,24 +143,23 @@ def _valid_downloads(raw: DataFrame) -> DataFrame:
     return downloads.select("download", computed_once(ts=_download_time())).dropna()
 
 
-# Building a Column takes a call into the JVM for each operator, so the wide ones are built once.
-@cache
+@built_once
 def _download_time() -> Column:
     return from_jalali_timestamp(F.col("download"))
 
 
-@cache
+@built_once
 def _raw_key() -> Column:
     return computed_once(_ticker=stripped(F.col("ticker")), _ts=_download_time())
 
 
-@cache
+@built_once
 def _typed_text() -> Column:
     return computed_once(
         ticker=stripped(F.col("ticker")), ts=_download_time(), time_sec=parse_time(F.col("time"))
     )
 
 
-@cache
+@built_once
 def _finite_measures() -> tuple[Column, ...]:
     return tuple(finite(F.col(name).cast("double")).alias(name) for name in MEASURES)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailtide.functions.arrays import computed_once
 from retailtide.functions.clock import since_epoch
 from retailtide.functions.jalali import from_jalali_date
+from retailtide.functions.reuse import computed_once
 from retailtide.functions.text import stripped
 from retailtide.operators.keys import reconcile
 from retailtide.operators.skew import lookup

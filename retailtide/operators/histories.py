@@ -86,7 +86,7 @@ def replace_snapshot(
     load: Load, raw: DataFrame, as_of: datetime.datetime | None = None
 ) -> DataFrame:
     """Make the feed's newest snapshot, typed but unfiltered, the current-market table."""
-    return load.replace(CURRENT_MARKET, type_snapshots(newest_snapshot(raw, as_of))).rows
+    return load.deliver(CURRENT_MARKET.name, type_snapshots(newest_snapshot(raw, as_of)))
 
 
 def compact(store: Store, table: Table, rows_per_file: int = 2_000_000) -> None:

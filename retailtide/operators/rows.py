@@ -1,12 +1,11 @@
 """From quotes to the rows that the histories keep."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.indicators import MONEY_UNIT, indicators
 from retailtide.functions.numbers import stored_form
+from retailtide.functions.reuse import built_once
 from retailtide.schemas import DAILY_HISTORY, TICK_HISTORY, Table
 
 # Stored columns that hold a feed measure under another name.
@@ -48,7 +47,7 @@ def _renamed(rows: DataFrame, sources: dict[str, str]) -> DataFrame:
     return rows.withColumns({name: F.col(source) for name, source in sources.items()})
 
 
-@cache
+@built_once
 def _stored(name: str, data_type: str) -> Column:
     if data_type in ("int", "bigint", "float"):
         return stored_form(F.col(name), data_type).alias(name)

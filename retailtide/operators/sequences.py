@@ -1,8 +1,8 @@
 """What follows from the order of ticks within a session.
 
 One ticker's session can be too large for one task. Such sessions are found first and cut into
-slices of one second. Ticks are unique to the microsecond, so a slice has at most a million, and a
-session at most 86,400 slices. A summary of each slice then carries the state across the cuts.
+slices of a fifth of a second. Ticks are unique to the microsecond, so a slice has at most 200,000,
+and a session at most 432,000 slices. A summary of each slice carries the state across the cuts.
 All other sessions stay whole and cost one shuffle.
 """
 
@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.functions.aggregates import latest
-from retailtide.functions.clock import DAY, MINUTE, at_second, second_of_day, truncate_time
+from retailtide.functions.clock import (
+    DAY,
+    MINUTE,
+    at_second,
+    second_of_day,
+    since_midnight,
+    truncate_time,
+)
 from retailtide.functions.indicators import queue_side
 from retailtide.functions.numbers import safe_ratio
 from retailtide.operators.group_flow import MARKET
@@ -21,6 +28,7 @@ from retailtide.operators.skew import hot_keys, lookup, with_tasks
 from retailtide.schemas import BAR_KEY
 
 _SLICE_KEY = (*BAR_KEY, "_slice")
+_SLICES_PER_SECOND = 5
 _WHOLE_SESSION = -1
 _READING_BUCKET = 5 * MINUTE
 
@@ -130,8 +138,9 @@ def relative_power(ticks: DataFrame, group_history: DataFrame) -> DataFrame:
 
 
 def _sliced(ticks: DataFrame, hot: DataFrame) -> DataFrame:
-    second = F.when(F.col("_tasks") > 1, second_of_day(F.col("ts"))).otherwise(_WHOLE_SESSION)
-    return with_tasks(ticks, hot).withColumn("_slice", second).drop("_tasks")
+    by_time = (since_midnight(F.col("ts")) * _SLICES_PER_SECOND).cast("int")
+    piece = F.when(F.col("_tasks") > 1, by_time).otherwise(_WHOLE_SESSION)
+    return with_tasks(ticks, hot).withColumn("_slice", piece).drop("_tasks")
 
 
 def _merge_runs(runs: DataFrame, partition: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def queue_screen(
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Tickers at their upper limit with buyer power of 1.5, strong on four of five sessions."""
+    """Tickers at their upper limit with power of 1.5 or more, strong on four of five sessions."""
     return _run_screen(spark, data_dir, screens.QUEUE, store, landing, as_of)
 
 
@@ -40,7 +40,7 @@ def non_queue_screen(
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Tickers off their upper limit with buyer power of 1, strong on four of five sessions."""
+    """Tickers off their upper limit with power of 1 or more, strong on four of five sessions."""
     return _run_screen(spark, data_dir, screens.NON_QUEUE, store, landing, as_of)
 
 
@@ -52,7 +52,7 @@ def strong_non_queue_screen(
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Tickers off their upper limit with buyer power of 1.5, strong on four of five sessions."""
+    """Tickers off their upper limit with power of 1.5 or more, strong on four of five sessions."""
     return _run_screen(spark, data_dir, screens.STRONG_NON_QUEUE, store, landing, as_of)
 
 
@@ -124,4 +124,5 @@ def _screen_market(
     candidates = screens.order_by_power(screens.screen_candidates(quotes, chosen))
     candidates = load.deliver(f"{name}_candidates", candidates)
     confirmed = screens.confirm_candidates(candidates.drop("position"), daily)
-    return load.deliver(f"{name}_confirmed", screens.order_by_power(confirmed))
+    confirmed = load.deliver(f"{name}_confirmed", screens.order_by_power(confirmed))
+    return confirmed.orderBy("screen", "position")

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.functions.arrays import computed_once
 from retailtide.functions.numbers import parse_number
+from retailtide.functions.reuse import computed_once
 from retailtide.functions.text import column_name, column_names, csv_fields, json_fields, stripped
 from retailtide.schemas import FEED_COLUMNS, FEED_FILES, FEED_TEXT, MARKET_SNAPSHOTS, MEASURES
 from retailtide.sources.scratch import materialize
@@ -23,7 +23,6 @@ from retailtide.sources.tables import read_table
 LONG_FILE_BYTES = 1 << 20
 
 _LINE_END = r"\r?\n|\r\z"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TEXT_LINES = "file_id bigint, line_no int, line string, texts array<string>"
 
 
@@ -100,8 +99,8 @@ def _text_lines(files: DataFrame) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     is_csv = F.col("is_csv")
-    first_line = F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r"))
-    header = column_names(csv_fields(F.ltrim(first_line, F.lit(_BYTE_ORDER_MARK))))
+    first_line = F.btrim(F.substring_index("body", "\n", 1), F.lit("\N{BYTE ORDER MARK}\r"))
+    header = column_names(csv_fields(first_line))
     return (
         files.withColumn("is_csv", F.col("format") == "csv")
         .select("file_id", "is_csv", "body", computed_once(header=F.when(is_csv, header)))

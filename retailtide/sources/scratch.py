@@ -41,13 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    # Without dictionaries the write is quicker, and the size on disk is nearer the size in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    scope = _scoped_tables.get()
-    if scope is None:
-        Files(spark, folder).remove_at_exit(folder)
-    else:
-        scope.append(folder)
+    try:
+        # Without dictionaries the write is quicker, and its size is nearer the size in memory.
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    finally:
+        if (scope := _scoped_tables.get()) is None:
+            Files(spark, folder).remove_at_exit(folder)
+        else:
+            scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,7 +16,7 @@ import json
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -30,6 +30,7 @@ from retailtide.sources.files import Files
 Dates = Collection[datetime.date]
 
 _DAY = "day"
+_PUBLISH_RETRIES = 5
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -155,7 +156,7 @@ class Version:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _newest_number(self) -> int:
-        """Versions are numbered from 1 without holes, so a few probes find the last of any many."""
+        """Versions are numbered from 1 without holes, so a few probes find the last one."""
 
         def is_free(number: int) -> bool:
             return not self.store.files.exists(self._file(number))
@@ -175,6 +176,7 @@ class Load(Version):
     def __init__(self, store: Store):
         super().__init__(store)
         self._tables_before = deepcopy(self.tables)
+        self._delivered: set[str] = set()
         self._applied: dict[str, int] = {}
 
     def widen(self, table: Table) -> None:
@@ -186,11 +188,11 @@ class Load(Version):
                 raise ValueError(f"{table.name}.{name} is {columns[name]}, not {data_type}.")
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table as existing Parquet files, which stay in place and must not change."""
+        """Start a table as the Parquet files at an absolute path, which must not change."""
         if self.holds(table):
             raise ValueError(f"The store already holds {table.name}.")
         self.widen(table)
-        self.tables[table.name].adopted = Files(self.spark, path).absolute(path)
+        self.tables[table.name].adopted = path
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
         """Add rows to a table, without looking whether their keys are stored already.
@@ -228,7 +230,8 @@ class Load(Version):
         return self.append(table, rows, rebalance)
 
     def deliver(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep a job's output under a name, in place of its last run's, and read it back."""
+        """Keep a job's output under a name and read it back. The last to be published stands."""
+        self._delivered.add(name)
         return self.replace(Table(name, dict(rows.dtypes)), rows).rows
 
     def record_batch(self, stream: str, batch_id: int) -> None:
@@ -237,12 +240,18 @@ class Load(Version):
 
     def publish(self) -> None:
         """Make all writes visible at once. Other jobs' changes to other tables are kept."""
-        newest = self.store.version()
+        for _ in range(_PUBLISH_RETRIES):
+            with suppress(FileExistsError):
+                return self._publish_after(self.store.version())
+        return self._publish_after(self.store.version())
+
+    def _publish_after(self, newest: Version) -> None:
+        """Write the version after ``newest``, unless another job has just taken its number."""
         for name, contents in self.tables.items():
             before = self._tables_before.get(name)
             if contents == before:
                 continue
-            if newest.tables.get(name) != before:
+            if newest.tables.get(name) != before and name not in self._delivered:
                 raise ConcurrentChangeError(f"{name} changed while this job was writing to it.")
             newest.tables[name] = contents
         saved = {

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.schemas import Table
+from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY, Table
 from retailtide.sources.scratch import new_folder
 from retailtide.sources.store import Store
 
@@ -62,13 +62,20 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None, *histories:
     """
     store = Store(spark, root or new_folder(spark, "store"))
     _log.info("Writing to the store at %s", store.root)
-    missing = [table for table in histories if not store.version().holds(table)]
-    if missing:
-        source = Store(spark, data_dir)
-        with store.load() as load:
-            for table in missing:
-                if source.version().holds(table):
-                    load.append(table, source.read(table))
-                elif source.files.exists(plain_path(data_dir, table)):
-                    load.adopt(table, plain_path(data_dir, table))
+    # A plain history in the store's own folder must not be hidden by the first write to its table.
+    for table in (TICK_HISTORY, DAILY_HISTORY, BASKET_HISTORY):
+        _start_from(store, store, table)
+    for table in histories:
+        _start_from(store, Store(spark, data_dir), table)
     return store
+
+
+def _start_from(store: Store, source: Store, table: Table) -> None:
+    if store.version().holds(table):
+        return
+    if source.version().holds(table):
+        with store.load() as load:
+            load.append(table, source.read(table))
+    elif source.files.exists(plain_path(source.root, table)):
+        with store.load() as load:
+            load.adopt(table, plain_path(source.root, table))

@@ -1,7 +1,8 @@
 """Plain SQL that states what a job returns, for checking it against DuckDB.
 
 A statement lies beside its job as ``<job>.sql``. Its first line may be ``-- uses: a, b``, to read
-the statements ``a.sql`` and ``b.sql`` as tables.
+the statements ``a.sql`` and ``b.sql`` as tables. ``a as t`` puts one in the place of
+the table ``t``.
 """
 
 import re
@@ -22,12 +23,14 @@ class Statements:
 
     def sql(self, name: str) -> str:
         """The statement as one query over the data folder's tables."""
-        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in self._steps(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        steps = (f"{table} AS (\n{text})" for table, text in self._steps(name, name).items())
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
-    def _steps(self, name: str) -> list[str]:
-        """The statement after all that it builds on, each once."""
+    def _steps(self, name: str, table: str) -> dict[str, str]:
+        """The statement as ``table``, after all that it builds on."""
+        steps: dict[str, str] = {}
         uses = _USES.match(self._texts[name])
-        used = uses[1].split(", ") if uses else []
-        earlier = [step for other in used for step in self._steps(other)]
-        return list(dict.fromkeys([*earlier, name]))
+        for used in uses[1].split(", ") if uses else []:
+            other, _, alias = used.partition(" as ")
+            steps |= self._steps(other, alias or other)
+        return steps | {table: self._texts[name]}

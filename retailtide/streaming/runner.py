@@ -52,8 +52,11 @@ def follow(
 
     The checkpoint lies in the store, because it is only meaningful together with those tables.
     """
+    checkpoint = f"{_job_folder(store, job)}/checkpoint"
+    if job.name in store.version().batches and not store.files.exists(checkpoint):
+        raise RuntimeError(f"The store has batches of {job.name}, but its checkpoint is gone.")
     writer = job.prepare(stream).writeStream.outputMode("update")
-    writer = writer.option("checkpointLocation", f"{_job_folder(store, job)}/checkpoint")
+    writer = writer.option("checkpointLocation", checkpoint)
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -96,7 +99,8 @@ def replay(store: Store, job: StreamJob, data_dir: str, batches: int = REPLAY_BA
     """Feed the data folder's whole table through the job in several batches, to catch it up.
 
     The first file has a run to itself, so that a faulty job fails before much has been read. A
-    second run resumes from its checkpoint with all the other files.
+    second run resumes from its checkpoint with all the other files. A replay can be resumed, but
+    the table must not change in between.
     """
     files = _replay_files(store, job, read_table(store.spark, data_dir, job.source), batches)
     folder, _, first = files[0].rpartition("/")

@@ -140,7 +140,7 @@ class _Market(random.Random):
 
     def ticks(self, dates):
         busy_times = [
-            f"10:00:{second:02d}.{tenth}" for second in (0, 1, 2, 7) for tenth in range(4)
+            f"10:00:0{second}.0{fraction}" for second in (0, 1, 2, 7) for fraction in range(4)
         ]
         return [
             self.flow()

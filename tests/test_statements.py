@@ -49,19 +49,6 @@ def test_job_matches_its_statement(name, market, markets, results):
     assert_same_rows(results[name, market].result(), run_sql(STATEMENTS.sql(name), markets[market]))
 
 
-@pytest.mark.parametrize("market", ["sample", "odd"])
-@pytest.mark.parametrize("name", ["ingest_feed_files"])
-def test_loading_files_equals_loading_their_readable_lines(name, market, markets, results):
-    readable = f"""
-        SELECT * EXCLUDE (file_id, line_no, malformed), '' AS name
-        FROM ({STATEMENTS.sql("read_feed_files")}) WHERE NOT malformed
-    """
-    feed = run_sql(readable, markets[market])
-    expected = run_sql(STATEMENTS.sql("ingest_intraday"), markets[market], market_snapshots=feed)
-    assert expected.num_rows > 0
-    assert_same_rows(results[name, market].result(), expected)
-
-
 @pytest.mark.parametrize("market", ["empty"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_empty_tables_give_no_rows(name, market, results):

@@ -49,6 +49,21 @@ def test_of_two_jobs_on_one_table_the_second_fails_while_other_tables_merge(spar
     assert store.read("daily_history").count() == 1
 
 
+def test_of_two_deliveries_under_one_name_the_later_stands(spark, store):
+    earlier, later = Load(store), Load(store)
+    earlier.deliver("report", spark.range(1))
+    later.deliver("report", spark.range(2))
+    earlier.publish()
+    later.publish()
+    assert store.read("report").count() == 2
+
+
+def test_a_write_in_place_never_hides_the_plain_history(spark, tmp_path):
+    data_dir = write_table(tmp_path, TICK_HISTORY, [tick("old")])
+    append(open_store(spark, data_dir, data_dir), tick("new"))
+    assert values(read_table(spark, data_dir, TICK_HISTORY), "ticker") == ["new", "old"]
+
+
 def test_a_duplicate_key_fails_the_whole_append_or_is_skipped(store):
     append(store, tick("A", volume=1))
     with pytest.raises(DuplicateKeyError):

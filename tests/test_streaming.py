@@ -133,6 +133,13 @@ def test_a_checkpoint_that_is_behind_its_store_is_refused(spark, store):
         runner.apply_once(store, tick_jobs.power_candle_job(), frame(spark, TICK_HISTORY, []), 0)
 
 
+def test_a_stream_whose_checkpoint_is_gone_does_not_start_over(deliver, store):
+    with store.load() as load:
+        load.record_batch("power_candles", 0)
+    with pytest.raises(RuntimeError, match="gone"):
+        deliver(queries.stream_power_candles, tick())
+
+
 def test_every_file_enters_the_ledger_once_however_old(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -6,8 +6,8 @@ from retailtide.operators import distributions, sequences, sessions
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
 from tests.building import at, bar, day, frame, tick, values
 
-# Three ticks in each of four seconds, so that a strained session cuts between them.
-BUSY_TIMES = [f"10:00:0{second}.{tenth}" for second in (0, 1, 2, 5) for tenth in (1, 2, 3)]
+# Four bursts of three ticks, between which a strained session makes its cuts.
+BUSY_TIMES = [f"10:00:0{second}.0{fraction}" for second in (0, 1, 2, 5) for fraction in (1, 2, 3)]
 
 
 def busy_session(spark, column, readings):
@@ -26,7 +26,7 @@ def test_each_ticker_has_its_own_latest_session(spark):
     ]
 
 
-def test_increments_carry_over_whole_seconds_of_nulls(either_session):
+def test_increments_carry_over_whole_slices_of_nulls(either_session):
     totals = [None, 5, 7, None, None, None, None, 6, None, 10, 10, None]
     added = sequences.tick_increments(busy_session(either_session, "volume", totals))
     expected = [None, 5, 2, None, None, None, None, -1, None, 4, 0, None]
@@ -36,7 +36,7 @@ def test_increments_carry_over_whole_seconds_of_nulls(either_session):
     )
 
 
-def test_episodes_continue_and_break_across_seconds(either_session):
+def test_episodes_continue_and_break_across_slices(either_session):
     prices = [105, 95, 105, 105, 105, 105, 105, 100, 95, 100, None, 95]
     episodes = sequences.queue_episodes(
         busy_session(either_session, "last_price", prices), frame(
