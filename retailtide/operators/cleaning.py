@@ -108,7 +108,6 @@ def rejected_snapshots(
     """The raw rows that cannot be stored under a unique key, whole, with their ``reason``."""
     key = ["_ticker", "_ts"]
     conflicts = conflicts.toDF(*key).withColumn("_conflict", F.lit("conflict"))
-    # Copies of a row differ in nothing but the place they were read from.
     marked = lookup(with_key_check(raw), conflicts, key, "left", F.spark_partition_id())
     reason = F.coalesce("reason", F.when(rules.is_ordinary(), F.col("_conflict")))
     return marked.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))

@@ -13,29 +13,39 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _TRAILING_DAYS = (1, 7, 30)
 _SIDES = {"buy": "i_buy_per_capita", "sell": "i_sell_per_capita"}
 
-# 2**14 registers give a distinct count a standard error of about 0.8 percent.
-_SKETCH_BITS = 14
+# The sizes of the sketches. A quantile's rank is off by about 0.1 percent of the values, and a
+# distinct count by about 0.8 percent.
+_QUANTILE_ITEMS = 4096
+_DISTINCT_BITS = 14
 
 
-def approx_flow_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the screened indicators per date and overall.
+def approx_flow_quantiles(ticks: DataFrame) -> DataFrame:
+    """Estimated quantiles of the screened indicators per date and overall.
 
-    An estimate's rank is off by at most ``1 / accuracy`` of the values.
+    The ticks are read once, into a sketch per date and indicator. Only those are merged overall.
     """
-    fractions = list(_QUANTILES.values())
-    summaries = (
+    sketches = (
         F.struct(
             F.lit(metric).alias("metric"),
             F.count(metric).alias("observations"),
-            F.percentile_approx(metric, fractions, accuracy).cast("array<double>").alias("at"),
+            F.kll_sketch_agg_double(F.col(metric).cast("double"), _QUANTILE_ITEMS).alias("sketch"),
         )
         for metric in SCREENED_VALUES
     )
-    periods = with_date(ticks).rollup("date").agg(F.array(*summaries).alias("metrics"))
-    period = F.coalesce(F.col("date").cast("string"), F.lit("all")).alias("period")
-    estimates = (F.get("at", place).alias(name) for place, name in enumerate(_QUANTILES))
-    metrics = periods.select(period, F.inline("metrics")).where(F.col("observations") > 0)
-    return metrics.select("period", "metric", "observations", *estimates)
+    estimates = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("sketch"), F.lit(list(_QUANTILES.values()))
+    )
+    named = (F.get("estimates", place).alias(name) for place, name in enumerate(_QUANTILES))
+    return (
+        ticks.groupBy(F.to_date("ts").alias("date"))
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("date", F.inline("sketches"))
+        .where(F.col("observations") > 0)
+        .withColumn("period", F.explode(F.array(F.col("date").cast("string"), F.lit("all"))))
+        .groupBy("period", "metric")
+        .agg(F.sum("observations").alias("observations"), estimates.alias("estimates"))
+        .select("period", "metric", "observations", *named)
+    )
 
 
 def approx_strong_tickers(ticks: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def approx_strong_tickers(ticks: DataFrame) -> DataFrame:
     strong_ticker = F.when(flow_filter(STRONG_POWER), F.xxhash64("ticker"))
     dates = with_date(ticks).groupBy("date").agg(
         F.count(strong_ticker).alias("strong_ticks"),
-        F.hll_sketch_agg(strong_ticker, _SKETCH_BITS).alias("sketch"),
+        F.hll_sketch_agg(strong_ticker, _DISTINCT_BITS).alias("sketch"),
     )
     ages = F.explode(F.sequence(F.lit(0), F.lit(max(_TRAILING_DAYS) - 1)))
     own_ticks = F.max(F.when(F.col("age") == 0, F.col("strong_ticks"))).alias("strong_ticks")

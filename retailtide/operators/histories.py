@@ -10,6 +10,7 @@ from retailtide.operators.cleaning import newest_snapshot, type_snapshots
 from retailtide.operators.group_flow import MARKET
 from retailtide.operators.keys import new_rows
 from retailtide.operators.lists import LARGE
+from retailtide.operators.skew import lookup
 from retailtide.schemas import BASKET_HISTORY, CURRENT_MARKET, DAILY_HISTORY, TICK_HISTORY, Table
 from retailtide.sources.store import Load, Store, Version
 
@@ -75,11 +76,12 @@ def withdraw(load: Load, table: Table, rows: DataFrame) -> None:
         load.replace(table, load.read(table, dates).join(keys, keys.columns, "left_anti"), dates)
 
 
-def set_aside(load: Load, table: Table, rejected: DataFrame) -> DataFrame:
+def set_aside(load: Load, table: Table, rejected: DataFrame) -> None:
     """Quarantine rejected rows, repeats included, unless an earlier run has quarantined them."""
-    row = F.struct(*table.columns)
-    known = load.read(table).select(row.alias("known")).distinct()
-    return load.append(table, rejected.join(known, row == F.col("known"), "left_anti")).rows
+    row = F.struct(*table.columns).alias("_row")
+    known = load.read(table).select(row).distinct()
+    new = lookup(rejected.select("*", row), known, ["_row"], "left_anti", F.spark_partition_id())
+    load.append(table, new)
 
 
 def replace_snapshot(

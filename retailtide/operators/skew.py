@@ -81,7 +81,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the hot keys of ``many`` by ``spread``.
 
-    Only the rows of ``few`` that have a hot key are copied, once for each of its tasks.
+    Only the rows of ``few`` that have a hot key are copied, once for each of its tasks. Where a
+    key's rows may be exact copies, spread them by ``spark_partition_id``, the place they were read.
     """
     hot = hot_keys(many, keys, fan_out)
     if hot is None:
