@@ -93,8 +93,9 @@ def queue_episodes(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     if hot is None:
         runs = _merge_runs(runs, BAR_KEY)
     else:
-        # Only a slice's first and last run can continue in another slice.
+        # Left to itself, the window could settle for the join's partitioning by whole sessions.
         runs = _merge_runs(_sliced(runs, hot).repartition(*_SLICE_KEY), _SLICE_KEY)
+        # Only a slice's first and last run can continue in another slice.
         at_edge = (F.col("_run") == 1) | F.isnull("broken_ts")
         at_cut = (F.col("_slice") != _WHOLE_SESSION) & at_edge
         across_cuts = _merge_runs(runs.where(at_cut), BAR_KEY)
@@ -119,9 +120,9 @@ def relative_power(ticks: DataFrame, group_history: DataFrame) -> DataFrame:
     )
     first = F.floor(second_of_day(F.col("market_ts")) / _READING_BUCKET) * _READING_BUCKET
     last = F.coalesce(second_of_day(F.col("until")), F.lit(DAY - 1))
-    buckets = readings.withColumn(
-        "second", F.explode(F.sequence(first, last, F.lit(_READING_BUCKET)))
-    ).withColumn("current_in", at_second(F.to_date("market_ts"), F.col("second")))
+    starts = F.explode(F.sequence(first, last, F.lit(_READING_BUCKET)))
+    current_in = at_second(F.to_date("market_ts"), F.col("start"))
+    buckets = readings.withColumn("start", starts).withColumn("current_in", current_in)
 
     ts = F.col("ts")
     is_current = (

@@ -91,13 +91,14 @@ def _text_lines(files: DataFrame) -> DataFrame:
     named = fields.withColumns(
         {"names": column_names(F.map_keys("json")), "values": F.map_values("json")}
     )
-    texts = F.when(
-        F.array_size("csv") == F.col("width"), _pick(F.col("csv"), F.col("places"))
-    ).when(F.isnotnull("json"), _pick(F.col("values"), _places(F.col("names"))))
+    from_csv = F.when(F.array_size("csv") == F.col("width"), _pick(F.col("csv"), F.col("places")))
+    from_json = F.when(F.isnotnull("json"), _pick(F.col("values"), _places(F.col("names"))))
+    texts = F.coalesce(from_csv, from_json)
     return named.select("file_id", "line_no", "line", computed_once(texts=texts))
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
+    """Each non-blank line but a header. A CSV line has its header's ``width`` and ``places``."""
     is_csv = F.col("is_csv")
     first_line = F.btrim(F.substring_index("body", "\n", 1), F.lit("\N{BYTE ORDER MARK}\r"))
     header = column_names(csv_fields(first_line))

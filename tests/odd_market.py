@@ -22,9 +22,11 @@ TABLES = (
     schemas.TICKER_LISTS,
 )
 
-# The last two sort differently by code point and by UTF-16 unit.
+# The two wide characters sort differently by code point and by UTF-16 unit.
 _TICKERS = (
-    "A", "a", "A B", "وب", "و\N{ZWNJ}ب", "B", "C", "D", "E", "F", "\N{FULLWIDTH DIGIT ONE}", "𝐀"
+    *("A", "a", "A B", "AB", "A\N{ZWNJ}B", "\N{ARABIC LETTER PEH}"),
+    *("\N{FULLWIDTH DIGIT ONE}", "\N{MATHEMATICAL BOLD CAPITAL A}"),
+    *"BCDEFGHIJKLMNOPQRSTUVW",
 )
 _PADDING = ("", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE}")
 _DOWNLOADS = [
@@ -167,12 +169,17 @@ class _Market(random.Random):
         }
 
     def bars(self):
-        return [
+        rows = [
             self.bar_values() | {"ticker": ticker, "date": date}
             for ticker in (*_TICKERS, "")
-            for date in _DATES[: self.choice([None] * 6 + [1, 4, 12])]
+            for date in _DATES[: self.choice([None] * 12 + [1, 4, 12])]
             if self.random() < 0.92
         ]
+        shared_power = {date: self.lognormvariate(0.8, 0.7) for date in _DATES}
+        for row in rows:
+            if row["ticker"] in _TICKERS[::2] and self.random() < 0.8:
+                row["i_buy_pow"] = shared_power[row["date"]]
+        return rows
 
     def exports(self):
         rows = [
@@ -184,7 +191,7 @@ class _Market(random.Random):
                 ),
                 "exported_at": datetime.datetime(2024, 6, self.randint(1, 3)),
             }
-            for _ in range(90)
+            for _ in range(200)
         ]
         return rows + rows[:20]
 
@@ -199,7 +206,7 @@ class _Market(random.Random):
         ]
 
     def lists(self):
-        sizes = {"excluded": 2, "large": 6, "selected": 8, "watch_1": 9, "watch_2": 5, "watch_3": 3}
+        sizes = {"excluded": 2, "large": 6, "selected": 20, "watch_1": 9, "watch_2": 9}
         entries = [
             {"list_name": name, "ticker": self.padded(self.choice([*_TICKERS, "unknown", ""]))}
             for name, size in sizes.items()

@@ -202,10 +202,8 @@ def test_planted_regimes_are_recovered(spark, store, tmp_path):
         regime = draw.integers(3)
         for number in range(length):
             regime = draw.integers(3) if draw.random() < 0.08 else regime
-            power = float(
-                np.exp(draw.normal(0.9 * (regime - 1), 0.4))
-            ) if draw.random() < 0.9 else None
-            bars.append(bar(str(ticker), number, i_buy_pow=power))
+            power = float(np.exp(draw.normal(0.9 * (regime - 1), 0.4)))
+            bars.append(bar(str(ticker), number, i_buy_pow=power if draw.random() < 0.9 else None))
             planted[str(ticker), day(number)] = regimes.REGIMES[regime]
     data_dir = write_table(tmp_path, DAILY_HISTORY, bars)
     labels = research.ticker_flow_regimes(spark, data_dir, store=store.root).toPandas()
@@ -228,9 +226,8 @@ def test_regime_chances_equal_a_sum_over_all_paths(spark):
     powers = [0.25, None, 4.0, 1.0, 2.0]
     chances = np.zeros((len(powers), 3))
     for path in itertools.product(range(3), repeat=len(powers)):
-        chance = model.starts[path[0]] * np.prod(
-            [model.moves[move] for move in itertools.pairwise(path)]
-        )
+        moves = [model.moves[move] for move in itertools.pairwise(path)]
+        chance = model.starts[path[0]] * np.prod(moves)
         misses = [
             np.log(power) - model.means[state, 0] for power, state in zip(powers, path) if power
         ]

@@ -30,10 +30,9 @@ def facts(cluster):
 
 
 def largest_task_share(rows):
-    sizes = rows.withColumn(
-        "task", F.spark_partition_id()
-    ).toArrow()["task"].value_counts().field(1)
-    return max(sizes.to_pylist()) / sum(sizes.to_pylist())
+    # All columns are fetched, so that Spark cannot drop the step whose tasks are being counted.
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
 
 
 def test_only_the_hot_key_is_hot(facts):
@@ -77,9 +76,7 @@ def test_medians_are_exact_from_rows_and_from_counts(facts, counted):
 
 
 def test_one_busy_session_is_not_left_to_one_task(facts):
-    ts = F.lit("2024-05-01 09:00:00").cast("timestamp_ntz") + F.expr(
-        "INTERVAL 0.1 SECOND"
-    ) * F.col("id")
+    ts = F.expr("TIMESTAMP_NTZ '2024-05-01 09:00:00' + id * INTERVAL 0.01 SECOND")
     ticks = facts.select(F.col("key").cast("string").alias("ticker"), ts.alias("ts"), "id")
     previous = sequences.with_previous(ticks, ["id"])
     assert largest_task_share(previous) < 0.15

@@ -46,7 +46,9 @@ def results(request, spark, strained, markets):
 @pytest.mark.parametrize("market", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(name, market, markets, results):
-    assert_same_rows(results[name, market].result(), run_sql(STATEMENTS.sql(name), markets[market]))
+    expected = run_sql(STATEMENTS.sql(name), markets[market])
+    assert expected.num_rows > 0 or market == "empty"
+    assert_same_rows(results[name, market].result(), expected)
 
 
 @pytest.mark.parametrize("market", ["empty"])

@@ -40,9 +40,8 @@ def deliver(spark, store, tmp_path):
 def test_a_tick_is_withdrawn_for_good_once_its_quote_is_contradicted(deliver, store):
     job = queries.stream_ticks
     assert values(deliver(job, quote("A"), quote("B")), "ticker") == ["A", "B"]
-    assert values(
-        deliver(job, quote("A", time="08:00:00"), quote(" B"), quote("")), "ticker"
-    ) == ["B"]
+    contradicted = deliver(job, quote("A", time="08:00:00"), quote(" B"), quote(""))
+    assert values(contradicted, "ticker") == ["B"]
     assert values(deliver(job, quote("A"), quote("A", "09:30:00")), "ticker", "ts") == [
         ("A", at("09:30")),
         ("B", at("10:00")),

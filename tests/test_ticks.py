@@ -31,17 +31,15 @@ def test_increments_carry_over_whole_slices_of_nulls(either_session):
     added = sequences.tick_increments(busy_session(either_session, "volume", totals))
     expected = [None, 5, 2, None, None, None, None, -1, None, 4, 0, None]
     stamps = [at(time) for time in BUSY_TIMES]
-    assert values(added, "ts", "previous_ts", "volume_added") == list(
-        zip(stamps, [None, *stamps], expected)
-    )
+    rows = list(zip(stamps, [None, *stamps], expected))
+    assert values(added, "ts", "previous_ts", "volume_added") == rows
 
 
 def test_episodes_continue_and_break_across_slices(either_session):
     prices = [105, 95, 105, 105, 105, 105, 105, 100, 95, 100, None, 95]
     episodes = sequences.queue_episodes(
-        busy_session(either_session, "last_price", prices), frame(
-            either_session, DAILY_HISTORY, [bar()]
-        )
+        busy_session(either_session, "last_price", prices),
+        frame(either_session, DAILY_HISTORY, [bar()]),
     )
     stamp = [at(time) for time in BUSY_TIMES]
     assert values(episodes, "start_ts", "end_ts", "side", "ticks", "broken_ts") == [
@@ -62,13 +60,11 @@ def test_a_market_reading_holds_until_the_next_and_not_overnight(spark):
         tick("A", time, i_buy_pow=1.0) for time in ("09:59", "10:01:59", "10:02", "23:59:59.9")
     ]
     compared = sequences.relative_power(
-        frame(spark, TICK_HISTORY, [*ticks, tick("A", "00:00", 1)]), frame(
-            spark, BASKET_HISTORY, readings
-        )
+        frame(spark, TICK_HISTORY, [*ticks, tick("A", "00:00", 1)]),
+        frame(spark, BASKET_HISTORY, readings),
     )
-    assert [ratio for _, ratio in values(compared, "ts", "relative_power")] == [
-        None, 0.5, 0.25, 0.25, None
-    ]
+    ratios = [ratio for _, ratio in values(compared, "ts", "relative_power")]
+    assert ratios == [None, 0.5, 0.25, 0.25, None]
 
 
 def test_estimated_quantiles_are_close_in_rank_to_the_exact_ones(spark):
