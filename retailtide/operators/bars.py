@@ -51,10 +51,12 @@ def lookback(daily: DataFrame, wanted: DataFrame, sessions: int) -> DataFrame:
     if first is None:
         return daily.limit(0)
     date, horizon = F.col("date"), first - datetime.timedelta(days=2 * sessions + 7)
-    recent = daily.where(date.between(horizon, last))
+    recent, older = daily.where(date.between(horizon, last)), daily.where(date < horizon)
+    if older.isEmpty():
+        return recent
     covered = recent.where(date < first).groupBy("ticker").count().where(F.col("count") >= sessions)
     short = wanted.select("ticker").distinct().join(covered, "ticker", "left_anti")
-    return recent.unionByName(select_tickers(daily.where(date < horizon), short))
+    return recent.unionByName(select_tickers(older, short))
 
 
 def forward_return(horizon: int) -> Column:

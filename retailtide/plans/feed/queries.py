@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailtide.operators import cleaning, feed_audit, histories
+from retailtide.operators import cleaning, histories, snapshots
 from retailtide.schemas import FEED_TEXT, REJECTED_SNAPSHOTS
 from retailtide.sources.feed_files import read_feed_lines, read_snapshots
 from retailtide.sources.tables import open_store
@@ -46,10 +46,10 @@ def feed_quality_audit(
     spark: SparkSession, data_dir: str, *, landing: str | None = None
 ) -> DataFrame:
     """How complete and consistent each snapshot was, to spot missed and cut-off downloads."""
-    return feed_audit.feed_quality_audit(type_snapshots(spark, data_dir, landing=landing))
+    return snapshots.feed_quality_audit(type_snapshots(spark, data_dir, landing=landing))
 
 
 def ticker_universe(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """The tickers that survive cleaning in each snapshot, marking those that have just entered."""
     quotes = cleaning.session_quotes(read_snapshots(spark, data_dir, landing))
-    return feed_audit.ticker_universe(quotes)
+    return snapshots.ticker_universe(quotes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from retailtide.functions.indicators import indicators
-from retailtide.operators import feed_audit, group_flow, market
+from retailtide.operators import group_flow, market, snapshots
 from retailtide.operators.cleaning import clean_snapshots, session_quotes
 from retailtide.operators.rows import with_indicators
 from retailtide.schemas import DAILY_HISTORY, TICK_KEY, TICKER_LISTS
@@ -34,7 +34,7 @@ def large_retail_orders(
 ) -> DataFrame:
     """Unusually large retail buying or selling, from the value per new trader between snapshots."""
     quotes = session_quotes(read_snapshots(spark, data_dir, landing))
-    return feed_audit.large_retail_orders(quotes, threshold)
+    return snapshots.large_retail_orders(quotes, threshold)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

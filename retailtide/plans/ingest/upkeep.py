@@ -16,6 +16,11 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
     return histories.describe_tick_dates(store.read(TICK_HISTORY))
 
 
+def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The ticks and group rows stored for each snapshot, to check a load that was restarted."""
+    return histories.describe_snapshots(Store(spark, root).version())
+
+
 def stored_table(spark: SparkSession, root: str, *, table: str = CURRENT_MARKET.name) -> DataFrame:
     """Any table of a store by name, such as a quarantine or a job's further output."""
     return Store(spark, root).read(table)
