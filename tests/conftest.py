@@ -14,8 +14,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        # Lets each new stream reuse the code generated for the last one.
-        "spark.sql.artifact.isolation.enabled": "false",
         # The tables are tiny, so a quick start matters more than the best machine code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
