@@ -34,8 +34,9 @@ def co_buying_groups(
     """
     watched = materialize(profiles.join(members.select("ticker").distinct(), "ticker", "left_semi"))
     listed = lookup(members, watched, ["ticker"], "inner", "list_name")
+    distinct, copy_links = _without_copies(listed)
     tile_links = partial(_tile_links, min_similarity)
-    links = compare_within(listed, "list_name", tile_links, _LINKS, block_rows)
+    links = compare_within(distinct, "list_name", tile_links, _LINKS, block_rows).union(copy_links)
     stars = connected_components(links).withColumnRenamed("parent", "group_id")
     sizes = stars.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = watched.join(stars, "ticker", "left").select(
@@ -54,6 +55,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def _without_copies(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each list's identical profiles, and the links that tie the others to it."""
+    same = ["list_name", "profile"]
+    firsts = listed.groupBy(*same).agg(F.min("ticker").alias("parent"), F.count("*").alias("count"))
+    firsts = materialize(firsts)
+    copies = lookup(listed, firsts.where(F.col("count") > 1), same, "inner", "ticker")
+    links = copies.where(F.col("ticker") != F.col("parent")).select("ticker", "parent")
+    return firsts.withColumnRenamed("parent", "ticker"), links
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no ticker that has a parent is in any other link."""
     ends = links.select(F.posexplode(F.array("ticker", "parent")).alias("end", "ticker"))

@@ -99,8 +99,10 @@ def test_a_long_chain_and_a_hub_become_stars(strained):
     assert values(stars, "ticker", "parent") == sorted(expected)
 
 
-def test_groups_match_brute_force_when_a_list_spans_many_tiles(spark):
+def test_groups_match_brute_force_with_copies_and_a_list_of_many_tiles(spark):
     vectors = np.random.default_rng(3).normal(size=(150, 16))
+    vectors[::3] = vectors[0]
+    vectors[140] = vectors[1]
     lists = {"watch_big": range(120), "watch_small": range(110, 145)}
     linked = np.zeros((150, 150), bool)
     for members in lists.values():
