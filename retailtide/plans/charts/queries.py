@@ -47,6 +47,19 @@ def screened_power_panel(
     return candles.price_power_panel(*_histories_of(spark, data_dir, passed))
 
 
+def screened_candles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    landing: str | None = None,
+    as_of: datetime.datetime | None = None,
+) -> DataFrame:
+    """Run the strong screen once for both charts: the power panel, with bodies and wicks."""
+    panel = screened_power_panel(spark, data_dir, store=store, landing=landing, as_of=as_of)
+    return candles.candle_geometry(panel)
+
+
 def watchlist_report(
     spark: SparkSession, data_dir: str, *, store: str | None = None, list_name: str = SELECTED
 ) -> DataFrame:

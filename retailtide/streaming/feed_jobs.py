@@ -78,7 +78,10 @@ _LAST_SNAPSHOTS = Table("last_snapshots", TYPED_FEED_COLUMNS, dated_by="date")
 
 
 def tick_job() -> StreamJob:
-    """Append each new quote's tick, and withdraw a tick whose quote is later contradicted."""
+    """Append each new quote's tick, and withdraw a tick whose quote is later contradicted.
+
+    The contradicting row is quarantined. The one that came first is in ``quotes_seen_for_ticks``.
+    """
 
     def apply(load: Load, raw: DataFrame) -> None:
         touched = remember(load, _TICK_QUOTES, _ordinary_rows(raw))

@@ -1,5 +1,6 @@
 import dataclasses
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -148,6 +149,12 @@ def test_a_stop_during_compaction_loses_and_repeats_nothing(store, monkeypatch):
     assert values(store.read(TICK_HISTORY), "ticker") == ["A", "B"]
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
