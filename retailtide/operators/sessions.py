@@ -8,7 +8,7 @@ from retailtide.functions.clock import HALF_HOUR, MINUTE, time_label, truncate_t
 from retailtide.functions.jalali import to_jalali
 from retailtide.functions.numbers import safe_ratio, stored_form
 from retailtide.operators.bars import newest_first, with_average_volume
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import is_small, lookup, measured
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_KEY
 from retailtide.sources.scratch import materialize
 
@@ -33,9 +33,18 @@ def ticker_sessions(ticks: DataFrame) -> DataFrame:
 
 
 def latest_session(ticks: DataFrame) -> DataFrame:
-    """All ticks of each ticker's own newest date."""
-    newest = ticks.groupBy("ticker").agg(F.to_date(F.max("ts")).alias("date"))
-    return lookup(with_date(ticks), newest, BAR_KEY, "left_semi", "ts").drop("date")
+    """All ticks of each ticker's own newest date.
+
+    Ticks of the market's newest date all belong. So where there are too many tickers to broadcast,
+    the older ticks are matched only against the few tickers that have stopped.
+    """
+    newest = measured(ticks.groupBy("ticker").agg(F.to_date(F.max("ts")).alias("date")))
+    dated = with_date(ticks)
+    if is_small(newest):
+        return dated.join(F.broadcast(newest), list(BAR_KEY), "left_semi").drop("date")
+    current = F.col("date") == newest.agg(F.max("date")).first()[0]
+    stopped = lookup(dated.where(~current), newest.where(~current), BAR_KEY, "left_semi", "ts")
+    return dated.where(current).unionByName(stopped).drop("date")
 
 
 def intraday_series(ticks: DataFrame) -> DataFrame:

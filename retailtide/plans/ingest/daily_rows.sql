@@ -1,7 +1,7 @@
 -- uses: quote_flow, type_snapshots
 -- The bars of each date's last snapshot in stored form.
 SELECT ticker, date,
-       TRY_CAST(i_buy_pow AS FLOAT) AS i_buy_pow,
+       if(isfinite(i_buy_pow), TRY_CAST(i_buy_pow AS FLOAT), NULL) AS i_buy_pow,
        TRY_CAST(round_even(i_buy_per_capita, 0) AS INT) AS i_buy_per_capita,
        TRY_CAST(round_even(i_sell_per_capita, 0) AS INT) AS i_sell_per_capita,
        TRY_CAST(round_even(close, 0) AS INT) AS "last",
@@ -11,8 +11,8 @@ SELECT ticker, date,
        TRY_CAST(round_even(volume, 0) AS BIGINT) AS volume,
        TRY_CAST(round_even(i_entered_money, 0) AS INT) AS i_entered_money,
        TRY_CAST(round_even(eps, 0) AS INT) AS eps,
-       TRY_CAST(i_buy_ratio AS FLOAT) AS i_buy_ratio,
-       TRY_CAST(i_sell_ratio AS FLOAT) AS i_sell_ratio,
+       if(isfinite(i_buy_ratio), TRY_CAST(i_buy_ratio AS FLOAT), NULL) AS i_buy_ratio,
+       if(isfinite(i_sell_ratio), TRY_CAST(i_sell_ratio AS FLOAT), NULL) AS i_sell_ratio,
        TRY_CAST(round_even(open, 0) AS INT) AS open,
        TRY_CAST(round_even(high, 0) AS INT) AS high,
        TRY_CAST(round_even(low, 0) AS INT) AS low,
