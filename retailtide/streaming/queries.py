@@ -1,6 +1,6 @@
 """Live tables, kept current as snapshots, files and ticks land.
 
-Each job follows the ``landing`` folder until it has caught up, or for good with ``every_seconds``.
+Each job follows the ``landing`` folder until it has caught up, or polls it with ``every_seconds``.
 Without a landing folder it replays the data folder's table. Run again on the same ``store``, it
 resumes where it stopped.
 """
