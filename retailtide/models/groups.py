@@ -2,20 +2,18 @@
 
 Links are kept as ``(ticker, parent)`` with the parent the smaller ticker. A tile gives at most one
 link per ticker, however many of its pairs are alike. The groups are then the connected components
-of all links, found by alternating large-star and small-star steps (Kiveris et al., 2014), which
-shorten every chain by a constant factor each time.
+of all links.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.models.profiles import BLOCK_ROWS, Tile, compare_within
+from retailtide.operators.components import connected_components, star_links
 from retailtide.operators.skew import lookup
 from retailtide.sources.scratch import materialize
 
@@ -46,15 +44,6 @@ def co_buying_groups(
     return sized.select("ticker", "group_id", "group_size")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Relink until every ticker but a component's smallest has that one as its only parent."""
-    # Partitions of bounded size are first joined up in memory, which saves most of the steps.
-    links = materialize(links.hint("rebalance", "ticker").mapInArrow(_partition_links, _LINKS))
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
-
-
 def _without_copies(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of each list's identical profiles, and the links that tie the others to it."""
     same = ["list_name", "profile"]
@@ -65,54 +54,7 @@ def _without_copies(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts.withColumnRenamed("parent", "ticker"), links
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no ticker that has a parent is in any other link."""
-    ends = links.select(F.posexplode(F.array("ticker", "parent")).alias("end", "ticker"))
-    uses = ends.groupBy("ticker").agg(F.min("end").alias("end"), F.count("*").alias("links"))
-    return uses.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
-
-
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("ticker").agg(F.min("parent").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each ticker's children to its smallest parent."""
-    above = _smallest_parents(links).withColumnRenamed("ticker", "parent")
-    raised = lookup(links, above, ["parent"], "left", "ticker")
-    return raised.select("ticker", F.coalesce("smallest", "parent").alias("parent")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each ticker, and its other parents, to its smallest parent."""
-    parent, smallest = F.col("parent"), F.col("smallest")
-    child = F.when(parent == smallest, F.col("ticker")).otherwise(parent)
-    joined = lookup(links, _smallest_parents(links), ["ticker"], "inner", "parent")
-    return joined.select(child.alias("ticker"), smallest.alias("parent")).distinct()
-
-
 def _tile_links(min_similarity: float, tile: Tile) -> pa.Table:
     row, column = np.nonzero(tile.cosines >= min_similarity)
-    return _star_links(tile.tickers, tile.rows[row], tile.columns[column])
-
-
-def _partition_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        tickers = pa.chunked_array(links["ticker"].chunks + links["parent"].chunks).unique().sort()
-        ends = (pc.index_in(column, tickers).to_numpy() for column in links.columns)
-        yield from _star_links(tickers, *ends).to_batches()
-
-
-def _star_links(
-    tickers: pa.Array | pa.ChunkedArray, one: np.ndarray, other: np.ndarray
-) -> pa.Table:
-    """Link each of the ascending ``tickers`` to the first one that the index pairs join it to."""
-    own = np.arange(len(tickers))
-    root = own.copy()
-    while (apart := root[one] != root[other]).any():
-        one, other = root[one[apart]], root[other[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"ticker": tickers, "parent": tickers.take(root)}).filter(root != own)
+    links = star_links(tile.tickers, tile.rows[row], tile.columns[column])
+    return links.rename_columns(["ticker", "parent"])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailtide.sources.scratch import materialize
@@ -16,12 +16,15 @@ from retailtide.sources.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.retailtide.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-# The bound on the list of hot keys. A key beyond it has under a 10,000th of the rows, and is
-# handled like any ordinary key.
+# The bound on the list of hot keys, which is broadcast.
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within the broadcast threshold by the size of the files they come from.
 
@@ -41,24 +44,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
 
     Each row counts ``fan_out`` times. The counts come from a sample: they only decide how work
     is spread, never what it gives. The list is fixed once, so that all its uses agree, and it is
-    ``None`` if no key is hot.
+    ``None`` if no key is hot. Where it would outgrow its bound, a task's share is raised to the
+    part of all rows that only so many keys can exceed. No key above the share is left out.
     """
-    if is_small(rows):
-        return None
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    per_task = max(1, per_task // fan_out)
+    per_task = max(1, rows_per_task(spark) // fan_out)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / per_task)
-    hot = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * per_task)).alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(_MOST_HOT_KEYS)
-    )
-    found = hot.toArrow()
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+
+    def above(share: float) -> DataFrame:
+        tasks = sample.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_tasks"))
+        return tasks.where(F.col("_tasks") > 1)
+
+    hot = above(fraction * per_task)
+    found = hot.orderBy(F.desc("_tasks")).limit(_MOST_HOT_KEYS + 1).toArrow()
+    if found.num_rows > _MOST_HOT_KEYS:
+        found = above(sample.count() / _MOST_HOT_KEYS).toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 

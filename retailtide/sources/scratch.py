@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +13,21 @@ from retailtide.sources.files import Files
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session without separate executors may go without one. It uses its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="retailtide-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/retailtide"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,16 +52,34 @@ def materialize(rows: DataFrame) -> DataFrame:
             Files(spark, folder).remove_at_exit(folder)
         else:
             scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def materialize_steps(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it made on the way."""
+    with scratch_scope(SparkSession.active()) as enclosing:
+        return enclosing.run(materialize, steps())
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it any more."""
+    folder = _own_folders.pop(table)
+    Files(table.sparkSession, folder).remove(folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` made inside, and nothing else."""
+def scratch_scope(spark: SparkSession) -> Iterator[Context]:
+    """On leaving, remove the tables that ``materialize`` made inside, and nothing else.
+
+    It yields the enclosing context, in which to make a table that must outlive the scope.
+    """
     folders: list[str] = []
+    enclosing = copy_context()
     token = _scoped_tables.set(folders)
     try:
-        yield
+        yield enclosing
     finally:
         _scoped_tables.reset(token)
         for folder in folders:

@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from retailtide.models import clusters, direction, groups, neighbours, regimes
 from retailtide.models.profiles import power_profiles
+from retailtide.operators.components import connected_components
 from retailtide.plans.research import queries as research
 from retailtide.schemas import DAILY_HISTORY, TICKER_LISTS
 from retailtide.statements import Statements
@@ -94,7 +95,7 @@ def test_a_long_chain_and_a_hub_become_stars(strained):
         *((max(spokes), spoke) for spoke in spokes if spoke != max(spokes)),
     ]
     links = pa.table({"ticker": list(map(max, pairs)), "parent": list(map(min, pairs))})
-    stars = groups.connected_components(strained.createDataFrame(links))
+    stars = connected_components(strained.createDataFrame(links))
     expected = [(name, min(part)) for part in (chain, spokes) for name in part if name != min(part)]
     assert values(stars, "ticker", "parent") == sorted(expected)
 

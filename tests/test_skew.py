@@ -40,6 +40,20 @@ def test_only_the_hot_key_is_hot(facts):
     assert skew.hot_keys(facts, ["id"]) is None
 
 
+def test_a_key_is_hot_by_its_rows_however_well_they_compress(spark, tmp_path):
+    spark.range(1_000_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert skew.is_small(copies)
+    assert [row.key for row in skew.hot_keys(copies, ["key"]).collect()] == [7]
+
+
+def test_the_share_of_a_task_grows_before_the_list_of_hot_keys_does(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 10)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 20)
+    hot = skew.hot_keys(cluster.range(ROWS).select(key.alias("key")), ["key"])
+    assert [tuple(row) for row in hot.collect()] == [(-1, 4)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(cluster, facts, how):
     details = cluster.range(0, 1000, 2).select(
