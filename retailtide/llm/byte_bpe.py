@@ -112,17 +112,17 @@ class Encoder(dict):
         for last, (rank, size) in self._automaton.iter(piece.decode("latin-1")):
             untried[last + 1 - size] = rank
         tokens, shorter, compatible = self._tokens, self._shorter, self._compatible
-        ids, position, end = array("i"), 0, len(piece)
+        ids, position, end = array("i", [_NO_TOKEN]), 0, len(piece)
         while position < end:
             token = untried[position]
             if token == _NO_TOKEN:
                 position -= len(tokens[ids.pop()])
                 continue
             untried[position] = shorter[token]
-            if not position or compatible[ids[-1] * _PAIR_BASE + token]:
+            if compatible[ids[-1] * _PAIR_BASE + token]:
                 ids.append(token)
                 position += len(tokens[token])
-        return ids
+        return ids[1:]
 
     def _longest_prefix(self, token: bytes) -> int:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
@@ -130,7 +130,10 @@ class Encoder(dict):
 
 
 class _CompatiblePairs(dict):
-    """Maps two ids, packed into one number, to whether BPE gives them for their own bytes."""
+    """Maps two ids, packed into one number, to whether BPE gives them for their own bytes.
+
+    At the start of a piece the first id is ``_NO_TOKEN``.
+    """
 
     def __init__(self, ranks: dict[bytes, int], tokens: dict[int, bytes]):
         self._ranks, self._tokens = ranks, tokens
@@ -138,7 +141,7 @@ class _CompatiblePairs(dict):
     def __missing__(self, packed: int) -> bool:
         if len(self) >= _REMEMBERED_PAIRS:
             self.clear()
-        pair = [self._tokens[own] for own in divmod(packed, _PAIR_BASE)]
+        pair = [self._tokens[own] for own in divmod(packed, _PAIR_BASE) if own != _NO_TOKEN]
         self[packed] = compatible = self._merged(b"".join(pair)) == pair
         return compatible
 
