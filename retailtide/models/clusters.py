@@ -33,11 +33,16 @@ def trading_habits(daily: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TickerKinds:
-    """Cluster centres, in a space where each feature is less its mean and divided by its scale."""
+    """Cluster centres, in a space where each feature is less its mean and divided by its scale.
+
+    ``converged`` is false if the fit used all the ``passes`` that it was allowed.
+    """
 
     means: list[float]
     scales: list[float]
     centres: list[list[float]]
+    passes: int = 0
+    converged: bool = False
 
     def scaled(self) -> list[Column]:
         """The standardized features. A constant one, of scale 0, becomes 0."""
@@ -62,10 +67,13 @@ class TickerKinds:
             for cluster, centre in enumerate(self.centres)
             for values in zip(FEATURES, centre, self.means, self.scales)
         ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, _CENTRES_SCHEMA))
+        fit = {"passes": F.lit(self.passes), "converged": F.lit(self.converged)}
+        return spark.createDataFrame(pa.Table.from_pylist(rows, _CENTRES_SCHEMA)).withColumns(fit)
 
 
-def learn_kinds(habits: DataFrame, kinds: int = 4, starts: int = 4) -> TickerKinds:
+def learn_kinds(
+    habits: DataFrame, kinds: int = 4, starts: int = 4, max_passes: int = 100
+) -> TickerKinds:
     """Cluster the tickers by k-means, numbering the clusters by ascending value per buyer.
 
     One start can spend its centres on a few outliers, so the tightest of several is kept.
@@ -80,7 +88,8 @@ def learn_kinds(habits: DataFrame, kinds: int = 4, starts: int = 4) -> TickerKin
     partitions = max(_FEWEST_PARTITIONS, count // _TICKERS_PER_PARTITION)
     laid_out = habits.repartition(partitions, "ticker").sortWithinPartitions("ticker")
     points = laid_out.select(array_to_vector(F.array(*scaling.scaled())).alias("features"))
-    fits = (KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3).fit for seed in range(starts))
+    fits = (KMeans(k=kinds, seed=seed, maxIter=max_passes, tol=1e-3).fit for seed in range(starts))
     models = concurrently(habits.sparkSession, *(partial(fit, points) for fit in fits))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return TickerKinds(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
+    centres, passes = sorted(own.tolist() for own in best.clusterCenters()), best.summary.numIter
+    return TickerKinds(means, scales, centres, passes, converged=passes < max_passes)

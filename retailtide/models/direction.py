@@ -63,7 +63,8 @@ def score_direction(model: LogisticRegressionModel, examples: DataFrame) -> Data
 def direction_quality(scored: DataFrame) -> DataFrame:
     """One row: the scored bars with an outcome, their area under the ROC curve and Brier score."""
     known = scored.dropna().select(F.col("went_up").cast("double").alias("label"), "probability")
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
+    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    area = exact.evaluate(known)
     return known.agg(
         F.count("*").alias("bars"),
         F.when(F.min("label") < F.max("label"), area).alias("roc_area"),

@@ -7,7 +7,7 @@ own tickers, and Spark adds up a few dozen numbers from each.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -31,12 +31,15 @@ class RegimeModel:
     """The chances of starting in and moving between regimes, and each regime's mean signs.
 
     The regimes share their variances, so they differ in direction and not merely in noise.
+    ``converged`` is false if the fit used up its ``passes`` while it was still improving.
     """
 
     starts: np.ndarray
     moves: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    passes: int = 0
+    converged: bool = False
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table with a row per regime."""
@@ -45,6 +48,8 @@ class RegimeModel:
         for place, sign in enumerate(SIGNS):
             columns[f"mean_{sign}"] = self.means[:, place]
             columns[f"variance_{sign}"] = np.full(len(REGIMES), self.variances[place])
+        columns["passes"] = [self.passes] * len(REGIMES)
+        columns["converged"] = [self.converged] * len(REGIMES)
         return spark.createDataFrame(pa.table(columns))
 
 
@@ -66,14 +71,13 @@ def flow_series(daily: DataFrame) -> DataFrame:
 def learn_regimes(series: DataFrame, max_passes: int = 30, tolerance: float = 1e-3) -> RegimeModel:
     """Fit the model, until a pass gains less than ``tolerance`` in log-likelihood per bar."""
     model, fit = _FIRST_GUESS, -np.inf
-    for _ in range(max_passes):
+    while model.passes < max_passes and not model.converged:
         totals = _expected_totals(series, model)
         if not totals:
             break
-        model = _refit(model, totals)
         previous, fit = fit, (totals["log_likelihood"] / totals["bars"]).item()
-        if fit - previous < tolerance:
-            break
+        settled = fit - previous < tolerance
+        model = replace(_refit(model, totals), passes=model.passes + 1, converged=settled)
     return model
 
 
