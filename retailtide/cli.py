@@ -33,17 +33,20 @@ _OPTION_HELP = {
     "as_of": "use the newest snapshot at or before this Gregorian date and time",
     "on_duplicate": "skip keys that are already stored, or fail with an error",
     "every_seconds": "keep polling the landing folder this often instead of ending",
+    "tickers": "tickers, separated by commas",
+    "list_name": "a list in the data folder's ticker_lists",
+    "at_limit": "true to ask for a last trade at the upper limit",
 }
 
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
-    return _functions_of(feed, ingest, flow, screens, charts, intraday, daily, research, streams)
+    return functions_of(feed, ingest, flow, screens, charts, intraday, daily, research, streams)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: dict[str, Job] | None = None) -> None:
     """Run one job, and write its result to a new folder or show its first rows."""
-    chosen = _parser().parse_args(arguments)
+    chosen = _parser(commands or jobs() | functions_of(upkeep)).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("retailtide").setLevel(logging.INFO)
 
@@ -55,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.format(chosen.format).option("header", True).save(chosen.output)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(named_jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--output", help="new folder for the whole result")
@@ -65,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("retailtide", description="Retail order-flow analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (jobs() | _functions_of(upkeep)).items():
+    for name, job in named_jobs.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0]
         command = commands.add_parser(name, parents=[shared], help=summary, description=about)
@@ -80,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _functions_of(*modules: ModuleType) -> dict[str, Job]:
+def functions_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: job
         for module in modules
@@ -101,6 +105,10 @@ def _reader(annotation: typing.Any) -> Callable[[str], typing.Any]:
     def option(text: str) -> typing.Any:
         if optional and text == "none":
             return None
+        if typing.get_origin(kind) is Sequence:
+            return text.split(",")
+        if kind is bool:
+            return bool(("false", "true").index(text))
         return kind.fromisoformat(text) if issubclass(kind, datetime.date) else kind(text)
 
     return option

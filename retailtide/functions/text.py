@@ -58,11 +58,14 @@ def csv_fields(line: Column) -> Column:
 
 def json_fields(line: Column) -> Column:
     """A JSON object's fields as a map of text; null unless the line is exactly one object."""
-    # Spark stops at the end of the first value. Inside brackets, trailing text is an error.
+    # Spark stops at the end of the first value and ignores what follows. So the line is put in an
+    # array before a sentinel, which comes back only if the parser read the whole line to get there.
+    # The sentinel is the line's own digest, so that the line cannot supply it.
+    sentinel = F.md5(line)
     objects = F.from_json(
-        F.concat(F.lit("["), line, F.lit("]")),
+        F.concat(F.lit("["), line, F.lit(', {"sentinel": "'), sentinel, F.lit('"}]')),
         "array<map<string, string>>",
         {"allowSingleQuotes": "false"},
     )
-    only_object = F.filter(F.array(objects), lambda parsed: F.size(parsed) == 1)
-    return F.when(stripped(line).endswith("}"), F.get(F.flatten(only_object), 0))
+    complete = F.filter(F.array(objects), lambda parsed: F.get(parsed, 1)["sentinel"] == sentinel)
+    return F.get(F.flatten(complete), 0)

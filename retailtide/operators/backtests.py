@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.functions.indicators import log_power, queue_side
 from retailtide.functions.numbers import price_ratio, safe_ratio
 from retailtide.operators.bars import WEEK_SESSIONS, by_date, forward_return
+from retailtide.operators.lists import EXCLUDED, exclude_tickers, list_members, members_of, per_member
 from retailtide.operators.ordering import exact_median, numbered
 from retailtide.operators.screens import PERSISTENCE, STRONG_POWER, flow_filter, with_signals
 from retailtide.sources.scratch import materialize
@@ -42,6 +43,29 @@ def screen_backtest(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> D
     )
 
 
+def watchlist_performance(lists: DataFrame, daily: DataFrame, base: float = 100.0) -> DataFrame:
+    """Each list as an equally weighted portfolio: its ``level`` from ``base``, and its ``peak``.
+
+    ``market_level`` follows all tickers over the same dates. Excluded tickers count in neither,
+    and nor does a bar without a change or with a loss of 100 percent or more.
+    """
+    bars = daily.where(F.col("close_percent") > -100).select("ticker", "date", "close_percent")
+    bars = exclude_tickers(bars, members_of(lists, EXCLUDED))
+    growth = 1 + F.avg("close_percent") / 100
+    # One row per date, so the calendar bounds the broadcast.
+    market = F.broadcast(bars.groupBy("date").agg(growth.alias("market_growth")))
+    held = per_member(bars, list_members(lists)).groupBy("list_name", "date")
+    so_far = Window.partitionBy("list_name").orderBy("date")
+    level, market_level = (base * F.product(own).over(so_far) for own in ("growth", "market_growth"))
+    return (
+        held.agg(F.count("*").alias("tickers"), growth.alias("growth"))
+        .join(market, "date")
+        .withColumns({"level": level, "market_level": market_level})
+        .withColumn("peak", F.greatest(F.lit(base), F.max("level").over(so_far)))
+        .select("list_name", "date", "tickers", "level", "peak", "market_level")
+    )
+
+
 def threshold_sweep(
     daily: DataFrame,
     powers: Sequence[float] = (1.0, 1.25, 1.5, 2.0, 3.0),

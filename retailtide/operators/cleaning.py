@@ -12,9 +12,12 @@ from retailtide.functions.numbers import finite
 from retailtide.functions.reuse import built_once, computed_once
 from retailtide.functions.text import column_name, stripped
 from retailtide.operators.keys import reconcile
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import is_small, lookup, measured
 from retailtide.schemas import MEASURES, TICK_KEY, TYPED_FEED_COLUMNS
 
+# The bound on the hashes of conflicting keys that are broadcast.
+_CONFLICT_HASHES = 1 << 22
+
 
 @dataclass(frozen=True)
 class MarketRules:
@@ -52,13 +55,14 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*map(column_name, raw.columns))
 
 
-def type_snapshots(raw: DataFrame) -> DataFrame:
+def type_snapshots(raw: DataFrame, *kept: str) -> DataFrame:
     """Give every raw row its types. What cannot be read becomes null; no row is dropped.
 
     NaN has to go here, because Spark orders it above every number and it would pass any screen.
+    Of the other columns, only the ``kept`` ones stay.
     """
-    typed = raw.select(_typed_text(), "trade_type", "market", *_finite_measures())
-    return typed.withColumn("date", F.to_date("ts")).select(*TYPED_FEED_COLUMNS)
+    typed = raw.select(_typed_text(), "trade_type", "market", *_finite_measures(), *kept)
+    return typed.withColumn("date", F.to_date("ts")).select(*TYPED_FEED_COLUMNS, *kept)
 
 
 def exclude_instruments(typed: DataFrame, rules: MarketRules = DEFAULT_RULES) -> DataFrame:
@@ -105,10 +109,19 @@ def with_key_check(raw: DataFrame) -> DataFrame:
 def rejected_snapshots(
     raw: DataFrame, conflicts: DataFrame, rules: MarketRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The raw rows that cannot be stored under a unique key, whole, with their ``reason``."""
+    """The raw rows that cannot be stored under a unique key, whole, with their ``reason``.
+
+    Conflicts too many to broadcast are joined only to the rows that share a short hash with one.
+    """
     key = ["_ticker", "_ts"]
-    conflicts = conflicts.toDF(*key).withColumn("_conflict", F.lit("conflict"))
-    marked = lookup(with_key_check(raw), conflicts, key, "left", F.spark_partition_id())
+    conflicts = measured(conflicts.toDF(*key).withColumn("_conflict", F.lit("conflict")))
+    suspects = with_key_check(raw)
+    if not is_small(conflicts):
+        short_hash = F.pmod(F.hash(*key), F.lit(_CONFLICT_HASHES))
+        hashes = F.broadcast(conflicts.select(short_hash.alias("_hash")).distinct())
+        suspects = suspects.join(hashes, short_hash == F.col("_hash"), "left")
+        suspects = suspects.where(F.isnotnull("_hash") | F.isnotnull("reason"))
+    marked = lookup(suspects, conflicts, key, "left", F.spark_partition_id())
     reason = F.coalesce("reason", F.when(rules.is_ordinary(), F.col("_conflict")))
     return marked.select(*raw.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 

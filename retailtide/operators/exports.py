@@ -41,8 +41,21 @@ def validate_exports(exports: DataFrame, newest_wins: bool) -> tuple[DataFrame,
 
 
 def changed_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bars that differ from what is stored, their ``action`` being inserted or updated."""
+    """The bars that are new or differ from what is stored, with the ``stored`` values or null."""
     values = F.struct(*BAR_VALUES)
     compared = bars.join(stored.select(*BAR_KEY, values.alias("stored")), list(BAR_KEY), "left")
-    action = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
-    return compared.withColumn("action", action).dropna(subset="action").drop("stored")
+    return compared.where(~values.eqNullSafe(F.col("stored")))
+
+
+def correction_actions(bars: DataFrame, originals: DataFrame) -> DataFrame:
+    """The keys whose bars differ from before any correction, as ``inserted`` or ``updated``."""
+    values = F.struct(*BAR_VALUES)
+    compared = bars.join(originals.select(*BAR_KEY, "existed", values.alias("was")), list(BAR_KEY))
+    action = F.when(~F.col("existed"), "inserted").when(values != F.col("was"), "updated")
+    return compared.select(*BAR_KEY, action.alias("action")).dropna(subset="action")
+
+
+def before_corrections(bars: DataFrame, originals: DataFrame) -> DataFrame:
+    """The bars as they would be had no correction been merged."""
+    untouched = bars.join(originals, list(BAR_KEY), "left_anti").select(*BAR_KEY, *BAR_VALUES)
+    return untouched.unionByName(originals.where("existed").drop("existed"))

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.aggregates import group_flow_measures
-from retailtide.operators.lists import EXCLUDED, LARGE, exclude_tickers, list_members, members_of
+from retailtide.operators.lists import (
+    EXCLUDED,
+    LARGE,
+    exclude_tickers,
+    list_members,
+    members_of,
+    per_member,
+)
 from retailtide.operators.rows import to_stored_types, with_indicators
-from retailtide.operators.skew import is_small, lookup, measured, salted_join
+from retailtide.operators.skew import lookup
 from retailtide.schemas import BASKET_HISTORY, FLOW_VALUES
 
 MARKET = "market"
 
-# About how many snapshots a list entry is joined to; it only tunes the salting.
-_SNAPSHOTS_PER_ENTRY = 100
-
 
 def market_flow(quotes: DataFrame, lists: DataFrame) -> DataFrame:
     """The whole market's unrounded flow at each snapshot."""
@@ -27,13 +31,8 @@ def market_flow(quotes: DataFrame, lists: DataFrame) -> DataFrame:
 def basket_flow(quotes: DataFrame, lists: DataFrame) -> DataFrame:
     """The unrounded flow of every list but the exclusion list, at each snapshot."""
     baskets = list_members(lists.where(F.col("list_name") != EXCLUDED))
-    baskets = measured(baskets.withColumnRenamed("list_name", "basket"))
-    flow = _ticker_flow(quotes, lists)
-    if is_small(baskets):
-        members = flow.join(F.broadcast(baskets), "ticker")
-    else:
-        # A popular ticker is on very many lists, so its entries are split by basket.
-        members = salted_join(baskets, flow, ["ticker"], "inner", "basket", _SNAPSHOTS_PER_ENTRY)
+    members = per_member(_ticker_flow(quotes, lists), baskets)
+    members = members.withColumnRenamed("list_name", "basket")
     return members.groupBy("basket", "ts").agg(*group_flow_measures())
 
 

@@ -1,18 +1,32 @@
 """Writing to the stored histories. Only the dates that a change touches are read or rewritten."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailtide.operators.bars import with_average_volume
+from retailtide.operators.bars import newest_first, with_average_volume
 from retailtide.operators.cleaning import newest_snapshot, type_snapshots
 from retailtide.operators.group_flow import MARKET
 from retailtide.operators.keys import new_rows
 from retailtide.operators.lists import LARGE
+from retailtide.operators.sessions import with_date
 from retailtide.operators.skew import lookup
-from retailtide.schemas import BASKET_HISTORY, CURRENT_MARKET, DAILY_HISTORY, TICK_HISTORY, Table
-from retailtide.sources.store import Load, Store, Version
+from retailtide.schemas import (
+    BAR_KEY,
+    BASKET_HISTORY,
+    CURRENT_MARKET,
+    DAILY_HISTORY,
+    TICK_ARCHIVE,
+    TICK_HISTORY,
+    Table,
+)
+from retailtide.session import concurrently
+from retailtide.sources.scratch import materialize
+from retailtide.sources.store import Dates, Load, Span, Store, Version
+
+_MOST_FILTERED_VALUES = 1000
 
 
 def dates_of(rows: DataFrame, table: Table) -> set[datetime.date] | None:
@@ -25,22 +39,38 @@ def dates_of(rows: DataFrame, table: Table) -> set[datetime.date] | None:
     return {date for date, in rows.select(F.to_date(table.dated_by)).distinct().collect()}
 
 
-def stored_beside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows whose keys these rows could repeat: on their dates and within their span."""
+def extent_of(rows: DataFrame, table: Table) -> tuple[Dates | None, Span | None]:
+    """The ``dates_of`` the rows, and the span of their times if there are any."""
     time = table.dated_by
-    if time is None or not version.holds(table):
-        return version.read(table)
-    # As text, the bounds pass through Python without meeting a time zone.
+    if time is None:
+        return None, None
     bounds = F.min(time).cast("string"), F.max(time).cast("string")
     dates, starts, ends = rows.groupBy(F.to_date(time)).agg(*bounds).toArrow().to_pydict().values()
-    first, last = min(starts, default=None), max(ends, default=None)
-    return version.read(table, dates).where(F.col(time).between(first, last))
+    return dates, (min(starts), max(ends)) if dates else None
+
+
+def stored_within(
+    version: Version, table: Table, dates: Dates | None, span: Span | None
+) -> DataFrame:
+    """The stored rows on the dates and within the span."""
+    rows = version.read(table, dates, span)
+    return rows.where(F.col(table.dated_by).between(*span)) if span else rows
+
+
+def stored_beside(version: Version, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows whose keys these rows could repeat: on their dates and within their span."""
+    if not version.holds(table):
+        return version.read(table)
+    return stored_within(version, table, *extent_of(rows, table))
 
 
 def append_new(load: Load, table: Table, rows: DataFrame, on_duplicate: str = "error") -> DataFrame:
     """Append under the table's unique key, and return the added rows as read back."""
-    stored = stored_beside(load, table, rows)
-    return load.append(table, new_rows(rows, stored, table.key, on_duplicate)).rows
+    dates, span = extent_of(rows, table) if load.holds(table) else (None, None)
+    stored = stored_within(load, table, dates, span)
+    written = load.append(table, new_rows(rows, stored, table.key, on_duplicate))
+    load.note_span(table, written, span)
+    return written.rows
 
 
 def append_ticks(load: Load, ticks: DataFrame, on_duplicate: str = "error") -> DataFrame:
@@ -66,29 +96,84 @@ def upsert(load: Load, table: Table, rows: DataFrame, replacing: DataFrame | Non
     replacing = rows.select(*table.key) if replacing is None else replacing
     dates = dates_of(replacing, table)
     kept = load.read(table, dates).join(replacing, replacing.columns, "left_anti")
-    load.replace(table, kept.unionByName(rows), dates)
+    merged = kept.unionByName(rows)
+    load.replace(table, merged if table.dated_by else merged.hint("rebalance"), dates)
 
 
 def withdraw(load: Load, table: Table, rows: DataFrame) -> None:
-    """Take stored rows out of a dated table, rewriting only the dates that they are on."""
+    """Take stored rows out of a dated table, rewriting only the folders that can hold them."""
     keys = rows.select(*table.key)
-    if dates := dates_of(keys, table):
-        load.replace(table, load.read(table, dates).join(keys, keys.columns, "left_anti"), dates)
+    dates, span = extent_of(keys, table)
+    if dates:
+        kept = load.read(table, dates, span).join(keys, keys.columns, "left_anti")
+        written = load.replace(table, kept, dates, span)
+        load.note_span(table, written, extent_of(written.rows, table)[1])
 
 
 def set_aside(load: Load, table: Table, rejected: DataFrame) -> None:
-    """Quarantine rejected rows, repeats included, unless an earlier run has quarantined them."""
-    row = F.struct(*table.columns).alias("_row")
-    known = load.read(table).select(row).distinct()
-    new = lookup(rejected.select("*", row), known, ["_row"], "left_anti", F.spark_partition_id())
-    load.append(table, new)
+    """Quarantine rejected rows, repeats included, unless an earlier run has quarantined them.
 
-
-def replace_snapshot(
-    load: Load, raw: DataFrame, as_of: datetime.datetime | None = None
-) -> DataFrame:
+    The quarantine is not opened if nothing is rejected, and is never shuffled whole.
+    """
+    if not load.holds(table):
+        load.append(table, rejected)
+        return
+    rejected = materialize(rejected)
+    origin = next(name for name in ("file_id", "download", "jalali_date") if name in table.columns)
+    origins = [value for value, in rejected.select(origin).distinct().take(_MOST_FILTERED_VALUES)]
+    if not origins:
+        return
+    known = load.read(table)
+    if len(origins) < _MOST_FILTERED_VALUES:
+        known = known.where(_is_any_of(F.col(origin), origins))
+    row, spread = F.struct(*table.columns).alias("_row"), F.spark_partition_id()
+    known = lookup(known.select(row), rejected.select(row).distinct(), ["_row"], "left_semi", spread)
+    load.append(table, lookup(rejected.select("*", row), known.distinct(), ["_row"], "left_anti", spread))
+
+
+def replace_snapshot(load: Load, raw: DataFrame) -> DataFrame:
     """Make the feed's newest snapshot, typed but unfiltered, the current-market table."""
-    return load.deliver(CURRENT_MARKET.name, type_snapshots(newest_snapshot(raw, as_of)))
+    return load.deliver(CURRENT_MARKET.name, type_snapshots(newest_snapshot(raw)))
+
+
+def advance_snapshot(load: Load, raw: DataFrame) -> DataFrame:
+    """The feed's newest snapshot, which becomes the current market unless that is newer."""
+    if not load.holds(CURRENT_MARKET):
+        return replace_snapshot(load, raw)
+    newest = materialize(type_snapshots(newest_snapshot(raw)))
+    offered, current = (
+        rows.select(F.col("ts").cast("string")).take(1) for rows in (newest, load.read(CURRENT_MARKET))
+    )
+    return load.deliver(CURRENT_MARKET.name, newest) if offered >= current else newest
+
+
+def archive_ticks(load: Load, sessions: int) -> None:
+    """Move all but each ticker's own newest sessions to the archive, rewriting only their dates."""
+    recorded = with_date(load.read(TICK_HISTORY)).select(*BAR_KEY).distinct()
+    ranked = recorded.withColumn("recency", F.row_number().over(newest_first()))
+    old = materialize(ranked.where(F.col("recency") > sessions))
+    if not (dates := dates_of(old, DAILY_HISTORY)):
+        return
+    newest_old = old.groupBy("ticker").agg(F.max("date").alias("until"))
+    ticks = lookup(load.read(TICK_HISTORY, dates), newest_old, ["ticker"], "left", "ts")
+    is_old = F.coalesce(F.to_date("ts") <= F.col("until"), F.lit(False))
+    concurrently(
+        load.spark,
+        lambda: append_new(load, TICK_ARCHIVE, ticks.where(is_old), "skip"),
+        lambda: load.replace(TICK_HISTORY, ticks.where(~is_old), dates),
+    )
+
+
+def describe_tick_stores(version: Version) -> DataFrame:
+    """Check figures for each ticker's session, in the ``live`` store or in the ``archive``."""
+    live = version.read(TICK_HISTORY).withColumn("store", F.lit("live"))
+    archived = version.read(TICK_ARCHIVE).withColumn("store", F.lit("archive"))
+    return with_date(live.unionByName(archived)).groupBy(*BAR_KEY, "store").agg(
+        F.count("*").alias("ticks"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("i_entered_money").alias("entered_money"),
+    )
 
 
 def compact(store: Store, table: Table, rows_per_file: int = 2_000_000) -> None:
@@ -133,6 +218,11 @@ def describe_snapshots(version: Version) -> DataFrame:
     return ticks.join(groups, "ts", "left").fillna({"group_rows": 0})
 
 
+def _is_any_of(column: Column, values: Sequence) -> Column:
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 def _in_few_files(stored: DataFrame, table: Table, rows_per_file: int) -> DataFrame:
     """Partition stored rows so that each date gets the files it needs, and no more than it has."""
     rows = stored.withColumn("_date", F.to_date(table.dated_by))

@@ -1,10 +1,14 @@
 """Hand-kept ticker lists. They grow with the market, so none is broadcast unmeasured."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailtide.functions.text import stripped
-from retailtide.operators.skew import is_small, lookup, measured
+from retailtide.operators.skew import is_small, lookup, measured, salted_join
+from retailtide.schemas import TICKER_LISTS
+from retailtide.sources.tables import read_table
 
 # The lists with a fixed role: left out of group flow, the large caps, and the one reported on.
 EXCLUDED = "excluded"
@@ -12,6 +16,8 @@ LARGE = "large"
 SELECTED = "selected"
 
 _SHORT_LIST = 1000
+# About how many snapshots or bars a list entry is joined to; it only tunes the salting.
+_ROWS_PER_ENTRY = 100
 
 
 def list_members(lists: DataFrame) -> DataFrame:
@@ -29,6 +35,28 @@ def user_list_members(lists: DataFrame) -> DataFrame:
     return list_members(lists.where(~F.col("list_name").isin(EXCLUDED, LARGE, SELECTED)))
 
 
+def chosen_tickers(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None, list_name: str | None
+) -> DataFrame | None:
+    """The named tickers and a stored list's members, stripped; ``None`` if neither is given."""
+    if tickers is None and list_name is None:
+        return None
+    names = F.explode(F.lit(list(tickers or ())).cast("array<string>"))
+    chosen = spark.range(1, numPartitions=1).select(names.alias("ticker"))
+    if list_name is not None:
+        chosen = chosen.union(members_of(read_table(spark, data_dir, TICKER_LISTS), list_name))
+    return chosen.select(stripped(F.col("ticker")).alias("ticker")).dropna().distinct()
+
+
+def per_member(series: DataFrame, members: DataFrame) -> DataFrame:
+    """Each quote or bar once for every ``list_name`` that has its ticker."""
+    members = measured(members)
+    if is_small(members):
+        return series.join(F.broadcast(members), "ticker")
+    # A popular ticker is on very many lists, so its entries are split by list.
+    return salted_join(members, series, ["ticker"], "inner", "list_name", _ROWS_PER_ENTRY)
+
+
 def select_tickers(series: DataFrame, tickers: DataFrame) -> DataFrame:
     """The quotes, ticks or bars of the given tickers.
 

@@ -22,10 +22,11 @@ from retailtide.operators.cleaning import (
 from retailtide.operators.exports import changed_bars, validate_exports
 from retailtide.operators.group_flow import group_rows
 from retailtide.operators.histories import (
+    advance_snapshot,
     append_basket_flow,
     append_daily,
+    append_new,
     append_ticks,
-    replace_snapshot,
     set_aside,
     stored_beside,
     upsert,
@@ -35,6 +36,7 @@ from retailtide.operators.skew import lookup
 from retailtide.schemas import (
     BAR_KEY,
     DAILY_HISTORY,
+    ORIGINAL_BARS,
     REJECTED_EXPORTS,
     REJECTED_LINES,
     REJECTED_SNAPSHOTS,
@@ -42,10 +44,25 @@ from retailtide.schemas import (
     TICK_KEY,
 )
 from retailtide.session import concurrently
+from retailtide.sources.feed_files import as_snapshots
+from retailtide.sources.landing import read_landing, read_snapshots
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Load
 
 
+def admit_feed(load: Load, data_dir: str, landing: str | None) -> DataFrame:
+    """The raw feed of a data or landing folder, whose malformed lines the load quarantines."""
+    if landing is None:
+        return read_snapshots(load.spark, data_dir)
+    return admit_lines(load, materialize(read_landing(load.spark, landing)))
+
+
+def admit_lines(load: Load, lines: DataFrame) -> DataFrame:
+    """Quarantine the malformed lines, and give the others in the layout of the raw feed."""
+    set_aside(load, REJECTED_LINES, _malformed(lines))
+    return as_snapshots(lines)
+
+
 def load_intraday(
     load: Load,
     raw: DataFrame,
@@ -83,11 +100,10 @@ def load_feed_lines(
     """Append the ticks in the lines of landed files, and return the added ticks."""
     lines = materialize(lines)
     quotes, rejected = _validate(lines.where(~F.col("malformed")), rules)
-    malformed = lines.where("malformed").withColumn("reason", F.lit("malformed"))
     added, _ = concurrently(
         load.spark,
         lambda: append_ticks(load, tick_rows(quotes), on_duplicate),
-        lambda: set_aside(load, REJECTED_LINES, rejected.unionByName(malformed)),
+        lambda: set_aside(load, REJECTED_LINES, rejected.unionByName(_malformed(lines))),
     )
     return added
 
@@ -121,24 +137,26 @@ def load_late_bars(load: Load, exports: DataFrame) -> DataFrame:
     return added
 
 
-def load_corrected_bars(load: Load, exports: DataFrame) -> DataFrame:
+def load_corrected_bars(load: Load, exports: DataFrame) -> None:
     """Merge each bar's newest export into the daily history, replacing a stored bar that differs.
 
-    Returns the keys that changed, with their ``action``.
+    What a bar was before its first correction is kept in ``original_bars``.
     """
     bars, rejected = validate_exports(exports, newest_wins=True)
+    changed = materialize(changed_bars(bars, stored_beside(load, DAILY_HISTORY, bars)))
+    originals = changed.select(*BAR_KEY, F.isnotnull("stored").alias("existed"), "stored.*")
+    others = load.read(DAILY_HISTORY).join(changed, list(BAR_KEY), "left_anti")
+    revised = with_average_volume(changed.drop("stored"), others)
+    concurrently(
+        load.spark,
+        lambda: upsert(load, DAILY_HISTORY, revised, replacing=changed.select(*BAR_KEY)),
+        lambda: append_new(load, ORIGINAL_BARS, originals, "skip"),
+        lambda: set_aside(load, REJECTED_EXPORTS, rejected),
+    )
 
-    def merge() -> DataFrame:
-        changed = materialize(changed_bars(bars, stored_beside(load, DAILY_HISTORY, bars)))
-        others = load.read(DAILY_HISTORY).join(changed, list(BAR_KEY), "left_anti")
-        revised = with_average_volume(changed.drop("action"), others)
-        upsert(load, DAILY_HISTORY, revised, replacing=changed.select(*BAR_KEY))
-        return changed.select(*BAR_KEY, "action")
 
-    actions, _ = concurrently(
-        load.spark, merge, lambda: set_aside(load, REJECTED_EXPORTS, rejected)
-    )
-    return actions
+def _malformed(lines: DataFrame) -> DataFrame:
+    return lines.where("malformed").withColumn("reason", F.lit("malformed"))
 
 
 def _validate(raw: DataFrame, rules: MarketRules) -> tuple[DataFrame, DataFrame]:
@@ -149,8 +167,8 @@ def _validate(raw: DataFrame, rules: MarketRules) -> tuple[DataFrame, DataFrame]
 
 
 def _take_in(load: Load, raw: DataFrame, rules: MarketRules) -> tuple[DataFrame, DataFrame]:
-    """Validate a raw feed, while its newest snapshot becomes the current market."""
+    """Validate a raw feed, while its newest snapshot moves the current market forward."""
     validated, _ = concurrently(
-        load.spark, lambda: _validate(raw, rules), lambda: replace_snapshot(load, raw)
+        load.spark, lambda: _validate(raw, rules), lambda: advance_snapshot(load, raw)
     )
     return validated

@@ -6,6 +6,8 @@ Live quotes are judged by unrounded indicators and history by its stored values,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +27,26 @@ MIN_SELL = 10
 SCREENED_VALUES = ("i_buy_pow", "i_buy_per_capita", "i_sell_per_capita")
 
 
-def flow_filter(min_power: float, min_buy: float = MIN_BUY, min_sell: float = MIN_SELL) -> Column:
+def flow_tests(min_power: float, min_buy: float, min_sell: float) -> dict[str, Column]:
     """Buyer power of at least ``min_power``, and per-capita values above their minimums."""
-    return (
-        (F.col("i_buy_pow") >= min_power)
-        & (F.col("i_buy_per_capita") > min_buy)
-        & (F.col("i_sell_per_capita") > min_sell)
-    )
+    return {
+        "power": F.col("i_buy_pow") >= min_power,
+        "buy": F.col("i_buy_per_capita") > min_buy,
+        "sell": F.col("i_sell_per_capita") > min_sell,
+    }
 
 
-def limit_filter(at_limit: bool, last: str, limit: str) -> Column:
+def limit_tests(at_limit: bool, last: str, limit: str) -> dict[str, Column]:
     """Not locked at the upper limit all day, and last traded at it, or not at it."""
-    return (F.col("low") < F.col(limit)) & ((F.col(last) == F.col(limit)) == at_limit)
+    return {"locked": F.col("low") < F.col(limit), "limit": (F.col(last) == F.col(limit)) == at_limit}
+
+
+def flow_filter(min_power: float, min_buy: float = MIN_BUY, min_sell: float = MIN_SELL) -> Column:
+    return reduce(and_, flow_tests(min_power, min_buy, min_sell).values())
+
+
+def limit_filter(at_limit: bool, last: str, limit: str) -> Column:
+    return reduce(and_, limit_tests(at_limit, last, limit).values())
 
 
 @dataclass(frozen=True)
@@ -99,13 +109,31 @@ def confirm_candidates(
     candidates: DataFrame, daily: DataFrame, rule: Persistence = PERSISTENCE
 ) -> DataFrame:
     """One snapshot's candidates that have enough ``hits`` in the bars up to its date."""
-    wanted = candidates.select(F.col("ticker").alias("candidate"), F.col("date").alias("as_of"))
-    known = (F.col("ticker") == F.col("candidate")) & (F.col("date") <= F.col("as_of"))
-    bars = lookback(daily.select(*BAR_KEY, rule.is_hit().alias("hit")), candidates, rule.sessions)
-    history = _recent_hits(bars.join(wanted, known, "left_semi"), rule)
+    history = _hits_up_to(candidates, daily, rule)
     return candidates.join(history.where("confirmed").select("ticker", "hits"), "ticker")
 
 
+def explain_screen(
+    quotes: DataFrame, daily: DataFrame, screen: Screen, rule: Persistence = PERSISTENCE
+) -> DataFrame:
+    """Every quote of one snapshot with its ``hits``, the tests that it ``failed``, and ``passed``."""
+    quotes = materialize(with_indicators(quotes))
+    history = _hits_up_to(quotes, daily, rule).select("ticker", "hits")
+    tests = (
+        flow_tests(screen.min_power, screen.min_buy, screen.min_sell)
+        | limit_tests(screen.at_limit, "close", "day_ul")
+        | {"history": F.col("hits") >= rule.min_hits}
+    )
+    failed = F.concat_ws(",", *(F.when(~test.eqNullSafe(True), name) for name, test in tests.items()))
+    return quotes.join(history, "ticker", "left").fillna({"hits": 0}).select(
+        "ticker",
+        *SCREENED_VALUES,
+        "hits",
+        F.nullif(failed, F.lit("")).alias("failed"),
+        (failed == "").alias("passed"),
+    )
+
+
 def confirm_before_session(
     candidates: DataFrame, daily: DataFrame, rule: Persistence = PERSISTENCE
 ) -> DataFrame:
@@ -189,6 +217,13 @@ def watchlist_summary(
     )
 
 
+def _hits_up_to(quotes: DataFrame, daily: DataFrame, rule: Persistence) -> DataFrame:
+    wanted = quotes.select(F.col("ticker").alias("candidate"), F.col("date").alias("as_of"))
+    known = (F.col("ticker") == F.col("candidate")) & (F.col("date") <= F.col("as_of"))
+    bars = lookback(daily.select(*BAR_KEY, rule.is_hit().alias("hit")), quotes, rule.sessions)
+    return _recent_hits(bars.join(wanted, known, "left_semi"), rule)
+
+
 def _recent_hits(daily: DataFrame, rule: Persistence, *also: Column) -> DataFrame:
     hits = F.count_if("hit")
     return last_sessions(daily, rule.sessions).groupBy("ticker").agg(

@@ -112,30 +112,28 @@ def relative_power(ticks: DataFrame, group_history: DataFrame) -> DataFrame:
     which it is current, and a tick is compared only with the readings of its own bucket.
     """
     market = group_history.where((F.col("basket") == MARKET) & F.isnotnull("i_buy_pow"))
-    until = F.lead("ts").over(Window.partitionBy(F.to_date("ts")).orderBy("ts"))
+    in_order = Window.partitionBy(F.to_date("ts")).orderBy("ts")
     readings = market.select(
         F.col("ts").alias("market_ts"),
         F.col("i_buy_pow").alias("market_power"),
-        until.alias("until"),
+        F.lead("ts").over(in_order).alias("until"),
+        F.isnull(F.lag("ts").over(in_order)).alias("opens_day"),
     )
     first = F.floor(second_of_day(F.col("market_ts")) / _READING_BUCKET) * _READING_BUCKET
     last = F.coalesce(second_of_day(F.col("until")), F.lit(DAY - 1))
     starts = F.explode(F.sequence(first, last, F.lit(_READING_BUCKET)))
     current_in = at_second(F.to_date("market_ts"), F.col("start"))
-    buckets = readings.withColumn("start", starts).withColumn("current_in", current_in)
+    buckets = readings.withColumn("start", starts).withColumn("bucket", current_in)
 
     ts = F.col("ts")
-    is_current = (
-        (F.col("bucket") == F.col("current_in"))
-        & (ts >= F.col("market_ts"))
-        & (F.isnull("until") | (ts < F.col("until")))
-    )
+    ticks = ticks.select("ticker", ts, "i_buy_pow", truncate_time(ts, _READING_BUCKET).alias("bucket"))
+    # A day's first reading also carries the ticks before it, which are then given no reading.
+    begun, ended = ts >= F.col("market_ts"), F.coalesce(ts >= F.col("until"), F.lit(False))
+    paired = lookup(ticks, buckets, ["bucket"], "left", F.xxhash64("ticker", ts))
+    paired = paired.where(F.isnull("market_ts") | ((begun | F.col("opens_day")) & ~ended))
+    known = {name: F.when(begun, F.col(name)) for name in ("market_ts", "market_power")}
     ratio = safe_ratio(F.col("i_buy_pow"), F.col("market_power")).alias("relative_power")
-    return (
-        ticks.withColumn("bucket", truncate_time(ts, _READING_BUCKET))
-        .join(buckets, is_current, "left")
-        .select("ticker", "ts", "i_buy_pow", "market_ts", "market_power", ratio)
-    )
+    return paired.withColumns(known).select("ticker", "ts", "i_buy_pow", *known, ratio)
 
 
 def _sliced(ticks: DataFrame, hot: DataFrame) -> DataFrame:

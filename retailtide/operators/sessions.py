@@ -1,16 +1,28 @@
 """Summaries of each ticker's sessions, all starting from a map-side aggregate of the ticks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.functions.aggregates import earliest, latest, ohlc
-from retailtide.functions.clock import HALF_HOUR, MINUTE, time_label, truncate_time
+from retailtide.functions.clock import HALF_HOUR, MINUTE, second_of_day, since_midnight, time_label, truncate_time
 from retailtide.functions.jalali import to_jalali
 from retailtide.functions.numbers import safe_ratio, stored_form
-from retailtide.operators.bars import newest_first, with_average_volume
-from retailtide.operators.skew import is_small, lookup, measured
+from retailtide.operators.bars import (
+    TWO_MONTH_SESSIONS,
+    last_sessions,
+    lookback,
+    newest_first,
+    with_average_volume,
+)
+from retailtide.operators.skew import is_small, lookup
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_KEY
 from retailtide.sources.scratch import materialize
+from retailtide.sources.store import Dates
+
+# Reads the ticks of some dates, as a source that is laid out by date can without a full scan.
+TicksOn = Callable[[Dates], DataFrame]
 
 
 def with_date(ticks: DataFrame) -> DataFrame:
@@ -32,25 +44,28 @@ def ticker_sessions(ticks: DataFrame) -> DataFrame:
     )
 
 
-def latest_session(ticks: DataFrame) -> DataFrame:
+def latest_session(ticks: DataFrame, ticks_on: TicksOn | None = None) -> DataFrame:
     """All ticks of each ticker's own newest date.
 
+    The keys of all ticks tell the dates, and with ``ticks_on`` only those dates' rows are fetched.
     Ticks of the market's newest date all belong. So where there are too many tickers to broadcast,
     the older ticks are matched only against the few tickers that have stopped.
     """
-    newest = measured(ticks.groupBy("ticker").agg(F.to_date(F.max("ts")).alias("date")))
-    dated = with_date(ticks)
-    if is_small(newest):
-        return dated.join(F.broadcast(newest), list(BAR_KEY), "left_semi").drop("date")
-    current = F.col("date") == newest.agg(F.max("date")).first()[0]
-    stopped = lookup(dated.where(~current), newest.where(~current), BAR_KEY, "left_semi", "ts")
-    return dated.where(current).unionByName(stopped).drop("date")
-
-
-def intraday_series(ticks: DataFrame) -> DataFrame:
+    newest = ticks.groupBy("ticker").agg(F.to_date(F.max("ts")).alias("date"))
+    if ticks_on is None and is_small(newest):
+        return with_date(ticks).join(F.broadcast(newest), list(BAR_KEY), "left_semi").drop("date")
+    ticks_on = ticks_on or (lambda dates: ticks.where(F.to_date("ts").isin(list(dates))))
+    newest = materialize(newest)
+    dates = _dates(newest)
+    earlier, stopped = with_date(ticks_on(dates[:-1])), newest.where(F.col("date").isin(dates[:-1]))
+    last_seen = lookup(earlier, stopped, BAR_KEY, "left_semi", "ts").drop("date")
+    return ticks_on(dates[-1:]).unionByName(last_seen)
+
+
+def intraday_series(ticks: DataFrame, ticks_on: TicksOn | None = None) -> DataFrame:
     """Price and flow through each ticker's latest session, each tick stamped with its minute."""
     minute = truncate_time(F.col("ts"), MINUTE).alias("minute")
-    return latest_session(ticks).select("ticker", "ts", minute, "last_price", *FLOW_VALUES)
+    return latest_session(ticks, ticks_on).select(*TICK_KEY, minute, "last_price", *FLOW_VALUES)
 
 
 def intraday_bars(ticks: DataFrame, seconds: int = HALF_HOUR) -> DataFrame:
@@ -90,22 +105,28 @@ def time_of_day_profile(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def volume_pace(quotes: DataFrame, ticks: DataFrame, daily: DataFrame) -> DataFrame:
-    """One snapshot's volumes as multiples of what each ticker has usually traded by that half hour.
+def volume_pace(quotes: DataFrame, ticks_on: TicksOn, daily: DataFrame) -> DataFrame:
+    """One snapshot's volumes as multiples of what each ticker has usually traded by that time.
 
-    Both the average volume and its usual share by then come from earlier dates only.
+    The average volume and its usual share both come from the ticker's 42 bars before that date.
+    A session's share is that of its last tick with a volume at or before the snapshot's time of day.
     """
     now = quotes.select(*BAR_KEY, "ts", stored_form(F.col("volume"), "bigint").alias("volume"))
-    slot = time_label(truncate_time(F.col("ts"), HALF_HOUR))
-    now = materialize(now.withColumn("slot", slot))
-    today, this_slot = now.agg(F.max("date"), F.max("slot")).first()
-
-    earlier_bars = daily.where(F.col("date") < today)
-    same_slot = ticks.withColumn("slot", slot).where(F.col("slot") == this_slot)
-    usual = time_of_day_profile(same_slot, earlier_bars).select("ticker", "volume_share")
+    now = materialize(now)
+    today, second = now.agg(F.max("date"), F.max(second_of_day(F.col("ts")))).first()
+    earlier = daily.where(F.col("date") < today).select(*BAR_KEY, "volume")
+    earlier = lookback(earlier, now, TWO_MONTH_SESSIONS).join(now, "ticker", "left_semi")
+    bars = materialize(last_sessions(earlier, TWO_MONTH_SESSIONS))
+
+    by_now = since_midnight(F.col("ts")) <= F.lit(second).cast("int").cast("interval second")
+    readings = with_date(ticks_on(_dates(bars)).where(by_now)).groupBy(*BAR_KEY)
+    shares = readings.agg(latest("volume").alias("so_far")).join(bars, list(BAR_KEY))
+    usual = shares.where(F.col("volume") > 0).groupBy("ticker").agg(
+        F.avg(safe_ratio(F.col("so_far"), F.col("volume"))).alias("volume_share")
+    )
     expected = F.col("average_volume") * F.col("volume_share")
     pace = safe_ratio(F.col("volume"), expected).alias("pace")
-    compared = with_average_volume(now, earlier_bars).join(usual, "ticker", "left")
+    compared = with_average_volume(now, bars).join(usual, "ticker", "left")
     return compared.select(*TICK_KEY, "volume", "average_volume", "volume_share", pace)
 
 
@@ -145,3 +166,8 @@ def tick_daily_reconciliation(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     compared = sessions.join(bars, list(BAR_KEY), "full").withColumn("problem", problem)
     problems = compared.where(F.isnotnull("problem")).fillna({"ticks": 0})
     return problems.select(*BAR_KEY, "problem", "ticks", "tick_volume", "bar_volume")
+
+
+def _dates(rows: DataFrame) -> list:
+    """The distinct dates in ascending order, which the calendar bounds."""
+    return sorted(row.date for row in rows.select("date").distinct().collect())

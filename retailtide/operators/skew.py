@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.sources.scratch import materialize
+from retailtide.sources.scratch import is_materialized, materialize
 
 ROWS_PER_TASK_SETTING = "spark.retailtide.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -36,7 +36,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows, written out unless they are plainly small, so that their size is known."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_materialized(rows) or is_small(rows) else materialize(rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFrame | None:

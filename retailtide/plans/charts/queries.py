@@ -1,6 +1,11 @@
-"""Tables that a charting tool can draw as they are."""
+"""Tables that a charting tool can draw as they are.
+
+A job that takes a store reads that store's histories before the data folder's. A watchlist is the
+named ``tickers`` together with the members of ``list_name``; without either, the list ``selected``.
+"""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +14,11 @@ from retailtide.functions.aggregates import OHLC
 from retailtide.functions.jalali import to_jalali
 from retailtide.operators import candles
 from retailtide.operators.calendars import calendar_gaps
-from retailtide.operators.lists import SELECTED, members_of, select_tickers
+from retailtide.operators.lists import SELECTED, chosen_tickers, select_tickers
 from retailtide.operators.sessions import intraday_series
 from retailtide.operators.skew import measured
 from retailtide.plans.screens.queries import strong_non_queue_screen
-from retailtide.schemas import BAR_KEY, BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY, TICKER_LISTS
+from retailtide.schemas import BAR_KEY, BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
 from retailtide.session import concurrently
 from retailtide.sources.tables import open_store, read_table, read_tables
 
@@ -30,7 +35,7 @@ def screened_price_candles(
 ) -> DataFrame:
     """Run the strong screen, and give price candles with bodies and wicks for those that pass."""
     passed = strong_non_queue_screen(spark, data_dir, store=store, landing=landing, as_of=as_of)
-    daily = select_tickers(read_table(spark, data_dir, DAILY_HISTORY), passed)
+    daily = select_tickers(read_table(spark, data_dir, DAILY_HISTORY, store), passed)
     return candles.candle_geometry(candles.price_candles(daily))
 
 
@@ -44,7 +49,7 @@ def screened_power_panel(
 ) -> DataFrame:
     """Run the strong screen, and give price, buyer power and volume for those that pass."""
     passed = strong_non_queue_screen(spark, data_dir, store=store, landing=landing, as_of=as_of)
-    return candles.price_power_panel(*_histories_of(spark, data_dir, passed))
+    return candles.price_power_panel(*_histories_of(spark, data_dir, passed, store))
 
 
 def screened_candles(
@@ -61,14 +66,19 @@ def screened_candles(
 
 
 def watchlist_report(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, list_name: str = SELECTED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    tickers: Sequence[str] | None = None,
+    list_name: str | None = None,
 ) -> DataFrame:
     """The price, power, buy and sell candles of a watchlist.
 
     The store gets them as ``watchlist_candles``, their axis breaks as ``watchlist_gaps``, and the
     members' latest sessions as ``watchlist_sessions``.
     """
-    ticks, daily = _watched_histories(spark, data_dir, list_name)
+    ticks, daily = _watched_histories(spark, data_dir, tickers, list_name, store)
     with open_store(spark, data_dir, store).load() as load:
         series, _ = concurrently(
             spark,
@@ -79,17 +89,27 @@ def watchlist_report(
     return series
 
 
-def watchlist_gaps(spark: SparkSession, data_dir: str, *, list_name: str = SELECTED) -> DataFrame:
+def watchlist_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Sequence[str] | None = None,
+    list_name: str | None = None,
+) -> DataFrame:
     """The calendar days missing inside each of a watchlist's candle series."""
-    series = candles.candle_series(*_watched_histories(spark, data_dir, list_name))
+    series = candles.candle_series(*_watched_histories(spark, data_dir, tickers, list_name))
     return calendar_gaps(series, _SERIES_KEY)
 
 
 def watchlist_sessions(
-    spark: SparkSession, data_dir: str, *, list_name: str = SELECTED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Sequence[str] | None = None,
+    list_name: str | None = None,
 ) -> DataFrame:
     """Price and retail flow through the latest session of each member of a watchlist."""
-    ticks, _ = _watched_histories(spark, data_dir, list_name)
+    ticks, _ = _watched_histories(spark, data_dir, tickers, list_name)
     return intraday_series(ticks)
 
 
@@ -160,15 +180,24 @@ def group_flow_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.group_flow_candles(read_table(spark, data_dir, BASKET_HISTORY))
 
 
-def _histories(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY)
+def _histories(spark: SparkSession, data_dir: str, store: str | None = None) -> list[DataFrame]:
+    return read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY, store=store)
 
 
-def _histories_of(spark: SparkSession, data_dir: str, tickers: DataFrame) -> list[DataFrame]:
+def _histories_of(
+    spark: SparkSession, data_dir: str, tickers: DataFrame, store: str | None
+) -> list[DataFrame]:
     tickers = measured(tickers.select("ticker"))
-    return [select_tickers(history, tickers) for history in _histories(spark, data_dir)]
+    return [select_tickers(history, tickers) for history in _histories(spark, data_dir, store)]
 
 
-def _watched_histories(spark: SparkSession, data_dir: str, list_name: str) -> list[DataFrame]:
-    members = members_of(read_table(spark, data_dir, TICKER_LISTS), list_name)
-    return _histories_of(spark, data_dir, members)
+def _watched_histories(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None,
+    list_name: str | None,
+    store: str | None = None,
+) -> list[DataFrame]:
+    if tickers is None and list_name is None:
+        list_name = SELECTED
+    return _histories_of(spark, data_dir, chosen_tickers(spark, data_dir, tickers, list_name), store)

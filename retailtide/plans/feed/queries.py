@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailtide.operators import cleaning, histories, snapshots
+from retailtide.operators import cleaning, histories, loads, snapshots
 from retailtide.schemas import FEED_TEXT, REJECTED_SNAPSHOTS
-from retailtide.sources.feed_files import read_feed_lines, read_snapshots
+from retailtide.sources.landing import read_feed_lines, read_snapshots
 from retailtide.sources.tables import open_store
 
 
@@ -27,10 +27,11 @@ def quarantine_snapshots(
     spark: SparkSession, data_dir: str, *, store: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Quarantine the feed rows that have no unique key, and list the quarantine with reasons."""
-    raw = read_snapshots(spark, data_dir, landing)
-    conflicts = cleaning.conflicting_keys(cleaning.reconcile_quotes(cleaning.type_snapshots(raw)))
     with open_store(spark, data_dir, store).load() as load:
-        histories.set_aside(load, REJECTED_SNAPSHOTS, cleaning.rejected_snapshots(raw, conflicts))
+        raw = loads.admit_feed(load, data_dir, landing)
+        reconciled = cleaning.reconcile_quotes(cleaning.type_snapshots(raw))
+        rejected = cleaning.rejected_snapshots(raw, cleaning.conflicting_keys(reconciled))
+        histories.set_aside(load, REJECTED_SNAPSHOTS, rejected)
     return load.store.read(REJECTED_SNAPSHOTS).select(*FEED_TEXT, "reason")
 
 
@@ -39,7 +40,7 @@ def replace_current_snapshot(
 ) -> DataFrame:
     """Replace the current-market table with the feed's newest snapshot, and return it."""
     with open_store(spark, data_dir, store).load() as load:
-        return histories.replace_snapshot(load, read_snapshots(spark, data_dir, landing))
+        return histories.replace_snapshot(load, loads.admit_feed(load, data_dir, landing))
 
 
 def feed_quality_audit(

@@ -7,7 +7,7 @@ from retailtide.operators import group_flow, market, snapshots
 from retailtide.operators.cleaning import clean_snapshots, session_quotes
 from retailtide.operators.rows import with_indicators
 from retailtide.schemas import DAILY_HISTORY, TICK_KEY, TICKER_LISTS
-from retailtide.sources.feed_files import read_snapshots
+from retailtide.sources.landing import read_snapshots
 from retailtide.sources.tables import read_table, read_tables
 
 

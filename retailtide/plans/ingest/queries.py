@@ -2,30 +2,31 @@
 
 import dataclasses
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailtide.operators import histories, loads, rows, sessions
+from retailtide.operators.candles import INDICATOR_SESSIONS
 from retailtide.operators.cleaning import closing_snapshots, session_quotes
+from retailtide.operators.exports import correction_actions
 from retailtide.operators.group_flow import group_rows
-from retailtide.operators.lists import SELECTED, members_of, select_tickers
+from retailtide.operators.lists import chosen_tickers, select_tickers
+from retailtide.operators.restatements import restate
 from retailtide.schemas import (
     BAR_EXPORTS,
     BAR_KEY,
     BASKET_HISTORY,
     DAILY_HISTORY,
     LEGACY_TICKS,
+    ORIGINAL_BARS,
     TICK_HISTORY,
     TICKER_LISTS,
 )
-from retailtide.sources.feed_files import read_feed_lines, read_snapshots
+from retailtide.sources.landing import read_feed_lines, read_snapshots
 from retailtide.sources.tables import open_store, read_between, read_table, read_tables
 
-# The month before and the month after the Jalali new year of 1403.
-_DEFAULT_START = datetime.date(2024, 2, 20)
-_DEFAULT_END = datetime.date(2024, 4, 19)
-
 
 def ingest_intraday(
     spark: SparkSession,
@@ -39,8 +40,9 @@ def ingest_intraday(
 
     It also quarantines rejected rows and refreshes the current market, and returns the added ticks.
     """
-    raw, lists = read_snapshots(spark, data_dir, landing), read_table(spark, data_dir, TICKER_LISTS)
+    lists = read_table(spark, data_dir, TICKER_LISTS)
     with open_store(spark, data_dir, store, TICK_HISTORY, BASKET_HISTORY).load() as load:
+        raw = loads.admit_feed(load, data_dir, landing)
         return loads.load_intraday(load, raw, lists, on_duplicate)
 
 
@@ -53,10 +55,10 @@ def ingest_group_flow(
     on_duplicate: str = "skip",
 ) -> DataFrame:
     """Append only the market's and the large caps' flow, and return the whole group history."""
-    quotes = session_quotes(read_snapshots(spark, data_dir, landing))
-    groups = group_rows(quotes, read_table(spark, data_dir, TICKER_LISTS))
+    lists = read_table(spark, data_dir, TICKER_LISTS)
     with open_store(spark, data_dir, store, BASKET_HISTORY).load() as load:
-        histories.append_basket_flow(load, groups, on_duplicate)
+        quotes = session_quotes(loads.admit_feed(load, data_dir, landing))
+        histories.append_basket_flow(load, group_rows(quotes, lists), on_duplicate)
     return load.store.read(BASKET_HISTORY)
 
 
@@ -73,7 +75,7 @@ def ingest_daily(
     It also quarantines rejected rows and refreshes the current market, and returns the added bars.
     """
     with open_store(spark, data_dir, store, DAILY_HISTORY).load() as load:
-        return loads.load_daily(load, read_snapshots(spark, data_dir, landing), on_duplicate)
+        return loads.load_daily(load, loads.admit_feed(load, data_dir, landing), on_duplicate)
 
 
 def ingest_feed_files(
@@ -107,8 +109,8 @@ def strict_tick_append(
     spark: SparkSession, data_dir: str, *, store: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Append ticks, refusing whole any snapshot that clashes with a stored tick; report on each."""
-    ticks = tick_rows(spark, data_dir, landing=landing)
     with open_store(spark, data_dir, store, TICK_HISTORY).load() as load:
+        ticks = rows.tick_rows(session_quotes(loads.admit_feed(load, data_dir, landing)))
         offers = loads.load_whole_snapshots(load, ticks)
     stored = histories.stored_beside(load.store.version(), TICK_HISTORY, offers)
     return offers.join(stored.groupBy("ts").agg(F.count("*").alias("stored")), "ts")
@@ -123,13 +125,43 @@ def backfill_daily_bars(
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Merge exported corrections into the daily history, and return it with each bar's action."""
+    """Merge exported corrections into the daily history, and return it with each bar's action.
+
+    The action compares a bar with what it was before any correction, so a rerun repeats it.
+    """
     with open_store(spark, data_dir, store, DAILY_HISTORY).load() as load:
-        actions = loads.load_corrected_bars(load, read_table(spark, data_dir, BAR_EXPORTS))
-    bars = load.store.read(DAILY_HISTORY).drop("average_volume")
+        loads.load_corrected_bars(load, read_table(spark, data_dir, BAR_EXPORTS))
+    bars = load.read(DAILY_HISTORY).drop("average_volume")
+    actions = correction_actions(bars, load.read(ORIGINAL_BARS))
     return bars.join(actions, list(BAR_KEY), "left").fillna({"action": "unchanged"})
 
 
+def restate_signals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """The correction run: merge corrected bars, and log the averages and signals that they change.
+
+    The store gets every bar's average volume and screens as ``bar_summary``, and the log as
+    ``restated_signals``. An ``unchanged`` bar is in the log because earlier bars changed.
+    """
+    with open_store(spark, data_dir, store, DAILY_HISTORY).load() as load:
+        return restate(load, read_table(spark, data_dir, BAR_EXPORTS))
+
+
+def archive_old_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    keep_sessions: int = INDICATOR_SESSIONS,
+) -> DataFrame:
+    """Move the ticks that are older than the charts need to ``tick_archive``; describe both tables.
+
+    Each ticker keeps its own newest sessions, however long ago it stopped trading.
+    """
+    with open_store(spark, data_dir, store, TICK_HISTORY).load() as load:
+        histories.archive_ticks(load, keep_sessions)
+    return histories.describe_tick_stores(load.store.version())
+
+
 def evolve_tick_schema(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
@@ -149,15 +181,30 @@ def read_history(
     spark: SparkSession,
     data_dir: str,
     *,
-    list_name: str | None = SELECTED,
-    start: datetime.date | None = _DEFAULT_START,
-    end: datetime.date | None = _DEFAULT_END,
+    tickers: Sequence[str] | None = None,
+    list_name: str | None = None,
+    start: datetime.date | None = None,
+    end: datetime.date | None = None,
 ) -> DataFrame:
-    """The ticks of a list's members between two dates. ``None`` lifts any of the three limits."""
+    """The ticks of named tickers and of a list's members between two dates, all of them optional."""
     ticks = read_between(spark, data_dir, TICK_HISTORY, start, end)
-    if list_name is None:
-        return ticks
-    return select_tickers(ticks, members_of(read_table(spark, data_dir, TICKER_LISTS), list_name))
+    chosen = chosen_tickers(spark, data_dir, tickers, list_name)
+    return ticks if chosen is None else select_tickers(ticks, chosen)
+
+
+def read_daily_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Sequence[str] | None = None,
+    list_name: str | None = None,
+    start: datetime.date | None = None,
+    end: datetime.date | None = None,
+) -> DataFrame:
+    """The bars of named tickers and of a list's members between two dates, all of them optional."""
+    bars = read_between(spark, data_dir, DAILY_HISTORY, start, end).drop("average_volume")
+    chosen = chosen_tickers(spark, data_dir, tickers, list_name)
+    return bars if chosen is None else select_tickers(bars, chosen)
 
 
 def tick_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

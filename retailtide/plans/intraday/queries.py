@@ -1,17 +1,24 @@
 """What the tick history shows within and across sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailtide.functions.clock import HALF_HOUR
 from retailtide.operators import distributions, sequences, sessions
 from retailtide.operators.cleaning import newest_snapshot, session_quotes
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
-from retailtide.sources.feed_files import read_snapshots
-from retailtide.sources.tables import read_table, read_tables
+from retailtide.sources.landing import read_snapshots
+from retailtide.sources.store import Store
+from retailtide.sources.tables import read_dates, read_table, read_tables
 
 
 def intraday_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and retail flow through each ticker's latest session, stamped by minute."""
+    version = Store(spark, data_dir).version()
+    if version.holds(TICK_HISTORY):
+        ticks_on = partial(version.read, TICK_HISTORY)
+        return sessions.intraday_series(version.read(TICK_HISTORY), ticks_on)
     return sessions.intraday_series(read_table(spark, data_dir, TICK_HISTORY))
 
 
@@ -33,7 +40,8 @@ def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_pace(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """How far each ticker's volume in the newest snapshot is ahead of its usual by that time."""
     quotes = session_quotes(newest_snapshot(read_snapshots(spark, data_dir, landing)))
-    return sessions.volume_pace(quotes, *read_tables(spark, data_dir, TICK_HISTORY, DAILY_HISTORY))
+    ticks_on = partial(read_dates, spark, data_dir, TICK_HISTORY)
+    return sessions.volume_pace(quotes, ticks_on, read_table(spark, data_dir, DAILY_HISTORY))
 
 
 def tick_increments(spark: SparkSession, data_dir: str) -> DataFrame:

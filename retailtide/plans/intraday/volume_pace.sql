@@ -8,13 +8,13 @@ WITH newest AS (
 ), readings AS (
     SELECT ticker, ts::DATE AS date, first(volume ORDER BY ts DESC) AS so_far
     FROM tick_history
-    WHERE time_bucket(INTERVAL 30 MINUTE, ts)::TIME
-        = (SELECT time_bucket(INTERVAL 30 MINUTE, max(ts))::TIME FROM newest)
+    WHERE ts::TIME <= (SELECT max(ts)::TIME FROM newest) AND volume IS NOT NULL
     GROUP BY ALL
 ), usual AS (
-    SELECT ticker, round(avg(volume) FILTER (age <= 42))::BIGINT AS average_volume,
+    SELECT ticker, round(avg(volume))::BIGINT AS average_volume,
            avg(so_far / nullif(volume, 0)) FILTER (volume > 0) AS volume_share
     FROM earlier LEFT JOIN readings USING (ticker, date)
+    WHERE age <= 42
     GROUP BY ticker
 )
 SELECT *, volume / nullif(average_volume * volume_share, 0) AS pace

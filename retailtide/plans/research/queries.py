@@ -20,6 +20,12 @@ def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.screen_backtest(read_table(spark, data_dir, DAILY_HISTORY))
 
 
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hand-kept lists paid off: each as an equally weighted portfolio, and the market."""
+    lists, daily = read_tables(spark, data_dir, TICKER_LISTS, DAILY_HISTORY)
+    return backtests.watchlist_performance(lists, daily)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How signal counts and later returns respond over a grid of screen thresholds."""
     return backtests.threshold_sweep(read_table(spark, data_dir, DAILY_HISTORY))
@@ -61,9 +67,9 @@ def ticker_flow_clusters(
 ) -> DataFrame:
     """Sort tickers into kinds by how retail traders trade them, to set thresholds per kind.
 
-    The store gets the centres and the scaling as ``ticker_kinds``.
+    The store gets the centres, the scaling and whether the fit converged as ``ticker_kinds``.
     """
-    habits = materialize(clusters.trading_habits(read_table(spark, data_dir, DAILY_HISTORY)))
+    habits = materialize(clusters.trading_habits(read_table(spark, data_dir, DAILY_HISTORY, store)))
     model = clusters.learn_kinds(habits, kinds)
     with open_store(spark, data_dir, store).load() as load:
         load.deliver("ticker_kinds", model.to_frame(spark))
@@ -75,9 +81,9 @@ def ticker_flow_regimes(
 ) -> DataFrame:
     """Label every bar as retail distribution, calm or accumulation, by a model learned from all.
 
-    The store gets the model as ``flow_regime_model``.
+    The store gets the model, its passes and whether it converged as ``flow_regime_model``.
     """
-    series = materialize(regimes.flow_series(read_table(spark, data_dir, DAILY_HISTORY)))
+    series = materialize(regimes.flow_series(read_table(spark, data_dir, DAILY_HISTORY, store)))
     model = regimes.learn_regimes(series)
     with open_store(spark, data_dir, store).load() as load:
         load.deliver("flow_regime_model", model.to_frame(spark))
@@ -95,7 +101,8 @@ def next_session_direction(
 
     The store gets the model, and ``direction_quality`` with its path and held-out quality.
     """
-    training, recent = direction.split_by_time(read_table(spark, data_dir, DAILY_HISTORY), held_out)
+    daily = read_table(spark, data_dir, DAILY_HISTORY, store)
+    training, recent = direction.split_by_time(daily, held_out)
     with open_store(spark, data_dir, store).load() as load:
         path = f"{load.store.root}/_models/direction-{uuid4().hex}"
         direction.learn_direction(training).save(path)

@@ -1,19 +1,21 @@
 """The screens: on the newest snapshot, on every past one, and on every stored bar.
 
-With ``as_of``, the newest snapshot at or before that time counts as the current market, and only
-the bars up to its date confirm it.
+With ``as_of``, the newest snapshot at or before that time is screened, only the bars up to its date
+confirm it, and the current-market table is left alone. A store's own daily history comes before
+the data folder's.
 """
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailtide.operators import cleaning, screens
-from retailtide.operators.histories import replace_snapshot
-from retailtide.operators.loads import load_daily
+from retailtide.operators.histories import advance_snapshot
+from retailtide.operators.loads import admit_feed, load_daily
 from retailtide.schemas import CURRENT_MARKET, DAILY_HISTORY, TICKER_LISTS
-from retailtide.sources.feed_files import read_snapshots
+from retailtide.sources.landing import read_snapshots
 from retailtide.sources.store import Load
 from retailtide.sources.tables import open_store, read_table, read_tables
 
@@ -27,9 +29,16 @@ def queue_screen(
     store: str | None = None,
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
+    min_power: float = screens.QUEUE.min_power,
+    min_buy: float = screens.MIN_BUY,
+    min_sell: float = screens.MIN_SELL,
+    sessions: int = screens.PERSISTENCE.sessions,
+    min_hits: int = screens.PERSISTENCE.min_hits,
 ) -> DataFrame:
     """Tickers at their upper limit with power of 1.5 or more, strong on four of five sessions."""
-    return _run_screen(spark, data_dir, screens.QUEUE, store, landing, as_of)
+    screen = _tuned(screens.QUEUE, min_power, min_buy, min_sell)
+    rule = screens.Persistence(sessions, min_hits)
+    return _run_screen(spark, data_dir, screen, rule, store, landing, as_of)
 
 
 def non_queue_screen(
@@ -39,9 +48,16 @@ def non_queue_screen(
     store: str | None = None,
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
+    min_power: float = screens.NON_QUEUE.min_power,
+    min_buy: float = screens.MIN_BUY,
+    min_sell: float = screens.MIN_SELL,
+    sessions: int = screens.PERSISTENCE.sessions,
+    min_hits: int = screens.PERSISTENCE.min_hits,
 ) -> DataFrame:
     """Tickers off their upper limit with power of 1 or more, strong on four of five sessions."""
-    return _run_screen(spark, data_dir, screens.NON_QUEUE, store, landing, as_of)
+    screen = _tuned(screens.NON_QUEUE, min_power, min_buy, min_sell)
+    rule = screens.Persistence(sessions, min_hits)
+    return _run_screen(spark, data_dir, screen, rule, store, landing, as_of)
 
 
 def strong_non_queue_screen(
@@ -51,9 +67,16 @@ def strong_non_queue_screen(
     store: str | None = None,
     landing: str | None = None,
     as_of: datetime.datetime | None = None,
+    min_power: float = screens.STRONG_NON_QUEUE.min_power,
+    min_buy: float = screens.MIN_BUY,
+    min_sell: float = screens.MIN_SELL,
+    sessions: int = screens.PERSISTENCE.sessions,
+    min_hits: int = screens.PERSISTENCE.min_hits,
 ) -> DataFrame:
     """Tickers off their upper limit with power of 1.5 or more, strong on four of five sessions."""
-    return _run_screen(spark, data_dir, screens.STRONG_NON_QUEUE, store, landing, as_of)
+    screen = _tuned(screens.STRONG_NON_QUEUE, min_power, min_buy, min_sell)
+    rule = screens.Persistence(sessions, min_hits)
+    return _run_screen(spark, data_dir, screen, rule, store, landing, as_of)
 
 
 def end_of_day_run(
@@ -62,12 +85,41 @@ def end_of_day_run(
     """The evening routine: load the daily bars, then run all screens on the updated history."""
     tables = open_store(spark, data_dir, store, DAILY_HISTORY)
     with tables.load() as load:
-        load_daily(load, read_snapshots(spark, data_dir, landing))
+        load_daily(load, admit_feed(load, data_dir, landing))
     with tables.load() as load:
-        confirmed = _screen_market(load, load.read(DAILY_HISTORY), screens.SCREENS, "end_of_day")
+        market, daily = load.read(CURRENT_MARKET), load.read(DAILY_HISTORY)
+        confirmed = _screen_market(load, market, daily, screens.SCREENS, "end_of_day")
     return confirmed.select("screen", *_SHOWN)
 
 
+def explain_screen(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    as_of: datetime.datetime | None = None,
+    min_power: float = 1.25,
+    min_buy: float = 20,
+    min_sell: float = 8,
+    at_limit: bool = False,
+    sessions: int = 10,
+    min_hits: int = 6,
+    hit_power: float = 1,
+    hit_buy: float = 12,
+    hit_sell: float = 5,
+) -> DataFrame:
+    """Screen the market with any thresholds, and tell for every ticker which tests it fails.
+
+    The ``min_`` thresholds judge the live quote. The ``hit_`` thresholds judge each of the last
+    ``sessions`` bars, of which ``min_hits`` must pass.
+    """
+    screen = screens.Screen("own", min_power, at_limit, min_buy, min_sell)
+    rule = screens.Persistence(sessions, min_hits, hit_power, hit_buy, hit_sell)
+    newest = cleaning.newest_snapshot(read_snapshots(spark, data_dir, landing), as_of)
+    daily = read_table(spark, data_dir, DAILY_HISTORY)
+    return screens.explain_screen(cleaning.clean_snapshots(newest), daily, screen, rule)
+
+
 def screen_candidates(
     spark: SparkSession,
     data_dir: str,
@@ -102,27 +154,41 @@ def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.watchlist_summary(*read_tables(spark, data_dir, TICKER_LISTS, DAILY_HISTORY))
 
 
+def _tuned(screen: screens.Screen, power: float, buy: float, sell: float) -> screens.Screen:
+    return replace(screen, min_power=power, min_buy=buy, min_sell=sell)
+
+
 def _run_screen(
     spark: SparkSession,
     data_dir: str,
     screen: screens.Screen,
+    rule: screens.Persistence,
     store: str | None,
     landing: str | None,
     as_of: datetime.datetime | None,
 ) -> DataFrame:
-    daily = read_table(spark, data_dir, DAILY_HISTORY)
+    daily = read_table(spark, data_dir, DAILY_HISTORY, store)
     with open_store(spark, data_dir, store).load() as load:
-        replace_snapshot(load, read_snapshots(spark, data_dir, landing), as_of)
-        return _screen_market(load, daily, [screen], screen.name).select(*_SHOWN)
+        raw = admit_feed(load, data_dir, landing)
+        if as_of is None:
+            market = advance_snapshot(load, raw)
+        else:
+            market = cleaning.type_snapshots(cleaning.newest_snapshot(raw, as_of))
+        return _screen_market(load, market, daily, [screen], screen.name, rule).select(*_SHOWN)
 
 
 def _screen_market(
-    load: Load, daily: DataFrame, chosen: Sequence[screens.Screen], name: str
+    load: Load,
+    market: DataFrame,
+    daily: DataFrame,
+    chosen: Sequence[screens.Screen],
+    name: str,
+    rule: screens.Persistence = screens.PERSISTENCE,
 ) -> DataFrame:
-    """Screen the current market, keeping ``<name>_candidates`` and ``<name>_confirmed``."""
-    quotes = cleaning.agreed_quotes(cleaning.reconcile_quotes(load.read(CURRENT_MARKET)))
+    """Screen one typed snapshot, keeping ``<name>_candidates`` and ``<name>_confirmed``."""
+    quotes = cleaning.agreed_quotes(cleaning.reconcile_quotes(market))
     candidates = screens.order_by_power(screens.screen_candidates(quotes, chosen))
     candidates = load.deliver(f"{name}_candidates", candidates)
-    confirmed = screens.confirm_candidates(candidates.drop("position"), daily)
+    confirmed = screens.confirm_candidates(candidates.drop("position"), daily, rule)
     confirmed = load.deliver(f"{name}_confirmed", screens.order_by_power(confirmed))
     return confirmed.orderBy("screen", "position")

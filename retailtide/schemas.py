@@ -95,6 +95,8 @@ TICK_HISTORY = Table(
     dated_by="ts",
 )
 
+TICK_ARCHIVE = Table("tick_archive", TICK_HISTORY.columns, key=TICK_KEY, dated_by="ts")
+
 DAILY_HISTORY = Table(
     "daily_history",
     {"ticker": "string", "date": "date"} | BAR_VALUES | {"average_volume": "bigint"},
@@ -102,6 +104,20 @@ DAILY_HISTORY = Table(
     dated_by="date",
 )
 
+# Each corrected bar as it was before its first correction. An inserted one never ``existed``.
+ORIGINAL_BARS = Table(
+    "original_bars",
+    {"ticker": "string", "date": "date", "existed": "boolean"} | BAR_VALUES,
+    key=BAR_KEY,
+)
+
+BAR_SUMMARY = Table(
+    "bar_summary",
+    {"ticker": "string", "date": "date", "average_volume": "bigint", "screens": "string"},
+    key=BAR_KEY,
+    dated_by="date",
+)
+
 BAR_EXPORTS = Table(
     "bar_exports",
     {"ticker": "string", "jalali_date": "string", "exported_at": "timestamp_ntz"} | BAR_VALUES,

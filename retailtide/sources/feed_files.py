@@ -1,91 +1,53 @@
-"""Reading landed snapshot files, whatever the case, order or number of their fields.
+"""Parsing the text of landed snapshot files, whatever the case, order or number of their fields.
 
 Spark's own readers apply one schema to a whole folder: CSV by position and JSON by exact case.
 Here every file names its own fields, so lines are split and matched by name with expressions.
 A broken line becomes a row marked ``malformed``, with its text in ``unparsed``.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.numbers import parse_number
 from retailtide.functions.reuse import computed_once
-from retailtide.functions.text import column_name, column_names, csv_fields, json_fields, stripped
-from retailtide.schemas import FEED_COLUMNS, FEED_FILES, FEED_TEXT, MARKET_SNAPSHOTS, MEASURES
-from retailtide.sources.scratch import materialize
-from retailtide.sources.tables import read_table
+from retailtide.functions.text import column_names, csv_fields, json_fields, stripped
+from retailtide.schemas import FEED_COLUMNS, FEED_TEXT, MEASURES
 
 # The lines of a longer file are dealt out over the cluster; others are parsed where they are read.
 LONG_FILE_BYTES = 1 << 20
 
 _LINE_END = r"\r?\n|\r\z"
-_TEXT_LINES = "file_id bigint, line_no int, line string, texts array<string>"
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
     """One row per data line of the CSV and JSON bodies in ``(file_id, format, body)`` rows."""
-    return _feed_columns(_text_lines(files))
-
+    files = files.where(F.col("format").isin("csv", "json"))
+    is_long = F.octet_length("body") > LONG_FILE_BYTES
+    dealt_out = _numbered_lines(files.where(is_long)).repartition("file_id", "line_no")
+    return parse_lines(_numbered_lines(files.where(~is_long)).unionByName(dealt_out))
 
-def landed_files(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as feed files.
 
-    A file's id is the hash of its path, and its extension tells its format.
-    """
-    extension = F.lower(F.substring_index("path", ".", -1))
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.when(extension.isin("jsonl", "ndjson"), "json").otherwise(extension).alias("format"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        "content",
+def with_header(files: DataFrame, first_line: Column) -> DataFrame:
+    """Add a CSV header's ``width``, and the ``places`` of the feed's columns in it."""
+    header = column_names(csv_fields(F.btrim(first_line, F.lit("\N{BYTE ORDER MARK}\r"))))
+    return files.select("*", computed_once(header=header)).withColumns(
+        {"width": F.array_size("header"), "places": _places(F.col("header"))}
     )
 
 
-def parse_landed_files(files: DataFrame) -> DataFrame:
-    """``parse_feed_files`` for ``landed_files``. A Parquet file's lines are its rows."""
-    tabular = files.where(F.col("format") == "parquet").select("file_id", "content")
-    lines = _text_lines(files).unionByName(tabular.mapInArrow(_parquet_lines, _TEXT_LINES))
-    return _feed_columns(lines)
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of the CSV, JSON and Parquet files anywhere under a landing folder."""
-    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return parse_landed_files(landed_files(reader.format("binaryFile").load(folder)))
-
-
-def read_feed_lines(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """The data lines of the data folder's table of feed files, or of a landing folder."""
-    if landing is None:
-        return parse_feed_files(read_table(spark, data_dir, FEED_FILES))
-    return read_landing(spark, landing)
-
-
 def as_snapshots(lines: DataFrame) -> DataFrame:
     """The lines that are not malformed, in the layout of the raw feed."""
     readable = lines.where(~F.col("malformed"))
     return readable.select(*FEED_COLUMNS, F.lit(None).cast("string").alias("name"))
 
 
-def read_snapshots(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """The raw feed: the data folder's table, or a landing folder's files, parsed once."""
-    if landing is None:
-        return read_table(spark, data_dir, MARKET_SNAPSHOTS)
-    return materialize(as_snapshots(read_landing(spark, landing)))
-
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The feed's columns for each ``line`` that is neither blank nor a header.
 
-def _text_lines(files: DataFrame) -> DataFrame:
-    """Each data line with ``texts``, its values in the order of the feed's columns, or null."""
-    files = files.where(F.col("format").isin("csv", "json"))
-    is_long = F.octet_length("body") > LONG_FILE_BYTES
-    lines = _data_lines(files.where(~is_long)).unionByName(
-        _data_lines(files.where(is_long)).repartition("file_id", "line_no")
-    )
+    A line comes with its ``file_id``, ``line_no`` and ``is_csv``, and what ``with_header`` adds.
+    """
     is_csv, line = F.col("is_csv"), F.col("line")
+    lines = lines.where(stripped(line).isNotNull() & ~(is_csv & (F.col("line_no") == 1)))
     csv, json = F.when(is_csv, csv_fields(line)), F.when(~is_csv, json_fields(line))
     fields = lines.select("*", computed_once(csv=csv, json=json))
     named = fields.withColumns(
@@ -94,20 +56,14 @@ def _text_lines(files: DataFrame) -> DataFrame:
     from_csv = F.when(F.array_size("csv") == F.col("width"), _pick(F.col("csv"), F.col("places")))
     from_json = F.when(F.isnotnull("json"), _pick(F.col("values"), _places(F.col("names"))))
     texts = F.coalesce(from_csv, from_json)
-    return named.select("file_id", "line_no", "line", computed_once(texts=texts))
+    return _feed_columns(named.select("file_id", "line_no", "line", computed_once(texts=texts)))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """Each non-blank line but a header. A CSV line has its header's ``width`` and ``places``."""
-    is_csv = F.col("is_csv")
-    first_line = F.btrim(F.substring_index("body", "\n", 1), F.lit("\N{BYTE ORDER MARK}\r"))
-    header = column_names(csv_fields(first_line))
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    files = files.select("file_id", (F.col("format") == "csv").alias("is_csv"), "body")
     return (
-        files.withColumn("is_csv", F.col("format") == "csv")
-        .select("file_id", "is_csv", "body", computed_once(header=F.when(is_csv, header)))
-        .withColumns({"width": F.array_size("header"), "places": _places(F.col("header"))})
+        with_header(files, F.when(F.col("is_csv"), F.substring_index("body", "\n", 1)))
         .select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
-        .where(stripped(F.col("line")).isNotNull() & ~(is_csv & (F.col("index") == 0)))
         .withColumn("line_no", F.col("index") + 1)
         .select("file_id", "line_no", "line", "is_csv", "width", "places")
     )
@@ -134,28 +90,3 @@ def _feed_columns(lines: DataFrame) -> DataFrame:
         *(F.get("numbers", place).alias(name) for place, name in enumerate(MEASURES)),
         F.when(malformed, F.col("line")).alias("unparsed"),
     )
-
-
-def _parquet_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Open each Parquet file on its own, since their columns may differ in name and in type."""
-    for batch in files:
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            try:
-                texts, problem = _parquet_texts(content.as_buffer()), None
-            except (pa.ArrowException, OSError) as error:
-                texts, problem = [None], f"Unreadable Parquet file: {error}"
-            yield pa.record_batch(
-                {
-                    "file_id": pa.repeat(file_id, len(texts)),
-                    "line_no": pa.array(range(1, len(texts) + 1), pa.int32()),
-                    "line": pa.repeat(pa.scalar(problem, pa.string()), len(texts)),
-                    "texts": pa.array(texts, pa.list_(pa.string())),
-                }
-            )
-
-
-def _parquet_texts(content: pa.Buffer) -> list[tuple[str | None, ...]]:
-    table = pq.ParquetFile(pa.BufferReader(content)).read()
-    found = dict(zip(map(column_name, table.column_names), table.columns))
-    absent = pa.nulls(table.num_rows)
-    return list(zip(*(found.get(name, absent).cast("string").to_pylist() for name in FEED_COLUMNS)))

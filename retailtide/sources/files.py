@@ -1,10 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def literal_glob(*paths: str) -> str:
+    """One pattern for just these files or folders, which must be on one file system."""
+    parent = os.path.commonprefix(paths).rpartition("/")[0]
+    names = (literal_path(path[len(parent) + 1 :]) for path in paths)
+    return f"{literal_path(parent)}/{{{','.join(names)}}}"
+
+
 class Files:
     """The file system that holds ``location``, with the session's own Hadoop settings."""
 

@@ -57,6 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    return rows in _own_folders
+
+
 def materialize_steps(steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``steps`` returns, and remove the tables that it made on the way."""
     with scratch_scope(SparkSession.active()) as enclosing:

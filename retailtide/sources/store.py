@@ -21,13 +21,15 @@ from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailtide.schemas import Table
 from retailtide.sources.files import Files
 
 Dates = Collection[datetime.date]
+# A first and a last time. As text, they pass through Python without meeting a time zone.
+Span = tuple[str, str]
 
 _DAY = "day"
 _PUBLISH_RETRIES = 5
@@ -39,7 +41,10 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass
 class _Contents:
-    """A table's layout, its folders, and any adopted files with the dates since replaced."""
+    """A table's layout, its folders, and any adopted files with the dates since replaced.
+
+    ``spans`` bounds the times in a folder, where the job that wrote it knew them.
+    """
 
     columns: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
@@ -47,6 +52,15 @@ class _Contents:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
+    spans: dict[str, list[str]] = field(default_factory=dict)
+
+    def folders_of(self, dates: Dates | None, span: Span | None) -> list[str]:
+        def meets_span(folder: str) -> bool:
+            own = self.spans.get(folder)
+            return not span or not own or (own[0] <= span[1] and span[0] <= own[1])
+
+        on_dates = (name for name in self.folders if dates is None or _date_of(name) in dates)
+        return list(filter(meets_span, on_dates))
 
 
 @dataclass(frozen=True)
@@ -55,6 +69,7 @@ class Written:
 
     rows: DataFrame
     dates: list[datetime.date]
+    folders: list[str]
 
 
 class Store:
@@ -118,9 +133,12 @@ class Version:
             for name, contents in self.tables.items()
         }
 
-    def read(self, table: Table | str, dates: Dates | None = None) -> DataFrame:
+    def read(
+        self, table: Table | str, dates: Dates | None = None, span: Span | None = None
+    ) -> DataFrame:
         """A table's rows, or those of some dates, for which no other date's folder is opened.
 
+        A ``span`` also leaves out the folders known to lie outside it, but filters no rows.
         A table that was never written is empty, and a column that older files lack is null.
         """
         if isinstance(table, str):
@@ -128,17 +146,32 @@ class Version:
                 raise KeyError(f"The store has no table {table}, only {sorted(self.tables)}.")
             table = self.layouts()[table]
         contents = self.tables.get(table.name, _Contents())
-        wanted = [name for name in contents.folders if dates is None or _date_of(name) in dates]
-        rows = self._read_folders(table, wanted)
+        rows = self._read_folders(table, contents.folders_of(dates, span))
         if contents.adopted is None:
             return rows
         adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
         if dates is not None:
             adopted = adopted.where(F.to_date(table.dated_by).isin(list(dates)))
         if contents.replaced_dates:
-            replaced = list(map(datetime.date.fromisoformat, contents.replaced_dates))
-            adopted = adopted.where(~F.to_date(table.dated_by).isin(replaced))
-        return adopted.unionByName(rows)
+            adopted = adopted.where(~F.to_date(table.dated_by).isin(self.replaced_dates(table)))
+        return adopted.select(*table.columns).unionByName(rows)
+
+    def paths(self, table: Table) -> list[str]:
+        """Where a table's files lie. Of their rows, only those that are ``is_live`` belong to it."""
+        contents = self.tables[table.name]
+        written = [f"{self.store.root}/{table.name}/{folder}" for folder in contents.folders]
+        return [contents.adopted, *written] if contents.adopted else written
+
+    def is_live(self, table: Table) -> Column:
+        """False for the rows of adopted files whose dates have since been replaced."""
+        if not (replaced := self.replaced_dates(table)):
+            return F.lit(True)
+        written = F.col("_metadata.file_path").rlike(f"/{table.name}/[0-9a-f]{{32}}/{_DAY}=")
+        return written | ~F.to_date(table.dated_by).isin(replaced)
+
+    def replaced_dates(self, table: Table) -> list[datetime.date]:
+        replaced = self.tables.get(table.name, _Contents()).replaced_dates
+        return list(map(datetime.date.fromisoformat, replaced))
 
     def writes_per_date(self, table: Table) -> Counter[datetime.date | None]:
         """How many writes each date's rows lie in. An undated table has the one date ``None``."""
@@ -215,16 +248,28 @@ class Load(Version):
             folders = self.store.day_folders(table.name, write)
             dates = list(map(_date_of, folders))
         self.tables[table.name].folders += folders
-        return Written(self._read_folders(table, folders), dates)
+        return Written(self._read_folders(table, folders), dates, folders)
+
+    def note_span(self, table: Table, written: Written, span: Span | None) -> None:
+        """Record that a write's times all lie in the span, so that reads of other times skip it."""
+        if span:
+            self.tables[table.name].spans |= {folder: list(span) for folder in written.folders}
 
     def replace(
-        self, table: Table, rows: DataFrame, dates: Dates | None = None, rebalance: bool = True
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Dates | None = None,
+        span: Span | None = None,
+        rebalance: bool = True,
     ) -> Written:
-        """Put rows in the place of a whole table, or of its rows of some dates."""
+        """Put rows in the place of a whole table, or of what ``read`` gives for dates and a span."""
         if dates is None:
             self.tables.pop(table.name, None)
         elif contents := self.tables.get(table.name):
-            contents.folders = [name for name in contents.folders if _date_of(name) not in dates]
+            gone = set(contents.folders_of(dates, span))
+            contents.folders = [name for name in contents.folders if name not in gone]
+            contents.spans = {name: own for name, own in contents.spans.items() if name not in gone}
             if contents.adopted is not None:
                 contents.replaced_dates = sorted({*contents.replaced_dates, *map(str, dates)})
         return self.append(table, rows, rebalance)

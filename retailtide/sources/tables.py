@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY, Table
 from retailtide.sources.scratch import new_folder
-from retailtide.sources.store import Store
+from retailtide.sources.store import Dates, Store
 
 _log = logging.getLogger(__name__)
 
@@ -21,16 +21,32 @@ def plain_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of the data folder, read with its declared schema."""
-    version = Store(spark, data_dir).version()
-    if version.holds(table):
-        return version.read(table)
-    return spark.read.schema(table.schema).parquet(plain_path(data_dir, table))
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, store: str | None = None
+) -> DataFrame:
+    """A table with its declared schema: the ``store``'s if that has it, else the data folder's."""
+    for root in filter(None, (store, data_dir)):
+        version = Store(spark, root).version()
+        if version.holds(table):
+            return version.read(table)
+        if root == data_dir or version.store.files.exists(plain_path(root, table)):
+            rows = spark.read.schema(table.schema).parquet(plain_path(root, table))
+            return rows.selectExpr(*(f"`{name}`" for name in table.columns))
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, store: str | None = None
+) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table, store) for table in tables]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_dates(spark: SparkSession, data_dir: str, table: Table, dates: Dates) -> DataFrame:
+    """A dated table's rows of some dates. In a store, no other date's folder is opened."""
+    version = Store(spark, data_dir).version()
+    if version.holds(table):
+        return version.read(table, dates)
+    rows = read_between(spark, data_dir, table, min(dates, default=None), max(dates, default=None))
+    return rows.where(F.to_date(table.dated_by).isin(list(dates)))
 
 
 def read_between(
@@ -45,11 +61,13 @@ def read_between(
     if version.holds(table) and not version.is_adopted(table):
         dates = version.writes_per_date(table)
         return version.read(table, {day for day in dates if (start or day) <= day <= (end or day)})
-    rows = read_table(spark, data_dir, table)
+    # The column is compared as it is stored, since a filter on its date would not reach the scan.
+    rows, time = read_table(spark, data_dir, table), F.col(table.dated_by)
     if start is not None:
-        rows = rows.where(F.to_date(table.dated_by) >= start)
+        rows = rows.where(time >= F.lit(f"{start}").cast(table.columns[table.dated_by]))
     if end is not None:
-        rows = rows.where(F.to_date(table.dated_by) <= end)
+        last_moment = f"{end} {datetime.time.max}"
+        rows = rows.where(time <= F.lit(last_moment).cast(table.columns[table.dated_by]))
     return rows
 
 
@@ -57,8 +75,8 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None, *histories:
     """The store at ``root``, in which the ``histories`` that it lacks start as the data folder's.
 
     Without a root the store is a new one in the shared folder, so a trial run changes nothing.
-    A plain Parquet history is adopted where it lies, since appending a day should not cost a copy
-    of all the years before it.
+    A plain Parquet history is adopted where it lies. Only ticks are then laid out by date, once,
+    and only in a lasting store, where every poll would otherwise scan all their keys.
     """
     store = Store(spark, root or new_folder(spark, "store"))
     _log.info("Writing to the store at %s", store.root)
@@ -67,9 +85,18 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None, *histories:
         _start_from(store, store, table)
     for table in histories:
         _start_from(store, Store(spark, data_dir), table)
+    if root and TICK_HISTORY in histories:
+        lay_out_ticks(store)
     return store
 
 
+def lay_out_ticks(store: Store) -> None:
+    """Rewrite an adopted tick history by date, so that a load opens only the dates it touches."""
+    if store.version().is_adopted(TICK_HISTORY):
+        with store.load() as load:
+            load.replace(TICK_HISTORY, load.read(TICK_HISTORY))
+
+
 def _start_from(store: Store, source: Store, table: Table) -> None:
     if store.version().holds(table):
         return

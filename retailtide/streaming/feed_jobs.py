@@ -2,7 +2,7 @@
 
 A snapshot may land in pieces, and a later piece may repeat or contradict an earlier one. The jobs
 that need whole snapshots keep the quotes they have seen, and judge a snapshot anew whenever a
-batch adds to it.
+batch adds to it. In the histories that they share with the loads, they revise only their own rows.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from retailtide.operators.cleaning import (
     with_key_check,
 )
 from retailtide.operators.group_flow import group_rows
-from retailtide.operators.histories import dates_of, set_aside, upsert, withdraw
+from retailtide.operators.histories import dates_of, stored_within, upsert, withdraw
 from retailtide.operators.keys import new_rows
 from retailtide.operators.rows import daily_rows, tick_rows
 from retailtide.operators.screens import confirm_before_session, screen_candidates
@@ -45,7 +45,7 @@ from retailtide.sources.feed_files import parse_feed_files
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Load
 from retailtide.streaming.memory import memory_table, remember
-from retailtide.streaming.runner import StreamJob
+from retailtide.streaming.runner import StreamJob, with_every_file
 
 LIVE_BARS = Table("live_bars", {"ticker": "string", "date": "date"} | BAR_VALUES, BAR_KEY, "date")
 
@@ -72,45 +72,79 @@ FILE_LEDGER = Table(
     key=("file_id",),
 )
 
-_TICK_QUOTES = memory_table("quotes_seen_for_ticks", TYPED_FEED_COLUMNS, "ts")
+# A quote's raw row and its copies are read back only if a later row contradicts it.
+_AS_IT_CAME = {"raw": f"struct<{MARKET_SNAPSHOTS.schema}>", "copies": "bigint"}
+_TICK_QUOTES = memory_table("quotes_seen_for_ticks", TYPED_FEED_COLUMNS | _AS_IT_CAME, "ts")
+_OWN_TICKS = Table("ticks_streamed", {"ticker": "string", "ts": "timestamp_ntz"}, TICK_KEY, "ts")
+_OWN_GROUP_ROWS = Table(
+    "group_rows_streamed", {"basket": "string", "ts": "timestamp_ntz"}, BASKET_HISTORY.key
+)
 _GROUP_QUOTES = memory_table("quotes_seen_for_groups", TYPED_FEED_COLUMNS, "ts")
 _LAST_SNAPSHOTS = Table("last_snapshots", TYPED_FEED_COLUMNS, dated_by="date")
+_COPIES_AT_ONCE = 10_000
 
 
 def tick_job() -> StreamJob:
     """Append each new quote's tick, and withdraw a tick whose quote is later contradicted.
 
-    The contradicting row is quarantined. The one that came first is in ``quotes_seen_for_ticks``.
+    All the rows of a conflict are quarantined, those of earlier batches too. A tick that was stored
+    before this stream saw its key stays.
     """
+    key = list(TICK_KEY)
+
+    def conflicts_in(quotes: DataFrame) -> DataFrame:
+        return conflicting_keys(reconcile_quotes(quotes.drop(*_AS_IT_CAME)))
 
     def apply(load: Load, raw: DataFrame) -> None:
-        touched = remember(load, _TICK_QUOTES, _ordinary_rows(raw))
-        conflicts = materialize(conflicting_keys(reconcile_quotes(touched.so_far)))
+        distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+        distinct = distinct.withColumn("raw", F.struct(*MARKET_SNAPSHOTS.columns))
+        touched = remember(load, _TICK_QUOTES, _ordinary_rows(distinct, *_AS_IT_CAME))
+        conflicts = materialize(conflicts_in(touched.so_far))
+        disputed = touched.earlier.join(conflicts, key, "left_semi")
+        overturned = disputed.join(conflicts_in(disputed), key, "left_anti")
+        stored, own = (
+            stored_within(load, table, touched.dates, touched.span)
+            for table in (TICK_HISTORY, _OWN_TICKS)
+        )
+        quotes = touched.arrived.drop(*_AS_IT_CAME).where(DEFAULT_RULES.in_session())
+        ticks = tick_rows(quotes.join(conflicts, key, "left_anti")).distinct()
+        same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
+        added = new_rows(ticks, same_times, TICK_KEY, "skip")
+
+        def append(table: Table) -> None:
+            load.note_span(table, load.append(table, added), touched.span)
 
         def revise_ticks() -> None:
-            stored = load.read(TICK_HISTORY, touched.dates)
-            withdraw(load, TICK_HISTORY, stored.join(conflicts, list(TICK_KEY), "left_semi"))
-            quotes = touched.arrived.join(conflicts, list(TICK_KEY), "left_anti")
-            ticks = tick_rows(quotes.where(DEFAULT_RULES.in_session()))
-            same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
-            load.append(TICK_HISTORY, new_rows(ticks, same_times, TICK_KEY, "skip"))
+            withdraw(load, TICK_HISTORY, own.join(overturned, key, "left_semi"))
+            append(TICK_HISTORY)
 
-        concurrently(
-            load.spark,
-            revise_ticks,
-            lambda: set_aside(load, REJECTED_SNAPSHOTS, rejected_snapshots(raw, conflicts)),
-        )
+        def quarantine() -> None:
+            rejected = rejected_snapshots(raw, conflicts)
+            load.append(REJECTED_SNAPSHOTS, rejected.unionByName(_as_conflicts(overturned)))
+
+        concurrently(load.spark, revise_ticks, lambda: append(_OWN_TICKS), quarantine)
 
-    return StreamJob("ticks", MARKET_SNAPSHOTS, apply, rereads=True)
+    return StreamJob("ticks", MARKET_SNAPSHOTS, apply)
 
 
 def group_flow_job(lists: DataFrame) -> StreamJob:
-    """Keep the market's and the large caps' rows in step with all that has landed of a snapshot."""
+    """Keep the market's and the large caps' rows in step with all that has landed of a snapshot.
+
+    A row that was stored before this stream had one for its key stays.
+    """
+    key = list(BASKET_HISTORY.key)
 
     def apply(load: Load, ordinary: DataFrame) -> None:
-        touched = remember(load, _GROUP_QUOTES, ordinary)
+        touched = remember(load, _GROUP_QUOTES, ordinary.distinct())
         quotes = session_hours(agreed_quotes(reconcile_quotes(touched.so_far)))
-        upsert(load, BASKET_HISTORY, group_rows(quotes, lists), replacing=touched.times)
+        revisable = load.read(_OWN_GROUP_ROWS).join(touched.times, "ts", "left_semi")
+        kept = load.read(BASKET_HISTORY).join(revisable, key, "left_anti")
+        rows = materialize(new_rows(group_rows(quotes, lists), kept, key, "skip"))
+        concurrently(
+            load.spark,
+            lambda: load.replace(BASKET_HISTORY, kept.unionByName(rows).hint("rebalance")),
+            lambda: upsert(load, _OWN_GROUP_ROWS, rows.select(*key), replacing=touched.times),
+        )
 
     return StreamJob("group_flow", MARKET_SNAPSHOTS, apply, _ordinary_rows)
 
@@ -129,7 +163,7 @@ def daily_bar_job() -> StreamJob:
         quotes = session_hours(agreed_quotes(reconcile_quotes(closing.rows)))
         load.replace(LIVE_BARS, daily_rows(quotes), dates)
 
-    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply, rereads=True)
+    return StreamJob("daily_bars", MARKET_SNAPSHOTS, apply)
 
 
 def screen_alert_job(daily: DataFrame) -> StreamJob:
@@ -164,16 +198,13 @@ def feed_file_job() -> StreamJob:
     """Parse each landed file into the feed table, and enter it in the ledger with its counts."""
 
     def prepare(files: DataFrame) -> DataFrame:
-        return files.select("file_id", "format", "body")
+        return with_every_file(parse_feed_files(files), files)
 
-    def apply(load: Load, files: DataFrame) -> None:
-        entered = load.read(FILE_LEDGER).select("file_id").join(files, "file_id", "left_semi")
-        files = lookup(files, entered, ["file_id"], "left_anti", "file_id")
-        reason = F.when(F.col("malformed"), "malformed").otherwise(F.col("reason"))
-        lines = materialize(with_key_check(parse_feed_files(files)).withColumn("reason", reason))
+    def apply(load: Load, lines: DataFrame) -> None:
+        reason = F.when(F.col("malformed"), "malformed").when(~F.col("malformed"), F.col("reason"))
+        lines = materialize(with_key_check(lines).withColumn("reason", reason))
         is_loaded = F.isnotnull("line_no") & F.isnull("reason")
-        entries = lines.unionByName(files.select("file_id"), allowMissingColumns=True)
-        ledger = entries.groupBy("file_id").agg(
+        ledger = lines.groupBy("file_id").agg(
             F.count("line_no").alias("lines"),
             F.count_if("malformed").alias("malformed"),
             F.count_if(F.col("reason") != "malformed").alias("bad_keys"),
@@ -183,12 +214,21 @@ def feed_file_job() -> StreamJob:
         concurrently(
             load.spark,
             lambda: load.append(LANDED_FEED, lines.where(is_loaded)),
-            lambda: load.append(REJECTED_LINES, lines.where(~is_loaded)),
+            lambda: load.append(REJECTED_LINES, lines.where(F.isnotnull("reason"))),
             lambda: load.append(FILE_LEDGER, ledger),
         )
 
     return StreamJob("feed_files", FEED_FILES, apply, prepare)
 
 
-def _ordinary_rows(raw: DataFrame) -> DataFrame:
-    return exclude_instruments(type_snapshots(raw))
+def _ordinary_rows(raw: DataFrame, *kept: str) -> DataFrame:
+    return exclude_instruments(type_snapshots(raw, *kept))
+
+
+def _as_conflicts(quotes: DataFrame) -> DataFrame:
+    """Remembered quotes as rejected raw rows, each as often as it came, in arrays of bounded size."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
+    lasts = F.least(F.col("first") + _COPIES_AT_ONCE, "copies") - 1
+    copies = quotes.withColumn("first", F.explode(firsts))
+    copies = copies.withColumn("copy", F.explode(F.sequence("first", lasts)))
+    return copies.select("raw.*", F.lit("conflict").alias("reason"))

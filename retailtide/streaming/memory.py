@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.clock import since_epoch
-from retailtide.operators.skew import is_small, lookup
+from retailtide.operators.histories import extent_of
+from retailtide.operators.skew import lookup
 from retailtide.schemas import Table
-from retailtide.sources.store import Dates, Load
+from retailtide.sources.store import Dates, Load, Span, Version
 
 
 @dataclass(frozen=True)
 class Touched:
-    """What a batch added, on which dates and at which times, and all rows so far at those times."""
+    """What a batch added, on which dates and at which times, and what was there ``earlier``."""
 
     arrived: DataFrame
     dates: Dates
+    span: Span | None
     times: DataFrame
-    so_far: DataFrame
+    earlier: DataFrame
+
+    @property
+    def so_far(self) -> DataFrame:
+        return self.earlier.unionByName(self.arrived)
 
 
 def memory_table(name: str, columns: Mapping[str, str], time: str) -> Table:
@@ -31,13 +37,18 @@ def memory_table(name: str, columns: Mapping[str, str], time: str) -> Table:
 
 
 def remember(load: Load, table: Table, rows: DataFrame) -> Touched:
-    """Add a batch's distinct rows to a ``memory_table``, and recall all rows of their times."""
+    """Add a batch's rows to a ``memory_table``, and recall the earlier rows of their times.
+
+    Only batches whose spans meet this one's are opened, so the cost does not grow with history.
+    """
     time = table.dated_by
-    arrived = load.append(table, rows.distinct().withColumn("second", since_epoch(F.col(time))))
-    seen = load.read(table, arrived.dates)
-    if not is_small(seen):
-        first, last = arrived.rows.agg(F.min("second"), F.max("second")).first()
-        seen = seen.where(F.col("second").between(first, last))
+    arrived = load.append(table, rows.withColumn("second", since_epoch(F.col(time))))
+    dates, span = extent_of(arrived.rows, table)
+    load.note_span(table, arrived, span)
+    seen = Version(load.store).read(table, dates, span)
+    if span:
+        ends = (since_epoch(F.lit(end).cast("timestamp_ntz")).cast("bigint") for end in span)
+        seen = seen.where(F.col("second").between(*ends))
     times = arrived.rows.select(time).distinct()
-    so_far = lookup(seen.drop("second"), times, [time], "left_semi", "ticker")
-    return Touched(arrived.rows.drop("second"), arrived.dates, times, so_far)
+    earlier = lookup(seen.drop("second"), times, [time], "left_semi", "ticker")
+    return Touched(arrived.rows.drop("second"), dates, span, times, earlier)

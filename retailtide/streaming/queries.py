@@ -2,16 +2,17 @@
 
 Each job follows the ``landing`` folder until it has caught up, or polls it with ``every_seconds``.
 Without a landing folder it replays the data folder's table. Run again on the same ``store``, it
-resumes where it stopped.
+resumes where it stopped and takes in the files that have come since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY, TICKER_LISTS
 from retailtide.sources.store import Store
-from retailtide.sources.tables import open_store, read_table
+from retailtide.sources.tables import lay_out_ticks, open_store, read_table
 from retailtide.streaming import feed_jobs, tick_jobs
-from retailtide.streaming.runner import StreamJob, follow_landing, replay
+from retailtide.streaming.replay import replay
+from retailtide.streaming.runner import StreamJob, follow_landing
 
 
 def stream_ticks(
@@ -23,6 +24,8 @@ def stream_ticks(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the tick history up to date as snapshots land, setting rejected rows aside."""
+    if store:
+        lay_out_ticks(open_store(spark, data_dir, store))
     job = feed_jobs.tick_job()
     tables = _run(spark, data_dir, job, store, landing, every_seconds)
     return tables.read(TICK_HISTORY)
@@ -65,7 +68,7 @@ def stream_screen_alerts(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Run the three screens on the live feed, with one alert per ticker, session and screen."""
-    job = feed_jobs.screen_alert_job(read_table(spark, data_dir, DAILY_HISTORY))
+    job = feed_jobs.screen_alert_job(read_table(spark, data_dir, DAILY_HISTORY, store))
     tables = _run(spark, data_dir, job, store, landing, every_seconds)
     return tables.read(feed_jobs.SCREEN_ALERTS)
 

@@ -1,24 +1,23 @@
 """Running a job over a stream so that each batch changes the store exactly once."""
 
-import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from retailtide.operators.loads import admit_lines
 from retailtide.schemas import FEED_FILES, MARKET_SNAPSHOTS, Table
-from retailtide.sources.feed_files import as_snapshots, landed_files, parse_landed_files
+from retailtide.sources.landing import landed_lines, list_files
 from retailtide.sources.scratch import materialize, scratch_scope
-from retailtide.sources.store import Load, Store
-from retailtide.sources.tables import read_table
+from retailtide.sources.store import ConcurrentChangeError, Load, Store
 
-REPLAY_BATCHES = 3
+BYTES_PER_BATCH_SETTING = "spark.retailtide.bytesPerBatch"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_RETRIES = 3
 
 # By default Spark passes over a file that is a week older than the newest it has seen.
 _NO_FILE_TOO_OLD = "36500d"
@@ -26,23 +25,29 @@ _NO_FILE_TOO_OLD = "36500d"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``source`` rows is transformed by ``prepare``; ``apply`` writes each batch.
+    """A stream of ``source`` rows is transformed row by row by ``prepare``; ``apply`` writes a batch.
 
-    ``rereads`` tells that ``apply`` goes through a batch more than once.
+    All that a job remembers is in the store, so it can be fed from several streams in turn.
     """
 
     name: str
     source: Table
     apply: Callable[[Load, DataFrame], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    rereads: bool = False
 
 
-def stream_table(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files in the table's layout, as they land."""
-    return _reader(spark, files_per_batch).schema(table.schema).parquet(path)
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age, and a backlog in batches of bounded size."""
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(default))
+    return spark.readStream.options(
+        maxFileAge=_NO_FILE_TOO_OLD, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True
+    )
+
+
+def stream_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The rows of Parquet files in the table's layout, as they land anywhere under the path."""
+    return file_stream(spark).schema(table.schema).parquet(path)
 
 
 def follow(
@@ -52,11 +57,10 @@ def follow(
 
     The checkpoint lies in the store, because it is only meaningful together with those tables.
     """
-    checkpoint = f"{_job_folder(store, job)}/checkpoint"
+    checkpoint = f"{job_folder(store, job)}/checkpoint"
     if job.name in store.version().batches and not store.files.exists(checkpoint):
         raise RuntimeError(f"The store has batches of {job.name}, but its checkpoint is gone.")
-    writer = job.prepare(stream).writeStream.outputMode("update")
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = job.prepare(stream).writeStream.option("checkpointLocation", checkpoint)
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -67,66 +71,51 @@ def follow(
 def follow_landing(
     store: Store, job: StreamJob, folder: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """``follow`` a landing folder: of CSV, JSON or Parquet feed files, or of Parquet ticks."""
+    """``follow`` a landing folder: of CSV, JSON or Parquet feed files, or of Parquet ticks.
+
+    Feed files differ in their fields, so the stream lists them and each batch reads its own.
+    """
     if job.source not in (FEED_FILES, MARKET_SNAPSHOTS):
         return follow(store, job, stream_table(store.spark, folder, job.source), every_seconds)
-    reader = _reader(store.spark).option("recursiveFileLookup", True)
-    stream = landed_files(reader.format("binaryFile").schema(_BINARY_FILES).load(folder))
-    if job.source is MARKET_SNAPSHOTS:
-        stream = as_snapshots(parse_landed_files(stream))
-    if job.rereads:
-        # Parsing costs far more than reading parsed rows back.
-        apply = job.apply
-        job = replace(job, apply=lambda load, batch: apply(load, materialize(batch)))
-    return follow(store, job, stream, every_seconds)
 
+    def apply(load: Load, files: DataFrame) -> None:
+        lines = landed_lines(files)
+        if job.source is FEED_FILES:
+            job.apply(load, with_every_file(lines, files))
+        else:
+            job.apply(load, job.prepare(admit_lines(load, materialize(lines))))
 
-def apply_once(store: Store, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
-    """Publish a batch's writes together with its id, unless an earlier run already has."""
-    applied = store.version().batches.get(job.name, -1)
-    if batch_id < applied:
-        raise RuntimeError(f"The checkpoint of {job.name} is behind the store's batch {applied}.")
-    if batch_id == applied:
-        # Spark's own state is committed only once the batch has been read to the end.
-        batch.write.format("noop").mode("append").save()
-        return
-    with scratch_scope(store.spark), store.load() as load:
-        job.apply(load, batch)
-        load.record_batch(job.name, batch_id)
+    listing = list_files(file_stream(store.spark), folder)
+    return follow(store, StreamJob(job.name, job.source, apply), listing, every_seconds)
 
 
-def replay(store: Store, job: StreamJob, data_dir: str, batches: int = REPLAY_BATCHES) -> None:
-    """Feed the data folder's whole table through the job in several batches, to catch it up.
+def with_every_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines, and for each file a row without a line number, so that an empty one shows."""
+    return lines.unionByName(files.select("file_id"), allowMissingColumns=True)
 
-    The first file has a run to itself, so that a faulty job fails before much has been read. A
-    second run resumes from its checkpoint with all the other files. A replay can be resumed, but
-    the table must not change in between.
-    """
-    files = _replay_files(store, job, read_table(store.spark, data_dir, job.source), batches)
-    folder, _, first = files[0].rpartition("/")
-    files_per_batch = max(1, math.ceil((len(files) - 1) / max(1, batches - 1)))
-    for pattern in (f"{{{first}}}", "*"):
-        stream = stream_table(store.spark, f"{folder}/{pattern}", job.source, files_per_batch)
-        follow(store, job, stream).awaitTermination()
 
+def apply_once(store: Store, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
+    """Publish a batch's writes together with its id, unless an earlier run already has.
 
-def _replay_files(store: Store, job: StreamJob, rows: DataFrame, batches: int) -> list[str]:
-    """The table's own files if one folder has enough of them; else those of a copy cut to size."""
-    files = sorted(map(unquote, rows.inputFiles()))
-    if len(files) >= batches and len({file.rpartition("/")[0] for file in files}) == 1:
-        return files
-    copy = f"{_job_folder(store, job)}/replay"
-    if not store.files.exists(copy):
-        draft = f"{copy}-{uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(draft)
-        store.files.rename(draft, copy)
-    return [f"{copy}/{name}" for name in store.files.names(copy)]
+    Streams on one landing folder share a quarantine, so a batch that loses a race is tried again.
+    """
+    for _ in range(_BATCH_RETRIES):
+        with suppress(ConcurrentChangeError):
+            return _apply_unless_applied(store, job, batch, batch_id)
+    return _apply_unless_applied(store, job, batch, batch_id)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _NO_FILE_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def job_folder(store: Store, job: StreamJob) -> str:
+    return f"{store.root}/_streams/{job.name}"
 
 
-def _job_folder(store: Store, job: StreamJob) -> str:
-    return f"{store.root}/_streams/{job.name}"
+def _apply_unless_applied(store: Store, job: StreamJob, batch: DataFrame, batch_id: int) -> None:
+    load = Load(store)
+    applied = load.batches.get(job.name, -1)
+    if batch_id < applied:
+        raise RuntimeError(f"The checkpoint of {job.name} is behind the store's batch {applied}.")
+    if batch_id > applied:
+        with scratch_scope(store.spark):
+            job.apply(load, batch)
+            load.record_batch(job.name, batch_id)
+            load.publish()

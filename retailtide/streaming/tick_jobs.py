@@ -48,14 +48,15 @@ _WINDOW_TICKS = memory_table(
 
 
 def latest_tick_job() -> StreamJob:
-    """Keep a board of each ticker's newest tick, by a stateful aggregate per ticker."""
+    """Keep a board of each ticker's newest tick, and of how many it has had."""
 
     def prepare(ticks: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "ts").alias(name) for name in ticks.drop("ticker").columns)
-        return ticks.groupBy("ticker").agg(*newest, F.count("*").alias("ticks_seen"))
+        return ticks.withColumn("ticks_seen", F.lit(1))
 
-    def apply(load: Load, changed: DataFrame) -> None:
-        upsert(load, LATEST_TICKS, materialize(changed))
+    def apply(load: Load, ticks: DataFrame) -> None:
+        newest = (F.max_by(name, "ts").alias(name) for name in TICK_HISTORY.columns if name != "ticker")
+        board = load.read(LATEST_TICKS).unionByName(ticks).groupBy("ticker")
+        load.replace(LATEST_TICKS, board.agg(*newest, F.sum("ticks_seen").alias("ticks_seen")))
 
     return StreamJob("latest_ticks", TICK_HISTORY, apply, prepare)
 

@@ -46,6 +46,8 @@ def either_session(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

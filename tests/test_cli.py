@@ -1,11 +1,12 @@
 import json
+import re
 
 import pandas as pd
 import pytest
 
 from retailtide.cli import jobs, main
-from retailtide.schemas import TICK_HISTORY, TICKER_LISTS
-from tests.building import frame, quote, tick, write_table
+from retailtide.schemas import DAILY_HISTORY, MARKET_SNAPSHOTS, TICK_HISTORY, TICKER_LISTS
+from tests.building import bar, frame, quote, tick, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,3 +64,19 @@ def test_an_existing_output_folder_is_never_overwritten(tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["ticker_sessions", "--data", data_dir, "--output", data_dir])
     assert (tmp_path / "tick_history.parquet").exists()
+
+
+def test_tickers_can_be_named_and_thresholds_set(tmp_path, capsys):
+    write_table(tmp_path, MARKET_SNAPSHOTS, [quote("A"), quote("B", no_buy_r=20.0)])
+    write_table(tmp_path, TICK_HISTORY, map(tick, "ABC"))
+    data_dir = write_table(tmp_path, DAILY_HISTORY, map(bar, "ABC"))
+
+    def shown(job, options):
+        main([job, "--data", data_dir, *options.split()])
+        return [line for line in capsys.readouterr().out.splitlines() if re.match(r"\|[ABC] ", line)]
+
+    for job in ("read_history", "read_daily_bars", "watchlist_report"):
+        assert sorted(line[1] for line in shown(job, "--tickers A,C")) == ["A", "C"]
+    assert [line[1] for line in shown("queue_screen", "--min-power 3 --min-hits 1")] == ["B"]
+    explained = shown("explain_screen", "--at-limit true --min-buy 40 --min-hits 1")
+    assert sorted((line[1], "true" in line) for line in explained) == [("A", False), ("B", True)]

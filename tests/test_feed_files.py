@@ -2,9 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from retailtide.schemas import FEED_FILES
-from retailtide.sources.feed_files import LONG_FILE_BYTES, parse_feed_files, read_landing
+from retailtide.sources.feed_files import LONG_FILE_BYTES, parse_feed_files
+from retailtide.sources.landing import read_landing
 from tests.building import frame, values
 
 
@@ -68,3 +70,33 @@ def test_a_landing_folder_mixes_formats_and_survives_broken_files(spark, tmp_pat
         (True, None, None),
         (True, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "line", ['{"ticker":"A"}] junk {"ticker":"B"}', '{"ticker":"A"},{"sentinel":""}]', "{},{}", "[{}]", "null"]
+)
+def test_a_json_line_must_be_exactly_one_object(spark, line):
+    assert values(parsed(spark, ("json", line)), "malformed", "ticker") == [(True, None)]
+
+
+def test_bad_text_and_damaged_pages_in_parquet_stop_nothing(spark, tmp_path):
+    invalid = pa.array([b"A\xff"]).view(pa.string())
+    for name in ("bad text [1]", "damaged", "sound"):
+        tickers = invalid if name.startswith("bad") else [name]
+        pq.write_table(pa.table({"Ticker": tickers, "eps": ["7"]}), tmp_path / f"{name}.parquet")
+    content = (tmp_path / "damaged.parquet").read_bytes()
+    (tmp_path / "damaged.parquet").write_bytes(content[:4] + bytes(40) + content[44:])
+    assert values(read_landing(spark, str(tmp_path)), "malformed", "ticker", "eps") == [
+        (False, "A\N{REPLACEMENT CHARACTER}", 7.0),
+        (False, "sound", 7.0),
+        (True, None, None),
+    ]
+
+
+def test_a_landed_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    body = "".join(f"{number},A\r\n\r\n" for number in range(400))
+    (tmp_path / "long.csv").write_bytes(f"\N{BYTE ORDER MARK}eps,ticker\r\n{body}".encode())
+    lines = read_landing(session, str(tmp_path))
+    assert values(lines, "line_no", "eps", "ticker") == [(2 * n + 2, n, "A") for n in range(400)]

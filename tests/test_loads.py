@@ -174,7 +174,7 @@ def test_an_upsert_takes_newest_exports_and_never_falls_back_on_older_ones(spark
         (day(2), 30, "unchanged"),
     ]
     again = ingest.upsert_daily_bars(spark, exported, store=store.root)
-    assert values(again, "date", "volume") == values(first, "date", "volume")
+    assert values(again, *again.columns) == values(first, *first.columns)
     assert values(store.read(REJECTED_EXPORTS), "reason") == ["bad_date"] + ["conflict"] * 3
 
 

@@ -5,6 +5,7 @@ forces the code paths meant for large and skewed data.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -17,6 +18,14 @@ STATEMENTS = Statements()
 STATED = [name for name in jobs() if name in STATEMENTS]
 UNSTATED = [name for name in jobs() if name not in STATEMENTS]
 
+# The options for which a statement is written, where they are not the job's defaults.
+OPTIONS = {
+    "read_history": {"list_name": "selected", "start": date(2024, 2, 20), "end": date(2024, 4, 19)},
+    "read_daily_bars": {
+        "tickers": ["QXHYNTV", "NOSUCH"], "list_name": "selected", "start": date(2024, 2, 20)
+    },
+}
+
 
 @pytest.fixture(scope="module")
 def markets(data_dir, tmp_path_factory):
@@ -32,7 +41,8 @@ def results(request, spark, strained, markets):
     """The selected tests' jobs, started ahead: on tiny tables one job keeps only one core busy."""
 
     def run(name, market):
-        return jobs()[name](strained if market == "odd" else spark, markets[market]).toArrow()
+        session = strained if market == "odd" else spark
+        return jobs()[name](session, markets[market], **OPTIONS.get(name, {})).toArrow()
 
     selected = (
         test.callspec.params for test in request.session.items if "results" in test.fixturenames

@@ -2,20 +2,39 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from retailtide.cli import functions_of
+from retailtide.plans.feed.queries import quarantine_snapshots
 from retailtide.schemas import (
+    BASKET_HISTORY,
     DAILY_HISTORY,
+    FEED_FILES,
     MARKET_SNAPSHOTS,
     REJECTED_LINES,
     REJECTED_SNAPSHOTS,
     TICK_HISTORY,
     TICKER_LISTS,
 )
-from retailtide.sources.store import Load
-from retailtide.streaming import feed_jobs, queries, runner, tick_jobs
-from tests.building import at, bar, day, download, frame, quote, tick, values, write_table
+from retailtide.sources.store import Load, Store, Version
+from retailtide.statements import Statements
+from retailtide.streaming import feed_jobs, queries, replay, runner, tick_jobs
+from tests.building import (
+    arrow_table,
+    at,
+    bar,
+    day,
+    download,
+    frame,
+    quote,
+    tick,
+    values,
+    write_table,
+)
+from tests.comparing import assert_same_rows, run_sql
+from tests.odd_market import write_empty_market
 
 
 @pytest.fixture
@@ -46,9 +65,7 @@ def test_a_tick_is_withdrawn_for_good_once_its_quote_is_contradicted(deliver, st
         ("A", at("09:30")),
         ("B", at("10:00")),
     ]
-    assert values(store.read(REJECTED_SNAPSHOTS), "reason") == [
-        "bad_ticker", "conflict", "conflict"
-    ]
+    assert values(store.read(REJECTED_SNAPSHOTS), "reason") == ["bad_ticker"] + ["conflict"] * 3
 
 
 def test_group_rows_are_revised_and_removed_as_pieces_land(deliver):
@@ -169,7 +186,7 @@ def test_a_replay_takes_several_batches_and_a_second_adds_nothing(spark, store,
     for _ in range(2):
         candles = queries.stream_power_candles(spark, str(tmp_path / "my data"), store=store.root)
         assert values(candles, "open", "close", "observations") == [(0, 11, 12)]
-    assert store.version().batches == {"power_candles": runner.REPLAY_BATCHES - 1}
+    assert sum(last + 1 for last in store.version().batches.values()) == replay.OPENING_BATCHES + 1
 
 
 def test_a_polling_stream_picks_up_what_lands_while_it_runs(spark, store, tmp_path):
@@ -184,3 +201,103 @@ def test_a_polling_stream_picks_up_what_lands_while_it_runs(spark, store, tmp_pa
     finally:
         query.stop()
     assert values(store.read(TICK_HISTORY), "ticker") == ["A", "B"]
+
+
+@pytest.mark.parametrize("folder", ["", "landed={number}"])
+def test_a_table_that_grows_between_replays_gives_the_batch_answer(spark, store, tmp_path, folder):
+    def grow(*numbers):
+        for number in numbers:
+            when = f"10:0{number}:00"
+            rows = {
+                MARKET_SNAPSHOTS: [quote("A", when), quote("B", eps=float(number)), quote("C", when)],
+                TICK_HISTORY: [tick(own, when, i_buy_pow=float(number)) for own in "ABC"],
+                FEED_FILES: [{"file_id": number, "format": "json", "body": json.dumps(quote())}],
+            }
+            for table, own in rows.items():
+                place = market / f"{table.name}.parquet" / folder.format(number=number)
+                write_table(place, table, own, str(9 - number))
+                landed.setdefault(table, []).extend(own)
+
+    def replayed(name):
+        return streams[name](spark, str(market), store=f"{store.root}/{name}").toArrow()
+
+    market, landed, streams = tmp_path / "market", {}, functions_of(queries)
+    landed[DAILY_HISTORY], landed[TICKER_LISTS] = [bar("A", -age) for age in range(1, 5)], []
+    for table, rows in landed.items():
+        write_table(market, table, rows)
+    with ThreadPoolExecutor(4) as pool:
+        for numbers in ([0], [1, 2, 3]):
+            grow(*numbers)
+            results = list(pool.map(replayed, streams))
+    tables = {table.name: arrow_table(table, rows) for table, rows in landed.items()}
+    for name, result in zip(streams, results):
+        assert result.num_rows
+        assert_same_rows(result, run_sql(Statements().sql(name), write_empty_market(tmp_path), **tables))
+
+
+def test_a_replay_follows_a_store_and_refuses_files_that_changed(spark, store, tmp_path):
+    source = Store(spark, write_table(tmp_path / "source", TICK_HISTORY, [tick("A", "09:00")]))
+
+    def ticks_seen():
+        return values(queries.stream_latest_ticks(spark, source.root, store=store.root), "ticks_seen")
+
+    assert ticks_seen() == [1]
+    with source.load() as load:
+        load.adopt(TICK_HISTORY, f"{source.root}/tick_history.parquet")
+        load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick(), tick(day_number=1)]))
+    Load(source).append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick("never published")]))
+    assert ticks_seen() == [3]
+    write_table(tmp_path / "source", TICK_HISTORY, [tick("A", "09:00"), tick("A", "09:01")])
+    with pytest.raises(replay.ChangedTableError, match="tick_history.parquet"):
+        ticks_seen()
+
+
+def test_rows_that_a_stream_did_not_write_survive_conflicts_and_fragments(spark, deliver, store):
+    groups = [{"basket": own, "ts": at("10:00"), "i_entered_money": 7} for own in ("large", "market")]
+    with store.load() as load:
+        load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick("A", volume=7)]))
+        load.append(BASKET_HISTORY, frame(spark, BASKET_HISTORY, groups))
+    for eps in (1.0, 2.0):
+        ticks = deliver(queries.stream_ticks, quote("A", eps=eps), quote("B", eps=eps))
+    assert values(ticks, "ticker", "volume") == [("A", 7)]
+    flow = deliver(queries.stream_group_flow, quote("C"), quote("C", "11:00:00"))
+    assert values(flow, "basket", "i_entered_money") == [("large", 7), ("market", 7), ("market", 300)]
+
+
+def test_the_quarantine_of_a_stream_equals_that_of_a_batch(spark, store, tmp_path):
+    batches = [
+        [quote(" A", name="first"), quote(" A", name="first"), quote("B"), quote(None)],
+        [quote("A"), quote(None)],
+        [quote("A", eps=1.0), quote("B")],
+        [quote("A"), quote("A", eps=1.0)],
+    ]
+    for number, rows in enumerate(batches):
+        runner.apply_once(store, feed_jobs.tick_job(), frame(spark, MARKET_SNAPSHOTS, rows), number)
+    whole = write_table(tmp_path / "whole", MARKET_SNAPSHOTS, sum(batches, []))
+    assert quarantine_snapshots(spark, whole, store=whole).count() == 8
+    assert_same_rows(*(own.read(REJECTED_SNAPSHOTS).toArrow() for own in (store, Store(spark, whole))))
+
+
+def test_a_backlog_drains_in_batches_that_each_open_as_few_files(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(runner.BYTES_PER_BATCH_SETTING, 1)
+    for minute in range(6):
+        landing = write_table(tmp_path / "in", MARKET_SNAPSHOTS, [quote("A", f"10:0{minute}:00")], str(minute))
+    opened, read = {}, Version.read
+
+    def counted(version, *arguments):
+        rows = read(version, *arguments)
+        opened.setdefault(version.batches.get("ticks"), set()).update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Version, "read", counted)
+    ticks = queries.stream_ticks(session, landing, store=str(tmp_path / "store"), landing=landing)
+    assert ticks.count() == 6
+    assert len(opened[4]) == len(opened[1])
+
+
+def test_landed_parquet_is_loaded_and_counted_in_the_ledger(spark, store, tmp_path):
+    landing = write_table(tmp_path / "landing", MARKET_SNAPSHOTS, [quote("A"), quote(None)])
+    ledger = queries.stream_feed_files(spark, landing, store=store.root, landing=landing)
+    assert values(ledger, *ledger.columns[1:]) == [(2, 0, 1, 1, at("10:00"))]
+    assert values(store.read(feed_jobs.LANDED_FEED), "ticker") == ["A"]
