@@ -56,9 +56,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to the text.
+    """Add or replace ``token_ids``, ``n_tokens`` and ``round_trips``.
 
-    A null text is encoded as an empty one.
+    The last tells whether the ids decode to the text. A null text is encoded as an empty one.
     """
     return byte_bpe.encode_checked(docs, default_vocabulary())
 
