@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from retailtide.functions.indicators import log_power, queue_side
 from retailtide.functions.numbers import price_ratio, safe_ratio
 from retailtide.operators.bars import WEEK_SESSIONS, by_date, forward_return
-from retailtide.operators.lists import EXCLUDED, exclude_tickers, list_members, members_of, per_member
+from retailtide.operators.lists import (
+    EXCLUDED,
+    exclude_tickers,
+    list_members,
+    members_of,
+    per_member,
+)
 from retailtide.operators.ordering import exact_median, numbered
 from retailtide.operators.screens import PERSISTENCE, STRONG_POWER, flow_filter, with_signals
 from retailtide.sources.scratch import materialize
@@ -56,7 +62,9 @@ def watchlist_performance(lists: DataFrame, daily: DataFrame, base: float = 100.
     market = F.broadcast(bars.groupBy("date").agg(growth.alias("market_growth")))
     held = per_member(bars, list_members(lists)).groupBy("list_name", "date")
     so_far = Window.partitionBy("list_name").orderBy("date")
-    level, market_level = (base * F.product(own).over(so_far) for own in ("growth", "market_growth"))
+    level, market_level = (
+        base * F.product(own).over(so_far) for own in ("growth", "market_growth")
+    )
     return (
         held.agg(F.count("*").alias("tickers"), growth.alias("growth"))
         .join(market, "date")

@@ -20,7 +20,8 @@ from retailtide.sources.scratch import discard, materialize, materialize_steps
 def connected_components(links: DataFrame) -> DataFrame:
     """Relink until every node but a component's smallest has that one as its only parent.
 
-    ``links`` has two columns, the larger node and then the smaller, and the result keeps their names.
+    ``links`` has two columns, the larger node and then the smaller, and the result keeps their
+    names.
     """
     names = links.columns
     links = links.toDF("node", "parent")

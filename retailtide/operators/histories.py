@@ -127,8 +127,10 @@ def set_aside(load: Load, table: Table, rejected: DataFrame) -> None:
     if len(origins) < _MOST_FILTERED_VALUES:
         known = known.where(_is_any_of(F.col(origin), origins))
     row, spread = F.struct(*table.columns).alias("_row"), F.spark_partition_id()
-    known = lookup(known.select(row), rejected.select(row).distinct(), ["_row"], "left_semi", spread)
-    load.append(table, lookup(rejected.select("*", row), known.distinct(), ["_row"], "left_anti", spread))
+    rejected = rejected.select("*", row)
+    offered = rejected.select("_row").distinct()
+    known = lookup(known.select(row), offered, ["_row"], "left_semi", spread).distinct()
+    load.append(table, lookup(rejected, known, ["_row"], "left_anti", spread))
 
 
 def replace_snapshot(load: Load, raw: DataFrame) -> DataFrame:
@@ -142,7 +144,8 @@ def advance_snapshot(load: Load, raw: DataFrame) -> DataFrame:
         return replace_snapshot(load, raw)
     newest = materialize(type_snapshots(newest_snapshot(raw)))
     offered, current = (
-        rows.select(F.col("ts").cast("string")).take(1) for rows in (newest, load.read(CURRENT_MARKET))
+        rows.select(F.col("ts").cast("string")).take(1)
+        for rows in (newest, load.read(CURRENT_MARKET))
     )
     return load.deliver(CURRENT_MARKET.name, newest) if offered >= current else newest
 

@@ -43,7 +43,9 @@ def restate(load: Load, exports: DataFrame) -> DataFrame:
     logged = changes.join(correction_actions(bars, originals), list(BAR_KEY), "left").select(
         *BAR_KEY,
         F.coalesce("action", F.lit("unchanged")).alias("action"),
-        *(F.col(age)[name].alias(f"{age}_{name}") for name in _SUMMARIZED for age in ("old", "new")),
+        *(F.col(age)[name].alias(
+            f"{age}_{name}"
+        ) for name in _SUMMARIZED for age in ("old", "new")),
     )
     log, _ = concurrently(
         load.spark,

@@ -38,7 +38,9 @@ def flow_tests(min_power: float, min_buy: float, min_sell: float) -> dict[str, C
 
 def limit_tests(at_limit: bool, last: str, limit: str) -> dict[str, Column]:
     """Not locked at the upper limit all day, and last traded at it, or not at it."""
-    return {"locked": F.col("low") < F.col(limit), "limit": (F.col(last) == F.col(limit)) == at_limit}
+    return {
+        "locked": F.col("low") < F.col(limit), "limit": (F.col(last) == F.col(limit)) == at_limit
+    }
 
 
 def flow_filter(min_power: float, min_buy: float = MIN_BUY, min_sell: float = MIN_SELL) -> Column:
@@ -116,7 +118,7 @@ def confirm_candidates(
 def explain_screen(
     quotes: DataFrame, daily: DataFrame, screen: Screen, rule: Persistence = PERSISTENCE
 ) -> DataFrame:
-    """Every quote of one snapshot with its ``hits``, the tests that it ``failed``, and ``passed``."""
+    """Each quote of one snapshot with its ``hits``, the tests it ``failed``, and ``passed``."""
     quotes = materialize(with_indicators(quotes))
     history = _hits_up_to(quotes, daily, rule).select("ticker", "hits")
     tests = (
@@ -124,7 +126,9 @@ def explain_screen(
         | limit_tests(screen.at_limit, "close", "day_ul")
         | {"history": F.col("hits") >= rule.min_hits}
     )
-    failed = F.concat_ws(",", *(F.when(~test.eqNullSafe(True), name) for name, test in tests.items()))
+    failed = F.concat_ws(
+        ",", *(F.when(~test.eqNullSafe(True), name) for name, test in tests.items())
+    )
     return quotes.join(history, "ticker", "left").fillna({"hits": 0}).select(
         "ticker",
         *SCREENED_VALUES,

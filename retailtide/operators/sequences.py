@@ -126,7 +126,9 @@ def relative_power(ticks: DataFrame, group_history: DataFrame) -> DataFrame:
     buckets = readings.withColumn("start", starts).withColumn("bucket", current_in)
 
     ts = F.col("ts")
-    ticks = ticks.select("ticker", ts, "i_buy_pow", truncate_time(ts, _READING_BUCKET).alias("bucket"))
+    ticks = ticks.select(
+        "ticker", ts, "i_buy_pow", truncate_time(ts, _READING_BUCKET).alias("bucket")
+    )
     # A day's first reading also carries the ticks before it, which are then given no reading.
     begun, ended = ts >= F.col("market_ts"), F.coalesce(ts >= F.col("until"), F.lit(False))
     paired = lookup(ticks, buckets, ["bucket"], "left", F.xxhash64("ticker", ts))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.functions.aggregates import earliest, latest, ohlc
-from retailtide.functions.clock import HALF_HOUR, MINUTE, second_of_day, since_midnight, time_label, truncate_time
+from retailtide.functions.clock import (
+    HALF_HOUR,
+    MINUTE,
+    second_of_day,
+    since_midnight,
+    time_label,
+    truncate_time,
+)
 from retailtide.functions.jalali import to_jalali
 from retailtide.functions.numbers import safe_ratio, stored_form
 from retailtide.operators.bars import (
@@ -109,7 +116,8 @@ def volume_pace(quotes: DataFrame, ticks_on: TicksOn, daily: DataFrame) -> DataF
     """One snapshot's volumes as multiples of what each ticker has usually traded by that time.
 
     The average volume and its usual share both come from the ticker's 42 bars before that date.
-    A session's share is that of its last tick with a volume at or before the snapshot's time of day.
+    A session's share is that of its last tick with a volume at or before the snapshot's time of
+    day.
     """
     now = quotes.select(*BAR_KEY, "ts", stored_form(F.col("volume"), "bigint").alias("volume"))
     now = materialize(now)

@@ -200,4 +200,6 @@ def _watched_histories(
 ) -> list[DataFrame]:
     if tickers is None and list_name is None:
         list_name = SELECTED
-    return _histories_of(spark, data_dir, chosen_tickers(spark, data_dir, tickers, list_name), store)
+    return _histories_of(
+        spark, data_dir, chosen_tickers(spark, data_dir, tickers, list_name), store
+    )

@@ -186,7 +186,7 @@ def read_history(
     start: datetime.date | None = None,
     end: datetime.date | None = None,
 ) -> DataFrame:
-    """The ticks of named tickers and of a list's members between two dates, all of them optional."""
+    """The ticks of named tickers and of a list's members between two dates, all optional."""
     ticks = read_between(spark, data_dir, TICK_HISTORY, start, end)
     chosen = chosen_tickers(spark, data_dir, tickers, list_name)
     return ticks if chosen is None else select_tickers(ticks, chosen)
@@ -201,7 +201,7 @@ def read_daily_bars(
     start: datetime.date | None = None,
     end: datetime.date | None = None,
 ) -> DataFrame:
-    """The bars of named tickers and of a list's members between two dates, all of them optional."""
+    """The bars of named tickers and of a list's members between two dates, all optional."""
     bars = read_between(spark, data_dir, DAILY_HISTORY, start, end).drop("average_volume")
     chosen = chosen_tickers(spark, data_dir, tickers, list_name)
     return bars if chosen is None else select_tickers(bars, chosen)

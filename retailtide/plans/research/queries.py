@@ -21,7 +21,7 @@ def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the hand-kept lists paid off: each as an equally weighted portfolio, and the market."""
+    """Whether the hand-kept lists paid off: each as a portfolio, against the whole market."""
     lists, daily = read_tables(spark, data_dir, TICKER_LISTS, DAILY_HISTORY)
     return backtests.watchlist_performance(lists, daily)
 

@@ -61,7 +61,7 @@ def list_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """The data lines of listed files, as from ``parse_feed_files``; a Parquet file's are its rows."""
+    """The data lines of listed files, as from ``parse_feed_files``. A Parquet row is a line."""
     spark = files.sparkSession
     uris = files.select("path").toArrow()["path"].to_pylist()
     texts = [uri for uri in uris if uri.lower().endswith(_TEXT_EXTENSIONS)]
@@ -90,7 +90,9 @@ def _text_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
         )
     )
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("lines"), F.min("place").alias("place"))
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.count("*").alias("lines"), F.min("place").alias("place")
+    )
     openings = blocks.where(F.col("block") == 0).select("place")
     headers = lookup(lines.where("is_csv"), openings, ["place"], "left_semi", "place")
     headers = with_header(headers, F.col("line")).select("file_id", "width", "places")
@@ -112,9 +114,11 @@ def _schema_of(spark: SparkSession, uri: str) -> StructType | None:
 def _parquet_lines(
     spark: SparkSession, schema: StructType, uris: list[str], broken: list[str]
 ) -> list[DataFrame]:
-    """The rows of files with one schema. If reading fails, halving them finds the ``broken`` ones."""
+    """The rows of files with one schema. If reading fails, halving finds the ``broken`` ones."""
     read = spark.read.schema(schema).parquet(*_paths(uris))
-    fields = {column_name(field.name): (read[at], field.dataType) for at, field in enumerate(schema)}
+    fields = {
+        column_name(field.name): (read[at], field.dataType) for at, field in enumerate(schema)
+    }
     absent = F.lit(None), NullType()
     lines = read.select(
         _file_id(),

@@ -157,7 +157,7 @@ class Version:
         return adopted.select(*table.columns).unionByName(rows)
 
     def paths(self, table: Table) -> list[str]:
-        """Where a table's files lie. Of their rows, only those that are ``is_live`` belong to it."""
+        """Where a table's files lie. Only their rows that are ``is_live`` belong to it."""
         contents = self.tables[table.name]
         written = [f"{self.store.root}/{table.name}/{folder}" for folder in contents.folders]
         return [contents.adopted, *written] if contents.adopted else written
@@ -263,7 +263,7 @@ class Load(Version):
         span: Span | None = None,
         rebalance: bool = True,
     ) -> Written:
-        """Put rows in the place of a whole table, or of what ``read`` gives for dates and a span."""
+        """Put rows in the place of a whole table, or of what ``read`` gives for dates and span."""
         if dates is None:
             self.tables.pop(table.name, None)
         elif contents := self.tables.get(table.name):

@@ -226,7 +226,7 @@ def _ordinary_rows(raw: DataFrame, *kept: str) -> DataFrame:
 
 
 def _as_conflicts(quotes: DataFrame) -> DataFrame:
-    """Remembered quotes as rejected raw rows, each as often as it came, in arrays of bounded size."""
+    """Remembered quotes as rejected raw rows, each as often as it came."""
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
     lasts = F.least(F.col("first") + _COPIES_AT_ONCE, "copies") - 1
     copies = quotes.withColumn("first", F.explode(firsts))

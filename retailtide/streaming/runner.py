@@ -25,7 +25,7 @@ _NO_FILE_TOO_OLD = "36500d"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``source`` rows is transformed row by row by ``prepare``; ``apply`` writes a batch.
+    """``prepare`` transforms a stream of ``source`` rows one by one; ``apply`` writes a batch.
 
     All that a job remembers is in the store, so it can be fed from several streams in turn.
     """

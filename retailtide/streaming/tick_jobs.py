@@ -54,7 +54,9 @@ def latest_tick_job() -> StreamJob:
         return ticks.withColumn("ticks_seen", F.lit(1))
 
     def apply(load: Load, ticks: DataFrame) -> None:
-        newest = (F.max_by(name, "ts").alias(name) for name in TICK_HISTORY.columns if name != "ticker")
+        newest = (
+            F.max_by(name, "ts").alias(name) for name in TICK_HISTORY.columns if name != "ticker"
+        )
         board = load.read(LATEST_TICKS).unionByName(ticks).groupBy("ticker")
         load.replace(LATEST_TICKS, board.agg(*newest, F.sum("ticks_seen").alias("ticks_seen")))
 

@@ -73,7 +73,9 @@ def test_tickers_can_be_named_and_thresholds_set(tmp_path, capsys):
 
     def shown(job, options):
         main([job, "--data", data_dir, *options.split()])
-        return [line for line in capsys.readouterr().out.splitlines() if re.match(r"\|[ABC] ", line)]
+        return [
+            line for line in capsys.readouterr().out.splitlines() if re.match(r"\|[ABC] ", line)
+        ]
 
     for job in ("read_history", "read_daily_bars", "watchlist_report"):
         assert sorted(line[1] for line in shown(job, "--tickers A,C")) == ["A", "C"]

@@ -56,7 +56,8 @@ def test_the_current_market_moves_back_only_when_it_is_replaced(run, store, tmp_
 
 
 @pytest.mark.parametrize(
-    "job", ["ingest_intraday", "ingest_daily", "end_of_day_run", "strict_tick_append", "stream_ticks"]
+    "job",
+    ["ingest_intraday", "ingest_daily", "end_of_day_run", "strict_tick_append", "stream_ticks"],
 )
 def test_broken_landed_input_is_quarantined_once(run, store, tmp_path, job):
     landing = tmp_path / "landing"
@@ -66,7 +67,9 @@ def test_broken_landed_input_is_quarantined_once(run, store, tmp_path, job):
     (landing / "b.parquet").write_text("PAR1")
     for _ in range(2):
         run(job, landing=str(landing))
-    assert values(store.read(REJECTED_LINES), "line_no", "reason") == [(1, "malformed"), (2, "malformed")]
+    assert values(
+        store.read(REJECTED_LINES), "line_no", "reason"
+    ) == [(1, "malformed"), (2, "malformed")]
 
 
 def test_a_lasting_store_lays_its_ticks_out_by_date_once(run, store, tmp_path):
@@ -77,14 +80,18 @@ def test_a_lasting_store_lays_its_ticks_out_by_date_once(run, store, tmp_path):
     assert all(f"day={day(2)}" in file for file in today.inputFiles())
 
 
-def test_only_the_needed_dates_are_fetched_and_a_halted_ticker_still_appears(spark, store, tmp_path):
+def test_only_the_needed_dates_are_fetched_and_a_halted_ticker_still_appears(
+    spark, store, tmp_path
+):
     ticks = [tick("A", day_number=-age, volume=500) for age in range(1, 46)]
     ticks.append(tick("halted", day_number=-900, volume=250))
     bars = [bar(own["ticker"], date=own["ts"].date()) for own in ticks]
     with store.load() as load:
         load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, ticks))
     write_table(tmp_path / "store", DAILY_HISTORY, bars)
-    write_table(tmp_path / "store", MARKET_SNAPSHOTS, [quote(own, volume=500.0) for own in ("A", "halted")])
+    write_table(
+        tmp_path / "store", MARKET_SNAPSHOTS, [quote(own, volume=500.0) for own in ("A", "halted")]
+    )
 
     series, pace = (jobs()[job](spark, store.root) for job in ("intraday_series", "volume_pace"))
     assert values(series, "ticker", "ts") == [("A", at("10:00", -1)), ("halted", at("10:00", -900))]
@@ -117,7 +124,9 @@ def test_a_correction_restates_later_bars_and_a_rerun_logs_the_same(run, store,
     write_table(tmp_path, DAILY_HISTORY, [bar(own, number) for own in "AB" for number in range(4)])
     corrected = bar("A", i_buy_pow=0.5, volume=4000) | {"jalali_date": "1403-02-14"}
     inserted = bar("C") | {"jalali_date": "1403-02-12"}
-    write_table(tmp_path, BAR_EXPORTS, [own | {"exported_at": at("20:00")} for own in (corrected, inserted)])
+    write_table(
+        tmp_path, BAR_EXPORTS, [own | {"exported_at": at("20:00")} for own in (corrected, inserted)]
+    )
     write_table(tmp_path, MARKET_SNAPSHOTS, [quote("B", day_number=9)])
     for _ in range(2):
         log = run("restate_signals")

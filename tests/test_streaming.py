@@ -209,7 +209,9 @@ def test_a_table_that_grows_between_replays_gives_the_batch_answer(spark, store,
         for number in numbers:
             when = f"10:0{number}:00"
             rows = {
-                MARKET_SNAPSHOTS: [quote("A", when), quote("B", eps=float(number)), quote("C", when)],
+                MARKET_SNAPSHOTS: [
+                    quote("A", when), quote("B", eps=float(number)), quote("C", when)
+                ],
                 TICK_HISTORY: [tick(own, when, i_buy_pow=float(number)) for own in "ABC"],
                 FEED_FILES: [{"file_id": number, "format": "json", "body": json.dumps(quote())}],
             }
@@ -232,14 +234,18 @@ def test_a_table_that_grows_between_replays_gives_the_batch_answer(spark, store,
     tables = {table.name: arrow_table(table, rows) for table, rows in landed.items()}
     for name, result in zip(streams, results):
         assert result.num_rows
-        assert_same_rows(result, run_sql(Statements().sql(name), write_empty_market(tmp_path), **tables))
+        assert_same_rows(
+            result, run_sql(Statements().sql(name), write_empty_market(tmp_path), **tables)
+        )
 
 
 def test_a_replay_follows_a_store_and_refuses_files_that_changed(spark, store, tmp_path):
     source = Store(spark, write_table(tmp_path / "source", TICK_HISTORY, [tick("A", "09:00")]))
 
     def ticks_seen():
-        return values(queries.stream_latest_ticks(spark, source.root, store=store.root), "ticks_seen")
+        return values(
+            queries.stream_latest_ticks(spark, source.root, store=store.root), "ticks_seen"
+        )
 
     assert ticks_seen() == [1]
     with source.load() as load:
@@ -253,7 +259,9 @@ def test_a_replay_follows_a_store_and_refuses_files_that_changed(spark, store, t
 
 
 def test_rows_that_a_stream_did_not_write_survive_conflicts_and_fragments(spark, deliver, store):
-    groups = [{"basket": own, "ts": at("10:00"), "i_entered_money": 7} for own in ("large", "market")]
+    groups = [
+        {"basket": own, "ts": at("10:00"), "i_entered_money": 7} for own in ("large", "market")
+    ]
     with store.load() as load:
         load.append(TICK_HISTORY, frame(spark, TICK_HISTORY, [tick("A", volume=7)]))
         load.append(BASKET_HISTORY, frame(spark, BASKET_HISTORY, groups))
@@ -261,7 +269,9 @@ def test_rows_that_a_stream_did_not_write_survive_conflicts_and_fragments(spark,
         ticks = deliver(queries.stream_ticks, quote("A", eps=eps), quote("B", eps=eps))
     assert values(ticks, "ticker", "volume") == [("A", 7)]
     flow = deliver(queries.stream_group_flow, quote("C"), quote("C", "11:00:00"))
-    assert values(flow, "basket", "i_entered_money") == [("large", 7), ("market", 7), ("market", 300)]
+    assert values(flow, "basket", "i_entered_money") == [
+        ("large", 7), ("market", 7), ("market", 300)
+    ]
 
 
 def test_the_quarantine_of_a_stream_equals_that_of_a_batch(spark, store, tmp_path):
@@ -275,14 +285,18 @@ def test_the_quarantine_of_a_stream_equals_that_of_a_batch(spark, store, tmp_pat
         runner.apply_once(store, feed_jobs.tick_job(), frame(spark, MARKET_SNAPSHOTS, rows), number)
     whole = write_table(tmp_path / "whole", MARKET_SNAPSHOTS, sum(batches, []))
     assert quarantine_snapshots(spark, whole, store=whole).count() == 8
-    assert_same_rows(*(own.read(REJECTED_SNAPSHOTS).toArrow() for own in (store, Store(spark, whole))))
+    assert_same_rows(
+        *(own.read(REJECTED_SNAPSHOTS).toArrow() for own in (store, Store(spark, whole)))
+    )
 
 
 def test_a_backlog_drains_in_batches_that_each_open_as_few_files(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set(runner.BYTES_PER_BATCH_SETTING, 1)
     for minute in range(6):
-        landing = write_table(tmp_path / "in", MARKET_SNAPSHOTS, [quote("A", f"10:0{minute}:00")], str(minute))
+        landing = write_table(
+            tmp_path / "in", MARKET_SNAPSHOTS, [quote("A", f"10:0{minute}:00")], str(minute)
+        )
     opened, read = {}, Version.read
 
     def counted(version, *arguments):

@@ -1,4 +1,4 @@
-"""Jobs on a few made-up rows whose results were worked out by hand, at thresholds, ties and nulls."""
+"""Jobs on a few made-up rows, with results worked out by hand at thresholds, ties and nulls."""
 
 import datetime
 import math
@@ -55,7 +55,9 @@ def test_feed_quality_audit(run):
 
 
 def test_ticker_universe(run):
-    quotes = [quote("A"), quote("B"), quote("B", "11:00:00"), quote("A", "11:00:00", time="14:00:01")]
+    quotes = [
+        quote("A"), quote("B"), quote("B", "11:00:00"), quote("A", "11:00:00", time="14:00:01")
+    ]
     quotes += [quote("B", "12:00:00", trade_type=BLOCK_TRADE)]
     quotes += [quote("A", day_number=1), quote("B ", day_number=1)]
     assert run("ticker_universe", quotes=quotes) == [
@@ -95,7 +97,9 @@ def test_basket_flow(run):
 
 
 def test_large_retail_orders(run):
-    second = quote("A", "11:00:00", vol_buy_r=1.1e6, no_buy_r=32.0, vol_sell_r=699_999.0, no_sell_r=41.0)
+    second = quote(
+        "A", "11:00:00", vol_buy_r=1.1e6, no_buy_r=32.0, vol_sell_r=699_999.0, no_sell_r=41.0
+    )
     huge = {"vol_buy_r": 9e9, "no_buy_r": 33.0}
     later = [quote("A", "12:00:00", no_buy_r=None), quote("A", "13:00:00", **huge)]
     assert run("large_retail_orders", quotes=[quote(), second, *later]) == [
@@ -104,7 +108,9 @@ def test_large_retail_orders(run):
 
 
 def test_market_breadth(run):
-    bars = series("A", close_percent=[1, -1], last=[105, 95], i_buy_pow=[1.5, 1.25], i_entered_money=[7, None])
+    bars = series(
+        "A", close_percent=[1, -1], last=[105, 95], i_buy_pow=[1.5, 1.25], i_entered_money=[7, None]
+    )
     bars += series("B", close_percent=[2, 0], last=[None, 100], i_buy_pow=[None, 2])
     assert run("market_breadth", bars=[*bars, bar("X")], lists=listed(excluded="X")) == [
         (day(0), 2, 2, 0, 1, 0, 1, 7, 2),
@@ -124,7 +130,9 @@ def test_top_money_flow(run):
 
 def test_persistence_count(run):
     misses = [{"i_buy_per_capita": 15}, {"i_sell_per_capita": 5}, {"low": 105}, {"i_buy_pow": None}]
-    bars = [bar("A", 0), bar("A", 9, i_buy_pow=1.0), *(bar("A", n, **own) for n, own in enumerate(misses, 1))]
+    bars = [bar("A", 0), bar("A", 9, i_buy_pow=1.0), *(
+        bar("A", n, **own) for n, own in enumerate(misses, 1)
+    )]
     assert run("persistence_count", bars=bars + series("B", low=[104] * 4)) == [
         ("A", day(9), 5, 1, False),
         ("B", day(3), 4, 4, True),
@@ -148,7 +156,9 @@ def test_daily_signals(run):
 
 def test_watchlist_summary(run):
     bars = series("B", i_entered_money=[9, 9, 9, 5]) + series("A", i_entered_money=[7, None])
-    assert run("watchlist_summary", bars=bars, lists=listed(one=["A", "B", "B ", "Z"], two="Z", none=" ")) == [
+    assert run(
+        "watchlist_summary", bars=bars, lists=listed(one=["A", "B", "B ", "Z"], two="Z", none=" ")
+    ) == [
         ("one", 3, 2, 1, 5, "A", 2),
         ("two", 1, 0, 0, None, None, None),
     ]
@@ -175,7 +185,9 @@ def test_buy_sell_panel(run):
 
 
 def test_session_candles(run):
-    ticks = [tick("A", f"10:0{n}", last_price=own) for n, own in enumerate([None, 2, 5, 1, 3, None])]
+    ticks = [
+        tick("A", f"10:0{n}", last_price=own) for n, own in enumerate([None, 2, 5, 1, 3, None])
+    ]
     unobserved = ("i_buy_per_capita", "i_buy_pow", "i_entered_money", "i_sell_per_capita")
     assert run("session_candles", ticks=ticks[::-1]) == [
         *(("A", day(0), metric, None, None, None, None, 0) for metric in unobserved),
@@ -187,7 +199,9 @@ def test_period_candles(run):
     wednesday = bar("A", 0, open=None, high=120, i_buy_pow=1.0)
     saturday, sunday = bar("A", 3, last=101, i_entered_money=5), bar("A", 4, last=None, low=90)
     assert run("period_candles", bars=[wednesday, saturday, sunday]) == [
-        ("A", "month", datetime.date(2024, 4, 20), "1403-02-01", 3, 100, 120, 90, 101, 3000, 5, 5 / 3),
+        ("A", "month", datetime.date(
+            2024, 4, 20
+        ), "1403-02-01", 3, 100, 120, 90, 101, 3000, 5, 5 / 3),
         ("A", "week", day(-4), "1403-02-08", 1, None, 120, 99, 103, 1000, None, 1),
         ("A", "week", day(3), "1403-02-15", 2, 100, 104, 90, 101, 2000, 5, 2),
     ]
@@ -196,7 +210,9 @@ def test_period_candles(run):
 def test_group_flow_candles(run):
     rows = [
         ("market", at("09:00"), 1.0, 8), ("market", at("10:00"), 2.0, None),
-        ("large", at("09:00"), 3.0, 1), ("large", at("10:00"), None, 2), ("large", at("09:00", 1), 4.0, None),
+        ("large", at("09:00"), 3.0, 1),
+        ("large", at("10:00"), None, 2),
+        ("large", at("09:00", 1), 4.0, None),
     ]
     groups = [dict(zip(("basket", "ts", "i_buy_pow", "i_entered_money"), row)) for row in rows]
     assert run("group_flow_candles", groups=groups) == [
@@ -222,7 +238,9 @@ def test_intraday_bars(run):
 
 def test_time_of_day_profile(run):
     readings = [(1.0, 200), (4.0, 1200), (None, 9)]
-    ticks = [tick("A", "09:29", n, i_buy_pow=own[0], volume=own[1]) for n, own in enumerate(readings)]
+    ticks = [
+        tick("A", "09:29", n, i_buy_pow=own[0], volume=own[1]) for n, own in enumerate(readings)
+    ]
     ticks += [tick("A", "09:00", 2, i_buy_pow=99.0), tick("A", "09:30")]
     assert run("time_of_day_profile", ticks=ticks, bars=series("A", volume=[1000, 1000, 0])) == [
         ("A", "09:00", 3, 2.5, 0.7),
@@ -232,9 +250,13 @@ def test_time_of_day_profile(run):
 
 @pytest.mark.parametrize("minute", [5, 29])
 def test_a_ticker_on_its_usual_course_has_a_pace_of_one(run, minute):
-    ticks = [tick(own, f"09:{n:02d}", age, volume=10 * n) for own in "AB" for age in (0, 1) for n in range(30)]
+    ticks = [tick(
+        own, f"09:{n:02d}", age, volume=10 * n
+    ) for own in "AB" for age in (0, 1) for n in range(30)]
     now = f"09:{minute:02d}:00"
-    quotes = [quote(own, now, 2, volume=pace * 10.0 * minute) for own, pace in zip("ABC", (1, 3, 1))]
+    quotes = [
+        quote(own, now, 2, volume=pace * 10.0 * minute) for own, pace in zip("ABC", (1, 3, 1))
+    ]
     bars = [bar(own, number) for own in "AB" for number in (0, 1)] + [bar("A", 2, volume=9)]
     assert run("volume_pace", quotes=quotes, ticks=ticks, bars=bars) == [
         ("A", at(now, 2), 10 * minute, 1000, minute / 100, 1),
@@ -300,12 +322,16 @@ def test_threshold_sweep(run):
     assert len(rows) == 120
     assert (2, 20, 3, False, 6, 1, 0.1) in rows
     assert (1, 10, 5, False, 4, 0, None) in rows
-    assert all((*own, 0, 0, None) in rows for own in [(3, 10, 3, False), (1, 30, 3, False), (1, 10, 3, True)])
+    assert all((*own, 0, 0, None) in rows for own in [
+        (3, 10, 3, False), (1, 30, 3, False), (1, 10, 3, True)
+    ])
 
 
 def test_queue_follow_through(run):
     bars = series("A", last=[105, 105, 100], open=[100, 104, 110], close=[100, 110, 99])
-    bars += series("B", last=[95, 95], low=[95, 90], high=[95, 95], i_buy_pow=[1, 1], close=[125, 100])
+    bars += series(
+        "B", last=[95, 95], low=[95, 90], high=[95, 95], i_buy_pow=[1, 1], close=[125, 100]
+    )
     assert run("queue_follow_through", bars=bars) == [
         ("buy", False, True, 2, 1, 0.02, 0),
         ("sell", True, False, 1, 1, -0.2, -0.2),
@@ -313,7 +339,9 @@ def test_queue_follow_through(run):
 
 
 def test_power_decile_returns(run):
-    bars = [bar("A", close=100), bar("B", close=0), bar("C", i_buy_pow=1.0), bar("D", i_buy_pow=None)]
+    bars = [
+        bar("A", close=100), bar("B", close=0), bar("C", i_buy_pow=1.0), bar("D", i_buy_pow=None)
+    ]
     bars += [bar(ticker, 9, close=125, i_buy_pow=None) for ticker in "AB"]
     assert run("power_decile_returns", bars=bars) == [
         (day(0), 1, 1, 1, 1, 0, None),
@@ -324,7 +352,9 @@ def test_power_decile_returns(run):
 
 def test_flow_return_regression(run):
     swings = {"i_buy_pow": [4, 1] * 10 + [4], "close": [100, 200] * 10 + [100]}
-    bars = series("A", **swings) + series("few", **swings)[1:] + series("flat", i_buy_pow=[4, 1] * 11)
+    bars = series("A", **swings) + series("few", **swings)[1:] + series(
+        "flat", i_buy_pow=[4, 1] * 11
+    )
     assert run("flow_return_regression", bars=bars + series("same", close=swings["close"])) == [
         ("A", 20, 1.5 / math.log(4), -0.5, 1),
         ("flat", 21, 0, 0, None),
@@ -333,7 +363,9 @@ def test_flow_return_regression(run):
 
 def test_explain_screen(run):
     off_limit = {"close": 10_400.0}
-    quotes = [quote("A", **off_limit), quote("B", no_buy_r=45.0), quote("C", low=None, no_sell_r=0.0, **off_limit)]
+    quotes = [quote("A", **off_limit), quote("B", no_buy_r=45.0), quote(
+        "C", low=None, no_sell_r=0.0, **off_limit
+    )]
     bars = [bar(own, -age, i_buy_per_capita=13) for own in "AB" for age in range(5)]
     bars += [bar("A", -30), bar("B", 1)]
     assert run("explain_screen", quotes=quotes, bars=bars) == [
@@ -346,7 +378,9 @@ def test_explain_screen(run):
 def test_watchlist_performance(run):
     bars = series("A", close_percent=[10, None, -10]) + series("B", close_percent=[-30, 50, -100])
     lists = listed(mine=["A", "A ", "X"], sunk="B", excluded="X")
-    assert run("watchlist_performance", bars=bars + series("X", close_percent=[9]), lists=lists) == [
+    assert run(
+        "watchlist_performance", bars=bars + series("X", close_percent=[9]), lists=lists
+    ) == [
         ("mine", day(0), 1, 110, 110, 90),
         ("mine", day(2), 1, 99, 110, 81),
         ("sunk", day(0), 1, 70, 100, 90),
@@ -355,7 +389,11 @@ def test_watchlist_performance(run):
 
 
 def test_read_daily_bars(run):
-    given = {"bars": [bar(own, number) for own in "AaBC" for number in (0, 1)], "lists": listed(mine="AB")}
-    chosen = run("read_daily_bars", tickers=[" A", "", "Z"], list_name="mine", start=day(1), **given)
+    given = {"bars": [
+        bar(own, number) for own in "AaBC" for number in (0, 1)
+    ], "lists": listed(mine="AB")}
+    chosen = run(
+        "read_daily_bars", tickers=[" A", "", "Z"], list_name="mine", start=day(1), **given
+    )
     assert [row[:2] for row in chosen] == [("A", day(1)), ("B", day(1))]
     assert len(run("read_daily_bars", **given)) == 8
