@@ -1,4 +1,4 @@
-"""What the corpus jobs and pipelines share: their tables, held-out folds, vocabulary and classifier."""
+"""What the corpus jobs and pipelines share: tables, held-out folds, vocabulary and classifier."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def in_fold(fold: int, *, of: int) -> Column:
-    """Whether a ``doc_id`` is in one of several folds that any tool can recompute; null is in none."""
+    """Whether a ``doc_id`` is in a fold, which any tool can recompute; null is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % of).eqNullSafe(fold)
 

@@ -132,7 +132,7 @@ def _count_grams(languages: list[str], batches: Batches) -> np.ndarray:
 
 
 def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """The log ratio of each n-gram's frequency on a bit's two sides, all languages counting alike."""
+    """Each n-gram's log ratio between a bit's two sides, all languages counting alike."""
     shares = counts[:, :-1] / counts[:, -1:]
     prior = _PRIOR_DOCUMENTS / np.sqrt(max(1, counts[:, -1].sum()))
     plus, minus = (shares.T @ (side / side.sum(axis=0)) for side in (code > 0, code < 0))

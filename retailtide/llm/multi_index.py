@@ -1,8 +1,8 @@
-"""Approximate nearest neighbours by cosine, with an inverted multi-index (Babenko and Lempitsky, 2012).
+"""Approximate nearest neighbours by cosine, with an inverted multi-index.
 
-The two halves of each unit vector are quantized separately, and the pair of centroids is its cell.
-A query walks the cells in the order of their summed distances, with a heap, until it has met a
-budget of entries. Those entries are reranked by their exact cosine.
+The two halves of each unit vector are quantized separately, and the pair of centroids is its cell
+(Babenko and Lempitsky, 2012). A query walks the cells in the order of their summed distances, with
+a heap, until it has met a budget of entries. Those entries are reranked by their exact cosine.
 
 The cells are laid out in segments of bounded size, a crowded cell over several. A query travels
 only to the segments that hold its cells, and the entries of a much-visited segment are copied so
@@ -102,7 +102,8 @@ def build_index(
         return ([quantizer.cells(part)] for part in slices)
 
     entries = materialize(with_computed(usable, F.col("vector"), cells, "cell bigint"))
-    sizes = totals(entries.select(F.col("cell").alias("slot"), F.lit(1).alias("value")), centroids**2)
+    ones = entries.select(F.col("cell").alias("slot"), F.lit(1).alias("value"))
+    sizes = totals(ones, centroids**2)
     return MultiIndex(entries, quantizer, sizes.astype(np.int64))
 
 
@@ -118,10 +119,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's nearest entries: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
-    A query meets at least ``budget`` entries; by default as many as ``recall`` needs. It never finds
-    its own id, gets all other entries if there are too few, and no rows if its vector is not usable
-    or the index is empty. Ties go to the smaller id. Rows that repeat an id count once, by the best
-    score of any of their vectors.
+    A query meets at least ``budget`` entries; by default as many as ``recall`` needs. It never
+    finds its own id, gets all other entries if there are too few, and no rows if its vector is not
+    usable or the index is empty. Ties go to the smaller id. Rows that repeat an id count once, by
+    the best score of any of their vectors.
     """
     queries = _usable(queries, vec_id, vector)
     if budget is None:
@@ -164,7 +165,8 @@ def calibrated_budget(index: MultiIndex, queries: DataFrame, neighbours: int, re
     sample = bounded_sample(queries, "id", CALIBRATION_QUERIES).toArrow()
     if not sample.num_rows:
         return 0
-    exact = _ranked(index.entries.mapInArrow(partial(_scan, sample, neighbours), _MATCHES), neighbours)
+    scanned = index.entries.mapInArrow(partial(_scan, sample, neighbours), _MATCHES)
+    exact = _ranked(scanned, neighbours)
     wanted = index.entries.join(F.broadcast(exact), F.col("id") == F.col("vec_id"))
     wanted = wanted.groupBy("query_id").agg(F.collect_list("cell")).collect()
     first, second = index.quantizer.distances(sample["vector"].combine_chunks())
@@ -289,7 +291,8 @@ class _Scorer:
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     typed = rows.select(
-        F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")
+        F.col(vec_id).cast("bigint").alias("id"),
+        F.col(vector).cast("array<double>").alias("vector"),
     )
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     complete = F.forall("vector", lambda component: component.isNotNull())
@@ -321,7 +324,7 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of ``width``, each scaled by a power of two so that no square overflows."""
+    """The vectors as rows of ``width``, scaled by powers of two so that no square overflows."""
     sizes = lengths(vectors)
     matrix = np.zeros((len(vectors), max(width, sizes.max(initial=0))))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()

@@ -1,10 +1,10 @@
-"""Linking all 64-bit fingerprints within a Hamming distance, by the generalized pigeonhole principle.
+"""Linking fingerprints within a Hamming distance, by the generalized pigeonhole principle.
 
-Split the bits into ``m`` partitions, and give each a threshold of -1 or more so that the thresholds
-add up to ``distance - m + 1``. Two fingerprints within the distance are then within the threshold
-in at least one partition (Qin et al., 2018). Any such allocation is exact, so each fingerprint
-takes the one with the fewest estimated candidates, and stays out of the partitions where it lies
-in a crowd. Keeping correlated bits together makes those differences large.
+Split the 64 bits into ``m`` partitions, and give each a threshold of -1 or more so that the
+thresholds add up to ``distance - m + 1``. Two fingerprints within the distance are then within the
+threshold in at least one partition (Qin et al., 2018). Any such allocation is exact, so each
+fingerprint takes the one with the fewest estimated candidates, and stays out of the partitions
+where it lies in a crowd. Keeping correlated bits together makes those differences large.
 
 Every fingerprint is stored in one cell per partition, and probes the cells within its thresholds.
 A crowded cell is cut into tiles of bounded size. A task verifies its tiles' candidates and returns
@@ -39,7 +39,7 @@ _SIDES = ("stored", "probing")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The bits of each partition, and how many fingerprints have each value in each of its pieces."""
+    """The bits of each partition, and how many fingerprints have each value in its pieces."""
 
     partitions: list[list[int]]
     histograms: np.ndarray
@@ -76,7 +76,9 @@ def spanning_links(prints: DataFrame, distance: int, tile_rows: int = TILE_ROWS)
         .repartition("cell", "row", "column")
         .groupBy("cell", "row", "column")
         .agg(
-            *(F.collect_list(F.when(F.col(side), F.col("fingerprint"))).alias(side) for side in _SIDES)
+            *(F.collect_list(
+                F.when(F.col(side), F.col("fingerprint"))
+            ).alias(side) for side in _SIDES)
         )
         .where((F.size("stored") > 0) & (F.size("probing") > 0))
     )
@@ -146,7 +148,8 @@ def _tiles_of_visit() -> Column:
     """A stored fingerprint joins every tile of one row, and a probing one those of one column."""
     rows, columns = (F.col(f"{side}_blocks") for side in _SIDES)
     own_row, own_column = (
-        F.pmod(F.xxhash64("fingerprint"), F.greatest(blocks, F.lit(1))) for blocks in (rows, columns)
+        F.pmod(F.xxhash64("fingerprint"), F.greatest(blocks, F.lit(1)))
+        for blocks in (rows, columns)
     )
 
     def tile(row: Column, column: Column) -> Column:
@@ -158,7 +161,9 @@ def _tiles_of_visit() -> Column:
         )
 
     def blocks(side: str, count: Column) -> Column:
-        return F.slice(F.sequence(F.lit(0), count), 1, (count * F.col(side).cast("int")).cast("int"))
+        return F.slice(
+            F.sequence(F.lit(0), count), 1, (count * F.col(side).cast("int")).cast("int")
+        )
 
     crossing = F.array_union(
         F.transform(blocks("stored", columns), lambda column: tile(own_row, column)),
@@ -234,7 +239,9 @@ def _histograms(pieces: list[list[int]], batches: Batches) -> np.ndarray:
     counts = np.zeros((len(pieces), 1 << _HISTOGRAM_BITS), np.int64)
     for batch in batches:
         for own, piece in zip(counts, pieces):
-            own += np.bincount(_gathered(batch["fingerprint"].to_numpy(), piece), minlength=len(own))
+            own += np.bincount(
+                _gathered(batch["fingerprint"].to_numpy(), piece), minlength=len(own)
+            )
     return counts
 
 

@@ -76,12 +76,14 @@ def fit_quality(
 ) -> np.ndarray:
     """Learn weights from the whole texts of at most ``max_examples`` labelled documents.
 
-    The sample goes by a hash of the ids. Labels other than 0 and 1, null ids, and ids that have both
-    labels or no document are ignored. Repeated rows count once, and of an id's several texts the
-    first in byte order. Without any example all weights are zero, and every score is 0.5.
+    The sample goes by a hash of the ids. Labels other than 0 and 1, null ids, and ids that have
+    both labels or no document are ignored. Repeated rows count once, and of an id's several texts
+    the first in byte order. Without any example all weights are zero, and every score is 0.5.
     """
     texts = docs.select(F.col(doc_id).alias("id"), frames.text_bytes(text).alias("bytes"))
-    marked = labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("double").alias("label"))
+    marked = labels.select(
+        F.col(doc_id).alias("id"), F.col(label).try_cast("double").alias("label")
+    )
     agreed = (
         marked.where(F.col("label").isin(0, 1))
         .groupBy("id")

@@ -90,7 +90,7 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
 def plan_overflow(
     counts: dict[int, int], owners: list[int], room: list[int]
 ) -> dict[int, list[Placement]]:
-    """Where each arc's rows go. All try their own node first, and then one node further each time."""
+    """Where each arc's rows go. All try their own node first, then one node further each time."""
     plan: dict[int, list[Placement]] = defaultdict(list)
     loads = [0] * len(room)
     waiting, hops = dict(sorted(counts.items())), 0

@@ -155,5 +155,7 @@ def _is_plain_byte_level(tokenizer: dict) -> bool:
         and split.get("use_regex", True)
         and not (split.get("add_prefix_space") or tokenizer.get("normalizer"))
         and not any(model.get(option) for option in model_options)
-        and not any(token.get(name) for token in tokenizer["added_tokens"] for name in token_options)
+        and not any(
+            token.get(name) for token in tokenizer["added_tokens"] for name in token_options
+        )
     )

@@ -42,17 +42,20 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the longest ``rule`` that fits it, and its ``verdict``.
 
-    The host follows the first ``://``, with A to Z lower-cased and any port kept. The path then runs
-    up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Where no rule fits,
-    ``rule`` is null and the verdict is the default. Every row is returned, repeated ones too, and
-    an empty table gives none.
-
-    ``rules`` has ``verdict``, ``host`` and ``path``, and may be empty. A rule is written and measured
-    as its host and path together. Of equally long ones the narrower host wins, and of equal ones
-    ``block``. A null path fits all paths. A rule without a host or one of the two verdicts is ignored.
+    The host follows the first ``://``, with A to Z lower-cased and any port kept. The path then
+    runs up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Where no rule
+    fits, ``rule`` is null and the verdict is the default. Every row is returned, repeated ones too,
+    and an empty table gives none.
+
+    ``rules`` has ``verdict``, ``host`` and ``path``, and may be empty. A rule is written and
+    measured as its host and path together. Of equally long ones the narrower host wins, and of
+    equal ones ``block``. A null path fits all paths. A rule without a host or one of the two
+    verdicts is ignored.
     """
     rules = _distinct_rules(rules)
-    domains = rules.select(F.col("domain").alias("prefix"), F.col("domain").alias("value")).distinct()
+    domains = rules.select(
+        F.col("domain").alias("prefix"), F.col("domain").alias("value")
+    ).distinct()
     address = F.coalesce(F.col(url).cast("string"), F.lit(""))
     parsed = pages.select(
         F.struct("*").alias("page"),

@@ -65,7 +65,9 @@ def components(ids: list[int], prints: list[int], distance: int) -> list[int]:
         while reached:
             if (row := reached.pop()) not in names:
                 names[row] = ids[first]
-                reached += np.flatnonzero(np.bitwise_count(values ^ values[row]) <= distance).tolist()
+                reached += np.flatnonzero(
+                    np.bitwise_count(values ^ values[row]) <= distance
+                ).tolist()
     return [names[row] for row in range(len(ids))]
 
 
@@ -76,10 +78,14 @@ def nearest(vectors: dict[int, list[float]], query: int, count: int) -> list[tup
     return [(others[row], cosines[row]) for row in np.lexsort((others, -cosines))[:count]]
 
 
-def matching_windows(text: str | None, item: str | None, window: int, allowed: int) -> dict[int, int]:
+def matching_windows(
+    text: str | None, item: str | None, window: int, allowed: int
+) -> dict[int, int]:
     """The fewest substitutions with which each window of the text equals one of the item."""
     own, other = (
-        np.array([pad] * allowed + regex.findall(r"[^\W_]+", (words or "").lower()) + [pad] * allowed)
+        np.array(
+            [pad] * allowed + regex.findall(r"[^\W_]+", (words or "").lower()) + [pad] * allowed
+        )
         for words, pad in ((text, "<"), (item, ">"))
     )
     if min(len(own), len(other)) < window:

@@ -20,7 +20,9 @@ def languages(spark, names, seeds=range(8)):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = table(spark, [(None, "zz"), ("12 !", "zz"), ("yyy", None)], "text string, lang string")
+    unusable = table(
+        spark, [(None, "zz"), ("12 !", "zz"), ("yyy", None)], "text string, lang string"
+    )
     return language_id.fit_languages(languages(spark, ["aa", "bb", "cc", "fa"]).union(unusable))
 
 
@@ -67,7 +69,9 @@ def test_too_few_languages_to_compare(spark, names, expected):
 def graded(seed):
     """A made-up text and its label: sentences, a menu, or one word over and over."""
     words = prose(seed, 40).split()
-    kinds = " the ".join(words) + ".", " of ".join(words) + ".", " | ".join(words), f"{words[0]} " * 60
+    kinds = " the ".join(
+        words
+    ) + ".", " of ".join(words) + ".", " | ".join(words), f"{words[0]} " * 60
     return kinds[seed % 4], int(seed % 4 < 2)
 
 
@@ -104,7 +108,9 @@ def test_groups_that_learn_side_by_side_agree_on_a_model(spark, monkeypatch):
 def test_odd_labels_and_repeated_rows_do_not_change_the_model(spark, weights):
     docs, labels = graded_tables(spark, range(40))
     more = documents(spark, [(None, "no id"), (50, "disputed"), (51, None), (52, "odd label")])
-    odd = table(spark, [(None, 1), (50, 0), (50, 1), (51, None), (52, 7), (53, 1)], "a bigint, b int")
+    odd = table(
+        spark, [(None, 1), (50, 0), (50, 1), (51, None), (52, 7), (53, 1)], "a bigint, b int"
+    )
     again = quality.fit_quality(docs.union(more).union(docs), labels.union(odd).union(labels))
     assert again == pytest.approx(weights)
 
@@ -130,4 +136,6 @@ def test_empty_tables_and_clashing_columns(spark, model, weights):
         lambda docs: quality.with_quality_scores(docs, weights),
     ):
         assert operator(documents(spark, [])).collect() == []
-        assert_clashes_are_harmless(operator, documents(spark, [(1, "abc"), (1, "abc"), (None, None)]))
+        assert_clashes_are_harmless(
+            operator, documents(spark, [(1, "abc"), (1, "abc"), (None, None)])
+        )

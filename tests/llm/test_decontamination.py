@@ -72,4 +72,6 @@ def test_empty_tables_and_clashing_columns(spark):
     docs, items = documents(spark, [(1, ITEM), (2, "clean")]), with_clashes(benchmark(spark, ITEM))
     assert benchmark_overlaps(documents(spark, []), items).collect() == []
     assert without_contaminated(docs, benchmark_overlaps(docs, benchmark(spark))).count() == 2
-    assert_clashes_are_harmless(lambda own: with_contamination(own, benchmark_overlaps(own, items)), docs)
+    assert_clashes_are_harmless(
+        lambda own: with_contamination(own, benchmark_overlaps(own, items)), docs
+    )

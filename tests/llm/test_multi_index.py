@@ -13,7 +13,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 
 def search(vectors, queries=None, **options):
     index, found = multi_index.build_index(vectors), defaultdict(list)
-    for row in sorted(multi_index.nearest_neighbours(index, queries or vectors, **options).collect()):
+    for row in sorted(
+        multi_index.nearest_neighbours(index, queries or vectors, **options).collect()
+    ):
         found[row.query_id].append((row.vec_id, pytest.approx(row.score, abs=1e-12)))
         assert row.rank == len(found[row.query_id])
     return found
@@ -27,7 +29,9 @@ def test_cells_are_walked_once_each_by_their_summed_distance():
 
 def test_clustered_vectors_need_a_small_budget_even_for_queries_it_was_not_measured_on(spark):
     random = np.random.default_rng(1)
-    points = np.repeat(random.normal(size=(100, 15)), 40, axis=0) + random.normal(0, 0.2, (4000, 15))
+    points = np.repeat(
+        random.normal(size=(100, 15)), 40, axis=0
+    ) + random.normal(0, 0.2, (4000, 15))
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, list(vectors.items()), SCHEMA)
     index = multi_index.build_index(rows, training_vectors=1000)

@@ -34,7 +34,9 @@ def write_corpus(folder, texts):
     labelled = [number for number in texts if number < 20 or 40 <= number < 55]
     labels = {"doc_id": labelled, "quality": [int(number in CLEAN) for number in labelled]}
     pq.write_table(pa.table(docs, schema), folder / "documents.parquet")
-    pq.write_table(pa.table(labels, pa.schema(dict.fromkeys(labels, pa.int64()))), folder / "labels.parquet")
+    pq.write_table(
+        pa.table(labels, pa.schema(dict.fromkeys(labels, pa.int64()))), folder / "labels.parquet"
+    )
     pq.write_table(pa.table({"item_id": [0], "text": [ITEM]}), folder / "benchmark.parquet")
     return str(folder)
 
@@ -72,7 +74,9 @@ def test_each_stage_takes_nulls_repeats_and_clashing_columns(spark, corpus, name
     docs = with_clashes(docs, "score", "fingerprint", "kept_bytes", "contaminated", "decoded")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus).toArrow()
     assert result.column_names[: len(docs.columns)] == docs.columns
-    assert all(set(result[own].to_pylist()) == {own} for own in (*CLASHING_NAMES, "score", "decoded"))
+    assert all(
+        set(result[own].to_pylist()) == {own} for own in (*CLASHING_NAMES, "score", "decoded")
+    )
     ids = sorted(result["doc_id"].to_pylist(), key=lambda doc_id: doc_id or 0)
     # The bias decides on texts without a word, and treats null and empty alike.
     assert ids == kept or (name == "quality_classifier" and ids == [row[0] for row in texts])

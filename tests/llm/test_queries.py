@@ -1,4 +1,4 @@
-"""The corpus jobs on the sample tables, against brute force, other libraries and held-out labels."""
+"""The corpus jobs on the sample tables, against brute force, libraries and held-out labels."""
 
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -52,7 +52,9 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, data_dir, texts
 
 
 def test_held_out_languages_are_recognized(spark, data_dir, column):
-    truth, predicted = column("documents", "lang"), by_id(queries.document_languages(spark, data_dir))
+    truth, predicted = column("documents", "lang"), by_id(
+        queries.document_languages(spark, data_dir)
+    )
     held_out = [doc_id for doc_id in truth if crc32(str(doc_id).encode()) % 3 == 1]
     assert predicted.keys() == truth.keys()
     assert [doc_id for doc_id in truth if predicted[doc_id][0]] == held_out
@@ -103,7 +105,9 @@ def test_neighbours_reach_the_recall_with_exact_scores(spark, data_dir, column):
     for row in queries.embedding_neighbours(spark, data_dir).orderBy("rank").collect():
         found[row.query_id].append((row.vec_id, pytest.approx(row.score, abs=1e-12)))
     assert set(found) == {vec_id for vec_id in vectors if vec_id % 50 == 0}
-    hits = [pair in found[query] for query in found for pair in brute_force.nearest(vectors, query, 5)]
+    hits = [
+        pair in found[query] for query in found for pair in brute_force.nearest(vectors, query, 5)
+    ]
     assert np.mean(hits) >= 0.95
 
 

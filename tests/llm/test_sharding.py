@@ -65,4 +65,6 @@ def test_few_rows_empty_tables_and_clashing_columns(spark):
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     sharding.write_shards(sharding.assign_shards(keys(spark, 50), 2), str(tmp_path / "out"), 10)
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(25)]
+    assert [
+        slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()
+    ] == [*range(25)]

@@ -62,7 +62,9 @@ def test_links_connect_what_all_near_pairs_would(spark, monkeypatch, distance, p
 
 def test_a_third_of_the_rows_may_be_copies_or_near_copies(strained):
     words = prose(0, 300).split()
-    near = [" ".join([*words[:place], "changed", *words[place + 1 :]]) for place in range(0, 300, 10)]
+    near = [
+        " ".join([*words[:place], "changed", *words[place + 1 :]]) for place in range(0, 300, 10)
+    ]
     texts = [*ODD_TEXTS, *near, *[prose(1, 50)] * 40, *(prose(seed, 30) for seed in range(2, 40))]
     docs = [*zip(range(len(texts), 0, -1), texts), (1, texts[-1])]
     ids, prints = [row[0] for row in docs], [brute_force.fingerprint(row[1]) for row in docs]

@@ -85,13 +85,17 @@ def test_split_groups_hot_anchors_and_small_shards_lose_nothing(strained, width)
 
 def test_repeats_are_found_across_the_segments_of_long_texts(spark):
     long = prose(7, 40_000)
-    docs = [(2, long), (1, long[31_000:33_000]), (3, "x" + long[5:]), (4, "z" * 99_000), (0, "z" * 50)]
+    docs = [
+        (2, long), (1, long[31_000:33_000]), (3, "x" + long[5:]), (4, "z" * 99_000), (0, "z" * 50)
+    ]
     assert_matches_brute_force(spark, docs, shard_bytes=40_000)
 
 
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     shared = prose(1, 20)
-    docs = [(1, f"é{shared}é"), (2, f"aũ{shared}èb"), (3, shared), (4, None), (5, ""), (None, shared)]
+    docs = [
+        (1, f"é{shared}é"), (2, f"aũ{shared}èb"), (3, shared), (4, None), (5, ""), (None, shared)
+    ]
     kept = substring_dedup.without_repeats(documents(spark, docs))
     assert values(kept, "doc_id", "text") == [docs[5], docs[0], (2, "ab"), (4, None), (5, "")]
 

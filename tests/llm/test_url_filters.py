@@ -72,7 +72,9 @@ def test_many_nested_rules_and_a_hot_url_match_brute_force(strained):
 
 
 def test_one_key_is_swept_in_many_tasks_with_the_same_stack(strained):
-    prefixes = table(strained, [(own, own) for own in ("", "a", "abc", "abd")], "prefix string, value string")
+    prefixes = table(
+        strained, [(own, own) for own in ("", "a", "abc", "abd")], "prefix string, value string"
+    )
     swept = with_prefix_stack(strained.range(2000), F.lit("abc"), prefixes)
     tasks = swept.groupBy("stack", F.spark_partition_id()).count().collect()
     assert {tuple(task.stack) for task in tasks} == {("", "a", "abc")}
