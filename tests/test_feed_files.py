@@ -73,7 +73,8 @@ def test_a_landing_folder_mixes_formats_and_survives_broken_files(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "line", ['{"ticker":"A"}] junk {"ticker":"B"}', '{"ticker":"A"},{"sentinel":""}]', "{},{}", "[{}]", "null"]
+    "line",
+    ['{"ticker":"A"}] junk {"ticker":"B"}', '{},{"sentinel":""}]', "{},{}", "[{}]", "null"],
 )
 def test_a_json_line_must_be_exactly_one_object(spark, line):
     assert values(parsed(spark, ("json", line)), "malformed", "ticker") == [(True, None)]
