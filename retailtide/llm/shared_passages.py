@@ -8,7 +8,7 @@ and neighbouring windows mostly share theirs. Two things follow, and neither los
 - All others can be sent to their anchor's *home*, one of the segments that have it. The windows of
   a copied passage mostly have the same home, so the passage travels in one piece.
 
-Anchors cross the shuffles as packed records, twenty bytes for about fourteen of text.
+Anchors cross the shuffles as packed records, one for about fourteen bytes of text.
 """
 
 from collections.abc import Iterator
@@ -20,20 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import Batches, joined_bytes, lengths, shuffle_width, split_bytes
+from retailtide.llm.frames import Batches, joined_bytes, lengths, shuffle_width
+from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
 from retailtide.operators.skew import rows_per_task
 
 SEGMENT_WINDOWS = 1 << 15
 MIN_WINDOW_BYTES = 8
 
-# A run of windows in one segment. The key is their anchor at first, and later its home.
-_RUN = np.dtype([("key", "<i8"), ("segment", "<i8"), ("start", "<u2"), ("stop", "<u2")])
-_PACKED = "bucket int, runs binary"
+# A run of windows in one segment. The key is their anchor, or its home once the run is ``homed``.
+_RUN = np.dtype(
+    [("key", "<i8"), ("segment", "<i8"), ("start", "<u2"), ("stop", "<u2"), ("homed", "?")]
+)
 _PASSAGES = "segment bigint, home bigint, start int, stop int"
 
 _HASHED_BYTES = 1 << 16
 _PACKED_BYTES = 1 << 23
-_BUCKET_TEXT_BYTES = 1 << 22
+_BUCKET_TEXT_BYTES = 1 << 24
 _MOST_HOT_ANCHORS = 1 << 20
 _SAMPLED_RUNS_OF_HOT_ANCHOR = 25
 _HOT_ANCHORS_PER_TASK = 40
@@ -47,15 +49,23 @@ def shared_passages(segments: DataFrame, width: int) -> DataFrame:
     """
     segments = segments.select("segment", "bytes")
     size = segments.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    buckets = max(4 * shuffle_width(segments), size // _BUCKET_TEXT_BYTES)
+    buckets = max(shuffle_width(segments), size // _BUCKET_TEXT_BYTES)
     hot = _hot_anchors(segments, width, size)
-    anchored = segments.mapInArrow(partial(_packed_by_anchor, width, hot, buckets), _PACKED)
-    homed = (
-        anchored.repartition(buckets // 4, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: _homed(packed, buckets), _PACKED)
-    )
-    return homed.groupBy("bucket").applyInArrow(_joined_up, _PASSAGES)
+    anchored = segments.mapInArrow(partial(_packed_by_anchor, width, hot, buckets), PACKED)
+    homed = by_bucket(anchored, buckets).mapInArrow(partial(_homed, buckets), PACKED)
+    return by_bucket(homed, buckets).mapInArrow(_joined_up, _PASSAGES)
+
+
+def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the string of ``length``, which is eight or more, that starts at every byte."""
+    words = ragged.words_at_every_byte(data, 8)
+    words *= _ODD_MULTIPLIERS[0]
+    words ^= words >> 32
+    hashes = words[length - 8 :].copy()
+    for offset in range(0, length - 8, 8):
+        hashes *= _ODD_MULTIPLIERS[1]
+        hashes += words[offset : offset + len(hashes)]
+    return hashes
 
 
 def _hot_anchors(segments: DataFrame, width: int, size: int) -> pa.Table:
@@ -85,41 +95,40 @@ def _hot_anchors(segments: DataFrame, width: int, size: int) -> pa.Table:
 
 
 def _packed_by_anchor(width: int, hot: pa.Table, buckets: int, batches: Batches) -> Batches:
-    """Runs by anchor. Those of hot anchors have their home at once, and take negative buckets."""
+    """Runs by anchor. Those of hot anchors have their home at once, and go by segment."""
     anchors, homes = hot["anchor"].to_numpy(), hot["home"].to_numpy()
     for runs in _anchored_runs(width, batches):
         places = np.searchsorted(anchors, runs["key"])
         is_hot = places < len(anchors)
         is_hot[is_hot] = anchors[places[is_hot]] == runs["key"][is_hot]
-        homed, others = runs.compress(is_hot), runs.compress(~is_hot)
-        homed["key"] = homes[places[is_hot]]
-        yield _packed(others, others["key"] % buckets)
-        yield _packed(homed, ~(homed["segment"] % buckets))
+        runs["homed"] = is_hot
+        runs["key"][is_hot] = homes[places[is_hot]]
+        yield pack(runs, np.where(is_hot, runs["segment"], runs["key"]) % buckets)
 
 
-def _homed(packed: pa.Table, buckets: int) -> pa.Table:
+def _homed(buckets: int, batches: Batches) -> Batches:
     """The runs whose anchor is in several segments, with its home as their key, by segment."""
-    runs = _unpacked(packed)
-    if packed["bucket"][0].as_py() >= 0:
-        runs = runs.take(np.argsort(runs["key"]))
-        firsts, counts = ragged.runs(runs["key"])
-        homes = np.minimum.reduceat(runs["segment"], firsts)
-        shared = homes != np.maximum.reduceat(runs["segment"], firsts)
-        runs["key"] = np.repeat(homes, counts)
-        runs = runs.compress(np.repeat(shared, counts))
-    return pa.table(_packed(runs, runs["segment"] % buckets))
-
-
-def _joined_up(packed: pa.Table) -> pa.Table:
+    runs = unpack(batches, _RUN)
+    hot, runs = runs.compress(runs["homed"]), runs.compress(~runs["homed"])
+    runs = runs.take(np.argsort(runs["key"]))
+    firsts, counts = ragged.runs(runs["key"])
+    homes = np.minimum.reduceat(runs["segment"], firsts)
+    shared = homes != np.maximum.reduceat(runs["segment"], firsts)
+    runs["key"] = np.repeat(homes, counts)
+    runs = np.concatenate([hot, runs.compress(np.repeat(shared, counts))])
+    yield pack(runs, runs["segment"] % buckets)
+
+
+def _joined_up(batches: Batches) -> Batches:
     """Neighbouring runs with one home as one passage."""
-    runs = _unpacked(packed)
+    runs = unpack(batches, _RUN)
     numbers = np.unique(runs["segment"], return_inverse=True)[1]
     runs = runs.take(np.argsort(numbers * SEGMENT_WINDOWS + runs["start"]))
     heads = ragged.run_heads(runs["segment"]) | ragged.run_heads(runs["key"])
     heads[1:] |= runs["start"][1:] > runs["stop"][:-1]
     firsts = runs.compress(heads)
     stops = np.maximum.reduceat(runs["stop"], np.flatnonzero(heads))
-    return pa.table(
+    yield pa.record_batch(
         {
             "segment": firsts["segment"],
             "home": firsts["key"],
@@ -159,28 +168,9 @@ def _runs_of(segments: pa.RecordBatch, width: int) -> np.ndarray:
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window at every byte."""
     hashed = max(8, width // 16 * 8)
-    words = ragged.words_at_every_byte(data, 8)
-    words *= _ODD_MULTIPLIERS[0]
-    words ^= words >> 32
-    hashes = words[: len(data) - hashed + 1].copy()
-    for offset in range(8, hashed, 8):
-        hashes *= _ODD_MULTIPLIERS[1]
-        hashes += words[offset : offset + len(hashes)]
-    covered = hashed
+    hashes, covered = substring_hashes(data, hashed), hashed
     while covered < width:
         step = min(covered - hashed + 1, width - covered)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
     return hashes.view(np.int64)
-
-
-def _packed(runs: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    buckets = buckets.astype(np.int32)
-    order = np.argsort(buckets)
-    firsts, counts = ragged.runs(buckets[order])
-    records = split_bytes(runs.take(order).view(np.uint8), counts * _RUN.itemsize)
-    return pa.record_batch({"bucket": buckets[order[firsts]], "runs": records})
-
-
-def _unpacked(packed: pa.Table) -> np.ndarray:
-    return joined_bytes(packed["runs"].combine_chunks()).view(_RUN)

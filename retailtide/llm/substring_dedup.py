@@ -31,8 +31,14 @@ from retailtide.llm.frames import (
     unpacked,
     with_computed,
 )
-from retailtide.llm.shared_passages import MIN_WINDOW_BYTES, SEGMENT_WINDOWS, shared_passages
-from retailtide.llm.suffix_arrays import MergedWindows, common_prefixes, suffix_array
+from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
+from retailtide.llm.shared_passages import (
+    MIN_WINDOW_BYTES,
+    SEGMENT_WINDOWS,
+    shared_passages,
+    substring_hashes,
+)
+from retailtide.llm.suffix_arrays import MergedWindows, common_prefixes, suffix_array, windows_at
 from retailtide.operators.skew import lookup
 from retailtide.sources.scratch import discard, materialize
 
@@ -114,7 +120,10 @@ def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -
     segments = _segments(texts, width)
     routes = _settled(shared_passages(segments, width))
     size = F.col("stop") - F.col("start") + (width - 1)
-    homes = routes.groupBy("home").agg(F.ceil(F.sum(size) / group_bytes).alias("parts"))
+    volume = routes.agg(F.sum(size)).first()[0] or 0
+    tasks = max(shuffle_width(texts), volume // _TASK_BYTES)
+    part_bytes = min(group_bytes, max(shard_bytes, volume // tasks))
+    homes = routes.groupBy("home").agg(F.ceil(F.sum(size) / part_bytes).alias("parts"))
     split = lookup(routes, homes.where(F.col("parts") > 1), ["home"], "left", "segment")
     passages = segments.join(split, "segment").select(
         F.xxhash64("home", F.pmod("segment", "parts")).alias("group"),
@@ -124,24 +133,19 @@ def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -
         (F.col("offset") + F.col("start")).alias("start"),
         _slice(F.col("start"), size).alias("bytes"),
     )
-    tasks = max(shuffle_width(texts), (routes.agg(F.sum(size)).first()[0] or 0) // _TASK_BYTES)
-    verdicts = _settled(_judged(passages.repartition(tasks, "group"), width, shard_bytes))
+    ordered = passages.repartition(tasks, "group").sortWithinPartitions("group", "owner")
+    verdicts = _settled(ordered.mapInArrow(partial(_judge_shards, width, shard_bytes), _VERDICTS))
     discard(routes)
 
-    undecided = verdicts.where(F.col("bytes").isNotNull())
-    window = _slice(F.col("step"), F.lit(width))
-    windows = undecided.withColumn(
-        "step", F.explode(F.sequence(F.lit(0), F.length("bytes") - width))
-    ).select(
-        F.xxhash64(window).alias("group"),
-        F.lit(False).alias("split"),
-        "owner",
-        "digest",
-        (F.col("start") + F.col("step")).alias("start"),
-        window.alias("bytes"),
-    )
-    decided_later = _judged(windows.repartition("group"), width, shard_bytes)
-    return verdicts.where(F.col("bytes").isNull()).unionByName(decided_later)
+    decided = F.col("bytes").isNull()
+    windows = verdicts.agg(F.sum(F.length("bytes") - width + 1)).first()[0]
+    if not windows:
+        return verdicts
+    tasks = max(shuffle_width(texts), windows * width // _TASK_BYTES)
+    undecided = verdicts.where(~decided).repartition(tasks, "owner", "start")
+    dealt = by_bucket(undecided.mapInArrow(partial(_deal_windows, width, tasks), PACKED), tasks)
+    rest = dealt.mapInArrow(partial(_judge_windows, width, shard_bytes), _VERDICTS)
+    return verdicts.where(decided).unionByName(rest)
 
 
 def _segments(texts: DataFrame, width: int) -> DataFrame:
@@ -170,9 +174,33 @@ def _settled(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _judged(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    ordered = passages.sortWithinPartitions("group", "owner")
-    return ordered.mapInArrow(partial(_judge_shards, width, shard_bytes), _VERDICTS)
+def _window_record(width: int) -> np.dtype:
+    fields = {"group": "<i8", "owner": "<i8", "digest": "<i4", "start": "<i4", "bytes": f"S{width}"}
+    return np.dtype(list(fields.items()))
+
+
+def _deal_windows(width: int, buckets: int, batches: Batches) -> Batches:
+    """Every window of the passages on its own, packed by a hash of its content."""
+    for batch in batches:
+        for part in ragged.chunks(lengths(batch["bytes"]), _TASK_BYTES // width):
+            shard = _Shard(batch[part], width)
+            starts = np.flatnonzero(shard.is_window)
+            records = np.empty(len(starts), _window_record(width))
+            for name in ("owner", "digest", "start"):
+                records[name] = shard.per_byte(name)[starts]
+            records["start"] += starts - np.repeat(shard.offsets[:-1], shard.sizes)[starts]
+            records["group"] = substring_hashes(shard.data, width).view(np.int64)[starts]
+            records["bytes"] = windows_at(shard.data, starts, width)
+            yield pack(records, records["group"] % buckets)
+
+
+def _judge_windows(width: int, shard_bytes: int, batches: Batches) -> Batches:
+    records = unpack(batches, _window_record(width))
+    records = records.take(np.lexsort((records["owner"], records["group"])))
+    columns = {name: records[name].copy() for name in records.dtype.names}
+    columns["bytes"] = split_bytes(columns["bytes"].view(np.uint8), np.full(len(records), width))
+    passages = pa.record_batch(columns | {"split": np.zeros(len(records), bool)})
+    return _judge_shards(width, shard_bytes, iter([passages]))
 
 
 @dataclass

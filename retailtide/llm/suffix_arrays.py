@@ -73,6 +73,11 @@ def common_prefixes(
     return shared[order]
 
 
+def windows_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The strings of ``width`` bytes at the starts, as values that NumPy sorts and searches."""
+    return np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))[starts]
+
+
 class MergedWindows:
     """The distinct windows of the shards merged so far, sorted, each with its smallest owner."""
 
@@ -85,8 +90,7 @@ class MergedWindows:
 
         Returns the smallest owner that each has in this shard or an earlier one.
         """
-        kind = self._windows.dtype
-        windows = np.ndarray(len(data) - kind.itemsize + 1, kind, data, strides=(1,))[starts]
+        windows = windows_at(data, starts, self._windows.itemsize)
         places = np.searchsorted(self._windows, windows)
         known = places < len(self._windows)
         known[known] = self._windows[places[known]] == windows[known]
