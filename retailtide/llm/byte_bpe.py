@@ -8,9 +8,9 @@ so no byte is reached twice.
 """
 
 import base64
+import struct
 import sys
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import pretokens
-from retailtide.llm.frames import lengths, text_bytes, unpacked, with_computed
+from retailtide.llm.frames import joined_bytes, lengths, split_bytes, text_bytes, with_computed
 from retailtide.llm.ragged import offsets_of
 
 _REMEMBERED_PAIRS = 300_000
 # Above every id, and odd, so that both ids of a packed pair reach the low bits of its hash.
 _PAIR_BASE = 0x9E3779B1
 _NO_TOKEN = -1
+_ID = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -52,39 +53,41 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", packed: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, in which special strings are ordinary text.
 
-    Each row is encoded on its own, without a shuffle, so repeated rows stay and an empty table gives
-    none. A null or empty text has no ids. Of equal pairs, the leftmost merges first.
+    They are an array, or if ``packed`` the little-endian 32-bit integers that trainers map from
+    disk. Each row is encoded on its own, without a shuffle, so repeated rows stay and an empty
+    table gives none. A null or empty text has no ids. Of equal pairs, the leftmost merges first.
     """
-    encoded = partial(_encode_slices, vocabulary)
-    return with_computed(docs, text_bytes(text), encoded, "token_ids array<int>")
+    schema = "token_ids binary" if packed else "token_ids array<int>"
+    return with_computed(
+        docs, text_bytes(text), partial(_encode_slices, vocabulary, packed), schema
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for; cast them to a string for the text.
+    """Add ``decoded``, the bytes that ids in either form stand for; as a string they are the text.
 
-    It is empty for no ids, and null if the array is null or holds a null or unknown id.
+    It is empty for no ids, and null if the ids are null, cut off, or hold a null or unknown one.
     """
     decoded = partial(_decode_slices, vocabulary)
     return with_computed(rows, F.col(token_ids), decoded, "decoded binary")
 
 
 def encode_checked(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, their number ``n_tokens``, and ``round_trips``: if they decode to the text."""
-    packed, own_text = docs.select(F.struct("*").alias("row")), f"row.{text}"
-    added = {
-        "token_ids": F.col("token_ids"),
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == text_bytes(own_text),
-    }
-    return unpacked(decode(encode(packed, vocabulary, text=own_text), vocabulary), "row", added)
+    """``encode``, and add ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
+    schema = "token_ids array<int>, n_tokens bigint, round_trips boolean"
+    return with_computed(docs, text_bytes(text), partial(_checked_slices, vocabulary), schema)
 
 
 class Encoder(dict):
     """Maps a pre-token to its ids as packed 32-bit integers, and remembers recent ones."""
 
+    __slots__ = ("_ranks", "_tokens", "_shorter", "_compatible", "_automaton")
+
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items() if token}
@@ -93,26 +96,27 @@ class Encoder(dict):
         # The automaton works on strings, and Latin-1 makes each byte one character.
         self._automaton = ahocorasick.Automaton()
         for rank, token in self._tokens.items():
-            self._automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self._automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self._automaton.make_automaton()
 
     def __missing__(self, pretoken: str) -> bytes:
-        packed = self.ids(pretokens.as_bytes(pretoken)).tobytes()
+        ids = self.ids(pretokens.as_bytes(pretoken))
+        packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(pretoken) <= pretokens.REMEMBERED_LENGTH:
             if len(self) >= pretokens.REMEMBERED_PRETOKENS:
                 self.clear()
             self[pretoken] = packed
         return packed
 
-    def ids(self, piece: bytes) -> array:
+    def ids(self, piece: bytes) -> list[int]:
         if piece in self._ranks:
-            return array("i", [self._ranks[piece]])
+            return [self._ranks[piece]]
         # Matches come by their ends, so the last one to start at a byte is the longest.
-        untried = array("i", [_NO_TOKEN]) * len(piece)
-        for last, (rank, size) in self._automaton.iter(piece.decode("latin-1")):
-            untried[last + 1 - size] = rank
+        untried = [_NO_TOKEN] * len(piece)
+        for last, (rank, before) in self._automaton.iter(piece.decode("latin-1")):
+            untried[last - before] = rank
         tokens, shorter, compatible = self._tokens, self._shorter, self._compatible
-        ids, position, end = array("i", [_NO_TOKEN]), 0, len(piece)
+        ids, position, end = [_NO_TOKEN], 0, len(piece)
         while position < end:
             token = untried[position]
             if token == _NO_TOKEN:
@@ -160,23 +164,55 @@ class _CompatiblePairs(dict):
         return parts
 
 
-def _encode_slices(vocabulary: Vocabulary, slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-    encoder, pattern = Encoder(vocabulary.ranks), regex.compile(vocabulary.pattern)
+def _encode_slices(vocabulary: Vocabulary, packed: bool, slices: Iterator[pa.Array]) -> Iterator:
+    for ids in map(_encoding(vocabulary), slices):
+        yield [ids if packed else _as_lists(ids)]
+
+
+def _decode_slices(vocabulary: Vocabulary, slices: Iterator[pa.Array]) -> Iterator:
+    for content in map(_decoding(vocabulary), map(_as_lists, slices)):
+        yield [content]
+
+
+def _checked_slices(vocabulary: Vocabulary, slices: Iterator[pa.Array]) -> Iterator:
+    encoded, decoded = _encoding(vocabulary), _decoding(vocabulary)
     for texts in slices:
-        packed, ends = bytearray(), [0]
+        ids = _as_lists(encoded(texts))
+        yield ids, lengths(ids), pc.equal(decoded(ids), texts)
+
+
+def _encoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    encoder, pattern = Encoder(vocabulary.ranks), regex.compile(vocabulary.pattern)
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        buffer, ends = bytearray(), [0]
         for content in texts.to_pylist():
             for pieces in pretokens.pretokens(pattern, pretokens.as_text(content)):
-                packed += b"".join(map(encoder.__getitem__, pieces))
-            ends.append(len(packed) // 4)
-        yield [pa.ListArray.from_arrays(ends, np.frombuffer(packed, np.int32))]
+                buffer += b"".join(map(encoder.__getitem__, pieces))
+            ends.append(len(buffer))
+        return split_bytes(np.frombuffer(buffer, np.uint8), np.diff(ends))
 
+    return encoded
 
-def _decode_slices(vocabulary: Vocabulary, slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+
+def _decoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_rank) + 1
     tokens = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
-    for lists in slices:
+
+    def decoded(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         spelled = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         ends = offsets_of(lengths(lists))
-        yield [pc.binary_join(pa.ListArray.from_arrays(ends, spelled, mask=lists.is_null()), b"")]
+        return pc.binary_join(pa.ListArray.from_arrays(ends, spelled, mask=lists.is_null()), b"")
+
+    return decoded
+
+
+def _as_lists(ids: pa.Array) -> pa.Array:
+    if pa.types.is_nested(ids.type):
+        return ids
+    broken = pc.or_(ids.is_null(), pa.array(lengths(ids) % _ID.itemsize > 0))
+    whole = pc.if_else(broken, b"", ids)
+    ends = offsets_of(lengths(whole) // _ID.itemsize)
+    return pa.ListArray.from_arrays(ends, joined_bytes(whole).view(_ID), mask=broken)

@@ -4,11 +4,6 @@ They read ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``be
 text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
-from collections.abc import Iterator
-from hashlib import sha256
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +20,7 @@ from retailtide.llm import (
     url_filters,
 )
 from retailtide.llm.corpus import default_vocabulary, in_fold, quality_model, read_corpus
-from retailtide.llm.frames import text_bytes, with_computed
+from retailtide.llm.frames import text_bytes
 from retailtide.llm.pretokens import vocabulary_path
 from retailtide.llm.url_filters import ALLOW, BLOCK, Rule
 
@@ -43,10 +38,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks: str | None = No
     """Encode every document and decode it again, with a digest of the ids and of the result."""
     vocabulary = byte_bpe.Vocabulary.read(ranks) if ranks else default_vocabulary()
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary).drop("text"), vocabulary)
-    digested = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return with_computed(digested, F.col("token_ids"), _id_digests, "ids_sha256 string").select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    encoded = byte_bpe.encode(docs, vocabulary, packed=True).drop("text")
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.floor(F.length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -67,12 +64,16 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) ->
         F.lit("rows").alias("law"),
     )
     # With bounded loads a key's shard in a larger ring depends on all other keys, so none is given.
-    return sharding.assign_shards(manifest, shards).withColumn("grown_shard", F.lit(None).cast("int"))
+    return sharding.assign_shards(manifest, shards).withColumn(
+        "grown_shard", F.lit(None).cast("int")
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
     """Allow or block every page by its URL. ``rules`` is a Parquet table of verdict, host, path."""
-    listed = spark.read.parquet(rules) if rules else url_filters.rule_table(spark, _DEFAULT_URL_RULES)
+    listed = spark.read.parquet(rules) if rules else url_filters.rule_table(
+        spark, _DEFAULT_URL_RULES
+    )
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     return url_filters.judge_urls(pages, listed).drop("url")
 
@@ -135,8 +136,3 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3
 
 def _n_bytes() -> Column:
     return F.length(text_bytes("text")).cast("long").alias("n_bytes")
-
-
-def _id_digests(slices: Iterator[pa.Array]) -> Iterator[list[list[str]]]:
-    for lists in slices:
-        yield [[sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists]]

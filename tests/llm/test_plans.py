@@ -29,7 +29,9 @@ def test_every_step_stays_in_the_jvm_and_is_spread(spark, data_dir, monkeypatch,
     assert not re.search(f"{PYTHON}|Cartesian|NestedLoop|SinglePartition", "".join(plans))
 
 
-@pytest.mark.parametrize(("job", "steps"), [(queries.bpe_round_trip, 3), (queries.document_token_counts, 1)])
+@pytest.mark.parametrize(
+    ("job", "steps"), [(queries.bpe_round_trip, 2), (queries.document_token_counts, 1)]
+)
 def test_tokenizing_takes_no_shuffle_and_each_step_runs_once(spark, data_dir, job, steps):
     plan = plan_of(job(spark, data_dir))
     assert "Exchange" not in plan

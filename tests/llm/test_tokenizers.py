@@ -3,6 +3,7 @@
 import dataclasses
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,7 +53,8 @@ def test_the_longest_match_is_given_up_where_merging_would_not_make_it():
 def test_what_an_encoder_remembers_is_bounded(vocabulary, monkeypatch):
     monkeypatch.setattr(pretokens, "REMEMBERED_PRETOKENS", 10)
     encoder = byte_bpe.Encoder(vocabulary.ranks)
-    assert all(encoder[word] == encoder.ids(word.encode()).tobytes() for word in prose(3, 99).split())
+    for word in prose(3, 99).split():
+        assert np.frombuffer(encoder[word], "<i4").tolist() == encoder.ids(word.encode())
     assert len(encoder) <= 10
 
 
@@ -81,6 +83,15 @@ def test_ids_that_are_no_tokens_decode_to_null(spark, vocabulary):
     assert decoded.to_pylist() == [b"ab", b"", None, None, None, None]
 
 
+def test_packed_ids_decode_unless_they_are_cut_off(spark, vocabulary):
+    encoded = byte_bpe.encode(documents(spark, [(0, "a!")]), vocabulary, packed=True).first()
+    assert encoded.token_ids == bytes([64, 0, 0, 0, 0, 0, 0, 0])
+    packed = [encoded.token_ids[:-1], encoded.token_ids, b"", None]
+    rows = table(spark, list(enumerate(packed)), "n int, token_ids binary")
+    decoded = byte_bpe.decode(rows, vocabulary).toArrow().sort_by("n")["decoded"]
+    assert decoded.to_pylist() == [None, b"a!", b"", None]
+
+
 def test_odd_and_long_texts_have_the_counts_of_the_tokenizers_library(spark, merges):
     counted = token_counts.with_token_counts(documents(spark, list(enumerate(TEXTS))), merges)
     counts = counted.toArrow().sort_by("doc_id")["n_tokens"].to_pylist()
@@ -113,4 +124,6 @@ def test_empty_tables_and_clashing_columns(spark, vocabulary, merges):
         lambda docs: token_counts.with_token_counts(docs, merges),
     ):
         assert operator(documents(spark, [])).collect() == []
-        assert_clashes_are_harmless(operator, documents(spark, [(1, "one"), (1, "one"), (None, None)]))
+        assert_clashes_are_harmless(
+            operator, documents(spark, [(1, "one"), (1, "one"), (None, None)])
+        )
