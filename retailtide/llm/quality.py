@@ -34,6 +34,7 @@ _TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
 _SPACE = re.compile(rb"\s|\Z")
 _TOKENIZED_BYTES = 1 << 20
 _GROUP_EXAMPLES = 2_000
+_GROUP_FEATURES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,10 @@ def fit_quality(
         sample = sample.groupBy("id", "label").agg(F.min("bytes").alias("bytes"))
         schema = "slots array<int>, values array<float>"
         examples = frames.with_computed(sample, F.col("bytes"), _feature_slices, schema)
-        examples = materialize(examples.drop("bytes").withColumn("turn", F.xxhash64("id")))
-        groups = -(-examples.count() // _GROUP_EXAMPLES)
+        examples = examples.withColumns({"turn": F.xxhash64("id"), "size": F.size("slots")})
+        examples = materialize(examples.drop("bytes"))
+        needed = F.greatest(F.count("*") / _GROUP_EXAMPLES, F.sum("size") / _GROUP_FEATURES)
+        groups = examples.agg(F.ceil(needed)).first()[0]
         for _ in range(learner.epochs if groups else 0):
             state = state + _mean_change(examples, groups, learner, state)
     return learner.weights(state)
