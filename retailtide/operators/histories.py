@@ -12,7 +12,7 @@ from retailtide.operators.group_flow import MARKET
 from retailtide.operators.keys import new_rows
 from retailtide.operators.lists import LARGE
 from retailtide.operators.sessions import with_date
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import lookup, measured
 from retailtide.schemas import (
     BAR_KEY,
     BASKET_HISTORY,
@@ -84,7 +84,7 @@ def append_basket_flow(load: Load, rows: DataFrame, on_duplicate: str = "error")
 def append_daily(load: Load, bars: DataFrame, on_duplicate: str = "error") -> DataFrame:
     """Append bars with their average volume. A late bar does not rewrite the later averages."""
     same_dates = stored_beside(load, DAILY_HISTORY, bars)
-    added = new_rows(bars, same_dates, DAILY_HISTORY.key, on_duplicate)
+    added = measured(new_rows(bars, same_dates, DAILY_HISTORY.key, on_duplicate))
     return load.append(DAILY_HISTORY, with_average_volume(added, load.read(DAILY_HISTORY))).rows
 
 

@@ -7,10 +7,12 @@ enough to broadcast, and ``spark.retailtide.rowsPerTask`` how many rows make a k
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailtide.sources.files import Files
 from retailtide.sources.scratch import is_materialized, materialize
 
 ROWS_PER_TASK_SETTING = "spark.retailtide.rowsPerTask"
@@ -19,6 +21,7 @@ DEFAULT_ROWS_PER_TASK = 200_000
 # The bound on the list of hot keys, which is broadcast.
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
+_MOST_FOOTERS = 16
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -49,6 +52,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
     """
     spark = rows.sparkSession
     per_task = max(1, rows_per_task(spark) // fan_out)
+    if _has_at_most(rows, per_task):
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / per_task)
     sample = rows.select(*keys).sample(fraction=fraction, seed=0)
 
@@ -102,3 +107,11 @@ def lookup(
     if is_small(details):
         return facts.join(F.broadcast(details), list(keys), how)
     return salted_join(facts, details, keys, how, spread)
+
+
+def _has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether the rows come from a few files with so few rows. Their footers save a job."""
+    files = [unquote(uri) for uri in rows.inputFiles()] if is_small(rows) else []
+    if not 0 < len(files) <= _MOST_FOOTERS or not all(own.endswith(".parquet") for own in files):
+        return False
+    return sum(Files(rows.sparkSession, own).parquet_rows(own) for own in files) <= count

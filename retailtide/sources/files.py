@@ -24,6 +24,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -46,6 +47,16 @@ class Files:
         finally:
             stream.close()
 
+    def parquet_rows(self, path: str) -> int:
+        """How many rows a Parquet file has, by its footer."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file that appears complete or not at all."""
         draft = f"{path.rpartition('/')[0]}/_{uuid4().hex}"

@@ -1,6 +1,7 @@
 """The learned and approximate results, against brute force and against planted truth."""
 
 import itertools
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from retailtide.models.profiles import power_profiles
 from retailtide.operators.components import connected_components
 from retailtide.plans.research import queries as research
 from retailtide.schemas import DAILY_HISTORY, TICKER_LISTS
+from retailtide.sources.tables import read_table
 from retailtide.statements import Statements
 from tests.building import bar, day, frame, values, write_table
 from tests.comparing import run_sql
@@ -246,3 +248,12 @@ def test_regime_chances_equal_a_sum_over_all_paths(spark):
         (day(number), regimes.REGIMES[row.argmax()], pytest.approx(row.max() / row.sum()))
         for number, row in enumerate(chances)
     ]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, data_dir):
+    daily = read_table(spark, data_dir, DAILY_HISTORY)
+    series, habits = regimes.flow_series(daily), clusters.trading_habits(daily)
+    for learn in (partial(regimes.learn_regimes, series), partial(clusters.learn_kinds, habits)):
+        cut_short = learn(max_passes=1).to_frame(spark)
+        assert set(values(cut_short, "passes", "converged")) == {(1, False)}
+        assert learn().converged

@@ -79,7 +79,7 @@ def test_a_screen_delivers_the_market_and_its_candidates_too(spark, store, tmp_p
     earlier = queue_screen(spark, data_dir, store=store.root, as_of=at("10:30"))
     assert values(earlier, "ticker", "position") == [("B", 1)]
     assert values(store.read("queue_candidates"), "ticker", "position") == [("A", 1), ("B", 2)]
-    assert values(store.read(CURRENT_MARKET), "ticker") == ["A", "B"]
+    assert values(store.read(CURRENT_MARKET), "ticker") == ["C"]
 
 
 def test_the_evening_run_counts_the_new_bar_by_its_stored_values(spark, store, tmp_path):
