@@ -43,7 +43,7 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 0.1
-    l1: float = 0.001
+    l1: float = 0.2
     l2: float = 0.01
     epochs: int = 2
     updates_per_epoch: int = 6_000
