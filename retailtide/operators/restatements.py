@@ -31,12 +31,14 @@ def restate(load: Load, exports: DataFrame) -> DataFrame:
     That log compares the history with how it would be without any correction, so a rerun gives
     it again. Only tickers with corrected or new bars are summarized anew.
     """
-    if not load.holds(BAR_SUMMARY):
-        load.append(BAR_SUMMARY, bar_summary(load.read(DAILY_HISTORY)))
+    if load.holds(BAR_SUMMARY):
+        stale = _with_new_bars(load)
+    else:
+        stale = load.append(BAR_SUMMARY, bar_summary(load.read(DAILY_HISTORY))).rows.limit(0)
     load_corrected_bars(load, exports)
     originals = load.read(ORIGINAL_BARS)
-    stale = materialize(originals.select("ticker").union(_with_new_bars(load)).distinct())
-    bars = select_tickers(load.read(DAILY_HISTORY), stale)
+    stale = materialize(originals.select("ticker").union(stale.select("ticker")).distinct())
+    bars = materialize(select_tickers(load.read(DAILY_HISTORY), stale))
     fresh = materialize(bar_summary(bars))
     outdated = fresh.exceptAll(select_tickers(load.read(BAR_SUMMARY), stale))
     changes = _changes(bar_summary(before_corrections(bars, originals)), fresh)

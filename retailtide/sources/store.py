@@ -239,7 +239,7 @@ class Load(Version):
         rows = rows.selectExpr(*(_stored_column(table, name) for name in table.columns))
         if table.dated_by is None:
             rows.write.parquet(path)
-            folders, dates = [write], []
+            folders, dates = [write] if self._has_rows(path) else [], []
         else:
             by_day = rows.withColumn(_DAY, F.to_date(table.dated_by))
             if rebalance:
@@ -290,6 +290,11 @@ class Load(Version):
                 return self._publish_after(self.store.version())
         return self._publish_after(self.store.version())
 
+    def _has_rows(self, path: str) -> bool:
+        """For no rows Spark writes one empty file, which later reads need not open."""
+        names = self.store.files.names(path)
+        return any(self.store.files.parquet_rows(f"{path}/{name}") for name in names)
+
     def _publish_after(self, newest: Version) -> None:
         """Write the version after ``newest``, unless another job has just taken its number."""
         for name, contents in self.tables.items():

@@ -12,7 +12,6 @@ from retailtide.operators.cleaning import (
     DEFAULT_RULES,
     agreed_quotes,
     closing_snapshots,
-    conflicting_keys,
     exclude_instruments,
     reconcile_quotes,
     rejected_snapshots,
@@ -44,7 +43,7 @@ from retailtide.session import concurrently
 from retailtide.sources.feed_files import parse_feed_files
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Load
-from retailtide.streaming.memory import memory_table, remember
+from retailtide.streaming.memory import Touched, memory_table, remember
 from retailtide.streaming.runner import StreamJob, with_every_file
 
 LIVE_BARS = Table("live_bars", {"ticker": "string", "date": "date"} | BAR_VALUES, BAR_KEY, "date")
@@ -90,39 +89,19 @@ def tick_job() -> StreamJob:
     All the rows of a conflict are quarantined, those of earlier batches too. A tick that was stored
     before this stream saw its key stays.
     """
-    key = list(TICK_KEY)
-
-    def conflicts_in(quotes: DataFrame) -> DataFrame:
-        return conflicting_keys(reconcile_quotes(quotes.drop(*_AS_IT_CAME)))
 
     def apply(load: Load, raw: DataFrame) -> None:
         distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
         distinct = distinct.withColumn("raw", F.struct(*MARKET_SNAPSHOTS.columns))
         touched = remember(load, _TICK_QUOTES, _ordinary_rows(distinct, *_AS_IT_CAME))
-        conflicts = materialize(conflicts_in(touched.so_far))
-        disputed = touched.earlier.join(conflicts, key, "left_semi")
-        overturned = disputed.join(conflicts_in(disputed), key, "left_anti")
-        stored, own = (
-            stored_within(load, table, touched.dates, touched.span)
-            for table in (TICK_HISTORY, _OWN_TICKS)
-        )
-        quotes = touched.arrived.drop(*_AS_IT_CAME).where(DEFAULT_RULES.in_session())
-        ticks = tick_rows(quotes.join(conflicts, key, "left_anti")).distinct()
-        same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
-        added = new_rows(ticks, same_times, TICK_KEY, "skip")
-
-        def append(table: Table) -> None:
-            load.note_span(table, load.append(table, added), touched.span)
-
-        def revise_ticks() -> None:
-            withdraw(load, TICK_HISTORY, own.join(overturned, key, "left_semi"))
-            append(TICK_HISTORY)
+        conflicts = materialize(_conflicts(touched))
 
         def quarantine() -> None:
-            rejected = rejected_snapshots(raw, conflicts)
+            rejected = rejected_snapshots(raw, conflicts.select(*TICK_KEY))
+            overturned = touched.earlier.join(conflicts.where("is_new"), [*TICK_KEY], "left_semi")
             load.append(REJECTED_SNAPSHOTS, rejected.unionByName(_as_conflicts(overturned)))
 
-        concurrently(load.spark, revise_ticks, lambda: append(_OWN_TICKS), quarantine)
+        concurrently(load.spark, lambda: _revise_ticks(load, touched, conflicts), quarantine)
 
     return StreamJob("ticks", MARKET_SNAPSHOTS, apply)
 
@@ -225,6 +204,33 @@ def _ordinary_rows(raw: DataFrame, *kept: str) -> DataFrame:
     return exclude_instruments(type_snapshots(raw, *kept))
 
 
+def _conflicts(touched: Touched) -> DataFrame:
+    """The keys whose quotes so far differ. One ``is_new`` if it had earlier quotes that agreed."""
+    quote = F.struct(*(name for name in TYPED_FEED_COLUMNS if name not in TICK_KEY))
+    earlier = touched.earlier.select(*TICK_KEY, quote.alias("quote"), quote.alias("earlier"))
+    arrived = touched.arrived.select(*TICK_KEY, quote.alias("quote"))
+    keys = earlier.unionByName(arrived, allowMissingColumns=True).groupBy(*TICK_KEY).agg(
+        (F.min("quote") != F.max("quote")).alias("differs"),
+        (F.min("earlier") == F.max("earlier")).alias("is_new"),
+    )
+    return keys.where("differs").drop("differs")
+
+
+def _revise_ticks(load: Load, touched: Touched, conflicts: DataFrame) -> None:
+    """Withdraw the stream's own ticks that are now contradicted, and append the new ones."""
+    stored, own = (
+        stored_within(load, table, touched.dates, touched.span)
+        for table in (TICK_HISTORY, _OWN_TICKS)
+    )
+    withdraw(load, TICK_HISTORY, own.join(conflicts.where("is_new"), [*TICK_KEY], "left_semi"))
+    quotes = touched.arrived.where(DEFAULT_RULES.in_session())
+    ticks = tick_rows(quotes.join(conflicts, [*TICK_KEY], "left_anti")).distinct()
+    same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
+    added = load.append(TICK_HISTORY, new_rows(ticks, same_times, TICK_KEY, "skip"))
+    load.note_span(TICK_HISTORY, added, touched.span)
+    load.note_span(_OWN_TICKS, load.append(_OWN_TICKS, added.rows, rebalance=False), touched.span)
+
+
 def _as_conflicts(quotes: DataFrame) -> DataFrame:
     """Remembered quotes as rejected raw rows, each as often as it came."""
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
