@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import pretokens
-from retailtide.llm.frames import joined_bytes, lengths, split_bytes, text_bytes, with_computed
+from retailtide.llm.columns import text_bytes
+from retailtide.llm.frames import joined_bytes, lengths, split_bytes, with_computed
 from retailtide.llm.ragged import offsets_of
 
 _REMEMBERED_PAIRS = 300_000

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.functions.reuse import computed_once
-from retailtide.llm.frames import unpacked
+from retailtide.llm.columns import unpacked
 from retailtide.operators.skew import lookup
 from retailtide.sources.scratch import materialize
 

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from retailtide.llm.columns import with_columns_of
 from retailtide.llm.ragged import chunks, offsets_of
 
 Batches = Iterator[pa.RecordBatch]
 
+SPARSE = "slot bigint, value double"
+
 # Spark cuts batches by rows. They are cut again by length, so that long texts cost no more memory.
 _SLICE_LENGTH = 1 << 21
 
 
-def text_bytes(text: str) -> Column:
-    """A text column as UTF-8 bytes; a null text is empty."""
-    return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
-
-
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -50,29 +48,11 @@ def with_computed(
     return with_columns_of(rows, result, struct.names)
 
 
-def with_columns_of(rows: DataFrame, generator: Column, names: Sequence[str]) -> DataFrame:
-    """Add or replace the columns that a generator yields, even if it reads one of those names."""
-    packed = rows.select(F.struct("*").alias("_row"), generator)
-    return unpacked(packed, "_row", {name: F.col(name) for name in names})
-
-
-def unpacked(packed: DataFrame, row: str, added: dict[str, Column]) -> DataFrame:
-    """The fields of the struct ``row`` that ``added`` does not replace, and then ``added``."""
-    kept = [name for name in packed.schema[row].dataType.names if name.lower() not in added]
-    return packed.select(
-        *(F.col(row)[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in added.items()),
-    )
-
-
 def summed(rows: DataFrame, tally: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
     """The sum over all tasks of the array of fixed ``shape`` that ``tally`` makes in each."""
     return totals(rows.mapInArrow(lambda batches: [sparse(tally(batches))], SPARSE), *shape)
 
 
-SPARSE = "slot bigint, value double"
-
-
 def sparse(values: np.ndarray) -> pa.RecordBatch:
     """An array's non-zero entries as ``SPARSE`` rows."""
     slots = np.flatnonzero(values)
@@ -87,19 +67,6 @@ def totals(entries: DataFrame, *shape: int) -> np.ndarray:
     return dense
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """The ``most`` rows whose keys hash lowest: the same rows however the table is partitioned."""
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 11) / 2**53
-    # Rows that are far from the lowest draws need not be ranked.
-    share = (2 * most + 100) / max(1, rows.count())
-    return rows.where(draw < share).orderBy(draw, key).limit(most)
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lengths(array: pa.Array) -> np.ndarray:
     """The length of each binary value, list, or first field of a struct; 0 for a null."""
     if pa.types.is_struct(array.type):

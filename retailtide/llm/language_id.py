@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import Batches, summed, text_bytes, with_computed
+from retailtide.llm.columns import text_bytes
+from retailtide.llm.frames import Batches, summed, with_computed
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256

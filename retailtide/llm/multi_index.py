@@ -22,14 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import (
-    Batches,
-    bounded_sample,
-    lengths,
-    shuffle_width,
-    totals,
-    with_computed,
-)
+from retailtide.llm.columns import bounded_sample, shuffle_width
+from retailtide.llm.frames import Batches, lengths, totals, with_computed
 from retailtide.operators.skew import lookup
 from retailtide.sources.scratch import materialize, materialize_steps
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import Batches, lengths, shuffle_width, summed
+from retailtide.llm.columns import shuffle_width
+from retailtide.llm.frames import Batches, lengths, summed
 from retailtide.operators.components import star_links
 from retailtide.operators.skew import lookup
 from retailtide.sources.scratch import materialize

@@ -12,7 +12,7 @@ it reaches. Equal keys are told apart by a salt, so that a hot key spreads over
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailtide.llm.frames import bounded_sample, shuffle_width
+from retailtide.llm.columns import bounded_sample, shuffle_width
 from retailtide.llm.literals import count_below
 from retailtide.operators.skew import rows_per_task
 from retailtide.sources.scratch import materialize

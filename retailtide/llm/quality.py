@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import frames, ragged
+from retailtide.llm.columns import bounded_sample, text_bytes
 from retailtide.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 30_000
@@ -81,7 +82,7 @@ def fit_quality(
     both labels or no document are ignored. Repeated rows count once, and of an id's several texts
     the first in byte order. Without any example all weights are zero, and every score is 0.5.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), frames.text_bytes(text).alias("bytes"))
+    texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("bytes"))
     marked = labels.select(
         F.col(doc_id).alias("id"), F.col(label).try_cast("double").alias("label")
     )
@@ -94,7 +95,7 @@ def fit_quality(
     )
     state = np.zeros((2, _FEATURES))
     with scratch_scope(docs.sparkSession):
-        chosen = frames.bounded_sample(materialize(agreed), "id", max_examples)
+        chosen = bounded_sample(materialize(agreed), "id", max_examples)
         sample = texts.join(F.broadcast(chosen), "id")
         sample = sample.groupBy("id", "label").agg(F.min("bytes").alias("bytes"))
         schema = "slots array<int>, values array<float>"
@@ -117,7 +118,7 @@ def with_quality_scores(
     own, without a shuffle, so repeated rows stay and an empty table gives none.
     """
     scoring = partial(_score_slices, weights)
-    scored = frames.with_computed(docs, frames.text_bytes(text), scoring, "score double")
+    scored = frames.with_computed(docs, text_bytes(text), scoring, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -19,8 +19,8 @@ from retailtide.llm import (
     token_counts,
     url_filters,
 )
+from retailtide.llm.columns import text_bytes
 from retailtide.llm.corpus import default_vocabulary, in_fold, quality_model, read_corpus
-from retailtide.llm.frames import text_bytes
 from retailtide.llm.pretokens import vocabulary_path
 from retailtide.llm.url_filters import ALLOW, BLOCK, Rule
 

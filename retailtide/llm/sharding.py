@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.llm.frames import unpacked
+from retailtide.llm.columns import unpacked
 from retailtide.llm.literals import constant_array, count_below
 from retailtide.operators.ordering import numbered
 from retailtide.sources.scratch import materialize

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import Batches, joined_bytes, lengths, shuffle_width
+from retailtide.llm.columns import shuffle_width
+from retailtide.llm.frames import Batches, joined_bytes, lengths
 from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
 from retailtide.operators.skew import rows_per_task
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from retailtide.llm.frames import text_bytes, with_computed
+from retailtide.llm.columns import text_bytes
+from retailtide.llm.frames import with_computed
 from retailtide.llm.pigeonhole import TILE_ROWS, spanning_links
 from retailtide.operators.components import connected_components
 from retailtide.operators.skew import lookup

@@ -21,16 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.frames import (
-    Batches,
-    joined_bytes,
-    lengths,
-    shuffle_width,
-    split_bytes,
-    text_bytes,
-    unpacked,
-    with_computed,
-)
+from retailtide.llm.columns import shuffle_width, text_bytes, unpacked
+from retailtide.llm.frames import Batches, joined_bytes, lengths, split_bytes, with_computed
 from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
 from retailtide.llm.shared_passages import (
     MIN_WINDOW_BYTES,

@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from retailtide.llm import pretokens, ragged
-from retailtide.llm.frames import text_bytes, with_computed
+from retailtide.llm.columns import text_bytes
+from retailtide.llm.frames import with_computed
 
 # The bytes that a byte-level vocabulary writes as themselves; the others follow U+0100 in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))

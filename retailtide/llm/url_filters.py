@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailtide.llm.frames import unpacked
+from retailtide.llm.columns import unpacked
 from retailtide.llm.literals import constant_array
 from retailtide.llm.prefix_sweep import with_prefix_stack
 
