@@ -46,7 +46,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
     """The keys with more work than one task should get, with the ``_tasks`` each deserves.
 
     Each row counts ``fan_out`` times. The counts come from a sample: they only decide how work
-    is spread, never what it gives. The list is fixed once, so that all its uses agree, and it is
+    is spread, never what it gives. The list is written once, so that all its uses agree, and it is
     ``None`` if no key is hot. Where it would outgrow its bound, a task's share is raised to the
     part of all rows that only so many keys can exceed. No key above the share is left out.
     """
@@ -62,10 +62,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
         return tasks.where(F.col("_tasks") > 1)
 
     hot = above(fraction * per_task)
-    found = hot.orderBy(F.desc("_tasks")).limit(_MOST_HOT_KEYS + 1).toArrow()
-    if found.num_rows > _MOST_HOT_KEYS:
-        found = above(sample.count() / _MOST_HOT_KEYS).toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    if (found := hot.count()) > _MOST_HOT_KEYS:
+        hot = above(sample.count() / _MOST_HOT_KEYS)
+    return materialize(hot) if found else None
 
 
 def with_tasks(rows: DataFrame, hot: DataFrame) -> DataFrame:
