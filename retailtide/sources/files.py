@@ -23,7 +23,7 @@ class Files:
     """The file system that holds ``location``, with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -49,9 +49,9 @@ class Files:
 
     def parquet_rows(self, path: str) -> int:
         """How many rows a Parquet file has, by its footer."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._system.getConf())
-        reader = parquet.ParquetFileReader.open(file)
+        # Given no settings, the reader would parse Hadoop's defaults again for every file.
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(self._system.getConf(), self._path(path))
         try:
             return reader.getRecordCount()
         finally:
