@@ -89,7 +89,18 @@ def salted_join(
     Only the rows of ``few`` that have a hot key are copied, once for each of its tasks. Where a
     key's rows may be exact copies, spread them by ``spark_partition_id``, the place they were read.
     """
-    hot = hot_keys(many, keys, fan_out)
+    return split_join(many, few, keys, how, spread, hot_keys(many, keys, fan_out))
+
+
+def split_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread: Column | str,
+    hot: DataFrame | None,
+) -> DataFrame:
+    """A ``salted_join`` by a list of ``hot_keys`` that is at hand, on all of the keys or some."""
     if hot is None:
         return many.join(few, list(keys), how)
     tasks = F.col("_tasks")
