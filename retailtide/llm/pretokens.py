@@ -1,6 +1,7 @@
 """Vocabulary files, and splitting text into the pre-tokens that byte-level BPE merges within."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -9,6 +10,26 @@ import regex
 # The published split of byte-level BPE: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that Unicode has added since version 16. The regex package
+# knows them, but tiktoken and tokenizers split text as if they were still unassigned.
+_ADDED_SINCE_UNICODE_16 = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ff4-\U00016ff6"
+)
+# One wide range comes first, so that most characters are passed over without a look at the list.
+_TOO_NEW = re.compile(f"[\u0558-\U0003ffff](?<=[{_ADDED_SINCE_UNICODE_16}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # What a task remembers of the pre-tokens that it has seen: so many, of at most this length.
 REMEMBERED_PRETOKENS = 400_000
 REMEMBERED_LENGTH = 64
@@ -31,10 +52,11 @@ def as_bytes(text: str) -> bytes:
 
 
 def pretokens(pattern: "regex.Pattern", text: str) -> Iterator[list[str]]:
-    """All the matches of the pattern, in lists of bounded length."""
-    if len(text) <= _LISTED_AT_ONCE and not pattern.groups:
+    """All the matches of the pattern, by the classes of Unicode 16, in lists of bounded length."""
+    masked, too_new = (text, 0) if text.isascii() else _TOO_NEW.subn(_NEVER_ASSIGNED, text)
+    if len(text) <= _LISTED_AT_ONCE and not pattern.groups and not too_new:
         yield pattern.findall(text, concurrent=False)
         return
-    matches = (match[0] for match in pattern.finditer(text))
+    matches = (text[match.start() : match.end()] for match in pattern.finditer(masked))
     while listed := list(islice(matches, _LISTED_AT_ONCE)):
         yield listed

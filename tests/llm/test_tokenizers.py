@@ -2,9 +2,11 @@
 
 import dataclasses
 import random
+import sys
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from tests.llm import brute_force
 from tests.llm.building import ODD_TEXTS, assert_clashes_are_harmless, documents, prose, table
 
 LONG_TEXTS = [prose(1, 2_000) * 200, "z" * 100_000, prose(2, 4_000).replace(" ", "")]
-TEXTS = [*ODD_TEXTS, *LONG_TEXTS]
+NEWEST_CHARACTERS = "\u088f's \U000323b0'll a\ua7ceb 1\U00011de0't \uffff's"
+TEXTS = [*ODD_TEXTS, *LONG_TEXTS, NEWEST_CHARACTERS]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +45,15 @@ def test_backtracking_gives_the_merges_of_tiktoken(file):
     agree()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    only_bytes = byte_bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, kind)
+    theirs = bytes(brute_force.library_encoder(only_bytes).encode_ordinary(text)).decode()
+    ours = set().union(*pretokens.pretokens(regex.compile(kind), text))
+    assert ours ^ set(theirs) == set()
+
+
 def test_the_longest_match_is_given_up_where_merging_would_not_make_it():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"xyz": 258}
     encoder = byte_bpe.Encoder(ranks)
