@@ -76,6 +76,14 @@ def with_tasks(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return marked.drop("_hot").fillna({"_tasks": 1})
 
 
+def hot_rows_once(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Collapse the repeated rows of ``hot_keys``, which no hash can spread. No other row moves."""
+    if hot is None:
+        return rows
+    marked, is_hot = with_tasks(rows, hot), F.col("_tasks") > 1
+    return marked.where(~is_hot).unionByName(marked.where(is_hot).distinct()).drop("_tasks")
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
