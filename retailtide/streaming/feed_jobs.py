@@ -24,7 +24,7 @@ from retailtide.operators.histories import dates_of, stored_within, upsert, with
 from retailtide.operators.keys import new_rows
 from retailtide.operators.rows import daily_rows, tick_rows
 from retailtide.operators.screens import confirm_before_session, screen_candidates
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import lookup, measured
 from retailtide.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -94,14 +94,24 @@ def tick_job() -> StreamJob:
         distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
         distinct = distinct.withColumn("raw", F.struct(*MARKET_SNAPSHOTS.columns))
         touched = remember(load, _TICK_QUOTES, _ordinary_rows(distinct, *_AS_IT_CAME))
-        conflicts = materialize(_conflicts(touched))
+        changes = materialize(_changed_keys(load, touched))
+        ticks = tick_rows(changes.where(~F.col("differs")))
+        conflicts = measured(changes.where("differs").select(*TICK_KEY, "agreed_before", "own"))
+        overturned = conflicts.where("agreed_before")
+
+        def add_ticks(table: Table) -> None:
+            load.note_span(table, load.append(table, ticks), touched.span)
+
+        def revise_history() -> None:
+            withdraw(load, TICK_HISTORY, overturned.where("own"))
+            add_ticks(TICK_HISTORY)
 
         def quarantine() -> None:
             rejected = rejected_snapshots(raw, conflicts.select(*TICK_KEY))
-            overturned = touched.earlier.join(conflicts.where("is_new"), [*TICK_KEY], "left_semi")
-            load.append(REJECTED_SNAPSHOTS, rejected.unionByName(_as_conflicts(overturned)))
+            earlier = touched.earlier.join(overturned, [*TICK_KEY], "left_semi")
+            load.append(REJECTED_SNAPSHOTS, rejected.unionByName(_as_conflicts(earlier)))
 
-        concurrently(load.spark, lambda: _revise_ticks(load, touched, conflicts), quarantine)
+        concurrently(load.spark, revise_history, lambda: add_ticks(_OWN_TICKS), quarantine)
 
     return StreamJob("ticks", MARKET_SNAPSHOTS, apply)
 
@@ -204,31 +214,33 @@ def _ordinary_rows(raw: DataFrame, *kept: str) -> DataFrame:
     return exclude_instruments(type_snapshots(raw, *kept))
 
 
-def _conflicts(touched: Touched) -> DataFrame:
-    """The keys whose quotes so far differ. One ``is_new`` if it had earlier quotes that agreed."""
-    quote = F.struct(*(name for name in TYPED_FEED_COLUMNS if name not in TICK_KEY))
-    earlier = touched.earlier.select(*TICK_KEY, quote.alias("quote"), quote.alias("earlier"))
-    arrived = touched.arrived.select(*TICK_KEY, quote.alias("quote"))
-    keys = earlier.unionByName(arrived, allowMissingColumns=True).groupBy(*TICK_KEY).agg(
-        (F.min("quote") != F.max("quote")).alias("differs"),
-        (F.min("earlier") == F.max("earlier")).alias("is_new"),
-    )
-    return keys.where("differs").drop("differs")
+def _changed_keys(load: Load, touched: Touched) -> DataFrame:
+    """The keys at a batch's times whose quote ``differs`` between rows, or else gives a new tick.
 
+    ``agreed_before`` is null without earlier quotes, and a tick is ``own`` if this stream added it.
+    Quotes and stored keys meet in one aggregate, so that no join follows.
+    """
+
+    def keys_of(table: Table) -> DataFrame:
+        rows = stored_within(load, table, touched.dates, touched.span)
+        return rows.select(*TICK_KEY, F.lit(table is _OWN_TICKS).alias("own"))
 
-def _revise_ticks(load: Load, touched: Touched, conflicts: DataFrame) -> None:
-    """Withdraw the stream's own ticks that are now contradicted, and append the new ones."""
-    stored, own = (
-        stored_within(load, table, touched.dates, touched.span)
-        for table in (TICK_HISTORY, _OWN_TICKS)
+    quote = F.struct(*(name for name in TYPED_FEED_COLUMNS if name not in TICK_KEY)).alias("quote")
+    stored = keys_of(TICK_HISTORY).unionByName(keys_of(_OWN_TICKS))
+    rows = (
+        touched.arrived.select(*TICK_KEY, quote)
+        .unionByName(touched.earlier.select(*TICK_KEY, quote, F.lit(True).alias("earlier")), True)
+        .unionByName(lookup(stored, touched.times, ["ts"], "left_semi", "ticker"), True)
+    )
+    earlier = F.when(F.col("earlier"), F.col("quote"))
+    keys = rows.groupBy(*TICK_KEY).agg(
+        F.min("quote").alias("quote"),
+        (F.min("quote") != F.max("quote")).alias("differs"),
+        (F.min(earlier) == F.max(earlier)).alias("agreed_before"),
+        F.max("own").alias("own"),
     )
-    withdraw(load, TICK_HISTORY, own.join(conflicts.where("is_new"), [*TICK_KEY], "left_semi"))
-    quotes = touched.arrived.where(DEFAULT_RULES.in_session())
-    ticks = tick_rows(quotes.join(conflicts, [*TICK_KEY], "left_anti")).distinct()
-    same_times = lookup(stored, touched.times, ["ts"], "left_semi", "ticker")
-    added = load.append(TICK_HISTORY, new_rows(ticks, same_times, TICK_KEY, "skip"))
-    load.note_span(TICK_HISTORY, added, touched.span)
-    load.note_span(_OWN_TICKS, load.append(_OWN_TICKS, added.rows, rebalance=False), touched.span)
+    is_new_tick = F.isnull("agreed_before") & F.isnull("own") & DEFAULT_RULES.in_session()
+    return keys.select("*", "quote.*").drop("quote").where(F.col("differs") | is_new_tick)
 
 
 def _as_conflicts(quotes: DataFrame) -> DataFrame:
