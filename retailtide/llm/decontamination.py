@@ -32,12 +32,15 @@ _BEYOND_DOCUMENT, _BEYOND_ITEM = "", " "
 class SpacedSeeds:
     """An overlap's length in tokens, its substitutions, and masks that find every such overlap.
 
-    A mask hashes the tokens under its ones. Masks that could miss an overlap are refused.
+    A mask hashes the tokens under its ones. Masks that could miss an overlap are refused. An item
+    too short for any window overlaps where it is quoted whole and unchanged, if it is as long as
+    ``shortest_item`` and as one of the masks. Shorter phrases occur in clean text by chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1011111", "11100100011")
+    shortest_item: int = 8
 
     def __post_init__(self) -> None:
         if not all(self.selected(mask) and len(mask) <= self.window for mask in self.masks):
@@ -76,14 +79,11 @@ def benchmark_overlaps(
     ``windows`` counts the document's matching windows, ``first_token`` is where the first starts,
     and ``substitutions`` is the fewest that any needs. Tokens are the lower-cased runs of letters
     and digits of the whole text, so case, punctuation and spacing do not matter. A position beyond
-    the end of either text counts as a substitution. So texts that are null, empty or shorter than
-    the window less its substitutions overlap nothing. Rows with equal ids count as one, null ids
+    the end of either text counts as a substitution, but a short item quoted whole is one window
+    with none. Null and empty texts overlap nothing. Rows with equal ids count as one, null ids
     among them, and if either table is empty there are no rows. No other column is read.
     """
-    items = _seeded(benchmark, item_id, item_text, seeds, _BEYOND_ITEM)
-    items = materialize(
-        items.select("seed", F.col("id").alias("item_id"), _around(seeds).alias("item")).distinct()
-    )
+    items = materialize(_item_seeds(benchmark, item_id, item_text, seeds))
     word = F.pmod(F.shiftright("seed", 6), F.lit(_BITMAP_WORDS))
     bit = F.expr("shiftleft(1L, int(seed & 63))")
     bitmap = items.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
@@ -94,12 +94,15 @@ def benchmark_overlaps(
     hits = lookup(likely, items, ["seed"], "inner", F.xxhash64("id", "position"))
 
     differs = F.zip_with("own", "item", lambda one, other: one != other)
-    compared = hits.select("id", "item_id", "position", computed_once(differs=differs))
-    shifted = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
-    changed = F.size(F.array_remove(F.slice("differs", F.col("shift") + 1, seeds.window), False))
+    compared = hits.select("id", "item_id", "position", "short", computed_once(differs=differs))
+    is_short = F.col("short").isNotNull()
+    shifts = F.sequence(F.when(is_short, seeds.reach).otherwise(0), F.lit(seeds.reach))
+    shifted = compared.withColumn("shift", F.explode(shifts))
+    window = F.slice("differs", F.col("shift") + 1, F.coalesce("short", F.lit(seeds.window)))
+    changed = F.size(F.array_remove(window, False))
     start = F.col("position") + F.col("shift") - seeds.reach - _margin(seeds)
     return (
-        shifted.where(changed <= seeds.substitutions)
+        shifted.where(changed <= F.when(is_short, 0).otherwise(seeds.substitutions))
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(
             F.count_distinct(start).alias("windows"),
@@ -116,11 +119,10 @@ def with_contamination(
 
     Rows with equal ids, null ids among them, share the verdict.
     """
-    found = overlaps.groupBy(F.col("doc_id").alias("found")).agg(
+    found = overlaps.groupBy(_null_safe("doc_id")).agg(
         F.count("*").alias("n_items"), F.sum("windows").alias("n_windows")
     )
-    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"))
-    marked = packed.join(found, F.col("id").eqNullSafe(F.col("found")), "left")
+    marked = _looked_up(docs, doc_id, found, "left")
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "n_windows")}
     return unpacked(marked, "row", {"contaminated": F.col("n_items").isNotNull(), **counts})
 
@@ -129,8 +131,33 @@ def without_contaminated(
     docs: DataFrame, overlaps: DataFrame, *, doc_id: str = "doc_id"
 ) -> DataFrame:
     """The rows that ``with_contamination`` calls clean, with their columns as they are."""
-    found = materialize(overlaps.select("doc_id").distinct())
-    return docs.join(found, docs[doc_id].eqNullSafe(found["doc_id"]), "left_anti")
+    found = overlaps.select(_null_safe("doc_id")).distinct()
+    return _looked_up(docs, doc_id, found, "left_anti").select("row.*")
+
+
+def _looked_up(docs: DataFrame, doc_id: str, found: DataFrame, how: str) -> DataFrame:
+    """Join each document's ``row`` to what was found for its id, however many rows share that."""
+    packed = docs.select(F.struct("*").alias("row"), _null_safe(doc_id))
+    return lookup(packed, materialize(found), ["key"], how, F.spark_partition_id())
+
+
+def _null_safe(doc_id: str) -> Column:
+    """An id as a ``key`` that joins even where it is null."""
+    return F.struct(F.col(doc_id).alias("id")).alias("key")
+
+
+def _item_seeds(benchmark: DataFrame, key: str, text: str, seeds: SpacedSeeds) -> DataFrame:
+    """Each ``seed`` with the tokens of the ``item`` around it.
+
+    An item too short for a window has only the seeds at its start, and its length in ``short``.
+    """
+    length = F.size("tokens") - 2 * _margin(seeds)
+    short = F.when(length < seeds.window - seeds.substitutions, length)
+    quotable = (F.col("position") == _margin(seeds)) & (length >= seeds.shortest_item)
+    seeded = _seeded(benchmark, key, text, seeds, _BEYOND_ITEM).where(short.isNull() | quotable)
+    return seeded.select(
+        "seed", F.col("id").alias("item_id"), _around(seeds).alias("item"), short.alias("short")
+    ).distinct()
 
 
 def _seeded(rows: DataFrame, key: str, text: str, seeds: SpacedSeeds, beyond: str) -> DataFrame:

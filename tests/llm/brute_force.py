@@ -79,14 +79,18 @@ def nearest(vectors: dict[int, list[float]], query: int, count: int) -> list[tup
 
 
 def matching_windows(
-    text: str | None, item: str | None, window: int, allowed: int
+    text: str | None, item: str | None, window: int, allowed: int, shortest_item: int = 8
 ) -> dict[int, int]:
-    """The fewest substitutions with which each window of the text equals one of the item."""
+    """The fewest substitutions with which each window of the text equals one of the item.
+
+    An item too short for that is itself the window, and allows none.
+    """
+    own, other = (regex.findall(r"[^\W_]+", (words or "").lower()) for words in (text, item))
+    if shortest_item <= len(other) < window - allowed:
+        window, allowed = len(other), 0
     own, other = (
-        np.array(
-            [pad] * allowed + regex.findall(r"[^\W_]+", (words or "").lower()) + [pad] * allowed
-        )
-        for words, pad in ((text, "<"), (item, ">"))
+        np.array([pad] * allowed + words + [pad] * allowed)
+        for words, pad in ((own, "<"), (other, ">"))
     )
     if min(len(own), len(other)) < window:
         return {}

@@ -37,6 +37,16 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert values(overlaps, "doc_id", "substitutions") == [(number, 2) for number in range(78)]
 
 
+def test_a_short_item_overlaps_only_where_it_is_quoted_whole(spark):
+    seven, eight, ten = (prose(words, words) for words in (7, 8, 10))
+    texts = [eight, f"two words {ten}", f"{eight}, {eight} and more", seven]
+    texts += [ten.rpartition(" ")[0], ten.replace(ten.split()[1], "x")]
+    docs = documents(spark, list(enumerate(texts)))
+    overlaps = benchmark_overlaps(docs, benchmark(spark, seven, eight, ten))
+    expected = [(0, 1, 1, 0, 0), (1, 2, 1, 2, 0), (2, 1, 2, 0, 0)]
+    assert values(overlaps, *overlaps.columns) == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(13, 2, ("111111",))
@@ -68,6 +78,14 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     assert values(without_contaminated(docs, overlaps), "doc_id", "text") == clean
 
 
+def test_hot_ids_and_hot_null_ids_share_their_verdicts(strained):
+    docs = documents(strained, [(1, ITEM), (None, ITEM), (2, "clean")] * 30)
+    overlaps = benchmark_overlaps(docs, benchmark(strained, ITEM))
+    verdicts = with_contamination(docs, overlaps).groupBy("doc_id", "contaminated").count()
+    assert values(verdicts, *verdicts.columns) == [(None, True, 30), (1, True, 30), (2, False, 30)]
+    assert values(without_contaminated(docs, overlaps), *docs.columns) == [(2, "clean")] * 30
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs, items = documents(spark, [(1, ITEM), (2, "clean")]), with_clashes(benchmark(spark, ITEM))
     assert benchmark_overlaps(documents(spark, []), items).collect() == []
