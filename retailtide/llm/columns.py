@@ -26,6 +26,17 @@ def unpacked(packed: DataFrame, row: str, added: dict[str, Column]) -> DataFrame
     )
 
 
+def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each document's ``doc_id`` and ``text``, beside a ``row`` that holds all the rest."""
+    rest = F.struct("*").withField(text, F.lit(""))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), rest.alias("row"))
+
+
+def as_documents(keyed: DataFrame, text: str, value: Column) -> DataFrame:
+    """The rows of ``keyed_texts`` in their own columns again, with ``value`` as their text."""
+    return keyed.select(F.col("row").withField(text, value).alias("row")).select("row.*")
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """The ``most`` rows whose keys hash lowest: the same rows however the table is partitioned."""
     draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 11) / 2**53

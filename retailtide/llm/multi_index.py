@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from retailtide.llm import ragged
 from retailtide.llm.columns import bounded_sample, shuffle_width
 from retailtide.llm.frames import Batches, lengths, totals, with_computed
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import hot_keys, hot_rows_once, lookup
 from retailtide.sources.scratch import materialize, materialize_steps
 
 TRAINING_VECTORS = 20_000
@@ -36,6 +36,8 @@ _KMEANS_PASSES = 12
 _SEGMENT_VALUES = 1 << 21
 _SCORES_AT_ONCE = 1 << 21
 _QUERIES_PER_BLOCK = 4096
+# A vector is scored against many others, so far fewer rows than usual make its id hot.
+_WORK_PER_VECTOR = 200
 # Matrix products round differently from row to row, so anything this close to a cut is rescored.
 _ROUNDING = 1e-12
 _MATCHES = "query_id bigint, vec_id bigint, score double"
@@ -129,8 +131,9 @@ def nearest_neighbours(
     plan = partial(_plan_visits, index.quantizer, layout, max(budget, neighbours + 1))
 
     def matches() -> DataFrame:
+        spread = F.xxhash64("id", "vector")
         visits = materialize(
-            queries.repartition(shuffle_width(queries), "id").mapInArrow(
+            queries.repartition(shuffle_width(queries), spread).mapInArrow(
                 plan, "id bigint, vector array<double>, segment bigint, cells array<bigint>"
             )
         )
@@ -138,13 +141,13 @@ def nearest_neighbours(
             F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")
         )
         blocks = materialize(blocks)
-        entries = index.entries.withColumn("draw", F.xxhash64("id")).mapInArrow(
+        entries = index.entries.withColumn("draw", spread).mapInArrow(
             layout.place, "id bigint, vector array<double>, cell bigint, segment bigint"
         )
-        own_block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
+        own_block = F.pmod(spread, "blocks").alias("block")
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         visits, entries = (
-            lookup(rows, blocks, ["segment"], "inner", "id").select(*rows.columns, block)
+            lookup(rows, blocks, ["segment"], "inner", spread).select(*rows.columns, block)
             for rows, block in ((visits, own_block), (entries, every_block))
         )
         paired = visits.groupBy("segment", "block").cogroup(entries.groupBy("segment", "block"))
@@ -290,7 +293,8 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     complete = F.forall("vector", lambda component: component.isNotNull())
-    return typed.where(F.col("id").isNotNull() & complete & (largest > 0) & (largest < np.inf))
+    usable = typed.where(F.col("id").isNotNull() & complete & (largest > 0) & (largest < np.inf))
+    return hot_rows_once(usable, hot_keys(typed.select("id"), ["id"], _WORK_PER_VECTOR))
 
 
 def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:

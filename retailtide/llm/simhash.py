@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from retailtide.llm.columns import text_bytes
+from retailtide.llm.columns import as_documents, keyed_texts, text_bytes
 from retailtide.llm.frames import with_computed
 from retailtide.llm.pigeonhole import TILE_ROWS, spanning_links
 from retailtide.operators.components import connected_components
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import lookup, salted_join
 from retailtide.sources.scratch import materialize, materialize_steps
 
 _SEED = 42
@@ -65,7 +65,8 @@ def near_duplicate_groups(
         names = rooted.groupBy("parent").agg(F.min("first").alias("component_id"))
         named = lookup(rooted, names, ["parent"], "inner", "fingerprint")
         named = named.select("fingerprint", "component_id")
-        grouped = lookup(prints, named, ["fingerprint"], "inner", "doc_id")
+        spread = F.xxhash64("doc_id", F.spark_partition_id())
+        grouped = lookup(prints, named, ["fingerprint"], "inner", spread)
         return grouped.select("doc_id", "fingerprint", "component_id")
 
     return materialize_steps(groups)
@@ -85,9 +86,10 @@ def without_near_duplicates(
     its texts. Rows without an id cannot stand for a group, and go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, doc_id=doc_id, text=text)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
-    kept = docs.join(firsts.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
-    return kept.dropDuplicates([doc_id, text]).to(docs.schema)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    keyed = keyed_texts(docs, doc_id, text)
+    kept = salted_join(keyed, firsts, ["doc_id"], "left_semi", F.spark_partition_id())
+    return as_documents(kept.dropDuplicates(["doc_id", "text"]), text, F.col("text"))
 
 
 def fingerprint(content: bytes, shingle_words: int) -> int:

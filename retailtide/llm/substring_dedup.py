@@ -8,7 +8,8 @@ memorize what repeats (Lee et al., 2022). The steps are:
    line up its equal windows, and a group that spans shards is merged across them by binary search.
    A window is removed wherever a smaller document id also has it.
 3. A group too large for one task is split. Only the windows that survive in their own part meet
-   again, spread by their content, so a third of the corpus may be copies of one text.
+   again, spread by their content, so a third of the corpus may be copies of one text. Where
+   many copies also share an id, only one of them is judged.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
-from retailtide.llm.columns import shuffle_width, text_bytes, unpacked
+from retailtide.llm.columns import as_documents, keyed_texts, shuffle_width, text_bytes, unpacked
 from retailtide.llm.frames import Batches, joined_bytes, lengths, split_bytes, with_computed
 from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
 from retailtide.llm.shared_passages import (
@@ -31,13 +32,14 @@ from retailtide.llm.shared_passages import (
     substring_hashes,
 )
 from retailtide.llm.suffix_arrays import MergedWindows, common_prefixes, suffix_array, windows_at
-from retailtide.operators.skew import lookup
+from retailtide.operators.skew import hot_keys, hot_rows_once, lookup, split_join
 from retailtide.sources.scratch import discard, materialize
 
 SHARD_BYTES = 1 << 17
 GROUP_BYTES = 1 << 21
 
 _TASK_BYTES = 1 << 23
+_TYPICAL_ANCHORS_PER_TEXT = 200
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Byte ranges of a text. Those with ``bytes`` are still undecided; the others are removed.
 _VERDICTS = "owner bigint, digest int, start int, stop int, bytes binary"
@@ -67,14 +69,14 @@ def with_repeats_removed(
         raise ValueError(f"min_bytes must be from {MIN_WINDOW_BYTES} to {SEGMENT_WINDOWS}.")
     owner, content = F.col(doc_id).cast("bigint").alias("owner"), text_bytes(text)
     digest = F.hash(content).alias("digest")
-    texts = docs.select(owner, digest, content.alias("bytes"))
-    repeats = _repeats(texts.where(F.col("owner").isNotNull()), min_bytes, shard_bytes, group_bytes)
+    hot = hot_keys(docs.select(owner), ["owner"], _TYPICAL_ANCHORS_PER_TEXT)
+    texts = docs.select(owner, digest, content.alias("bytes")).where(F.col("owner").isNotNull())
+    repeats = _repeats(hot_rows_once(texts, hot), min_bytes, shard_bytes, group_bytes)
     ranges = repeats.groupBy("owner", "digest").agg(
         F.collect_set(F.struct("start", "stop")).alias("ranges")
     )
-    marked = docs.select(F.struct("*").alias("row"), owner, digest).join(
-        ranges, ["owner", "digest"], "left"
-    )
+    rows = docs.select(F.struct("*").alias("row"), owner, digest)
+    marked = split_join(rows, ranges, ["owner", "digest"], "left", F.spark_partition_id(), hot)
     cut = with_computed(
         marked,
         F.struct(text_bytes(f"row.{text}").alias("bytes"), "ranges"),
@@ -92,19 +94,10 @@ def without_repeats(
     The columns stay as they are. Texts stay valid UTF-8, and a document that loses all its text
     goes. One that loses nothing is unchanged, even if its text is null or empty.
     """
-    keyed = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.col(text).alias("text"),
-        F.struct("*").withField(text, F.lit("")).alias("row"),
-    )
-    cut = with_repeats_removed(keyed, min_bytes, whole_characters=True)
+    cut = with_repeats_removed(keyed_texts(docs, doc_id, text), min_bytes, whole_characters=True)
     untouched = F.size("removed_spans") == 0
     kept = F.when(untouched, F.col("text")).otherwise(F.col("kept_bytes").cast("string"))
-    return (
-        cut.where(untouched | (F.length("kept_bytes") > 0))
-        .select(F.col("row").withField(text, kept).alias("row"))
-        .select("row.*")
-    )
+    return as_documents(cut.where(untouched | (F.length("kept_bytes") > 0)), text, kept)
 
 
 def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -> DataFrame:

@@ -56,6 +56,14 @@ def test_copies_of_one_vector_tie_by_their_ids(strained, monkeypatch):
     }
 
 
+def test_the_copies_of_a_hot_row_are_indexed_and_asked_once(strained):
+    rows = table(strained, [(1, [3.0, 4.0])] * 100 + [(2, [1.0, 0.0])], SCHEMA)
+    index = multi_index.build_index(rows)
+    found = multi_index.nearest_neighbours(index, rows, budget=2)
+    assert index.sizes.sum() == 2
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 0.6), (2, 1, 1, 0.6)]
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [3e200, 4e200]), (2, [-1e-300]), (3, [0.0, 2.0, 0.0]), (3, [0.0, 2.0, 0.0])]

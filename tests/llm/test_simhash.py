@@ -84,3 +84,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_one_row_stays_of_the_copies_of_a_hot_row(strained):
+    kept = [(1, prose(1, 30)), (3, prose(2, 30))]
+    docs = documents(strained, [kept[0], (2, kept[0][1]), (None, kept[0][1])] * 30 + [kept[1]])
+    assert values(simhash.without_near_duplicates(docs), *docs.columns) == kept

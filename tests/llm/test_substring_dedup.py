@@ -83,6 +83,21 @@ def test_split_groups_hot_anchors_and_small_shards_lose_nothing(strained, width)
     assert_matches_brute_force(strained, docs, width, shard_bytes=1500, group_bytes=4000)
 
 
+def test_the_copies_of_a_hot_row_are_judged_once_and_all_returned(strained, monkeypatch):
+    first, second = prose(1, 20), prose(2, 20)
+    docs = [(1, first), (2, second + first), (3, second)]
+    docs += [(2, first + second), (None, first)] * 60
+    judged, repeats = [], substring_dedup._repeats
+
+    def counted(texts, *sizes):
+        judged.append(texts.count())
+        return repeats(texts, *sizes)
+
+    monkeypatch.setattr(substring_dedup, "_repeats", counted)
+    assert_matches_brute_force(strained, docs)
+    assert judged == [4]
+
+
 def test_repeats_are_found_across_the_segments_of_long_texts(spark):
     long = prose(7, 40_000)
     docs = [
