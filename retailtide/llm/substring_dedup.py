@@ -42,7 +42,7 @@ _TASK_BYTES = 1 << 23
 _TYPICAL_ANCHORS_PER_TEXT = 200
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Byte ranges of a text. Those with ``bytes`` are still undecided; the others are removed.
-_VERDICTS = "owner bigint, digest int, start int, stop int, bytes binary"
+_VERDICTS = "owner bigint, digest bigint, start int, stop int, bytes binary"
 
 
 def with_repeats_removed(
@@ -68,7 +68,7 @@ def with_repeats_removed(
     if not MIN_WINDOW_BYTES <= min_bytes <= SEGMENT_WINDOWS:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW_BYTES} to {SEGMENT_WINDOWS}.")
     owner, content = F.col(doc_id).cast("bigint").alias("owner"), text_bytes(text)
-    digest = F.hash(content).alias("digest")
+    digest = F.xxhash64(content).alias("digest")
     hot = hot_keys(docs.select(owner), ["owner"], _TYPICAL_ANCHORS_PER_TEXT)
     texts = docs.select(owner, digest, content.alias("bytes")).where(F.col("owner").isNotNull())
     repeats = _repeats(hot_rows_once(texts, hot), min_bytes, shard_bytes, group_bytes)
@@ -110,7 +110,10 @@ def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -
     part_bytes = min(group_bytes, max(shard_bytes, volume // tasks))
     homes = routes.groupBy("home").agg(F.ceil(F.sum(size) / part_bytes).alias("parts"))
     split = lookup(routes, homes.where(F.col("parts") > 1), ["home"], "left", "segment")
-    passages = segments.join(split, "segment").select(
+    # Among billions of segments a few share an id, and get each other's routes beside their own.
+    holds_window = F.col("start") + width <= F.length("bytes")
+    routed = segments.join(split, "segment").where(holds_window)
+    passages = routed.select(
         F.xxhash64("home", F.pmod("segment", "parts")).alias("group"),
         F.col("parts").isNotNull().alias("split"),
         "owner",
@@ -160,7 +163,7 @@ def _settled(rows: DataFrame) -> DataFrame:
 
 
 def _window_record(width: int) -> np.dtype:
-    fields = {"group": "<i8", "owner": "<i8", "digest": "<i4", "start": "<i4", "bytes": f"S{width}"}
+    fields = {"group": "<i8", "owner": "<i8", "digest": "<i8", "start": "<i4", "bytes": f"S{width}"}
     return np.dtype(list(fields.items()))
 
 
