@@ -3,15 +3,23 @@
 Spark then moves a few large rows instead of a row, with its overhead, for each record.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailtide.llm import ragged
+from retailtide.llm.columns import shuffle_width
 from retailtide.llm.frames import Batches, joined_bytes, split_bytes
 
 PACKED = "bucket int, records binary"
 
+# Spark tracks a block for every map task and partition, so partitions must not grow with the data.
+_MOST_PARTITIONS = 1 << 15
+
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """The records as ``PACKED`` rows, each in the bucket given for it."""
@@ -22,12 +30,40 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[firsts]], "records": rows})
 
 
-def by_bucket(packed: DataFrame, buckets: int) -> DataFrame:
-    """A partition for each bucket. The caller chooses enough of them to bound their size."""
-    return packed.repartitionById(buckets, "bucket")
+def partitions_for(rows: DataFrame, buckets: int) -> int:
+    """A partition for each bucket, up to a bound that only the session's shuffle width raises."""
+    return min(buckets, max(_MOST_PARTITIONS, shuffle_width(rows)))
+
+
+def map_buckets(
+    packed: DataFrame,
+    buckets: int,
+    kind: np.dtype,
+    step: Callable[[np.ndarray], Batches],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``step`` makes of each bucket's records. An empty bucket is passed over.
+
+    The caller chooses enough buckets to bound their size. A task that gets several of them holds
+    one at a time, so its memory stays bounded however few partitions there are.
+    """
+    partitions = partitions_for(packed, buckets)
+    dealt = packed.repartitionById(partitions, F.col("bucket") % partitions)
+    if partitions < buckets:
+        dealt = dealt.sortWithinPartitions("bucket")
+
+    def stepped(batches: Batches) -> Batches:
+        return chain.from_iterable(map(step, _unpacked(batches, kind)))
+
+    return dealt.mapInArrow(stepped, schema)
 
 
-def unpack(batches: Batches, kind: np.dtype) -> np.ndarray:
-    """All the records of a partition."""
-    rows = [joined_bytes(batch["records"]) for batch in batches]
-    return np.concatenate([np.empty(0, np.uint8), *rows]).view(kind)
+def _unpacked(batches: Batches, kind: np.dtype) -> Iterator[np.ndarray]:
+    """The records of each bucket, whose rows lie together but may span batches."""
+    pieces = (
+        batch.slice(first, count)
+        for batch in batches
+        for first, count in zip(*ragged.runs(batch["bucket"].to_numpy()))
+    )
+    for _, own in groupby(pieces, key=lambda piece: piece["bucket"][0].as_py()):
+        yield np.concatenate([joined_bytes(piece["records"]) for piece in own]).view(kind)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailtide.llm import ragged
 from retailtide.llm.columns import shuffle_width
 from retailtide.llm.frames import Batches, joined_bytes, lengths
-from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
+from retailtide.llm.packing import PACKED, map_buckets, pack
 from retailtide.operators.skew import rows_per_task
 
 SEGMENT_WINDOWS = 1 << 15
@@ -53,8 +53,8 @@ def shared_passages(segments: DataFrame, width: int) -> DataFrame:
     buckets = max(shuffle_width(segments), size // _BUCKET_TEXT_BYTES)
     hot = _hot_anchors(segments, width, size)
     anchored = segments.mapInArrow(partial(_packed_by_anchor, width, hot, buckets), PACKED)
-    homed = by_bucket(anchored, buckets).mapInArrow(partial(_homed, buckets), PACKED)
-    return by_bucket(homed, buckets).mapInArrow(_joined_up, _PASSAGES)
+    homed = map_buckets(anchored, buckets, _RUN, partial(_homed, buckets), PACKED)
+    return map_buckets(homed, buckets, _RUN, _joined_up, _PASSAGES)
 
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -107,9 +107,8 @@ def _packed_by_anchor(width: int, hot: pa.Table, buckets: int, batches: Batches)
         yield pack(runs, np.where(is_hot, runs["segment"], runs["key"]) % buckets)
 
 
-def _homed(buckets: int, batches: Batches) -> Batches:
+def _homed(buckets: int, runs: np.ndarray) -> Batches:
     """The runs whose anchor is in several segments, with its home as their key, by segment."""
-    runs = unpack(batches, _RUN)
     hot, runs = runs.compress(runs["homed"]), runs.compress(~runs["homed"])
     runs = runs.take(np.argsort(runs["key"]))
     firsts, counts = ragged.runs(runs["key"])
@@ -120,9 +119,8 @@ def _homed(buckets: int, batches: Batches) -> Batches:
     yield pack(runs, runs["segment"] % buckets)
 
 
-def _joined_up(batches: Batches) -> Batches:
+def _joined_up(runs: np.ndarray) -> Batches:
     """Neighbouring runs with one home as one passage."""
-    runs = unpack(batches, _RUN)
     numbers = np.unique(runs["segment"], return_inverse=True)[1]
     runs = runs.take(np.argsort(numbers * SEGMENT_WINDOWS + runs["start"]))
     heads = ragged.run_heads(runs["segment"]) | ragged.run_heads(runs["key"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from retailtide.llm import ragged
 from retailtide.llm.columns import as_documents, keyed_texts, shuffle_width, text_bytes, unpacked
 from retailtide.llm.frames import Batches, joined_bytes, lengths, split_bytes, with_computed
-from retailtide.llm.packing import PACKED, by_bucket, pack, unpack
+from retailtide.llm.packing import PACKED, map_buckets, pack, partitions_for
 from retailtide.llm.shared_passages import (
     MIN_WINDOW_BYTES,
     SEGMENT_WINDOWS,
@@ -106,7 +106,7 @@ def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -
     routes = _settled(shared_passages(segments, width))
     size = F.col("stop") - F.col("start") + (width - 1)
     volume = routes.agg(F.sum(size)).first()[0] or 0
-    tasks = max(shuffle_width(texts), volume // _TASK_BYTES)
+    tasks = partitions_for(texts, max(shuffle_width(texts), volume // _TASK_BYTES))
     part_bytes = min(group_bytes, max(shard_bytes, volume // tasks))
     homes = routes.groupBy("home").agg(F.ceil(F.sum(size) / part_bytes).alias("parts"))
     split = lookup(routes, homes.where(F.col("parts") > 1), ["home"], "left", "segment")
@@ -129,10 +129,13 @@ def _repeats(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -
     windows = verdicts.agg(F.sum(F.length("bytes") - width + 1)).first()[0]
     if not windows:
         return verdicts
-    tasks = max(shuffle_width(texts), windows * width // _TASK_BYTES)
-    undecided = verdicts.where(~decided).repartition(tasks, "owner", "start")
-    dealt = by_bucket(undecided.mapInArrow(partial(_deal_windows, width, tasks), PACKED), tasks)
-    rest = dealt.mapInArrow(partial(_judge_windows, width, shard_bytes), _VERDICTS)
+    buckets = max(shuffle_width(texts), windows * width // _TASK_BYTES)
+    undecided = verdicts.where(~decided).repartition(
+        partitions_for(texts, buckets), "owner", "start"
+    )
+    dealt = undecided.mapInArrow(partial(_deal_windows, width, buckets), PACKED)
+    judge = partial(_judge_windows, width, shard_bytes)
+    rest = map_buckets(dealt, buckets, _window_record(width), judge, _VERDICTS)
     return verdicts.where(decided).unionByName(rest)
 
 
@@ -182,8 +185,7 @@ def _deal_windows(width: int, buckets: int, batches: Batches) -> Batches:
             yield pack(records, records["group"] % buckets)
 
 
-def _judge_windows(width: int, shard_bytes: int, batches: Batches) -> Batches:
-    records = unpack(batches, _window_record(width))
+def _judge_windows(width: int, shard_bytes: int, records: np.ndarray) -> Batches:
     records = records.take(np.lexsort((records["owner"], records["group"])))
     columns = {name: records[name].copy() for name in records.dtype.names}
     columns["bytes"] = split_bytes(columns["bytes"].view(np.uint8), np.full(len(records), width))

@@ -1,11 +1,25 @@
 """What only a very large corpus brings about, forced on a few made-up texts."""
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from retailtide.llm import substring_dedup
+from retailtide.llm import packing, shared_passages, substring_dedup
+from tests.llm import brute_force
 from tests.llm.building import prose
 
 
+@pytest.fixture
+def narrow(spark, monkeypatch):
+    """A session with fewer partitions than buckets, whose batches cut through the buckets."""
+    monkeypatch.setattr(packing, "_MOST_PARTITIONS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    return session
+
+
 def removed_bytes(spark, rows, **sizes):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     cut = substring_dedup.with_repeats_removed(docs, **sizes).collect()
@@ -36,3 +50,24 @@ def test_segments_of_unequal_length_may_share_an_id(spark, monkeypatch):
         (3, prose(3, 30)): 0,
     }
     assert removed_bytes(spark, list(expected)) == expected
+
+
+def test_buckets_that_share_a_partition_are_taken_whole_and_one_at_a_time(narrow):
+    parts = [packing.pack(part, part % 7) for part in np.split(np.arange(700), 10)]
+    packed = narrow.createDataFrame(pa.Table.from_batches(parts))
+
+    def listed(records):
+        yield pa.record_batch({"records": [sorted(records.tolist())]})
+
+    seen = packing.map_buckets(packed, 7, np.dtype("<i8"), listed, "records array<bigint>")
+    rows = seen.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.records for row in rows) == [list(range(own, 700, 7)) for own in range(7)]
+    assert {row.task for row in rows} == {0, 1}
+
+
+def test_more_buckets_than_partitions_remove_the_same_bytes(narrow, monkeypatch):
+    monkeypatch.setattr(shared_passages, "_BUCKET_TEXT_BYTES", 1000)
+    monkeypatch.setattr(substring_dedup, "_TASK_BYTES", 5000)
+    docs = [(number, f"{prose(number, 20)} {prose(100 + number % 3, 30)}") for number in range(40)]
+    expected = dict(zip(docs, (mask.sum() for mask in brute_force.removed_bytes(docs, 50))))
+    assert removed_bytes(narrow, docs, shard_bytes=500, group_bytes=1000) == expected
