@@ -40,7 +40,7 @@ _QUERIES_PER_BLOCK = 4096
 _WORK_PER_VECTOR = 200
 # Matrix products round differently from row to row, so anything this close to a cut is rescored.
 _ROUNDING = 1e-12
-_MATCHES = "query_id bigint, vec_id bigint, score double"
+_MATCHES = "query_id bigint, vec_id bigint, score double, cell bigint"
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def nearest_neighbours(
         )
         paired = visits.groupBy("segment", "block").cogroup(entries.groupBy("segment", "block"))
         found = paired.applyInArrow(lambda one, other: _rerank(neighbours, one, other), _MATCHES)
-        return _ranked(found, neighbours)
+        return _ranked(found, neighbours).drop("cell")
 
     return materialize_steps(matches)
 
@@ -163,9 +163,7 @@ def calibrated_budget(index: MultiIndex, queries: DataFrame, neighbours: int, re
     if not sample.num_rows:
         return 0
     scanned = index.entries.mapInArrow(partial(_scan, sample, neighbours), _MATCHES)
-    exact = _ranked(scanned, neighbours)
-    wanted = index.entries.join(F.broadcast(exact), F.col("id") == F.col("vec_id"))
-    wanted = wanted.groupBy("query_id").agg(F.collect_list("cell")).collect()
+    wanted = _ranked(scanned, neighbours).groupBy("query_id").agg(F.collect_list("cell")).collect()
     first, second = index.quantizer.distances(sample["vector"].combine_chunks())
     rows = {query: row for row, query in enumerate(sample["id"].to_pylist())}
     needed = []
@@ -265,25 +263,44 @@ class _Scorer:
         width = max(lengths(own).max(initial=1) for own in vectors)
         self._ids, self._query_ids = entries["id"].to_numpy(), queries["id"].to_numpy()
         self._vectors, self._queries = (_matrix(own, width) for own in vectors)
-        self._repeats = len(self._ids) - len(set(self._ids.tolist()))
+        self._cells = entries["cell"].to_numpy()
+        self._by_id = np.argsort(self._ids)
+        self._id_starts = ragged.runs(self._ids[self._by_id])[0]
+        self._id_numbers = np.unique(self._ids, return_inverse=True)[1]
         self.units, self.query_units = _unit(self._vectors), _unit(self._queries)
 
     def best(self, part: slice, cosines: np.ndarray, neighbours: int) -> pa.Table:
-        """The best of the scored entries for each query in ``part``, by their exact cosines."""
+        """The nearest ids for each query in ``part``, each by its best entry's exact cosine."""
         query_ids, queries = self._query_ids[part], self._queries[part]
         cosines[query_ids[:, None] == self._ids] = -np.inf
-        kept = min(neighbours + self._repeats, len(self._ids))
-        cut = np.partition(cosines, -kept, axis=1)[:, -kept, None] if kept else 0
+        cut = self._cut(cosines, neighbours)
         rows, columns = np.nonzero((cosines >= cut - _ROUNDING) & (cosines > -np.inf))
         scores = np.empty(len(rows))
         for pairs in _blocks(len(rows), queries.shape[1]):
             one, other = queries[rows[pairs]], self._vectors[columns[pairs]]
             scores[pairs] = (one * other).sum(axis=1) / (_norms(one) * _norms(other))
         order = np.lexsort((self._ids[columns], -scores, rows))
+        query_and_id = rows * len(self._ids) + self._id_numbers[columns]
+        order = order[np.sort(np.unique(query_and_id[order], return_index=True)[1])]
         firsts, counts = ragged.runs(rows[order])
-        best = order[ragged.ranges(firsts, np.minimum(counts, kept))]
-        columns = [query_ids[rows[best]], self._ids[columns[best]], scores[best]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+        best = order[ragged.ranges(firsts, np.minimum(counts, neighbours))]
+        return pa.table(
+            {
+                "query_id": query_ids[rows[best]],
+                "vec_id": self._ids[columns[best]],
+                "score": scores[best],
+                "cell": self._cells[columns[best]],
+            }
+        )
+
+    def _cut(self, cosines: np.ndarray, neighbours: int) -> np.ndarray:
+        """The cosine that makes an entry the best of its id, and that id one of the nearest."""
+        if not (kept := min(neighbours, len(self._id_starts))):
+            return cosines
+        if len(self._id_starts) == len(self._ids):
+            return _nth_largest(cosines, kept)
+        per_id = np.maximum.reduceat(cosines[:, self._by_id], self._id_starts, axis=1)
+        return np.maximum(per_id, _nth_largest(per_id, kept))[:, self._id_numbers]
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -298,13 +315,14 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
-    pairs = matches.repartition("query_id").groupBy("query_id", "vec_id")
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        pairs.agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= neighbours)
+    """Each query's nearest ids. Spark cuts to these before it gathers a query in one task."""
+    pairs = matches.groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"), F.max_by("cell", "score").alias("cell")
     )
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    ranked = pairs.select("query_id", rank, "vec_id", "score", "cell")
+    return ranked.where(F.col("rank") <= neighbours)
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -334,6 +352,10 @@ def _blocks(rows: int, values_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def _nth_largest(matrix: np.ndarray, n: int) -> np.ndarray:
+    return np.partition(matrix, -n, axis=1)[:, -n, None]
+
+
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return _norms(points)[:, None] ** 2 - 2 * points @ centroids.T + _norms(centroids) ** 2
 
