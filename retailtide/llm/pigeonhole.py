@@ -76,11 +76,7 @@ def spanning_links(prints: DataFrame, distance: int, tile_rows: int = TILE_ROWS)
         placed.select("cell", "fingerprint", F.inline(_tiles_of_visit()))
         .repartition("cell", "row", "column")
         .groupBy("cell", "row", "column")
-        .agg(
-            *(F.collect_list(
-                F.when(F.col(side), F.col("fingerprint"))
-            ).alias(side) for side in _SIDES)
-        )
+        .agg(*map(_fingerprints_on, _SIDES))
         .where((F.size("stored") > 0) & (F.size("probing") > 0))
     )
     links = "fingerprint bigint, parent bigint"
@@ -145,6 +141,10 @@ def cheapest_thresholds(costs: np.ndarray) -> np.ndarray:
     return shares - 1
 
 
+def _fingerprints_on(side: str) -> Column:
+    return F.collect_list(F.when(F.col(side), F.col("fingerprint"))).alias(side)
+
+
 def _tiles_of_visit() -> Column:
     """A stored fingerprint joins every tile of one row, and a probing one those of one column."""
     rows, columns = (F.col(f"{side}_blocks") for side in _SIDES)

@@ -22,7 +22,7 @@ from retailtide.llm import (
 from retailtide.llm.columns import text_bytes
 from retailtide.llm.corpus import default_vocabulary, in_fold, quality_model, read_corpus
 from retailtide.llm.pretokens import vocabulary_path
-from retailtide.llm.url_filters import ALLOW, BLOCK, Rule
+from retailtide.llm.url_filters import ALLOW, BLOCK, Rule, rule_table
 
 # What a shard's index takes for each document, beside its text.
 _RECORD_OVERHEAD_BYTES = 16
@@ -71,9 +71,7 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) ->
 
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
     """Allow or block every page by its URL. ``rules`` is a Parquet table of verdict, host, path."""
-    listed = spark.read.parquet(rules) if rules else url_filters.rule_table(
-        spark, _DEFAULT_URL_RULES
-    )
+    listed = spark.read.parquet(rules) if rules else rule_table(spark, _DEFAULT_URL_RULES)
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     return url_filters.judge_urls(pages, listed).drop("url")
 
