@@ -24,7 +24,7 @@ _MOST_PARTITIONS = 1 << 15
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """The records as ``PACKED`` rows, each in the bucket given for it."""
     buckets = buckets.astype(np.int32)
-    order = np.argsort(buckets)
+    order = ragged.stable_order(buckets)
     firsts, counts = ragged.runs(buckets[order])
     rows = split_bytes(records.take(order).view(np.uint8), counts * records.itemsize)
     return pa.record_batch({"bucket": buckets[order[firsts]], "records": rows})

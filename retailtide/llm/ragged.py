@@ -29,6 +29,11 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of integers that are not negative. Below 65,536 it takes linear time."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 def chunks(lengths: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive sequences whose lengths add up to at most ``budget``; a longer one goes alone."""
     offsets = offsets_of(lengths)

@@ -1,21 +1,26 @@
 """Deciding which passages of a corpus must meet in a shard for all its repeats to be found.
 
 A *window* is the string of a fixed number of bytes that starts at some byte. Its *anchor* is the
-smallest hash among its substrings of about half that length, so equal windows have equal anchors,
-and neighbouring windows mostly share theirs. Two things follow, and neither loses a repeat:
+smallest hash among its substrings of about two thirds that length, so equal windows have equal
+anchors, and neighbouring windows mostly share theirs. Two things follow; neither loses a repeat:
 
 - A window whose anchor no other segment of text has occurs nowhere else, and need not travel.
 - All others can be sent to their anchor's *home*, one of the segments that have it. The windows of
   a copied passage mostly have the same home, so the passage travels in one piece.
 
-Anchors cross the shuffles as packed records, one for about fourteen bytes of text.
+Shorter anchors would be fewer, but the larger a corpus is, the more of them recur by chance. Each
+of those sends a window's length of text on its way, and breaks up any copied passage around it.
+
+Anchors cross the shuffles as packed records, one for about ten bytes of text.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +33,15 @@ from retailtide.operators.skew import rows_per_task
 SEGMENT_WINDOWS = 1 << 15
 MIN_WINDOW_BYTES = 8
 
-# A run of windows in one segment. The key is their anchor, or its home once the run is ``homed``.
-_RUN = np.dtype(
-    [("key", "<i8"), ("segment", "<i8"), ("start", "<u2"), ("stop", "<u2"), ("homed", "?")]
-)
-_PASSAGES = "segment bigint, home bigint, start int, stop int"
+# A run of windows in one segment. The key is 31 bits of their anchor, whose other bits choose the
+# bucket. Once the run has a home, the key names that and is negative. Anchors or homes that share
+# a key only make more windows meet.
+_RUN = np.dtype([("segment", "<i8"), ("key", "<i4"), ("start", "<u2"), ("stop", "<u2")])
+_KEY_BITS = 31
+_KEY_MASK = (1 << _KEY_BITS) - 1
+_PASSAGES = "segment bigint, home int, start int, stop int"
 
-_HASHED_BYTES = 1 << 16
+_HASHED_BYTES = 1 << 15
 _PACKED_BYTES = 1 << 23
 _BUCKET_TEXT_BYTES = 1 << 24
 _MOST_HOT_ANCHORS = 1 << 20
@@ -59,13 +66,14 @@ def shared_passages(segments: DataFrame, width: int) -> DataFrame:
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the string of ``length``, which is eight or more, that starts at every byte."""
-    words = ragged.words_at_every_byte(data, 8)
-    words *= _ODD_MULTIPLIERS[0]
-    words ^= words >> 32
-    hashes = words[length - 8 :].copy()
-    for offset in range(0, length - 8, 8):
-        hashes *= _ODD_MULTIPLIERS[1]
-        hashes += words[offset : offset + len(hashes)]
+    hashes, covered = ragged.words_at_every_byte(data, 8), 8
+    hashes *= _ODD_MULTIPLIERS[0]
+    hashes ^= hashes >> 32
+    while covered < length:
+        step = min(covered, length - covered)
+        longer = hashes[:-step] * pow(_ODD_MULTIPLIERS[1], covered // 8, 1 << 64)
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
     return hashes
 
 
@@ -81,8 +89,8 @@ def _hot_anchors(segments: DataFrame, width: int, size: int) -> pa.Table:
     fraction = min(1.0, _SAMPLED_RUNS_OF_HOT_ANCHOR / most_runs)
 
     def sampled_runs(batches: Batches) -> Batches:
-        for runs in _anchored_runs(width, batches):
-            yield pa.record_batch({"anchor": runs["key"], "segment": runs["segment"]})
+        for anchors, runs in _anchored_runs(width, batches):
+            yield pa.record_batch({"anchor": anchors, "segment": runs["segment"]})
 
     return (
         segments.sample(fraction=fraction, seed=0)
@@ -97,32 +105,42 @@ def _hot_anchors(segments: DataFrame, width: int, size: int) -> pa.Table:
 
 def _packed_by_anchor(width: int, hot: pa.Table, buckets: int, batches: Batches) -> Batches:
     """Runs by anchor. Those of hot anchors have their home at once, and go by segment."""
-    anchors, homes = hot["anchor"].to_numpy(), hot["home"].to_numpy()
-    for runs in _anchored_runs(width, batches):
-        places = np.searchsorted(anchors, runs["key"])
-        is_hot = places < len(anchors)
-        is_hot[is_hot] = anchors[places[is_hot]] == runs["key"][is_hot]
-        runs["homed"] = is_hot
-        runs["key"][is_hot] = homes[places[is_hot]]
-        yield pack(runs, np.where(is_hot, runs["segment"], runs["key"]) % buckets)
+    homes = _home_keys(hot["home"].to_numpy())
+
+    def packed(anchors: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+        places = pc.index_in(anchors, hot["anchor"])
+        of_hot = np.flatnonzero(places.is_valid())
+        runs["key"][of_hot] = homes[places.drop_null().to_numpy()]
+        spread = (anchors >> _KEY_BITS).astype(np.uint32)
+        spread[of_hot] = runs["segment"][of_hot]
+        return pack(runs, spread % buckets)
+
+    return starmap(packed, _anchored_runs(width, batches))
+
+
+def _home_keys(segments: np.ndarray) -> np.ndarray:
+    return ~(segments & _KEY_MASK)
 
 
 def _homed(buckets: int, runs: np.ndarray) -> Batches:
     """The runs whose anchor is in several segments, with its home as their key, by segment."""
-    hot, runs = runs.compress(runs["homed"]), runs.compress(~runs["homed"])
-    runs = runs.take(np.argsort(runs["key"]))
+    hot = runs.compress(runs["key"] < 0)
+    # Sorting keys that carry their position is several times quicker than an ``argsort``.
+    placed = np.sort(runs["key"].astype(np.int64) << 32 | np.arange(len(runs)))[len(hot) :]
+    heads = ragged.run_heads(placed >> 32)
+    runs = runs.take(placed.compress(~(heads & np.roll(heads, -1))) & 0xFFFFFFFF)
     firsts, counts = ragged.runs(runs["key"])
     homes = np.minimum.reduceat(runs["segment"], firsts)
     shared = homes != np.maximum.reduceat(runs["segment"], firsts)
-    runs["key"] = np.repeat(homes, counts)
+    runs["key"] = np.repeat(_home_keys(homes), counts)
     runs = np.concatenate([hot, runs.compress(np.repeat(shared, counts))])
     yield pack(runs, runs["segment"] % buckets)
 
 
 def _joined_up(runs: np.ndarray) -> Batches:
     """Neighbouring runs with one home as one passage."""
-    numbers = np.unique(runs["segment"], return_inverse=True)[1]
-    runs = runs.take(np.argsort(numbers * SEGMENT_WINDOWS + runs["start"]))
+    runs = runs.take(ragged.stable_order(runs["start"]))
+    runs = runs.take(ragged.stable_order(pc.dictionary_encode(runs["segment"]).indices.to_numpy()))
     heads = ragged.run_heads(runs["segment"]) | ragged.run_heads(runs["key"])
     heads[1:] |= runs["start"][1:] > runs["stop"][:-1]
     firsts = runs.compress(heads)
@@ -137,36 +155,47 @@ def _joined_up(runs: np.ndarray) -> Batches:
     )
 
 
-def _anchored_runs(width: int, batches: Batches) -> Iterator[np.ndarray]:
-    """The runs of windows with one anchor, hashed in slices that fit the processor's cache."""
+def _anchored_runs(width: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Whole anchors, and the runs of windows that have them, for a bounded length at a time."""
     for batch in batches:
-        sizes = lengths(batch["bytes"])
-        for part in ragged.chunks(sizes, _PACKED_BYTES):
-            segments = batch[part]
-            slices = ragged.chunks(sizes[part], _HASHED_BYTES)
-            yield np.concatenate([_runs_of(segments[piece], width) for piece in slices])
+        for part in ragged.chunks(lengths(batch["bytes"]), _PACKED_BYTES):
+            yield _runs_of(batch[part], width)
 
 
-def _runs_of(segments: pa.RecordBatch, width: int) -> np.ndarray:
+def _runs_of(segments: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     offsets = ragged.offsets_of(lengths(segments["bytes"]))
-    anchors = _anchors(joined_bytes(segments["bytes"]), width)
-    ends = offsets[1:] - width + 1
-    heads = np.append(ragged.run_heads(anchors), True)
-    heads[offsets[:-1]] = heads[ends] = True
-    bounds = np.flatnonzero(heads)
-    owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
-    inside = bounds[:-1] < ends[owners]
-    starts, stops, owners = bounds[:-1][inside], bounds[1:][inside], owners[inside]
-    runs = np.empty(len(starts), _RUN)
-    runs["key"] = anchors[starts]
-    runs["segment"] = segments["segment"].to_numpy()[owners]
-    runs["start"], runs["stop"] = starts - offsets[owners], stops - offsets[owners]
-    return runs
+    begins, ends = offsets[:-1], offsets[1:] - width + 1
+    cuts = np.zeros(offsets[-1], bool)
+    cuts[begins] = cuts[ends] = True
+    bounds, anchors = _anchor_changes(joined_bytes(segments["bytes"]), cuts, width)
+    firsts = np.searchsorted(bounds, begins)
+    counts = np.searchsorted(bounds, ends) - firsts
+    inside, origins = ragged.ranges(firsts, counts), np.repeat(begins.astype(np.int32), counts)
+    anchors = anchors[inside]
+    runs = np.empty(len(inside), _RUN)
+    runs["key"] = anchors & _KEY_MASK
+    runs["segment"] = np.repeat(segments["segment"].to_numpy(), counts)
+    runs["start"] = bounds[inside] - origins
+    runs["stop"] = bounds[1:][inside] - origins
+    return anchors, runs
+
+
+def _anchor_changes(
+    data: np.ndarray, cuts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and anchors of runs that cross no cut, hashed in slices that fit the cache."""
+    windows, bounds, anchors = len(data) - width + 1, [], []
+    for first in range(0, windows, _HASHED_BYTES):
+        own = _anchors(data[first : first + _HASHED_BYTES + width - 1], width)
+        heads = np.flatnonzero(ragged.run_heads(own) | cuts[first : first + len(own)])
+        bounds.append(first + heads)
+        anchors.append(own[heads])
+    return np.concatenate([*bounds, [windows]], dtype=np.int32), np.concatenate(anchors)
 
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window at every byte."""
-    hashed = max(8, width // 16 * 8)
+    hashed = max(8, width // 12 * 8)
     hashes, covered = substring_hashes(data, hashed), hashed
     while covered < width:
         step = min(covered - hashed + 1, width - covered)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from retailtide.llm.ragged import run_heads, words_at_every_byte
+from retailtide.llm.ragged import ranges, run_heads, runs, words_at_every_byte
 
 # Two ranks and a position are packed into one 64-bit sort key.
 _FIELD_BITS = 21
@@ -17,8 +17,8 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
     This is the refinement of Larsson and Sadakane (2007). Suffixes that agree in ``h`` bytes form
     a group and share its rank. Sorting a group by the ranks ``h`` bytes further on doubles ``h``,
-    and a group of one is never touched again. Suffixes that still share a rank in the end agree
-    in at least ``depth`` bytes.
+    and a group in which those are all equal, as in a copied passage, is left as it is. Suffixes
+    that still share a rank in the end agree in at least ``depth`` bytes.
     """
     size = len(data)
     if size > MAX_SHARD_BYTES:
@@ -27,22 +27,28 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.empty(size, np.int64)
     # Rank 0 is the empty suffix, past the end.
     rank = np.zeros(size + depth, np.int32)
+    # By slot: the rank of its group and, at a group's first slot, the group's size.
+    groups, sizes = np.empty(size, np.int32), np.empty(size, np.int64)
     slots = suffixes = np.arange(size)
     while True:
         keys <<= _FIELD_BITS
         keys |= suffixes
         keys.sort()
         suffixes = keys & _FIELD_MASK
-        heads = run_heads(keys >> _FIELD_BITS)
-        groups = np.maximum.accumulate(slots * heads) + 1
-        order[slots] = suffixes
-        rank[suffixes] = groups
-        unsorted = np.flatnonzero(~(heads & np.roll(heads, -1)))
-        if sorted_bytes >= depth or not len(unsorted):
+        firsts, counts = runs(keys >> _FIELD_BITS)
+        firsts = slots[firsts]
+        order[slots], sizes[firsts] = suffixes, counts
+        rank[suffixes] = groups[slots] = np.repeat(firsts.astype(np.int32) + 1, counts)
+        if sorted_bytes >= depth:
             return order, rank[:size]
-        slots, suffixes = slots[unsorted], suffixes[unsorted]
-        keys = groups[unsorted] << _FIELD_BITS | rank[sorted_bytes:][suffixes]
-        sorted_bytes *= 2
+        step = min(sorted_bytes, depth - sorted_bytes)
+        following = rank[step:].take(order)
+        mixed = groups.compress(run_heads(following) & ~run_heads(groups))
+        firsts = mixed.compress(run_heads(mixed)).astype(np.int64) - 1
+        slots = ranges(firsts, sizes[firsts])
+        suffixes = order[slots]
+        keys = groups[slots].astype(np.int64) << _FIELD_BITS | following[slots]
+        sorted_bytes += step
 
 
 def common_prefixes(
@@ -52,25 +58,25 @@ def common_prefixes(
 
     Kasai et al. (2001) visit the suffixes in text order, where that length falls by at most one
     from each to the next, and compare only from there on. Here the text is cut into short lanes
-    that all take those steps together.
+    that all take those steps together. A suffix tied with the one before it needs no comparing, so
+    the lanes pass over it.
     """
     size = len(data)
-    before = np.empty(size, np.int64)
-    before[order] = np.concatenate([[size], order])[:size]
-    tied = np.append(rank, 0)[before] == rank
+    untied = np.flatnonzero(order.take(rank - 1) == np.arange(size))
+    slots = rank[untied].astype(np.int64) - 1
+    before = np.concatenate([[size], order])[slots]
+    most = np.minimum(size - np.maximum(untied, before), depth)
     words = words_at_every_byte(np.concatenate([data, np.zeros(depth + 8, np.uint8)]), 8)
-    shared = np.empty(size, np.int32)
-    known = np.zeros(-(-size // _LANE_LENGTH), np.int64)
-    for step in range(min(_LANE_LENGTH, size)):
+    shared = np.full(size, depth, np.int32)
+    reached = untied[::_LANE_LENGTH]
+    for step in range(_LANE_LENGTH):
         lanes = slice(step, None, _LANE_LENGTH)
-        here, there = np.arange(step, size, _LANE_LENGTH), before[lanes].copy()
-        # Tied suffixes need no comparing, and their order says nothing about the next ones'.
-        most = np.minimum(size - np.maximum(here, there), depth) * ~tied[lanes]
-        known = _extended(words, here, there, known[: len(here)], most)
-        shared[lanes] = known
-        known = np.maximum(known - 1, 0)
-    shared[tied] = depth
-    return shared[order]
+        here, there = untied[lanes].copy(), before[lanes].copy()
+        known = np.maximum(reached[: len(here)] - here, 0)
+        known = _extended(words, here, there, known, most[lanes].copy())
+        shared[slots[lanes]] = known
+        reached = here + known
+    return shared
 
 
 def windows_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -119,11 +125,12 @@ def _extended(
     words: np.ndarray, here: np.ndarray, there: np.ndarray, known: np.ndarray, most: np.ndarray
 ) -> np.ndarray:
     """The common prefix of pairs of suffixes, compared eight bytes at a time from ``known`` on."""
-    open_pairs = np.flatnonzero(known < most)
+    open_pairs, length = np.arange(len(known)), known.copy()
     while len(open_pairs):
-        length = known[open_pairs]
-        differing = words[here[open_pairs] + length] ^ words[there[open_pairs] + length]
+        differing = words[here + length] ^ words[there + length]
         length += np.bitwise_count(~differing & (differing - 1)) >> 3
         known[open_pairs] = length
-        open_pairs = open_pairs[(differing == 0) & (length < most[open_pairs])]
+        equal = np.flatnonzero(differing == 0)
+        equal = equal.compress(length[equal] < most[open_pairs[equal]])
+        open_pairs, here, there, length = (own[equal] for own in (open_pairs, here, there, length))
     return np.minimum(known, most)

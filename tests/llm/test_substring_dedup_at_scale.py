@@ -71,3 +71,45 @@ def test_more_buckets_than_partitions_remove_the_same_bytes(narrow, monkeypatch)
     docs = [(number, f"{prose(number, 20)} {prose(100 + number % 3, 30)}") for number in range(40)]
     expected = dict(zip(docs, (mask.sum() for mask in brute_force.removed_bytes(docs, 50))))
     assert removed_bytes(narrow, docs, shard_bytes=500, group_bytes=1000) == expected
+
+
+def test_short_phrases_that_recur_by_chance_send_no_text_to_a_shard(spark):
+    texts = [
+        f"{prose(2 * pair + side, 20)}{side}{prose(1000 + pair, 20, 'abcdefgh')[:31]}{side}"
+        + prose(2000 + 2 * pair + side, 20)
+        for pair in range(20)
+        for side in range(2)
+    ]
+    rows = list(enumerate(map(str.encode, texts)))
+    segments = spark.createDataFrame(rows, "segment bigint, bytes binary")
+    assert shared_passages.shared_passages(segments, 50).count() == 0
+
+
+def test_exact_copies_of_a_passage_are_sorted_once_and_all_but_the_earliest_go(monkeypatch):
+    sizes, suffix_array = [], substring_dedup.suffix_array
+
+    def counted(data, depth):
+        sizes.append(len(data))
+        return suffix_array(data, depth)
+
+    monkeypatch.setattr(substring_dedup, "suffix_array", counted)
+    passage = prose(0, 40).encode()
+    alike = {"group": 1, "split": False, "digest": 0, "start": 7, "bytes": passage}
+    rows = [alike | {"owner": owner} for owner in range(100)]
+    rows.append(alike | {"owner": 100, "bytes": b"#" + passage[:60]})
+    verdicts = substring_dedup._judge_shards(50, 1000, iter([pa.RecordBatch.from_pylist(rows)]))
+    removed = {
+        (row["owner"], row["start"], row["stop"]) for batch in verdicts for row in batch.to_pylist()
+    }
+    assert removed == {(owner, 7, 7 + len(passage)) for owner in range(1, 100)} | {(100, 8, 68)}
+    assert sum(sizes) == len(passage) + 61
+
+
+def test_a_split_family_of_exact_and_edited_copies_loses_the_right_bytes(spark):
+    texts = [prose(0, 40)]
+    for number in range(1, 90):
+        source = texts[number // 3]
+        texts.append(source if number % 2 else f"{source[: 2 * number]}#{source[2 * number :]}")
+    docs = [(number * 37 % 60 - 30, text) for number, text in enumerate(texts)]
+    expected = dict(zip(docs, (mask.sum() for mask in brute_force.removed_bytes(docs, 50))))
+    assert removed_bytes(spark, docs, shard_bytes=700, group_bytes=2000) == expected
