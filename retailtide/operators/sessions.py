@@ -1,6 +1,6 @@
 """Summaries of each ticker's sessions, all starting from a map-side aggregate of the ticks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,13 @@ def with_date(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("date", F.to_date("ts"))
 
 
+def closing_ticks(ticks: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """Each key's latest tick in every ``period``. Ticks that lie by their keys do not move."""
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy("ts"))
+    marked = ticks.withColumn("_closing", ~following.eqNullSafe(F.col(period)))
+    return marked.where("_closing").drop("_closing")
+
+
 def ticker_sessions(ticks: DataFrame) -> DataFrame:
     """The dates on which each ticker has ticks, how fully each was recorded, and its recency."""
     sessions = with_date(ticks).groupBy(*BAR_KEY).agg(

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of all rows.
+"""Joins and shuffles that hold up when one key has a large share of all rows.
 
 Two session settings steer them. ``spark.sql.autoBroadcastJoinThreshold`` says what is small
 enough to broadcast, and ``spark.retailtide.rowsPerTask`` how many rows make a key hot.
@@ -6,6 +6,7 @@ enough to broadcast, and ``spark.retailtide.rowsPerTask`` how many rows make a k
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 from urllib.parse import unquote
 
@@ -22,6 +23,8 @@ DEFAULT_ROWS_PER_TASK = 200_000
 _MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 _MOST_FOOTERS = 16
+# With up to so many rows in a group, one shuffle of the rows moves no more than two of the groups.
+_SPARSE_GROUP = 2
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -127,6 +130,31 @@ def lookup(
     return salted_join(facts, details, keys, how, spread)
 
 
+def split_by_density(
+    rows: DataFrame, keys: Sequence[str], group: Sequence[str]
+) -> tuple[DataFrame, DataFrame, int]:
+    """The sparse rows, the dense rows, and how many tasks their shuffle by ``keys`` needs.
+
+    Aggregating by ``group`` and then gathering by ``keys`` shuffles every group twice. That pays
+    for dense rows, which shrink on the map side; sparse ones are cheaper to gather as they are.
+    Keys are judged in hash buckets of a shuffle partition's size, so the rows of a key that would
+    swamp a task are dense. The counts cost a scan, and only decide how work is spread.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), partitions)
+    counts = F.count("*"), F.approx_count_distinct(F.xxhash64(*group))
+    sizes = rows.groupBy(bucket).agg(*counts).collect()
+    dense = {number for number, count, groups in sizes if count > _SPARSE_GROUP * groups}
+    # Where all buckets are alike, a literal spares the other side its scan.
+    is_dense = bucket.isin(dense) if 0 < len(dense) < len(sizes) else F.lit(bool(dense))
+
+    gathered = sum(groups if number in dense else count for number, count, groups in sizes)
+    # Rows get that many times the tasks, so that a task holds no more of them than it would groups.
+    tasks = ceil(_SPARSE_GROUP * min(partitions, gathered / rows_per_task(spark)))
+    return rows.where(~is_dense), rows.where(is_dense), max(1, tasks)
+
+
 def _has_at_most(rows: DataFrame, count: int) -> bool:
     """Whether the rows come from a few files with so few rows. Their footers save a job."""
     files = [unquote(uri) for uri in rows.inputFiles()] if is_small(rows) else []

@@ -36,13 +36,14 @@ def memory_table(name: str, columns: Mapping[str, str], time: str) -> Table:
     return Table(name, {**columns, "second": "bigint"}, dated_by=time)
 
 
-def remember(load: Load, table: Table, rows: DataFrame) -> Touched:
+def remember(load: Load, table: Table, rows: DataFrame, rebalance: bool = True) -> Touched:
     """Add a batch's rows to a ``memory_table``, and recall the earlier rows of their times.
 
     Only batches whose spans meet this one's are opened, so the cost does not grow with history.
+    Rows that are already partitioned by ranges of time need no ``rebalance``.
     """
     time = table.dated_by
-    arrived = load.append(table, rows.withColumn("second", since_epoch(F.col(time))))
+    arrived = load.append(table, rows.withColumn("second", since_epoch(F.col(time))), rebalance)
     dates, span = extent_of(arrived.rows, table)
     load.note_span(table, arrived, span)
     seen = Version(load.store).read(table, dates, span)

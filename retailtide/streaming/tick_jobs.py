@@ -8,11 +8,12 @@ from retailtide.functions.clock import HALF_HOUR, truncate_time
 from retailtide.operators.histories import dates_of, upsert
 from retailtide.operators.lists import EXCLUDED, exclude_tickers, members_of
 from retailtide.operators.screens import STRONG_POWER
-from retailtide.operators.sessions import with_date
+from retailtide.operators.sessions import closing_ticks, with_date
+from retailtide.operators.skew import split_by_density
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_HISTORY, Table
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Load
-from retailtide.streaming.memory import memory_table, remember
+from retailtide.streaming.memory import Touched, memory_table, remember
 from retailtide.streaming.runner import StreamJob
 
 LATEST_TICKS = Table("latest_ticks", {**TICK_HISTORY.columns, "ticks_seen": "bigint"}, ("ticker",))
@@ -100,6 +101,7 @@ def power_candle_job() -> StreamJob:
 
 def flow_window_job(lists: DataFrame) -> StreamJob:
     """Keep the market's half-hourly pulse, in which each ticker counts once, by its latest tick."""
+    key = ("window_start", "ticker")
 
     def prepare(ticks: DataFrame) -> DataFrame:
         start = truncate_time(F.col("ts"), HALF_HOUR).alias("window_start")
@@ -107,13 +109,24 @@ def flow_window_job(lists: DataFrame) -> StreamJob:
 
     def latest(ticks: DataFrame) -> DataFrame:
         values = (F.max_by(name, "ts").alias(name) for name in ("ts", *FLOW_VALUES))
-        return ticks.groupBy("window_start", "ticker").agg(*values)
+        return ticks.groupBy(*key).agg(*values)
+
+    def latest_so_far(touched: Touched) -> DataFrame:
+        """What arrived has each ticker once in a window, so only revised windows need merging."""
+        start = F.col("window_start")
+        # One value per half hour, so the calendar bounds the list. As text it meets no time zone.
+        known = touched.earlier.select(start).distinct().select(start.cast("string")).collect()
+        revised = start.isin([F.lit(text).cast("timestamp_ntz") for text, in known])
+        return latest(touched.so_far.where(revised)).unionByName(touched.arrived.where(~revised))
 
     def apply(load: Load, ticks: DataFrame) -> None:
-        counted = exclude_tickers(ticks, members_of(lists, EXCLUDED))
-        touched = remember(load, _WINDOW_TICKS, latest(counted))
+        sparse, dense, tasks = split_by_density(ticks, key, key)
+        counted = exclude_tickers(sparse.unionByName(latest(dense)), members_of(lists, EXCLUDED))
+        # Ranges keep a date in few files and split a busy window, so this shuffle serves the write.
+        closing = closing_ticks(counted.repartitionByRange(tasks, *key), key, "window_start")
+        touched = remember(load, _WINDOW_TICKS, closing, rebalance=False)
         strong = F.count_if(F.col("i_buy_pow") >= STRONG_POWER).alias("strong_tickers")
-        pulse = latest(touched.so_far).groupBy("window_start").agg(*group_flow_measures(), strong)
+        pulse = latest_so_far(touched).groupBy("window_start").agg(*group_flow_measures(), strong)
         upsert(load, FLOW_WINDOWS, pulse, replacing=touched.times)
 
     return StreamJob("flow_windows", TICK_HISTORY, apply, prepare)

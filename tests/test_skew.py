@@ -71,6 +71,24 @@ def test_null_keys_are_spread_too(cluster, facts):
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_dense_and_most_other_rows_stay_sparse(facts, hot):
+    key = F.when(F.col("key") == 0, hot).otherwise(F.col("id"))
+    rows = facts.withColumn("key", key)
+    sparse, dense, tasks = skew.split_by_density(rows, ["key"], ["key"])
+    assert_same_rows(sparse.union(dense).toArrow(), rows.toArrow())
+    assert sparse.count() > ROWS / 2
+    assert largest_task_share(sparse.repartition(tasks, "key")) < 0.15
+
+
+def test_rows_that_are_all_sparse_or_all_dense_are_not_read_for_the_other_side(facts, capsys):
+    _, no_dense, many_tasks = skew.split_by_density(facts, ["id"], ["id"])
+    no_sparse, _, few_tasks = skew.split_by_density(facts, ["value"], ["value"])
+    no_dense.union(no_sparse).explain()
+    assert "Range" not in capsys.readouterr().out
+    assert (many_tasks, few_tasks) == (32, 1)
+
+
 def test_positions_in_a_hot_group_are_exact_even_among_ties(facts):
     ranked = ordering.numbered(facts, ["key"], ["value", "id"])
     assert largest_task_share(ranked) < 0.2

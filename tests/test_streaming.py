@@ -2,11 +2,13 @@
 
 import json
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from retailtide.cli import functions_of
+from retailtide.operators.skew import ROWS_PER_TASK_SETTING
 from retailtide.plans.feed.queries import quarantine_snapshots
 from retailtide.schemas import (
     BASKET_HISTORY,
@@ -121,6 +123,57 @@ def test_a_window_counts_each_ticker_once_by_its_latest_tick(deliver):
     ]
 
 
+def feed_windows(store, *batches):
+    """Apply each batch of ticks to the pulse of a market that leaves out X, and return it."""
+    lists = frame(store.spark, TICKER_LISTS, [{"list_name": "excluded", "ticker": "X"}])
+    job = tick_jobs.flow_window_job(lists)
+    for number, ticks in enumerate(batches):
+        runner.apply_once(store, job, job.prepare(frame(store.spark, TICK_HISTORY, ticks)), number)
+    return store.read(tick_jobs.FLOW_WINDOWS)
+
+
+def test_ticks_of_new_windows_are_shuffled_once_into_few_files(
+    spark, tmp_path, monkeypatch, capsys
+):
+    session, append = spark.newSession(), Load.append
+    session.conf.set(ROWS_PER_TASK_SETTING, 120)
+    store = Store(session, str(tmp_path))
+
+    def explained(load, table, rows, rebalance=True):
+        assert not (rebalance and "ticker" in table.columns)
+        rows.explain()
+        return append(load, table, rows, rebalance)
+
+    monkeypatch.setattr(Load, "append", explained)
+    dates, tasks = 6, 4
+    ticks = [tick(f"T{number}", "10:10", age) for number in range(40) for age in range(dates)]
+    assert values(feed_windows(store, ticks), "tickers") == [40] * dates
+    assert len(re.findall(r"- Exchange .*window_start.*ticker", capsys.readouterr().out)) == 1
+    assert dates < len(store.read("ticks_seen_for_windows").inputFiles()) < dates + tasks
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_the_pulse_of_null_repeated_and_late_ticks(either_session, tmp_path, copies):
+    quiet = [tick(f"T{number}", "09:00", i_entered_money=1) for number in range(60)]
+    first = [
+        tick(None, "10:05", i_entered_money=1),
+        tick("B", "10:05", i_entered_money=99, i_buy_pow=2.0),
+        tick("B", "10:06"),
+        tick("X", "12:00", i_entered_money=99),
+        {"ticker": "A", "i_entered_money": 99},
+        *[tick("A", "10:10", i_entered_money=10, i_buy_pow=1.5)] * copies,
+    ]
+    late = [
+        first[-1], tick(None, "10:20", i_entered_money=2), tick("A", "09:10"), tick("A", "11:00")
+    ]
+    pulse = feed_windows(Store(either_session, str(tmp_path)), quiet + first, [], late)
+    assert values(pulse, "window_start", "tickers", "strong_tickers", "i_entered_money") == [
+        (at("09:00"), 61, 0, 60),
+        (at("10:00"), 3, 1, 12),
+        (at("11:00"), 1, 0, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "count"),
     [(queries.stream_power_candles, "observations"), (queries.stream_latest_ticks, "ticks_seen")],
