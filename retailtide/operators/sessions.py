@@ -1,4 +1,4 @@
-"""Summaries of each ticker's sessions, all starting from a map-side aggregate of the ticks."""
+"""Summaries of each ticker's sessions. A busy ticker's ticks are aggregated on the map side."""
 
 from collections.abc import Callable, Sequence
 
@@ -23,7 +23,7 @@ from retailtide.operators.bars import (
     newest_first,
     with_average_volume,
 )
-from retailtide.operators.skew import is_small, lookup
+from retailtide.operators.skew import is_small, lookup, split_by_density
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_KEY
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Dates
@@ -83,18 +83,23 @@ def intraday_series(ticks: DataFrame, ticks_on: TicksOn | None = None) -> DataFr
 
 
 def intraday_bars(ticks: DataFrame, seconds: int = HALF_HOUR) -> DataFrame:
-    """Irregular ticks resampled into bars of price, buyer power and the volume traded in each."""
+    """Irregular ticks resampled into bars of price, buyer power and the volume traded in each.
+
+    Dense sessions shrink to their bars before they move. Sparse ones would hardly shrink, so they
+    move once, as ticks, and one sort serves both their bars and the volume traded.
+    """
+    date = F.to_date("bar_start")
     periods = ticks.withColumn("bar_start", truncate_time(F.col("ts"), seconds))
-    bars = periods.groupBy("ticker", "bar_start").agg(
+    periods = periods.withColumn("date", date)
+    sparse, dense, tasks = split_by_density(periods, BAR_KEY, ["ticker", "bar_start"])
+    sparse_bars = _bars_in_place(_gathered(sparse, BAR_KEY, tasks))
+    dense_bars = dense.groupBy("ticker", "bar_start").agg(
         F.count("*").alias("ticks"),
         *ohlc("last_price"),
         latest("i_buy_pow").alias("power"),
         latest("volume").alias("total_volume"),
     )
-    session = Window.partitionBy("ticker", F.to_date("bar_start")).orderBy("bar_start")
-    earlier = session.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.last("total_volume", ignorenulls=True).over(earlier), F.lit(0))
-    return bars.withColumn("traded", F.try_subtract("total_volume", before))
+    return _with_traded(sparse_bars).unionByName(_with_traded(dense_bars.withColumn("date", date)))
 
 
 def time_of_day_profile(ticks: DataFrame, daily: DataFrame) -> DataFrame:
@@ -183,6 +188,39 @@ def tick_daily_reconciliation(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     return problems.select(*BAR_KEY, "problem", "ticks", "tick_volume", "bar_volume")
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The rows partitioned by their keys into so many tasks, or into one for each core."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _bars_in_place(periods: DataFrame) -> DataFrame:
+    """The bars of ticks that lie by session: each bar's running values at its closing tick.
+
+    Grouping would give the same bars, but hold two hash tables beside the session's sort.
+    """
+    key = (*BAR_KEY, "bar_start")
+    so_far = Window.partitionBy(*key).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    measures = {
+        "ticks": F.count("*"),
+        "open": earliest("last_price"),
+        "high": F.max("last_price"),
+        "low": F.min("last_price"),
+        "close": F.last("last_price", ignorenulls=True),
+        "power": F.last("i_buy_pow", ignorenulls=True),
+        "total_volume": F.last("volume", ignorenulls=True),
+    }
+    running = periods.withColumns({name: value.over(so_far) for name, value in measures.items()})
+    return closing_ticks(running, key, "bar_start").select(*key, *measures)
+
+
+def _with_traded(bars: DataFrame) -> DataFrame:
+    """Replace each bar's date by what it added to that session's total volume."""
+    session = Window.partitionBy(*BAR_KEY).orderBy("bar_start")
+    earlier = session.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("total_volume", ignorenulls=True).over(earlier), F.lit(0))
+    return bars.withColumn("traded", F.try_subtract("total_volume", before)).drop("date")
+
+
 def _dates(rows: DataFrame) -> list:
     """The distinct dates in ascending order, which the calendar bounds."""
     return sorted(row.date for row in rows.select("date").distinct().collect())

@@ -24,8 +24,8 @@ SHUFFLES = {
     "smoothed_power": 1,
     "flow_return_regression": 1,
     "tick_increments": 1,
+    "intraday_bars": 1,
     "large_retail_orders": 2,
-    "intraday_bars": 2,
     "power_candles": 3,
     "price_power_panel": 3,
     "buy_sell_panel": 3,

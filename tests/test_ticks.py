@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from retailtide.operators import distributions, sequences, sessions
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
@@ -9,6 +10,14 @@ from tests.building import at, bar, day, frame, tick, values
 # Four bursts of three ticks, between which a strained session makes its cuts.
 BUSY_TIMES = [f"10:00:0{second}.0{fraction}" for second in (0, 1, 2, 5) for fraction in (1, 2, 3)]
 
+# Tickers with one tick in a half hour, which no aggregate would shrink.
+QUIET = [tick(f"quiet {number}", "08:00") for number in range(100)]
+
+
+def shuffles(rows, capsys):
+    rows.explain()
+    return capsys.readouterr().out.count("- Exchange ")
+
 
 def busy_session(spark, column, readings):
     return frame(
@@ -26,6 +35,52 @@ def test_each_ticker_has_its_own_latest_session(spark):
     ]
 
 
+def test_sparse_ticks_become_bars_in_one_shuffle(spark, capsys):
+    assert shuffles(sessions.intraday_bars(frame(spark, TICK_HISTORY, QUIET)), capsys) == 1
+
+
+def test_dense_ticks_become_bars_before_they_are_shuffled(spark, capsys):
+    sessions.intraday_bars(busy_session(spark, "volume", range(12))).explain()
+    assert "partial_count" in capsys.readouterr().out.rpartition("- Exchange ")[2]
+
+
+@pytest.mark.parametrize(("quiet", "copies"), [(QUIET, 1), (QUIET, 50), ([], 50)])
+def test_bars_of_null_and_repeated_ticks_at_any_density(either_session, quiet, copies):
+    odd = [
+        tick("A", "09:29:59", last_price=5),
+        tick("A", "09:00"),
+        tick("A", "09:10", last_price=7, volume=10, i_buy_pow=2.0),
+        tick("A", "09:30"),
+        tick("A", "11:10", volume=8),
+        tick("A", "09:00", 1, volume=3),
+        tick(None, "09:00", volume=1),
+        tick(None, "09:30", volume=-(2**63)),
+        {"ticker": "A", "volume": 99},
+    ]
+    bars = sessions.intraday_bars(frame(either_session, TICK_HISTORY, quiet + odd * copies))
+    assert values(bars, *bars.columns) == [
+        (None, at("09:00"), copies, *[None] * 5, 1, 1),
+        (None, at("09:30"), copies, *[None] * 5, -(2**63), None),
+        ("A", at("09:00"), 3 * copies, 7, 7, 5, 5, 2, 10, 10),
+        ("A", at("09:30"), copies, *[None] * 7),
+        ("A", at("11:00"), copies, *[None] * 5, 8, -2),
+        ("A", at("09:00", 1), copies, *[None] * 5, 3, 3),
+        *sorted((own["ticker"], own["ts"], 1, *[None] * 7) for own in quiet),
+    ]
+
+
+def test_a_bar_across_midnight_belongs_to_the_date_of_its_start(spark):
+    ticks = [
+        tick("A", "12:00", 1, volume=1), tick("A", "23:59", 1), tick("A", "00:01", 2, volume=3)
+    ]
+    bars = sessions.intraday_bars(frame(spark, TICK_HISTORY, ticks), seconds=7 * 3600)
+    assert values(bars, "ticks", "traded") == [(1, 1), (2, 2)]
+
+
+def test_no_ticks_give_no_bars(spark):
+    assert sessions.intraday_bars(frame(spark, TICK_HISTORY, [])).collect() == []
+
+
 def test_increments_carry_over_whole_slices_of_nulls(either_session):
     totals = [None, 5, 7, None, None, None, None, 6, None, 10, 10, None]
     added = sequences.tick_increments(busy_session(either_session, "volume", totals))
