Let one shuffle by ticker serve all of time_of_day_profile

Symptom: time_of_day_profile wrote and read 100 MB of shuffle for 77 MB of ticks and bars.
Evidence: 2.04M ticks shrank only to 1.32M readings, which were shuffled by half hour (36 MB), by date for the join (36 MB) and by slot for the median (19 MB).
Fix: Ticks and daily volumes are shuffled together by ticker, and the latest tick, the volume match and the profile all happen there. Hot or densely polled tickers are found by a count and cut to their latest ticks first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 328 s, shuffle 1.12 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.58 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1030 -> 972 s, shuffle 7.52 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 3.47 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 328 -> 378 s, shuffle 1.12 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.58 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -23,7 +23,7 @@ from retailtide.operators.bars import (
     newest_first,
     with_average_volume,
 )
-from retailtide.operators.skew import is_small, lookup, split_by_density
+from retailtide.operators.skew import is_small, lookup, split_by_density, tasks_for
 from retailtide.schemas import BAR_KEY, FLOW_VALUES, TICK_KEY
 from retailtide.sources.scratch import materialize
 from retailtide.sources.store import Dates
@@ -106,15 +106,20 @@ def time_of_day_profile(ticks: DataFrame, daily: DataFrame) -> DataFrame:
     """Each ticker's usual buyer power and share of the day's volume, by half hour of the day.
 
     Only a half hour's latest tick counts, so a median is taken over one value per date.
+    Ticks and bars meet in one shuffle by ticker, which serves all later steps. Dense tickers are
+    cut to their latest ticks first, so that a busy one does not swamp its task.
     """
     periods = ticks.withColumn("start", truncate_time(F.col("ts"), HALF_HOUR))
-    readings = periods.groupBy("ticker", "start").agg(
-        F.max_by("i_buy_pow", "ts").alias("power"), F.max_by("volume", "ts").alias("so_far")
+    sparse, dense, tasks = split_by_density(periods, ["ticker"], ["ticker", "start"])
+    thinned = dense.groupBy("ticker", "start").agg(
+        *(F.max_by(name, "ts").alias(name) for name in ("ts", "i_buy_pow", "volume"))
     )
+    readings = sparse.select(*thinned.columns).unionByName(thinned)
+    readings = readings.withColumnsRenamed({"i_buy_pow": "power", "volume": "so_far"})
     volumes = daily.where(F.col("volume") > 0).select(*BAR_KEY, "volume")
+    tasks += tasks_for(daily.sparkSession, daily.count())
     return (
-        readings.withColumn("date", F.to_date("start"))
-        .join(volumes, list(BAR_KEY), "left")
+        _closing_with_volume(with_date(readings), volumes, tasks)
         .groupBy("ticker", time_label(F.col("start")).alias("slot"))
         .agg(
             F.count("*").alias("sessions"),
@@ -221,6 +226,20 @@ def _with_traded(bars: DataFrame) -> DataFrame:
     return bars.withColumn("traded", F.try_subtract("total_volume", before)).drop("date")
 
 
+def _closing_with_volume(readings: DataFrame, volumes: DataFrame, tasks: int) -> DataFrame:
+    """Each period's latest reading, left joined to its session's volume and partitioned by ticker.
+
+    A join on ticker and date would shuffle both sides anew, so a window hands out the volumes.
+    """
+    both = readings.unionByName(volumes.dropna(), allowMissingColumns=True)
+    both = _gathered(both, ["ticker"], tasks)
+    session = Window.partitionBy(*BAR_KEY).orderBy("ts")
+    whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = both.withColumn("volume", F.collect_list("volume").over(whole))
+    closing = closing_ticks(matched, BAR_KEY, "start").where(F.isnotnull("ts"))
+    return closing.withColumn("volume", F.explode_outer("volume"))
+
+
 def _dates(rows: DataFrame) -> list:
     """The distinct dates in ascending order, which the calendar bounds."""
     return sorted(row.date for row in rows.select("date").distinct().collect())

@@ -141,8 +141,7 @@ def split_by_density(
     swamp a task are dense. The counts cost a scan, and only decide how work is spread.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), partitions)
+    bucket = F.pmod(F.xxhash64(*keys), _shuffle_partitions(spark))
     counts = F.count("*"), F.approx_count_distinct(F.xxhash64(*group))
     sizes = rows.groupBy(bucket).agg(*counts).collect()
     dense = {number for number, count, groups in sizes if count > _SPARSE_GROUP * groups}
@@ -150,9 +149,17 @@ def split_by_density(
     is_dense = bucket.isin(dense) if 0 < len(dense) < len(sizes) else F.lit(bool(dense))
 
     gathered = sum(groups if number in dense else count for number, count, groups in sizes)
-    # Rows get that many times the tasks, so that a task holds no more of them than it would groups.
-    tasks = ceil(_SPARSE_GROUP * min(partitions, gathered / rows_per_task(spark)))
-    return rows.where(~is_dense), rows.where(is_dense), max(1, tasks)
+    return rows.where(~is_dense), rows.where(is_dense), tasks_for(spark, gathered)
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Enough tasks for so many sparse rows that none holds more of them than it would groups."""
+    tasks = min(_shuffle_partitions(spark), count / rows_per_task(spark))
+    return max(1, ceil(_SPARSE_GROUP * tasks))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _has_at_most(rows: DataFrame, count: int) -> bool:

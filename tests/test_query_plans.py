@@ -26,6 +26,7 @@ SHUFFLES = {
     "tick_increments": 1,
     "intraday_bars": 1,
     "large_retail_orders": 2,
+    "time_of_day_profile": 2,
     "power_candles": 3,
     "price_power_panel": 3,
     "buy_sell_panel": 3,

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from retailtide.operators import distributions, sequences, sessions
+from retailtide.operators import distributions, sequences, sessions, skew
 from retailtide.schemas import BASKET_HISTORY, DAILY_HISTORY, TICK_HISTORY
 from tests.building import at, bar, day, frame, tick, values
 
@@ -81,6 +81,58 @@ def test_no_ticks_give_no_bars(spark):
     assert sessions.intraday_bars(frame(spark, TICK_HISTORY, [])).collect() == []
 
 
+def test_sparse_ticks_become_a_profile_in_one_shuffle(strained, capsys):
+    ticks, daily = frame(strained, TICK_HISTORY, QUIET), frame(strained, DAILY_HISTORY, [bar()])
+    assert shuffles(sessions.time_of_day_profile(ticks, daily), capsys) == 1
+
+
+def test_a_busy_ticker_is_cut_to_its_latest_ticks_before_its_profile(spark, capsys):
+    ticks = frame(spark, TICK_HISTORY, QUIET + [tick("A", f"10:00:{n:02d}") for n in range(60)])
+    sessions.time_of_day_profile(ticks, frame(spark, DAILY_HISTORY, [bar()])).explain()
+    assert "partial_max_by" in capsys.readouterr().out.rpartition("- Exchange ")[2]
+
+
+def test_a_long_daily_history_gives_a_profile_more_tasks(spark):
+    session, bars = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", bars)
+    session.conf.set(skew.ROWS_PER_TASK_SETTING, 1)
+    daily = frame(session, DAILY_HISTORY, [bar("A", age) for age in range(bars)])
+    profile = sessions.time_of_day_profile(frame(session, TICK_HISTORY, [tick()]), daily)
+    assert profile.rdd.getNumPartitions() >= bars
+
+
+@pytest.mark.parametrize(("quiet", "copies"), [(QUIET, 1), (QUIET, 50), ([], 50)])
+def test_the_profile_of_null_and_repeated_rows_at_any_density(either_session, quiet, copies):
+    odd = [
+        tick("A", "09:29", i_buy_pow=1.0, volume=250),
+        tick("A", "09:00", i_buy_pow=99.0, volume=99),
+        tick("A", "09:10", 1, i_buy_pow=4.0, volume=9),
+        tick("A", "09:30", i_buy_pow=99.0, volume=99),
+        tick("A", "09:31"),
+        tick("B", i_buy_pow=2.0, volume=500),
+        tick(None, i_buy_pow=3.0, volume=5),
+        {"ticker": "A", "volume": 99},
+    ]
+    bars = [bar("A"), bar("A", 1, volume=0), bar("A", date=None), bar(None), bar("no ticks")]
+    bars += [bar("B"), bar("B", volume=2000), bar("B", volume=None)]
+    profile = sessions.time_of_day_profile(
+        frame(either_session, TICK_HISTORY, quiet + odd * copies),
+        frame(either_session, DAILY_HISTORY, bars),
+    )
+    assert values(profile, *profile.columns) == [
+        (None, "10:00", 1, 3, None),
+        ("A", "09:00", 2, 2.5, 0.25),
+        ("A", "09:30", 1, None, None),
+        ("B", "10:00", 2, 2, 0.375),
+        *sorted((own["ticker"], "08:00", 1, None, None) for own in quiet),
+    ]
+
+
+def test_no_ticks_give_no_profile(spark):
+    ticks, daily = frame(spark, TICK_HISTORY, []), frame(spark, DAILY_HISTORY, [bar()])
+    assert sessions.time_of_day_profile(ticks, daily).collect() == []
+
+
 def test_increments_carry_over_whole_slices_of_nulls(either_session):
     totals = [None, 5, 7, None, None, None, None, 6, None, 10, 10, None]
     added = sequences.tick_increments(busy_session(either_session, "volume", totals))
